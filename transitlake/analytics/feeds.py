@@ -80,7 +80,7 @@ def outages(polls: DataFrame) -> DataFrame:
         "feed_name", *_POLL_ORDER, "http_status IS NULL AS timed_out", f"{POLL_FAILED} AS failed"
     )
     # The polls of one outage have the same number of successful polls before them.
-    placed = KeyOrder(results, ["feed_name"], _POLL_ORDER).scan(
+    placed = KeyOrder.of(results, ["feed_name"], _POLL_ORDER).scan(
         results, successes=count_before("NOT failed"), next=following("polled_at", "failed")
     )
     return (
@@ -103,7 +103,7 @@ def freshness(feeds: DataFrame) -> DataFrame:
     polls = feeds.select("feed_name", *_POLL_ORDER, made_at.alias("made_at"))
     dated = F.expr("IF(made_at IS NULL, NULL, struct(polled_at, poll_id, made_at))")
     return (
-        KeyOrder(polls, ["feed_name"], _POLL_ORDER)
+        KeyOrder.of(polls, ["feed_name"], _POLL_ORDER)
         .scan(polls, last_dated=max_before(dated))
         .groupBy("feed_name", hour_start("polled_at").alias("hour_start"))
         .agg(
@@ -120,7 +120,7 @@ def snapshot_differences(feeds: DataFrame) -> DataFrame:
     """The trips that `appeared` in a poll or `vanished` from it, against its feed's poll before."""
     listed = "coalesce(entity.trip_update.trip.trip_id, array())"
     polls = feeds.selectExpr("feed_name", *_POLL_ORDER, f"filter({listed}, id -> id != '') AS trips")
-    paired = KeyOrder(polls, ["feed_name"], _POLL_ORDER).scan(
+    paired = KeyOrder.of(polls, ["feed_name"], _POLL_ORDER).scan(
         polls, before=previous("poll_id", "trips")
     )
     return paired.selectExpr(

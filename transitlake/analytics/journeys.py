@@ -94,15 +94,12 @@ def _lines(updates: DataFrame) -> DataFrame:
     A line is an unbroken `stretch` of one message's list; `elapsed` sums the lengths along it.
     """
     messages = updates.select("seq", "stop_time_updates")
-    longest = F.expr("max(struct(list_length, seq)) AS longest")
-    links = checkpoint(
-        value_counts(_hops(messages.distinct()), _LINK, "seconds", longest).agg(
-            nearest_rank("seconds", 50).alias("length"), F.expr("max(longest).seq AS seq")
-        )
-    )
-    chosen = messages.join(links, "seq", "left_semi").distinct()
+    longest = F.expr("max_by(seq, list_length) AS seq"), F.expr("max(list_length) AS list_length")
+    histograms = value_counts(_hops(messages.distinct()), _LINK, "seconds", *longest)
+    links = checkpoint(histograms.agg(nearest_rank("seconds", 50).alias("length"), *longest))
+    chosen = messages.join(links.select("seq").distinct(), "seq", "left_semi").distinct()
     in_list = Window.partitionBy("seq").orderBy("stop_pos")
-    return attach(_hops(chosen), links.drop("seq"), _LINK).select(
+    return attach(_hops(chosen), links.select(*_LINK, "length"), _LINK).select(
         "seq",
         (F.col("stop_pos") - F.row_number().over(in_list)).alias("stretch"),
         "stop_pos",

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from transitlake.functions.stop_lists import last_stop
 from transitlake.functions.times import is_epoch
 from transitlake.operators.joins import attach
+from transitlake.operators.ordered import KeyOrder, following
+from transitlake.operators.sessions import with_session_end
 from transitlake.operators.stop_table import calls
-from transitlake.operators.trips import LOG_VERSION, TRIP_KEY, TRIP_RUNS, dated_trips
+from transitlake.operators.trips import LOG_VERSION, TRIP_KEY, dated_trips
 from transitlake.sources.storage import checkpoint
-from transitlake.thresholds import CREDIBLE_DELAY, LATE_ABOVE
+from transitlake.thresholds import CREDIBLE_DELAY, LATE_ABOVE, RUN_GAP
 
 _FEATURES = ("stated_delay", "minutes_to_go", "route_gain")
 
@@ -88,28 +90,22 @@ def late_trip_risk(updates: DataFrame, train_before: int) -> DataFrame:
 
 def _forecasts(updates: DataFrame) -> DataFrame:
     """Each message but the last of its run, with its `stated_delay` and the run's `final_delay`."""
-    messages = (
-        dated_trips(updates)
-        .select(
-            *TRIP_KEY,
-            *LOG_VERSION,
-            last_stop("arrival_time").alias("arrival_time"),
-            last_stop("arrival_delay").alias("stated_delay"),
-        )
-        .where(is_epoch("arrival_time") & F.expr(_is_credible("stated_delay")))
-        .distinct()
-    )
-    in_runs = TRIP_RUNS.label(
-        messages,
-        first=F.expr("struct(~trip_timestamp, ~seq, seq)"),
-        last=F.expr("struct(trip_timestamp, seq, stated_delay)"),
-    )
-    return in_runs.where("seq != last.seq").selectExpr(
+    dated = dated_trips(updates)
+    messages = dated.select(
+        *TRIP_KEY,
+        *LOG_VERSION,
+        last_stop("arrival_time").alias("arrival_time"),
+        last_stop("arrival_delay").alias("stated_delay"),
+    ).where(is_epoch("arrival_time") & F.expr(_is_credible("stated_delay")))
+    newest_first = KeyOrder.of(dated, ["trip_id"], LOG_VERSION, descending=True)
+    linked = newest_first.scan(newest_first.distinct(messages), earlier=following("trip_timestamp"))
+    minutes = "greatest((arrival_time - trip_timestamp) / 60, 0)"
+    return with_session_end(linked, newest_first, RUN_GAP, "stated_delay").selectExpr(
         *TRIP_KEY,
         *LOG_VERSION,
         "stated_delay",
-        f"least(greatest((arrival_time - trip_timestamp) / 60, 0), {_MAX_MINUTES_TO_GO}) AS minutes_to_go",
-        "seq = first.seq AS is_first",
+        f"least({minutes}, {_MAX_MINUTES_TO_GO}) AS minutes_to_go",
+        f"coalesce(trip_timestamp - earlier.trip_timestamp > {RUN_GAP}, true) AS is_first",
         "last.trip_timestamp AS run_end",
         "last.stated_delay AS final_delay",
     )

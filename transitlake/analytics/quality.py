@@ -12,6 +12,7 @@ from transitlake.operators.trips import (
     STOP_KEY,
     TRIP_KEY,
     as_silver,
+    as_stop_rows,
     dated_trips,
     listed_stops,
 )
@@ -23,7 +24,7 @@ _SAME_RUN = f"trip_timestamp - before.trip_timestamp <= {RUN_GAP}"
 def late_messages(updates: DataFrame) -> DataFrame:
     """Per route: the messages delivered after a newer or an equal version of their trip."""
     messages = dated_trips(updates).select(*TRIP_KEY, *LOG_VERSION)
-    delivery = KeyOrder(messages, TRIP_KEY, ["seq"])
+    delivery = KeyOrder.of(messages, TRIP_KEY, ["seq"])
     return (
         delivery.scan(delivery.distinct(messages), mark=max_before(F.col("trip_timestamp")))
         .selectExpr(*TRIP_KEY, "mark - trip_timestamp AS behind")
@@ -74,9 +75,9 @@ def message_flaws(updates: DataFrame) -> DataFrame:
 def reroutes(updates: DataFrame) -> DataFrame:
     """The messages at which a running trip changes route. A copy never differs from its original."""
     messages = dated_trips(updates).where("route_id IS NOT NULL").select(*TRIP_KEY, *LOG_VERSION)
+    in_order = KeyOrder.of(messages, ["trip_id"], LOG_VERSION)
     return (
-        KeyOrder(messages, ["trip_id"], LOG_VERSION)
-        .scan(messages, before=previous("route_id", "trip_timestamp"))
+        in_order.scan(in_order.thinned(messages), before=previous("route_id", "trip_timestamp"))
         .where(f"route_id != before.route_id AND {_SAME_RUN}")
         .selectExpr(
             "seq",
@@ -102,9 +103,10 @@ def skipped_stops(updates: DataFrame) -> DataFrame:
     )
     first_kept = "int(array_position(listed, get(array_intersect(listed, stops), 0)))"
     not_yet_due = f"slice(listed, {first_kept}, size(listed))"
+    in_order = KeyOrder.of(dated_trips(updates), ["trip_id"], LOG_VERSION)
+    before = previous("trip_timestamp", "stops", "times")
     return (
-        KeyOrder(dated_trips(updates), ["trip_id"], LOG_VERSION)
-        .scan(messages, before=previous("trip_timestamp", "stops", "times"))
+        in_order.scan(in_order.thinned(messages), before=before)
         .where(_SAME_RUN)
         .selectExpr("*", "array_except(before.stops, array('', NULL)) AS listed")
         .selectExpr("*", f"explode(array_except({not_yet_due}, stops)) AS stop_id")
@@ -124,7 +126,8 @@ def table_disagreements(trips: DataFrame, stops: DataFrame) -> DataFrame:
     A row for a stop that its trip no longer lists is expected, because upserts never delete.
     """
     prediction = "struct(event_time, arrival_delay, stop_arrival_time)"
-    expected = as_silver(listed_stops(trips)).selectExpr(*STOP_KEY, f"{prediction} AS expected")
+    listed = as_stop_rows(listed_stops(as_silver(trips)))
+    expected = listed.selectExpr(*STOP_KEY, f"{prediction} AS expected")
     stored = stops.selectExpr(*STOP_KEY, f"{prediction} AS stored")
     key = ("route_id", "trip_id", "stop_id")
     differing = attach(expected, stored, STOP_KEY, "left").selectExpr(

@@ -76,7 +76,7 @@ def _headways(stops: DataFrame) -> DataFrame:
     """Each call with the `leader` of its route before it at the stop, and the seconds between."""
     served = calls(stops)
     return (
-        KeyOrder(served, ["stop_id", "route_id"], ["stop_arrival_time", "trip_id"])
+        KeyOrder.of(served, ["stop_id", "route_id"], ["stop_arrival_time", "trip_id"])
         .scan(served, leader=previous("stop_arrival_time", "trip_id"))
         .selectExpr("*", "stop_arrival_time - leader.stop_arrival_time AS headway")
         .where(f"headway <= {_SERVICE_BREAK}")
@@ -119,7 +119,7 @@ def segment_times(stops: DataFrame) -> DataFrame:
     """Per route and pair of consecutive stops: running times, and the delay gained on the way."""
     served = calls(stops)
     traversals = (
-        KeyOrder(served, TRIP_KEY, ["stop_arrival_time", "stop_id"])
+        KeyOrder.of(served, TRIP_KEY, ["stop_arrival_time", "stop_id"])
         .scan(served, before=previous("stop_id", "stop_arrival_time", "arrival_delay"))
         .selectExpr(
             "route_id",

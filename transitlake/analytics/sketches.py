@@ -34,14 +34,14 @@ def daily_trip_sketches(updates: DataFrame, precision: int = 14) -> DataFrame:
     return (
         dated_trips(updates)
         .select(
-            "trip_id",
+            F.xxhash64("trip_id").alias("trip"),
             utc_date("trip_timestamp").alias("event_date"),
             F.col("stop_time_updates.stop_id").alias("stops"),
         )
         .withColumn("stop_id", F.explode("stops"))
         .where(named("stop_id"))
         .groupBy("stop_id", "event_date")
-        .agg(F.hll_sketch_agg("trip_id", precision).alias("sketch"))
+        .agg(F.hll_sketch_agg("trip", precision).alias("sketch"))
     )
 
 

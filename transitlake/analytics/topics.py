@@ -40,7 +40,7 @@ def offset_audit(records: DataFrame) -> DataFrame:
         "regexp_extract_all(bin(bits), '0+(?=1)', 0) AS holes",
     )
     return (
-        KeyOrder(words, partition, ["word"])
+        KeyOrder.of(words, partition, ["word"])
         .scan(spans, before=previous("high"))
         .selectExpr("*", "coalesce(low - before.high - 1, 0) AS lead_in")
         .groupBy(*partition)
@@ -56,13 +56,18 @@ def offset_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields(members: str, prefix: str) -> str:
-    """SQL for the (path, JSON type) of each member of an object, given as a map of variants."""
-    return f"""transform(map_entries({members}), member -> struct(
-        '{prefix}' || member.key AS field_path,
-        coalesce(try_element_at(
-            map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'),
-            left(schema_of_variant(member.value), 3)), 'number') AS json_type))"""
+def _members(variants: str) -> str:
+    """SQL for the names of an object's members, and the first letters of their variant types."""
+    kinds = f"transform(map_values({variants}), value -> left(schema_of_variant(value), 3))"
+    return f"struct(map_keys({variants}) AS names, {kinds} AS kinds)"
+
+
+def _typed_paths(members: str, prefix: str) -> str:
+    """SQL for the path and JSON type of each of `_members`."""
+    return f"""zip_with({members}.names, {members}.kinds, (name, kind) -> struct(
+        '{prefix}' || name AS field_path,
+        decode(kind, 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array',
+               'OBJ', 'object', 'number') AS json_type))"""
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
@@ -72,23 +77,29 @@ def schema_drift(records: DataFrame) -> DataFrame:
         *[_ENTRY_PREFIX + name for name in schemas.STOP_LIST.elementType.names],
     ]
     document = "try_parse_json(try_validate_utf8(CAST(msg_value AS STRING)))"
-    entries = "try_cast(members['stop_time_updates'] AS ARRAY<MAP<STRING, VARIANT>>)"
-    nested = f"""flatten(transform(array_compact({entries}),
-                                   entry -> {_typed_fields("entry", _ENTRY_PREFIX)}))"""
-    return (
-        records.selectExpr("*", f"try_cast({document} AS MAP<STRING, VARIANT>) AS members")
+    entries = "array_compact(try_cast(doc['stop_time_updates'] AS ARRAY<MAP<STRING, VARIANT>>))"
+    # Few records differ in shape, so paths are spelled out per shape and not per record.
+    shapes = (
+        records.selectExpr("*", f"try_cast({document} AS MAP<STRING, VARIANT>) AS doc")
         .selectExpr(
             *_RECORD,
             "msg_time",
-            f"array_union({_typed_fields('members', '')}, coalesce({nested}, array())) AS fields",
+            f"{_members('doc')} AS top",
+            f"array_distinct(transform({entries}, entry -> {_members('entry')})) AS entries",
         )
         .distinct()
-        .selectExpr("msg_time", "inline(fields)")
+        .groupBy("top", "entries")
+        .agg(F.expr("count(*) AS records"), F.expr("array(min(msg_time), max(msg_time)) AS seen"))
+    )
+    nested = f"flatten(transform(entries, entry -> {_typed_paths('entry', _ENTRY_PREFIX)}))"
+    paths = f"array_union({_typed_paths('top', '')}, coalesce({nested}, array()))"
+    return (
+        shapes.selectExpr("records", "seen", f"inline({paths})")
         .groupBy("field_path", "json_type", F.col("field_path").isin(declared).alias("declared"))
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("min(msg_time) AS first_seen"),
-            F.expr("max(msg_time) AS last_seen"),
+            F.expr("sum(records) AS records"),
+            F.expr("min(seen[0]) AS first_seen"),
+            F.expr("max(seen[1]) AS last_seen"),
         )
     )
 

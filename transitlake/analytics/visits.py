@@ -1,6 +1,6 @@
 """Visits of a trip to a stop. The feed reports no arrivals, so the last prediction stands for one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from transitlake.functions.ids import named
 from transitlake.functions.times import is_epoch, local_date, utc_date
 from transitlake.operators.feed_messages import stop_time_updates
 from transitlake.operators.latest import latest_per_key
-from transitlake.operators.ordered import KeyOrder, count_before, following, max_before, previous
+from transitlake.operators.ordered import KeyOrder, count_before, following, previous
 from transitlake.operators.quantiles import nearest_rank, value_counts, weighted_mean
+from transitlake.operators.sessions import with_session_end
 from transitlake.operators.trips import LOG_VERSION, dated_trips, stop_entries
 from transitlake.thresholds import EARLY_BELOW, LATE_ABOVE, RUN_GAP
 
@@ -20,20 +21,38 @@ _OPENS_VISIT = f"(before IS NULL OR trip_timestamp - before.trip_timestamp > {RU
 _CLOSES_VISIT = f"(after IS NULL OR after.trip_timestamp - trip_timestamp > {RUN_GAP})"
 
 
-def _predictions(updates: DataFrame) -> DataFrame:
-    return stop_entries(dated_trips(updates)).where(named("stop_id") & is_epoch("arrival_time"))
+def _predictions(messages: DataFrame) -> DataFrame:
+    return stop_entries(messages).where(named("stop_id") & is_epoch("arrival_time"))
 
 
-def observed_arrivals(updates: DataFrame) -> DataFrame:
-    """One row per visit: its arrival, its first prediction, and how often that was revised.
+def _along_visits(
+    updates: DataFrame, scan: Callable[[DataFrame, KeyOrder], DataFrame], newest_first: bool = False
+) -> DataFrame:
+    """Apply `scan` to the distinct usable predictions, in order per trip and stop.
 
-    Predictions and revisions are counted along each trip and stop in one sort. A visit's counts
-    are then the difference between its last and its first row, and no other row is aggregated.
+    Ordinary trips are shuffled as whole messages and split into stops afterwards, which moves a
+    fraction of the rows. Only a trip too large for one task is shuffled stop by stop, in slices.
     """
-    predictions = _predictions(updates)
-    in_order = KeyOrder(predictions, _PLACE, _ORDER)
+    messages = dated_trips(updates)
+    trips = KeyOrder.of(messages, ["trip_id"], LOG_VERSION)
+    ordinary = KeyOrder(trips.key, trips.order).distinct(messages.where(~trips.is_hot()))
+    result = scan(_predictions(ordinary), KeyOrder(_PLACE, _ORDER, newest_first))
+    if not trips.cuts:
+        return result
+    hot = _predictions(messages.where(trips.is_hot()))
+    sliced = KeyOrder.of(hot, _PLACE, _ORDER, newest_first)
+    return result.union(scan(sliced.distinct(hot), sliced))
+
+
+def observed_arrivals(updates: DataFrame) -> DataFrame:
+    """One row per visit: its arrival, its first prediction, and how often that was revised."""
+    return _along_visits(updates, _summarise_visits)
+
+
+def _summarise_visits(predictions: DataFrame, in_order: KeyOrder) -> DataFrame:
+    """Count rows and revisions along each trip and stop, and subtract at the ends of each visit."""
     marked = in_order.scan(
-        in_order.distinct(predictions),
+        predictions,
         before=previous("trip_timestamp", "arrival_time"),
         after=following("trip_timestamp"),
     ).selectExpr(
@@ -42,41 +61,40 @@ def observed_arrivals(updates: DataFrame) -> DataFrame:
         f"{_CLOSES_VISIT} AS closes",
         "coalesce(arrival_time != before.arrival_time, false) AS revised",
     )
-    ends = (
-        in_order.scan(
-            marked, row=count_before(), visit=count_before("closes"), changes=count_before("revised")
-        )
-        .where("opens OR closes")
+    counted = in_order.scan(
+        marked, row=count_before(), visit=count_before("closes"), changes=count_before("revised")
+    )
+    ends = counted.where("opens OR closes").selectExpr(
+        *_PLACE,
+        "visit",
+        """struct(row, changes + int(revised) AS changes,
+                  trip_timestamp, arrival_time, arrival_delay, route_id) AS end""",
+    )
+    return (
+        ends.groupBy(*_PLACE, "visit")
+        .agg(F.min("end").alias("first"), F.max("end").alias("last"))
         .selectExpr(
             *_PLACE,
-            "visit",
-            """struct(row, changes + int(revised) AS changes,
-                      trip_timestamp, arrival_time, arrival_delay, route_id) AS end""",
+            "last.trip_timestamp AS last_seen",
+            "last.route_id",
+            "last.arrival_time",
+            "last.arrival_delay",
+            "last.row - first.row + 1 AS predictions",
+            "first.trip_timestamp AS first_seen",
+            "first.arrival_time AS first_prediction",
+            "last.changes - first.changes AS revisions",
         )
     )
-    visits = ends.groupBy(*_PLACE, "visit").agg(F.min("end").alias("first"), F.max("end").alias("last"))
-    return visits.selectExpr(
-        *_PLACE,
-        "last.trip_timestamp AS last_seen",
-        "last.route_id",
-        "last.arrival_time",
-        "last.arrival_delay",
-        "last.row - first.row + 1 AS predictions",
-        "first.trip_timestamp AS first_seen",
-        "first.arrival_time AS first_prediction",
-        "last.changes - first.changes AS revisions",
-    )
 
 
 def final_predictions(updates: DataFrame) -> DataFrame:
     """The last prediction of each visit, for reports that need none of its history."""
-    predictions = _predictions(updates)
-    return (
-        KeyOrder(predictions, _PLACE, _ORDER)
-        .scan(predictions, after=following("trip_timestamp"))
-        .where(_CLOSES_VISIT)
-        .select(*_PLACE, "route_id", "arrival_time", "arrival_delay")
-    )
+
+    def last_of_visits(predictions: DataFrame, in_order: KeyOrder) -> DataFrame:
+        last = in_order.scan(predictions, after=following("trip_timestamp")).where(_CLOSES_VISIT)
+        return last.select(*_PLACE, "route_id", "arrival_time", "arrival_delay")
+
+    return _along_visits(updates, last_of_visits)
 
 
 def on_time_performance(arrivals: DataFrame, zone: str) -> DataFrame:
@@ -108,24 +126,12 @@ def on_time_performance(arrivals: DataFrame, zone: str) -> DataFrame:
 
 def prediction_errors(updates: DataFrame, horizons: Sequence[int] = (0, 5, 10, 20, 40)) -> DataFrame:
     """How far predictions were from their visit's last one, by route and minutes of look-ahead."""
-    # The complement of an integer reverses its order, so each row has its visit's last before it.
-    backwards = {f"_reversed_{name}": F.bitwise_not(name) for name in _ORDER}
-    predictions = _predictions(updates).withColumns(backwards)
-    newest_first = KeyOrder(predictions, _PLACE, list(backwards))
-    marked = newest_first.scan(newest_first.distinct(predictions), after=previous("trip_timestamp"))
-    arrival = F.expr(f"IF({_CLOSES_VISIT}, struct(-trip_timestamp, arrival_time), NULL)")
     classes = " ".join(
-        f"WHEN arrival_time - trip_timestamp >= {60 * minutes} THEN {minutes}"
-        for minutes in sorted(horizons, reverse=True)
+        f"WHEN horizon >= {60 * minutes} THEN {minutes}" for minutes in sorted(horizons, reverse=True)
     )
     return (
-        newest_first.scan(marked, actual=max_before(arrival))
-        .where(f"NOT {_CLOSES_VISIT}")
-        .selectExpr(
-            "route_id",
-            f"CASE {classes} END AS horizon_minutes",
-            "actual.arrival_time - arrival_time AS error",
-        )
+        _along_visits(updates, _errors, newest_first=True)
+        .selectExpr("route_id", f"CASE {classes} END AS horizon_minutes", "error")
         .where("horizon_minutes IS NOT NULL")
         .groupBy("route_id", "horizon_minutes")
         .agg(
@@ -137,6 +143,15 @@ def prediction_errors(updates: DataFrame, horizons: Sequence[int] = (0, 5, 10, 2
     )
 
 
+def _errors(predictions: DataFrame, newest_first: KeyOrder) -> DataFrame:
+    """Each prediction but the last of its visit, with its `horizon` and `error` in seconds."""
+    return with_session_end(predictions, newest_first, RUN_GAP, "arrival_time").selectExpr(
+        "route_id",
+        "arrival_time - trip_timestamp AS horizon",
+        "last.arrival_time - arrival_time AS error",
+    )
+
+
 def dwell_times(feeds: DataFrame) -> DataFrame:
     """Per stop: the seconds from arrival to departure, by each trip's last word on it that day."""
     timed = (

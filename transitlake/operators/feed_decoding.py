@@ -86,7 +86,7 @@ def undecodable_polls(decoded: DataFrame) -> DataFrame:
 def _use_all_cores(polls: DataFrame) -> DataFrame:
     """Spread a small input, whose few compressed files would leave most cores idle."""
     cores = polls.sparkSession.sparkContext.defaultParallelism
-    if polls.isStreaming or polls.rdd.getNumPartitions() >= cores:
+    if polls.isStreaming or polls.rdd.getNumPartitions() >= cores / 2:
         return polls
     return polls.repartition(cores, "poll_id")
 
@@ -125,13 +125,14 @@ def _decode_batches(
     parse = _feed_parser()
     blank = parse(b"")
     for chunk in chain.from_iterable(map(_chunks, batches)):
-        parsed = [parse(content) for content in chunk["content"].to_pylist()]
+        contents = chunk["content"].to_pylist()
+        parsed = list(map(parse, contents))
         absent = np.array([feed is None for feed in parsed])
         feeds = [blank if feed is None else feed for feed in parsed]
         if max_entities is not None:
             for feed in feeds:
                 del feed.entity[max_entities:]
-        unread = pc.if_else(absent, chunk["content"], None)
+        unread = pa.array(contents, chunk["content"].type, mask=~absent)
         kept = chunk.set_column(chunk.schema.get_field_index("content"), "content", unread)
         yield kept.append_column("_feed", _structs(feeds, feed_type, absent))
 

@@ -48,11 +48,16 @@ def version_periods(
 ) -> DataFrame:
     """One row per key and time, with `valid_from`, `valid_to` and a `version_no` from 1."""
     dated = rows.where(f"{time} IS NOT NULL")
-    versions = latest_per_key(dated, [*key, time], tie_break)
-    in_order = KeyOrder(dated, key, [time])
-    return in_order.scan(versions, _next=following(time), _earlier=count_before()).selectExpr(
-        *rows.columns,
-        f"{time} AS valid_from",
-        f"_next.{time} AS valid_to",
-        "_earlier + 1 AS version_no",
+    in_order = KeyOrder.of(dated, key, [time, *tie_break])
+    wins = f"NOT _next.{time} <=> {time}"
+    linked = in_order.scan(in_order.thinned(dated), _next=following(time))
+    return (
+        in_order.scan(linked, _earlier=count_before(wins))
+        .where(wins)
+        .selectExpr(
+            *rows.columns,
+            f"{time} AS valid_from",
+            f"_next.{time} AS valid_to",
+            "_earlier + 1 AS version_no",
+        )
     )

@@ -1,8 +1,8 @@
 """Neighbours and running totals within a key, however many rows the key has.
 
-A plain window sorts all rows of a key in one task. `KeyOrder` first looks for keys that are too
-large for that. It cuts them into slices of consecutive rows, runs the window on each slice, and
-hands what a slice needs from the others (the row before it, the total so far) across in one
+A plain window sorts all rows of a key in one task. `KeyOrder.of` first looks for keys that are too
+large for that, and cuts them into slices of consecutive rows. The window then runs on each slice,
+and what a slice needs from the others (the row before it, the total so far) is handed over in one
 summary row per slice. Without such keys the plan is the plain window.
 
 A sample decides where the cuts go and nothing else: any cuts give the same rows.
@@ -11,9 +11,11 @@ A sample decides where the cuts go and nothing else: any cuts give the same rows
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from transitlake.operators.joins import attach
 
@@ -25,137 +27,187 @@ _SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
-class Lookup:
-    """Something that a row learns from other rows of its key."""
+class _Neighbour:
+    """Columns of the row that is `step` rows away."""
+
+    columns: Sequence[str]
+    step: int
+
+    def within(self, rows: WindowSpec) -> Column:
+        values = [F.lead(name, self.step).over(rows).alias(name) for name in self.columns]
+        return F.when(F.lead(F.lit(True), self.step).over(rows), F.struct(*values))
+
+    def summary(self, position: Column, descending: bool) -> Column:
+        outermost = F.max_by if (self.step < 0) != descending else F.min_by
+        return outermost(F.struct(*self.columns), position)
+
+    def across(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lead(summary, self.step).over(slices)
+
+    def combine(self, near: Column, far: Column) -> Column:
+        return F.coalesce(near, far)
+
+
+@dataclass(frozen=True)
+class _Running:
+    """An `aggregate` of `value` over all earlier rows; `combine` joins two partial results."""
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
-    summarise: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def within(self, rows: WindowSpec) -> Column:
+        return self.combine(self.across(self.value, rows), F.lit(None))
+
+    def summary(self, position: Column, descending: bool) -> Column:
+        return self.aggregate(self.value)
+
+    def across(self, summary: Column, slices: WindowSpec) -> Column:
+        return self.aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+Lookup = _Neighbour | _Running
 
 
 def previous(*columns: str) -> Lookup:
     """A struct of the columns in the row before; null in a key's first row."""
-    return Lookup(F.struct(*columns), lambda v, w: F.lag(v).over(w), F.max_by, F.coalesce)
+    return _Neighbour(columns, -1)
 
 
 def following(*columns: str) -> Lookup:
     """A struct of the columns in the row after; null in a key's last row."""
-    return Lookup(F.struct(*columns), lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce)
+    return _Neighbour(columns, 1)
 
 
 def max_before(value: Column) -> Lookup:
     """The greatest non-null value in earlier rows; null without one."""
-    return Lookup(value, lambda v, w: F.max(v).over(_earlier(w)), lambda v, _: F.max(v), F.greatest)
+    return _Running(value, F.max, F.greatest)
 
 
 def count_before(condition: str = "true") -> Lookup:
     """The number of earlier rows that meet the condition."""
-    return Lookup(
-        F.expr(f"IF({condition}, 1, 0)"),
-        lambda v, w: F.coalesce(F.sum(v).over(_earlier(w)), F.lit(0)),
-        lambda v, _: F.sum(v),
-        lambda near, far: near + F.coalesce(far, F.lit(0)),
-    )
+    zero = F.lit(0)
+    counted = F.expr(f"IF({condition}, 1, 0)")
+    return _Running(counted, F.sum, lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero))
+
+
+class Cut(NamedTuple):
+    """Where a slice starts: the hash of its key, and its key and order columns as JSON."""
 
+    key_hash: int
+    position: str
 
+
+@dataclass(frozen=True)
 class KeyOrder:
-    """Rows grouped by `key` and sorted by `order`, ascending.
+    """Rows grouped by `key` and sorted by `order`, with hot keys divided at `cuts`."""
+
+    key: Sequence[str]
+    order: Sequence[str]
+    descending: bool = False
+    cuts: Sequence[Cut] = ()
 
-    Creating one scans the key columns of `rows`. It can then be applied to `rows` and to anything
-    derived from them.
-    """
+    @classmethod
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], descending: bool = False
+    ) -> "KeyOrder":
+        """The order for `rows` and anything derived from them. Scans the key columns of `rows`."""
+        return cls(key, order, descending, _find_cuts(rows.select(*key, *order), key, order))
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
-        self._key, self._order = list(key), list(order)
-        positions = rows.select(*key, *order)
-        self._position_type = positions.schema.simpleString()
-        self._cuts = self._find_cuts(positions)
+    def is_hot(self) -> Column:
+        """True for the rows of the keys that are cut."""
+        hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in self.cuts}))
+        return F.expr(f"xxhash64({', '.join(self.key)}) IN ({hashes})" if hashes else "false")
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One of each set of rows equal in key and order, sharing the shuffle of `scan`."""
-        if len(set(self._cuts)) < len(self._cuts):
-            # Copies that fill several slices cannot be cut apart; they collapse before a shuffle.
-            return rows.dropDuplicates(self._key + self._order)
-        position = F.struct(*self._order)
-        is_copy = F.lag(position).over(self._window()).eqNullSafe(position)
-        return self._sliced(rows).withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
+        if self._has_hot_copies():
+            return rows.dropDuplicates([*self.key, *self.order])
+        compared = self.scan_slices(rows, _before=previous(*self.order))
+        return compared.where(~F.struct(*self.order).eqNullSafe(F.col("_before"))).drop("_before")
+
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """For scans that copies do not disturb: drops them only if they would swamp a slice."""
+        return self.distinct(rows) if self._has_hot_copies() else rows
 
     def scan(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
         """Add one column per lookup. A helper column `_slice` may stay for the next scan."""
-        window = self._window()
-        near = {name: lookup.over(lookup.value, window) for name, lookup in lookups.items()}
-        if not self._cuts:
-            return rows.withColumns(near)
-        sliced = self._sliced(rows)
-        # One row per slice of a hot key, so at most twice the number of cuts.
-        handed_over = F.broadcast(self._hand_over(sliced, lookups))
-        joined = attach(sliced.withColumns(near), handed_over, [*self._key, "_slice"], "left")
+        near = self.scan_slices(rows, **lookups)
+        if not self.cuts:
+            return near
+        # One row per slice of a hot key, so at most twice the capped number of cuts.
+        handed_over = F.broadcast(self._hand_over(rows, lookups))
+        joined = attach(near, handed_over, [*self.key, "_slice"], "left")
         whole = {
             name: lookup.combine(F.col(name), F.col(f"_far.{name}"))
             for name, lookup in lookups.items()
         }
         return joined.withColumns(whole).drop("_far")
 
-    def _window(self) -> WindowSpec:
-        parts = [*self._key, "_slice"] if self._cuts else self._key
-        return Window.partitionBy(*parts).orderBy(*self._order)
+    def scan_slices(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
+        """A cheaper `scan` in which each slice of a hot key acts as a key of its own."""
+        window = self._window([*self.key, "_slice"] if self.cuts else self.key, self.order)
+        near = {name: lookup.within(window) for name, lookup in lookups.items()}
+        return self._sliced(rows).withColumns(near)
+
+    def _window(self, key: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*key).orderBy(*map(F.desc, order) if self.descending else order)
+
+    def _has_hot_copies(self) -> bool:
+        """Whether equal rows fill several slices. They cannot be cut apart, only collapsed."""
+        return len(set(self.cuts)) < len(self.cuts)
 
-    def _hand_over(self, sliced: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
+    def _hand_over(self, rows: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
         """What each slice learns from the other slices of its key, as a struct `_far`."""
-        position = F.struct(*self._order)
-        summaries = (
-            sliced.where("_slice IS NOT NULL")
-            .groupBy(*self._key, "_slice")
-            .agg(*[it.summarise(it.value, position).alias(name) for name, it in lookups.items()])
+        position, slices = F.struct(*self.order), self._window(self.key, ["_slice"])
+        summaries, far = [], []
+        for name, lookup in lookups.items():
+            summaries.append(lookup.summary(position, self.descending).alias(name))
+            far.append(lookup.across(F.col(name), slices).alias(name))
+        return (
+            self._sliced(rows.where(self.is_hot()))
+            .groupBy(*self.key, "_slice")
+            .agg(*summaries)
+            .select(*self.key, "_slice", F.struct(*far).alias("_far"))
         )
-        slices = Window.partitionBy(*self._key).orderBy("_slice")
-        far = [lookup.over(F.col(name), slices).alias(name) for name, lookup in lookups.items()]
-        return summaries.select(*self._key, "_slice", F.struct(*far).alias("_far"))
-
-    def _find_cuts(self, positions: DataFrame) -> list[tuple[int, str]]:
-        """The sorted positions at which new slices start, each as (hash of its key, JSON)."""
-        settings = positions.sparkSession.conf
-        least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-
-        rate = min(1.0, _SAMPLES_PER_SLICE / least)
-        sizes = positions.select(*self._key).sample(rate, seed=0).groupBy(*self._key).count()
-        total, largest = sizes.selectExpr("sum(count)", "max(count)").first()
-        slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
-        slice_rows = max(least, math.ceil((total or 0) / rate / slices))
-        if (largest or 0) / rate <= slice_rows:
-            return []
-
-        step = min(slice_rows, _SAMPLES_PER_SLICE)
-        rank = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order))
-        cuts = (
-            positions.sample(step / slice_rows, seed=0)
-            .withColumn("_rank", rank)
-            .where(f"_rank % {step} = 0")
-            .orderBy(*self._key, *self._order)
-            .limit(2 * slices)
-            .select(F.xxhash64(*self._key), F.to_json(F.struct(*self._key, *self._order)))
-        )
-        return [tuple(cut) for cut in cuts.collect()]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: for a hot key the number of cuts at or before the row, else null."""
-        if not self._cuts or "_slice" in rows.columns:
+        """Add `_slice`: for a hot key the number of cuts at or before the row, by bisection."""
+        if not self.cuts or "_slice" in rows.columns:
             return rows
-        hot_keys = ", ".join(sorted({f"{key_hash}L" for key_hash, _ in self._cuts}))
-        listed = "[" + ",".join(position for _, position in self._cuts) + "]"
-        cuts = F.from_json(F.lit(listed), f"array<{self._position_type}>")
-        position = F.struct(*self._key, *self._order)
-        halving = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
+        columns = [*self.key, *self.order]
+        listed = "[" + ",".join(cut.position for cut in self.cuts) + "]"
+        cuts = F.from_json(F.lit(listed), ArrayType(rows.select(*columns).schema))
+        position = F.struct(*columns)
+        halving = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
         passed = F.aggregate(
             halving,
             F.lit(0),
             lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n),
         )
-        is_hot = F.expr(f"xxhash64({', '.join(self._key)}) IN ({hot_keys})")
-        return rows.withColumn("_slice", F.when(is_hot, passed))
+        return rows.withColumn("_slice", F.when(self.is_hot(), passed))
+
+
+def _find_cuts(positions: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[Cut]:
+    """Sorted cuts that leave no key with more than a fraction of a task's fair share of rows."""
+    settings = positions.sparkSession.conf
+    least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_TASK, _MAX_SLICES)
+
+    rate = min(1.0, _SAMPLES_PER_SLICE / least)
+    sizes = positions.select(*key).sample(rate, seed=0).groupBy(*key).count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    slice_rows = max(least, math.ceil(total / rate / slices))
+    if largest / rate <= slice_rows:
+        return []
+
+    step = min(slice_rows, _SAMPLES_PER_SLICE)
+    cuts = (
+        positions.sample(step / slice_rows, seed=0)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+        .where(f"_rank % {step} = 0")
+        .orderBy(*key, *order)
+        .limit(2 * slices)
+        .select(F.xxhash64(*key), F.to_json(F.struct(*key, *order)))
+    )
+    return [Cut(*cut) for cut in cuts.collect()]

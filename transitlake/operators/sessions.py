@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.operators.joins import attach
+from transitlake.operators.ordered import KeyOrder, max_before, previous
 
 
 @dataclass(frozen=True)
@@ -41,17 +42,23 @@ class Sessions:
         opened = slots.withColumn("_opens", F.when(continues, None).otherwise(F.col("first_time")))
         return opened.withColumn("session_start", F.max("_opens").over(in_order)).drop("_opens")
 
-    def label(self, rows: DataFrame, **greatest: Column) -> DataFrame:
-        """Add to each row its `session_start`, and the session's maximum of each given value."""
-        maxima = [F.max(value).alias(name) for name, value in greatest.items()]
-        session = Window.partitionBy(*self.key, "session_start")
-        slots = self.link(self.slots(rows, *maxima)).select(
-            *self.key,
-            "slot",
-            "session_start",
-            *[F.max(name).over(session).alias(name) for name in greatest],
-        )
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the `session_start` of its session."""
+        slots = self.link(self.slots(rows)).select(*self.key, "slot", "session_start")
         return attach(self._with_slot(rows), slots, [*self.key, "slot"]).drop("slot")
 
     def _with_slot(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self.time} div {self.gap} AS slot")
+
+
+def with_session_end(rows: DataFrame, newest_first: KeyOrder, gap: int, *columns: str) -> DataFrame:
+    """All rows but each session's last, with that last row's time and `columns` as `last`.
+
+    `newest_first` is a descending order whose first column is the time.
+    """
+    time = newest_first.order[0]
+    closes = f"coalesce(_later.{time} - {time} > {gap}, true)"
+    # Going back in time, the end met most recently is the one with the least time.
+    end = F.expr(f"IF({closes}, struct(-{time}, {time}, {', '.join(columns)}), NULL)")
+    linked = newest_first.scan(rows, _later=previous(time))
+    return newest_first.scan(linked, last=max_before(end)).where(f"NOT {closes}").drop("_later")

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named, null_if_empty
 from transitlake.functions.times import is_epoch, utc_text
-from transitlake.operators.latest import latest_per_key
-from transitlake.operators.sessions import Sessions
-from transitlake.thresholds import RUN_GAP
+from transitlake.operators.latest import latest_per_key, require_columns
+from transitlake.operators.ordered import KeyOrder, following
 
 # The most selective column comes first, because sorts compare the first column fastest.
 TRIP_KEY = ("trip_id", "route_id")
@@ -25,11 +24,10 @@ PREDICTION_COLUMNS = (
     "stop_arrival_time",
 )
 
-TRIP_RUNS = Sessions(["trip_id"], "trip_timestamp", RUN_GAP)
-
 
 def keyed_trips(messages: DataFrame) -> DataFrame:
     """The messages that have a key. An unset route becomes null; an empty trip id is a key."""
+    require_columns(messages, TRIP_KEY)
     return messages.where("trip_id IS NOT NULL").withColumn("route_id", null_if_empty("route_id"))
 
 
@@ -64,15 +62,34 @@ def listed_stops(messages: DataFrame) -> DataFrame:
     )
 
 
-def as_silver(rows: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Give trip or stop rows silver's `event_time`, `processing_timestamp` and column names."""
+def as_silver(trips: DataFrame, processed_at: datetime | None = None) -> DataFrame:
+    """Add silver's `event_time` and `processing_timestamp`, which defaults to now."""
     stamp = F.lit(processed_at) if processed_at else F.current_timestamp()
-    stamped = rows.withColumns(
+    return trips.withColumns(
         {"event_time": utc_text("trip_timestamp"), "processing_timestamp": stamp}
     )
-    return stamped.withColumnRenamed("arrival_time", "stop_arrival_time")
+
+
+def as_stop_rows(entries: DataFrame) -> DataFrame:
+    """Entries under the stop table's column names."""
+    return entries.withColumnRenamed("arrival_time", "stop_arrival_time")
+
+
+def stop_candidates(trips: DataFrame, version: Sequence[str]) -> DataFrame:
+    """The stop rows of trip messages, less those whose stop is also in the trip's next message.
+
+    Those could never be a stop's latest prediction, and they are most entries. Finding them moves
+    and sorts whole messages, which is far cheaper than doing so with one row per stop.
+    """
+    stamped = as_silver(trips)
+    in_order = KeyOrder.of(stamped, TRIP_KEY, version)
+    paired = in_order.scan_slices(in_order.thinned(stamped), _next=following("stop_time_updates"))
+    compared = paired.withColumn("_next", F.col("_next.stop_time_updates.stop_id"))
+    entries = stop_entries(compared).where("NOT coalesce(array_contains(_next, stop_id), false)")
+    return as_stop_rows(entries.drop("_next", "_slice"))
 
 
 def current_stops(messages: DataFrame, version: Sequence[str] = LOG_VERSION) -> DataFrame:
     """The prediction for each stop on the list of each trip's newest message, in one shuffle."""
-    return as_silver(listed_stops(latest_per_key(keyed_trips(messages), TRIP_KEY, version)))
+    newest = latest_per_key(keyed_trips(messages), TRIP_KEY, version)
+    return as_stop_rows(listed_stops(as_silver(newest)))

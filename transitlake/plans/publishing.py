@@ -68,5 +68,9 @@ def _publish(
 
 
 def _consume(topic: FolderTopic, message_format: MessageFormat) -> DataFrame:
+    """The topic's records as text, with their payload's top-level fields and number of stops."""
+    outline = schemas.struct_of(message_format.payload, stop_time_updates=schemas.list_of())
     as_text = {"msg_key": F.expr("string(msg_key)"), "payload": F.expr("string(msg_value)")}
-    return message_format.parse(topic.read()).withColumns(as_text).select("*", stop_count())
+    records = topic.read().withColumns(as_text).withColumn("parsed", F.from_json("payload", outline))
+    messages = records.select("*", "parsed.*").select("*", stop_count())
+    return messages.withColumnRenamed("timestamp", message_format.time_column)

@@ -17,8 +17,10 @@ from transitlake.operators.trips import (
     STOP_KEY,
     TRIP_KEY,
     as_silver,
+    as_stop_rows,
     current_stops,
     keyed_trips,
+    stop_candidates,
     stop_entries,
 )
 from transitlake.sources import layouts
@@ -72,7 +74,7 @@ def stop_upsert_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     table = CopyOnWriteTable(spark, f"{work_folder(spark, work_dir)}/stops", layout)
     stored = read_table(spark, data_dir, "stored_stops").withColumn("action", F.lit("untouched"))
     table.replace(stored.to(layout.schema))
-    table.upsert(stop_entries(_updates(spark, data_dir)).transform(as_silver))
+    table.upsert(stop_candidates(_updates(spark, data_dir), ["event_time", "seq"]))
     return table.read().select(*PREDICTION_COLUMNS, "action")
 
 
@@ -108,8 +110,8 @@ def silver_rebuild_from_changes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the stop table from the trip table's commits, in place of whatever is left of it."""
-    entries = stop_entries(_changes(spark, data_dir))
-    stops = as_silver(latest_per_key(entries, STOP_KEY, ["batch_no", "stop_pos"]))
+    entries = stop_entries(as_silver(_changes(spark, data_dir)))
+    stops = as_stop_rows(latest_per_key(entries, STOP_KEY, ["batch_no", "stop_pos"]))
     layout = layouts.silver_stops(layouts.newest_wins(schemas.LOG_POSITION))
     rebuilt = stops.select(*layout.schema.names, "batch_no")
     table = RouteTable.save(rebuilt, f"{work_folder(spark, work_dir)}/silver")
@@ -131,7 +133,7 @@ def stop_history_by_route(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store every stop prediction by route, and count what each route holds per day."""
-    predictions = as_silver(stop_entries(_updates(spark, data_dir).distinct()))
+    predictions = as_stop_rows(stop_entries(as_silver(_updates(spark, data_dir).distinct())))
     rows = predictions.select(*schemas.STOP_ROW.names, "seq", "stop_pos")
     stored = RouteTable.save(rows, f"{work_folder(spark, work_dir)}/stop_history").read()
     return stored.groupBy("route_id", F.expr("date(left(event_time, 10)) AS event_date")).agg(

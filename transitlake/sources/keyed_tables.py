@@ -174,16 +174,16 @@ class CopyOnWriteTable:
         """Merge `rows` into their routes; the files of other routes stay as they are."""
         self.require_columns(rows)
         key, version = self.layout.key, self.layout.version
-        incoming = rows.select(*self._given_columns())
+        incoming = latest_per_key(rows.select(*self._given_columns()), key, version)
         self._swap_in_staged_routes()
         if self._routes.is_empty():
-            first = latest_per_key(incoming, key, version).withColumn("action", F.lit("insert"))
-            self._routes.replace_routes(first)
+            self._routes.replace_routes(incoming.withColumn("action", F.lit("insert")))
             return
         # Swapping folders is not atomic. With the merged routes on disk first, a swap that was
         # interrupted is simply done again by the next upsert.
-        merged = merge(self._routes.read_routes_of(incoming), incoming, key, version)
-        storage.overwrite(merged.to(self.layout.schema), self._staged)
+        with storage.cached(incoming):
+            merged = merge(self._routes.read_routes_of(incoming), incoming, key, version)
+            storage.overwrite(merged.to(self.layout.schema), self._staged)
         self._state.write_text("staged")
         self._swap_in_staged_routes()
 

@@ -55,7 +55,7 @@ class FolderTopic:
     def _as_records(self, messages: DataFrame, order: Sequence[str], starts: list[int]) -> DataFrame:
         spread = f"IF(msg_key IS NULL, xxhash64({', '.join(order)}), xxhash64(msg_key))"
         placed = messages.selectExpr("*", f"int(pmod({spread}, {self._partitions})) AS msg_partition")
-        in_order = KeyOrder(placed, ["msg_partition"], order)
+        in_order = KeyOrder.of(placed, ["msg_partition"], order)
         numbered = in_order.scan(in_order.distinct(placed), _earlier=count_before())
         addressed = numbered.withColumns(
             {

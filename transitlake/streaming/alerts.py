@@ -15,7 +15,7 @@ from transitlake.schemas import BOOLEAN, INT, LONG, STRING, struct_of
 from transitlake.sources import storage
 from transitlake.sources.keyed_tables import Layout, MergeOnReadTable
 from transitlake.streaming.dedup import once_per
-from transitlake.streaming.runner import Run, cached
+from transitlake.streaming.runner import Run
 from transitlake.thresholds import LATE_ABOVE
 
 DELAY_ALERT = struct_of(
@@ -60,7 +60,7 @@ def start_delay_alerts(
     )
 
     def check(batch: DataFrame, name: str) -> None:
-        with cached(_alert_levels(batch, state.read(), raise_above, clear_at)) as levels:
+        with storage.cached(_alert_levels(batch, state.read(), raise_above, clear_at)) as levels:
             changes = levels.where("is_alerted != was_alerted").withColumn(
                 "alert", F.expr("IF(is_alerted, 'raised', 'cleared')")
             )
@@ -83,7 +83,7 @@ def _alert_levels(batch: DataFrame, state: DataFrame, raise_above: int, clear_at
     A trip's state is just its last decisive delay, so it is a running maximum and needs no loop
     over the trip's rows. A copy follows its original and changes nothing.
     """
-    in_order = KeyOrder(batch, ["trip_id"], ["seq"])
+    in_order = KeyOrder.of(batch, ["trip_id"], ["seq"])
     new = joins.attach(batch, state, ["trip_id"], "left").where("last_seq IS NULL OR seq > last_seq")
     verdict = f"""CASE WHEN trip_timestamp < greatest(newest_time, newest_before) THEN NULL
                        WHEN delay > {raise_above} THEN true

@@ -12,11 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.operators import json_messages
 from transitlake.operators.json_messages import TIMETABLE_FORMAT, TRIP_FORMAT, MessageFormat
-from transitlake.operators.latest import require_columns
-from transitlake.operators.trips import TRIP_KEY, as_silver, keyed_trips, stop_entries
+from transitlake.operators.trips import (
+    as_silver,
+    as_stop_rows,
+    keyed_trips,
+    stop_candidates,
+    stop_entries,
+)
 from transitlake.sources.keyed_tables import KeyedTable
-from transitlake.sources.storage import BatchFolder
-from transitlake.streaming.runner import Run, cached
+from transitlake.sources.storage import BatchFolder, cached
+from transitlake.streaming.runner import Run
 
 
 def start_bronze(
@@ -42,21 +47,17 @@ def start_silver_stops(changes: DataFrame, table: KeyedTable, run: Run) -> Strea
 
     A stop that leaves its trip's list keeps its last row.
     """
-    return _start_upserts(changes, lambda trips: as_silver(stop_entries(trips)), table, run)
+    trips = keyed_trips(changes)
+    table.require_columns(as_stop_rows(stop_entries(as_silver(trips))))
+    version = [name for name in table.layout.version if name != "stop_pos"]
+    return run.each_batch(trips, lambda batch, _: table.upsert(stop_candidates(batch, version)))
 
 
 def start_silver_trips(changes: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
     """Keep the latest of a stream of trip changes whole, with event and processing time."""
-    return _start_upserts(changes, as_silver, table, run)
-
-
-def _start_upserts(
-    changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame], table: KeyedTable, run: Run
-) -> StreamingQuery:
-    require_columns(changes, TRIP_KEY)
-    trips = keyed_trips(changes)
-    table.require_columns(to_rows(trips))
-    return run.each_batch(trips, lambda batch, _: table.upsert(to_rows(batch)))
+    trips = as_silver(keyed_trips(changes))
+    table.require_columns(trips)
+    return run.each_batch(trips, lambda batch, _: table.upsert(batch))
 
 
 def _start_topic_ingest(

@@ -12,9 +12,9 @@ from transitlake import schemas
 from transitlake.operators import feed_messages
 from transitlake.operators.feed_decoding import decode_polls, undecodable_polls
 from transitlake.operators.json_messages import TIMETABLE_FORMAT, TRIP_FORMAT, MessageFormat
-from transitlake.sources.storage import BatchFolder
+from transitlake.sources.storage import BatchFolder, cached
 from transitlake.sources.topics import Topic
-from transitlake.streaming.runner import Run, cached
+from transitlake.streaming.runner import Run
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.functions.stop_lists import stops_ahead
-from transitlake.operators.trips import LOG_VERSION, TRIP_RUNS, dated_trips
+from transitlake.operators.sessions import Sessions
+from transitlake.operators.trips import LOG_VERSION, dated_trips
 from transitlake.schemas import INT, LONG, STRING, struct_of
 from transitlake.sources.keyed_tables import Layout, MergeOnReadTable
 from transitlake.streaming.dedup import once_per
 from transitlake.streaming.runner import Run
+from transitlake.thresholds import RUN_GAP
 
+_RUNS = Sessions(["trip_id"], "trip_timestamp", RUN_GAP)
 _LAST_MESSAGE = struct_of(trip_timestamp=LONG, seq=LONG, route_id=STRING, stops_left=INT)
 
 # A slot only ever gains messages, so its count orders its revisions.
@@ -33,7 +36,7 @@ def start_trip_runs(updates: DataFrame, slots: MergeOnReadTable, run: Run) -> St
     messages = dated_trips(updates).select(
         "trip_id", "route_id", *LOG_VERSION, stops_ahead().alias("stops_left")
     )
-    summaries = TRIP_RUNS.slots(
+    summaries = _RUNS.slots(
         once_per(messages, ["seq"]),
         F.count("*").alias("messages"),
         F.max(F.struct(*_LAST_MESSAGE.names)).alias("last"),
@@ -44,7 +47,7 @@ def start_trip_runs(updates: DataFrame, slots: MergeOnReadTable, run: Run) -> St
 def read_trip_runs(slots: MergeOnReadTable) -> DataFrame:
     """One row per run, open ones included. A run that ended with `stops_left` went silent early."""
     return (
-        TRIP_RUNS.link(slots.read())
+        _RUNS.link(slots.read())
         .groupBy("trip_id", F.col("session_start").alias("run_start"))
         .agg(
             F.expr("max(last_time) AS run_end"),
