@@ -23,7 +23,8 @@ def busiest_stops(rows: DataFrame, count: int) -> DataFrame:
 
 def earliest_arrivals(stops: DataFrame, origins: DataFrame, start: int) -> DataFrame:
     """When a rider who is at an origin `stop_id` at `start` can first be at each other stop."""
-    timetable = calls(stops).where(f"stop_arrival_time >= {start}").drop("arrival_delay")
+    ahead = calls(stops).where(f"stop_arrival_time >= {start}")
+    timetable = checkpoint(ahead.drop("arrival_delay"))
 
     def ride(reached: DataFrame) -> DataFrame:
         boarded = (

@@ -157,10 +157,11 @@ def reliability_classes(stops: DataFrame, classes: int) -> DataFrame:
             F.expr("stddev_pop(arrival_delay) AS delay_spread"),
         )
     )
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(0))
     # Rounding keeps equal stops together when their spreads differ by floating-point noise.
-    points = profiles.select("*", _vector([F.round("mean_delay", 6), F.round("delay_spread", 6)]))
+    axes = [F.round("mean_delay", 6), F.round("delay_spread", 6)]
+    if len(profiles.select(*axes).distinct().take(2)) < 2:
+        return profiles.withColumn("cluster_no", F.lit(0))
+    points = profiles.select("*", _vector(axes))
     clustered = KMeans(k=classes, seed=1, tol=1.0).fit(points).transform(points)
     ranked = clustered.groupBy("prediction").agg(F.avg("mean_delay").alias("level"))
     by_level = [row.prediction for row in ranked.orderBy("level", "prediction").take(classes)]

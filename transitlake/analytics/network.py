@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named
-from transitlake.functions.stop_lists import last_stop
 from transitlake.operators.components import connected_components
 from transitlake.operators.joins import attach
 from transitlake.operators.latest import top_per_key
@@ -79,16 +78,13 @@ def route_stop_order(
     direction's, which leaves out diversions. `lists` says how many lists agree on a stop's place.
     """
     direction = ["route_id", "terminal_stop"]
-    places = (
-        updates.select(
-            "route_id",
-            last_stop("stop_id").alias("terminal_stop"),
-            F.expr("posexplode(reverse(stop_time_updates.stop_id)) AS (stops_to_go, stop_id)"),
-        )
-        .where(named(*direction, "stop_id"))
+    places = checkpoint(
+        updates.selectExpr("route_id", "reverse(stop_time_updates.stop_id) AS backwards")
+        .selectExpr("*", "get(backwards, 0) AS terminal_stop")
+        .selectExpr(*direction, "posexplode_outer(backwards) AS (stops_to_go, stop_id)")
         .groupBy(*direction, "stop_id", "stops_to_go")
         .agg(F.expr("count(*) AS lists"))
-    )
+    ).where(named(*direction, "stop_id"))
     terminals = places.where("stops_to_go = 0").selectExpr(*direction, "lists AS direction_lists")
     routes = terminals.groupBy("route_id").agg(F.expr("sum(direction_lists) AS route_lists"))
     regular = attach(terminals, routes, ["route_id"]).where(

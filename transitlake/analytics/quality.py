@@ -93,7 +93,7 @@ def skipped_stops(updates: DataFrame) -> DataFrame:
     """The stops that left a trip's list while a stop before them was still ahead."""
     messages = (
         dated_trips(updates)
-        .where("array_size(stop_time_updates) > 0")
+        .where("array_size(stop_time_updates.stop_id) > 0")
         .selectExpr(
             *TRIP_KEY,
             *LOG_VERSION,

@@ -1,4 +1,7 @@
-"""Facts about a message's `stop_time_updates`, the stops still ahead in travel order."""
+"""Facts about a message's `stop_time_updates`, the stops still ahead in travel order.
+
+Each expression starts from one field of the entries, so that a scan can leave out the others.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,12 +9,12 @@ from pyspark.sql import functions as F
 
 def stop_count() -> Column:
     """The length of the list, null for a null list."""
-    return F.expr("array_size(stop_time_updates) AS stop_count")
+    return F.expr("array_size(stop_time_updates.arrival_delay) AS stop_count")
 
 
 def stops_ahead() -> Column:
     """The length of the list, 0 for a null list."""
-    return F.expr("coalesce(array_size(stop_time_updates), 0)")
+    return F.expr("coalesce(array_size(stop_time_updates.arrival_delay), 0)")
 
 
 def delay_sum() -> Column:
@@ -24,9 +27,9 @@ def delay_sum() -> Column:
 
 def next_stop(field: str) -> Column:
     """A field of the first entry, null without one."""
-    return F.expr(f"get(stop_time_updates, 0).{field}")
+    return F.expr(f"get(stop_time_updates.{field}, 0)")
 
 
 def last_stop(field: str) -> Column:
     """A field of the last entry, null without one."""
-    return F.expr(f"try_element_at(stop_time_updates, -1).{field}")
+    return F.expr(f"try_element_at(stop_time_updates.{field}, -1)")

@@ -57,4 +57,6 @@ def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_entity_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per route what is lost by publishing only each snapshot's first entity."""
-    return feeds.first_entity_loss(read_table(spark, data_dir, "decoded_feeds"))
+    # Spark cannot prune a struct that is tested for null, so the stop lists are left out by hand.
+    trips = schemas.struct_of(entity=schemas.list_of(trip_update=schemas.struct_of(trip=schemas.TRIP)))
+    return feeds.first_entity_loss(read_table(spark, data_dir, "decoded_feeds", trips))

@@ -65,7 +65,7 @@ def stream_delay_alerts(
     work = work_folder(spark, work_dir)
     output = BatchFolder(spark, f"{work}/alerts")
     state = MergeOnReadTable(spark, f"{work}/alert_state", alerts.ALERT_STATE)
-    updates = stream_table(spark, data_dir, "trip_updates")
+    updates = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
     alerts.start_delay_alerts(updates, output, state, Run(f"{work}/checkpoint")).awaitTermination()
     return output.read(alerts.DELAY_ALERT)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake import schemas
-from transitlake.functions.stop_lists import stop_count
 from transitlake.operators.json_messages import TRIP_FORMAT, MessageFormat
 from transitlake.sources.inputs import read_table, stream_table
 from transitlake.sources.storage import BatchFolder, work_folder
@@ -72,5 +71,5 @@ def _consume(topic: FolderTopic, message_format: MessageFormat) -> DataFrame:
     outline = schemas.struct_of(message_format.payload, stop_time_updates=schemas.list_of())
     as_text = {"msg_key": F.expr("string(msg_key)"), "payload": F.expr("string(msg_value)")}
     records = topic.read().withColumns(as_text).withColumn("parsed", F.from_json("payload", outline))
-    messages = records.select("*", "parsed.*").select("*", stop_count())
+    messages = records.selectExpr("*", "parsed.*", "array_size(parsed.stop_time_updates) AS stop_count")
     return messages.withColumnRenamed("timestamp", message_format.time_column)

@@ -25,7 +25,7 @@ from transitlake.operators.trips import (
 )
 from transitlake.sources import layouts
 from transitlake.sources.change_log import ChangeLog
-from transitlake.sources.inputs import read_table
+from transitlake.sources.inputs import read_checked_table, read_table
 from transitlake.sources.keyed_tables import CopyOnWriteTable
 from transitlake.sources.route_table import RouteTable
 from transitlake.sources.storage import save_table, work_folder
@@ -46,8 +46,8 @@ def trips_latest_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_upsert_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge new messages into the stored trips, newest first, and say what happened to each key."""
-    stored = read_table(spark, data_dir, "stored_trips")
-    merged = merge(stored, _updates(spark, data_dir), TRIP_KEY, LOG_VERSION)
+    stored, incoming = _merge_inputs(spark, data_dir, "stored_trips")
+    merged = merge(stored, incoming, TRIP_KEY, LOG_VERSION)
     table = RouteTable.save(merged, f"{work_folder(spark, work_dir)}/trips")
     return table.read().select("route_id", "trip_id", "action", *LOG_VERSION, stop_count(), delay_sum())
 
@@ -56,8 +56,8 @@ def trip_upsert_commit_order(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Merge so that the later commit wins, and flag the keys that thereby lost a newer version."""
-    stored = read_table(spark, data_dir, "stored_trips")
-    candidates = _updates(spark, data_dir).unionByName(stored, allowMissingColumns=True)
+    stored, incoming = _merge_inputs(spark, data_dir, "stored_trips")
+    candidates = incoming.unionByName(stored, allowMissingColumns=True)
     newest = F.expr("max(trip_timestamp) AS newest")
     merged = latest_with_totals(candidates, TRIP_KEY, ["batch_no", *LOG_VERSION], newest).selectExpr(
         "* EXCEPT (newest)", "NOT newest <=> trip_timestamp AS lost_newer"
@@ -72,9 +72,9 @@ def stop_upsert_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Merge new predictions into a copy of the stored stops, and say what happened to each key."""
     layout = layouts.STOPS_BY_EVENT_TIME
     table = CopyOnWriteTable(spark, f"{work_folder(spark, work_dir)}/stops", layout)
-    stored = read_table(spark, data_dir, "stored_stops").withColumn("action", F.lit("untouched"))
-    table.replace(stored.to(layout.schema))
-    table.upsert(stop_candidates(_updates(spark, data_dir), ["event_time", "seq"]))
+    stored, incoming = _merge_inputs(spark, data_dir, "stored_stops")
+    table.replace(stored.withColumn("action", F.lit("untouched")).to(layout.schema))
+    table.upsert(stop_candidates(incoming, ["event_time", "seq"]))
     return table.read().select(*PREDICTION_COLUMNS, "action")
 
 
@@ -166,6 +166,11 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_trips(read_table(spark, data_dir, "trip_updates"))
 
 
+def _merge_inputs(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, DataFrame]:
+    incoming = keyed_trips(read_checked_table(spark, data_dir, "trip_updates"))
+    return read_checked_table(spark, data_dir, table), incoming
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = history.commit_changes(_updates(spark, data_dir), TRIP_KEY, LOG_VERSION, "batch_no")
     return changes.selectExpr(

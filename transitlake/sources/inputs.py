@@ -2,14 +2,17 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from transitlake import schemas
+from transitlake.operators.latest import require_columns
 from transitlake.sources.storage import Location
 
 MAX_BATCH_BYTES_SETTING = "spark.transitlake.maxBytesPerTrigger"
+_BATCH_BYTES_PER_TASK = 512 * 1024 * 1024
 
 TABLES = {
     "feed_snapshots": schemas.FEED_SNAPSHOT,
@@ -29,24 +32,43 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, fields: StructType | None = None
+) -> DataFrame:
+    """An input table with its declared schema, or with the given part of that."""
+    return spark.read.schema(fields or TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for input to an upsert: fails at once if the files lack a column."""
+    _require_stored_columns(spark, table_path(data_dir, name), TABLES[name])
+    return read_table(spark, data_dir, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True
+) -> DataFrame:
     """An input table as a stream that starts with the rows already there."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+    return stream_input(spark, table_path(data_dir, name), TABLES[name], split_backlog)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, recursive: bool = False
+def stream_input(
+    spark: SparkSession, path: str, schema: StructType, split_backlog: bool = True
 ) -> DataFrame:
-    """A stream of one Parquet file, or of all files that a folder has or gets."""
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return _file_stream(spark).schema(schema).parquet(path, recursiveFileLookup=recursive)
+    """A stream of a Parquet file or folder. Fails at once if the files lack a column.
+
+    A large backlog is split into batches by file. A job that needs its rows in order across
+    batches turns `split_backlog` off, because the order of files says nothing about their rows.
+    """
+    _require_stored_columns(spark, path, schema)
+    reader = _in_bounded_batches(spark) if split_backlog else spark.readStream
+    return reader.schema(schema).parquet(_as_stream_path(spark, path))
+
+
+def stream_folder_tree(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of all Parquet files at or below `path`, whatever their folders are called."""
+    reader = _in_bounded_batches(spark).schema(schema)
+    return reader.parquet(_as_stream_path(spark, path), recursiveFileLookup=True)
 
 
 def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +76,7 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A fetcher writes a file only for a successful poll, and the file's time is the poll's.
     """
-    reader = _file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
+    reader = _in_bounded_batches(spark).format("binaryFile").schema(_BINARY_FILE)
     return reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.pb").selectExpr(
         """coalesce(try_cast(regexp_extract(path, '([^/]*)[.]pb$') AS BIGINT),
                     raise_error('a snapshot file is not named <poll_id>.pb: ' || path)) AS poll_id""",
@@ -66,6 +88,26 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _file_stream(spark: SparkSession) -> DataStreamReader:
-    limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, None)
-    return spark.readStream.option("maxBytesPerTrigger", limit) if limit else spark.readStream
+def _in_bounded_batches(spark: SparkSession) -> DataStreamReader:
+    """A reader whose batches fit the cluster's local disks, so that a backlog commits as it goes."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    default = _BATCH_BYTES_PER_TASK * max(tasks, spark.sparkContext.defaultParallelism)
+    limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(default))
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
+def _as_stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
+    return re.sub(r"([^/]+)$", r"{\1}", path) if Location(spark, path).is_file() else path
+
+
+def _require_stored_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Under a declared schema a column that the files lack would silently read as null."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not has_no_files_yet:
+            raise
+    else:
+        require_columns(stored, schema.names)

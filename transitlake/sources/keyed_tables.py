@@ -16,7 +16,7 @@ from transitlake import schemas
 from transitlake.operators.joins import attach
 from transitlake.operators.latest import latest_per_key, merge, require_columns
 from transitlake.sources import route_table, storage
-from transitlake.sources.inputs import stream_parquet
+from transitlake.sources.inputs import stream_folder_tree
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class MergeOnReadTable:
         """All changes, past and future, as a stream. It may be started before the first upsert."""
         commits = f"{self.path}/commits"
         storage.Location(self.spark, commits).make_folder()
-        return self._rows(stream_parquet(self.spark, commits, self._file_schema(), recursive=True))
+        return self._rows(stream_folder_tree(self.spark, commits, self._file_schema()))
 
     def _commit(self, rows: DataFrame, number: int) -> None:
         # Any part of a commit is valid on its own: a replay adds the rest as the next commit.
@@ -132,7 +132,7 @@ class MergeOnReadTable:
         return rows.withColumn("commit_no", F.lit(number)).to(self.schema)
 
     def _next_commit(self) -> int:
-        return max(self._numbers("commits"), default=-1) + 1
+        return max(self._numbers("commits") + self._numbers("snapshots"), default=-1) + 1
 
     def _newest_complete(self, area: str, as_of: int | None) -> int | None:
         for number in reversed(self._numbers(area)):

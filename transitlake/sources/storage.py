@@ -17,7 +17,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._apache = context._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -33,7 +34,10 @@ class Location:
         """The names directly inside the folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Joined in the JVM, because fetching thousands of names one by one takes seconds.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        joined = self._apache.commons.lang3.StringUtils.joinWith("\n", paths)
+        return [path.rpartition("/")[2] for path in joined.splitlines()]
 
     def read_text(self) -> str | None:
         if not self.exists():

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from transitlake import schemas
 from transitlake.operators.ordered import KeyOrder, count_before
 from transitlake.sources import storage
-from transitlake.sources.inputs import stream_parquet
+from transitlake.sources.inputs import stream_folder_tree
 
 
 class FolderTopic:
@@ -27,14 +27,17 @@ class FolderTopic:
         self._spark, self.path, self._partitions = spark, path.rstrip("/"), partitions
         self._schema = schemas.struct_of(schemas.TOPIC_RECORD, origin or StructType())
 
+    def create(self) -> None:
+        """Make the topic exist, so that consumers can start before the first message."""
+        storage.Location(self._spark, self.path).make_folder()
+
     def read(self) -> DataFrame:
-        self._create()
+        """Every record that is there now."""
         return self._spark.read.schema(self._schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
         """Every record, from the earliest on."""
-        self._create()
-        return stream_parquet(self._spark, self.path, self._schema, recursive=True)
+        return stream_folder_tree(self._spark, self.path, self._schema)
 
     def publish(self, messages: DataFrame, order: Sequence[str], batch: str | None = None) -> None:
         """Append `msg_key`, `msg_value` and `msg_time`, each key to one partition, in `order`.
@@ -46,7 +49,8 @@ class FolderTopic:
         segments = sorted(filter(_is_segment, storage.Location(self._spark, self.path).names()))
         if segments and segments[-1].partition("-")[2] == batch:
             segments.pop()
-        folder = f"{self.path}/{len(segments):012d}-{batch}"
+        number = int(segments[-1].partition("-")[0]) + 1 if segments else 0
+        folder = f"{self.path}/{number:012d}-{batch}"
         if not storage.is_complete(self._spark, folder):
             records = self._as_records(messages, order, self._next_offsets(segments))
             records.write.mode("append").parquet(folder)
@@ -75,11 +79,6 @@ class FolderTopic:
                 last = dict(records.groupBy("msg_partition").max("msg_offset").collect()) | last
         return [last.get(partition, -1) + 1 for partition in range(self._partitions)]
 
-    def _create(self) -> None:
-        location = storage.Location(self._spark, self.path)
-        if not location.exists():
-            location.make_folder()
-
 
 def _is_segment(name: str) -> bool:
     return name.partition("-")[0].isdigit()
@@ -102,7 +101,11 @@ class KafkaTopic:
         self.read_options = brokers | {"subscribe": name, "startingOffsets": "earliest"}
         self.write_options = brokers | {"topic": name} | self.PRODUCER_OPTIONS
 
+    def create(self) -> None:
+        """Nothing to do: the brokers create topics."""
+
     def read(self) -> DataFrame:
+        """Every record that is retained now."""
         return from_kafka_columns(self._spark.read.load(format="kafka", **self.read_options))
 
     def read_stream(self) -> DataFrame:

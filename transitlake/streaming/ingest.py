@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.operators import json_messages
 from transitlake.operators.json_messages import TIMETABLE_FORMAT, TRIP_FORMAT, MessageFormat
+from transitlake.operators.latest import latest_per_key
 from transitlake.operators.trips import (
     as_silver,
     as_stop_rows,
@@ -19,7 +20,7 @@ from transitlake.operators.trips import (
     stop_candidates,
     stop_entries,
 )
-from transitlake.sources.keyed_tables import KeyedTable
+from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable, Layout
 from transitlake.sources.storage import BatchFolder, cached
 from transitlake.streaming.runner import Run
 
@@ -49,8 +50,18 @@ def start_silver_stops(changes: DataFrame, table: KeyedTable, run: Run) -> Strea
     """
     trips = keyed_trips(changes)
     table.require_columns(as_stop_rows(stop_entries(as_silver(trips))))
-    version = [name for name in table.layout.version if name != "stop_pos"]
-    return run.each_batch(trips, lambda batch, _: table.upsert(stop_candidates(batch, version)))
+    return run.each_batch(trips, lambda batch, _: table.upsert(_stop_rows(batch, table.layout)))
+
+
+def rebuild_silver_stops(changes: DataFrame, table: CopyOnWriteTable) -> None:
+    """Replace whatever is left of a stop table by the outcome of all the given trip changes."""
+    layout = table.layout
+    rows = _stop_rows(keyed_trips(changes), layout)
+    table.replace(latest_per_key(rows, layout.key, layout.version))
+
+
+def _stop_rows(trips: DataFrame, layout: Layout) -> DataFrame:
+    return stop_candidates(trips, [name for name in layout.version if name != "stop_pos"])
 
 
 def start_silver_trips(changes: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:

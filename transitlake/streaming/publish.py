@@ -52,6 +52,7 @@ def start_publisher(
             messages = kind.format.encode(kind.from_feeds(feeds))
             topic.publish(messages, schemas.FEED_POSITION.names, name)
 
+    topic.create()
     return run.each_batch(polls, publish)
 
 
