@@ -157,7 +157,7 @@ class _Maker(Random):
                     "msg_partition": position % 3,
                     "topic": "made-up",
                     "msg_time": self.instant(20),
-                    "msg_key": self.choice([None, b"key"]),
+                    "msg_key": self.choice([None, b"T1"]),
                     "msg_value": value,
                 }
                 for position, value in zip(positions, values)

@@ -1,13 +1,16 @@
 """What is really on a topic: its messages, its rejects, its gaps, its fields and its lag."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake import schemas
-from transitlake.functions.times import hour_start, is_epoch
+from transitlake.functions.times import HOUR, hour_start, is_epoch
+from transitlake.operators.joins import attach
 from transitlake.operators.json_messages import TRIP_FORMAT, accepted, rejected
+from transitlake.operators.latest import latest_per_key
 from transitlake.operators.ordered import KeyOrder, previous
 from transitlake.operators.quantiles import nearest_rank, value_counts
+from transitlake.operators.trips import TRIP_KEY, keyed_trips
 
 _RECORD = ("msg_partition", "msg_offset")
 _ENTRY_PREFIX = "stop_time_updates[]."
@@ -122,3 +125,53 @@ def ingest_lag(records: DataFrame) -> DataFrame:
         nearest_rank("lag", 95).alias("p95_lag"),
         F.max("lag").alias("max_lag"),
     )
+
+
+def key_audit(records: DataFrame) -> DataFrame:
+    """Per partition: messages whose key is not their trip, and trips that use other partitions too.
+
+    Offsets order messages only within a partition, so they settle a tie rightly only for a trip
+    that stays in one.
+    """
+    keys = (
+        TRIP_FORMAT.parse(records)
+        .where("reason IS NULL")
+        .selectExpr(*_RECORD, "trip_id", "msg_key = binary(trip_id) AS matches")
+        .distinct()
+    )
+    return (
+        keys.groupBy("trip_id", "msg_partition")
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("count_if(matches IS NULL) AS unkeyed"),
+            F.expr("count_if(NOT matches) AS miskeyed"),
+        )
+        .withColumn("partitions", F.count("*").over(Window.partitionBy("trip_id")))
+        .groupBy("msg_partition")
+        .agg(
+            *[F.expr(f"sum({count}) AS {count}") for count in ("messages", "unkeyed", "miskeyed")],
+            F.expr("count(*) AS trips"),
+            F.expr("count_if(partitions > 1) AS split_trips"),
+        )
+    )
+
+
+def frozen_keys(records: DataFrame, max_lead: int = HOUR) -> DataFrame:
+    """The trips whose winning message is dated over `max_lead` seconds after it reached the topic.
+
+    Such a version, in milliseconds or from a wrong clock, makes the upsert ignore every honest
+    message after it. `blocked_messages` counts the records that arrived since and were ignored.
+    """
+    version = ["trip_timestamp", *schemas.TOPIC_POSITION.names]
+    parsed = keyed_trips(accepted(TRIP_FORMAT.parse(records)))
+    messages = parsed.select(*TRIP_KEY, *version, "msg_time").distinct()
+    frozen = (
+        latest_per_key(messages, TRIP_KEY, version)
+        .where(f"trip_timestamp > unix_seconds(msg_time) + {max_lead}")
+        .selectExpr(*TRIP_KEY, "trip_timestamp AS frozen_version", "msg_time AS frozen_at")
+    )
+    return (
+        attach(messages, frozen, TRIP_KEY)
+        .groupBy("route_id", "trip_id", "frozen_version", "frozen_at")
+        .agg(F.expr("count_if(msg_time > frozen_at) AS blocked_messages"))
+    )

@@ -48,7 +48,7 @@ def _parsed(topic: str, **entry: str) -> str:
         for name, kind in entry.items()
     )
     return f"""(
-        SELECT msg_partition, msg_offset, msg_time, msg_value,
+        SELECT msg_partition, msg_offset, msg_time, msg_key, msg_value,
                NOT coalesce(
                    msg_value IS NULL OR regexp_full_match(text, '\\s*')
                    OR json_type(doc) = 'OBJECT' AND {_fits("stamp", "BIGINT")}

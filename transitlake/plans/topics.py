@@ -43,3 +43,13 @@ def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure hourly volume, and how long messages take to reach the topic."""
     return topics.ingest_lag(read_table(spark, data_dir, "trip_topic"))
+
+
+def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that records are keyed by their trip, and that each trip stays in one partition."""
+    return topics.key_audit(read_table(spark, data_dir, "trip_topic"))
+
+
+def frozen_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the trips that no longer update because one message was dated far in the future."""
+    return topics.frozen_keys(read_table(spark, data_dir, "trip_topic"))

@@ -1,6 +1,6 @@
 """The topic jobs' results in DuckDB SQL."""
 
-from transitlake.plans.shared_sql import TRIP_RECORDS, documents, entries, nearest_rank
+from transitlake.plans.shared_sql import TOPIC_TRIPS, TRIP_RECORDS, documents, entries, nearest_rank
 
 TOPIC_PARSE_MESSAGES = f"""
 WITH m AS (SELECT * FROM {TRIP_RECORDS} WHERE NOT corrupt AND trip_id IS NOT NULL)
@@ -67,3 +67,24 @@ SELECT CAST(floor(second / 3600) AS BIGINT) * 3600 AS hour_start, count(*) AS re
        max(lag) AS max_lag
 FROM lags GROUP BY 1
 """
+
+TOPIC_KEY_AUDIT = f"""
+WITH m AS {TOPIC_TRIPS},
+split AS (SELECT trip_id FROM m GROUP BY 1 HAVING count(DISTINCT msg_partition) > 1)
+SELECT msg_partition, count(*) AS messages, count(*) - count(msg_key) AS unkeyed,
+       count(*) FILTER (msg_key <> encode(trip_id)) AS miskeyed, count(DISTINCT trip_id) AS trips,
+       count(DISTINCT trip_id) FILTER (trip_id IN (FROM split)) AS split_trips
+FROM m GROUP BY msg_partition
+"""
+
+FROZEN_TRIP_KEYS = f"""
+WITH judged AS (
+    SELECT *, first(trip_timestamp) OVER w AS frozen_version, first(msg_time) OVER w AS frozen_at
+    FROM {TOPIC_TRIPS}
+    WINDOW w AS (PARTITION BY route_id, trip_id
+                 ORDER BY trip_timestamp DESC NULLS LAST, msg_offset DESC, msg_partition DESC)
+)
+SELECT route_id, trip_id, frozen_version, frozen_at,
+       count(*) FILTER (msg_time > frozen_at) AS blocked_messages
+FROM judged WHERE frozen_version > floor(epoch(frozen_at)) + 3600 GROUP BY ALL
+"""

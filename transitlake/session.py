@@ -13,10 +13,19 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine inputs are small and files are near, so work is split finely and folders are
+# listed without starting a job.
+_LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Resources, credentials and connectors go in `settings`."""
-    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {}))
+    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

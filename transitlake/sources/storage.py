@@ -17,8 +17,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._apache = context._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path(path)
+        self._jvm = context._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -35,8 +35,8 @@ class Location:
         if not self.exists():
             return []
         # Joined in the JVM, because fetching thousands of names one by one takes seconds.
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        joined = self._apache.commons.lang3.StringUtils.joinWith("\n", paths)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        joined = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in joined.splitlines()]
 
     def read_text(self) -> str | None:
