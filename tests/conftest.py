@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that treats small data as large, in a time zone with an odd offset and summer time."""
+    """A session that treats small data as large, in a half-hour time zone with summer time."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS_SETTING, "6")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -22,10 +22,13 @@ START = int(datetime(2025, 11, 2, tzinfo=UTC).timestamp())
 
 ROUTES = ["RX", "7", "07", "rx", "RX ", "D8/Z", "D7+", "%41", "", None, "é" * 300]
 ROUTES += ["__HIVE_DEFAULT_PARTITION__"]
-TRIPS = ["T1", "t1", "T1 ", "café", "café", 'say "\\n"', "～", "\U0001f68b", "", None]
-STOPS = ["S0", *[f"S{number}" for number in range(1, 9)], "s1", "～", "\U0001f68b", "", None]
+# The last two sort one way by code point and the other way in UTF-16.
+_UNICODE = ["caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f68b"]
+TRIPS = ["T1", "t1", "T1 ", 'say "\\n"', *_UNICODE, "", None]
+STOPS = [*[f"S{number}" for number in range(9)], "s1", *_UNICODE[2:], "", None]
 
 _ODD_TIMES = [None, 0, -5, 1, 9_999_999_999, 10**10, START * 1000, 2**63 - 1, -(2**63)]
+_EVENT_TIMES = [None, "+57803-01-01 00:00:00", "2025-11-02 03:00:00", "3000"]
 _DELAYS = [None, 0, 30, -60, -61, 120, 121, 300, 301, 400, 7200, -7201, 2**31 - 1, -(2**31)]
 
 # Values that were corrupted on purpose, or are valid JSON but no usable message.
@@ -127,7 +130,7 @@ class _Maker(Random):
 
     def stop_row(self) -> dict:
         return self.trip() | {
-            "event_time": self.choice([None, "+57803-01-01 00:00:00", "2025-11-02 03:00:00", "3000"]),
+            "event_time": self.choice(_EVENT_TIMES),
             "stop_id": self.skewed(STOPS),
             "arrival_delay": self.choice(_DELAYS),
             "stop_arrival_time": self.time((-60, 600, 600, -1800, 3600)),
@@ -165,8 +168,8 @@ class _Maker(Random):
         )
 
     def poll(self, number: int) -> dict:
-        feed_name = self.skewed(["feed", "Feed", "feed ", ""])
-        return {"poll_id": number * 37 % 101 - 9, "feed_name": feed_name, "polled_at": self.instant(4)}
+        poll_id, feed_name = number * 37 % 101 - 9, self.skewed(["feed", "Feed", "feed ", ""])
+        return {"poll_id": poll_id, "feed_name": feed_name, "polled_at": self.instant(4)}
 
     def answer(self) -> dict:
         body = wire.encode(self.feed())
@@ -184,8 +187,12 @@ class _Maker(Random):
             return self.sometimes({"delay": self.choice(_DELAYS), "time": self.time((-30, 30))})
 
         def stop() -> dict:
-            ids = {"stop_sequence": self.choice([None, 0, 2**32 - 1]), "stop_id": self.skewed(STOPS)}
-            return ids | {"arrival": event(), "departure": event()}
+            return {
+                "stop_sequence": self.choice([None, 0, 2**32 - 1]),
+                "stop_id": self.skewed(STOPS),
+                "arrival": event(),
+                "departure": event(),
+            }
 
         update = {
             "trip": self.sometimes(self.trip()),

@@ -76,7 +76,9 @@ def publish_all_trip_messages(data_dir: str) -> Iterator[tuple]:
 
 
 def publish_first_trip_message(data_dir: str) -> Iterator[tuple]:
-    return ((poll_id, *rest) for poll_id, at, *rest in publish_all_trip_messages(data_dir) if at == 0)
+    for poll_id, position, *message in publish_all_trip_messages(data_dir):
+        if position == 0:
+            yield poll_id, *message
 
 
 def publish_timetable_messages(data_dir: str) -> Iterator[tuple]:

@@ -1,7 +1,12 @@
 """Feeds as dictionaries and as protobuf bytes, written without the protobuf runtime."""
 
 _EVENT = {1: ("delay", int), 2: ("time", int)}
-_STOP = {1: ("stop_sequence", int), 2: ("arrival", _EVENT), 3: ("departure", _EVENT), 4: ("stop_id", str)}
+_STOP = {
+    1: ("stop_sequence", int),
+    2: ("arrival", _EVENT),
+    3: ("departure", _EVENT),
+    4: ("stop_id", str),
+}
 _TRIP = {1: ("trip_id", str), 5: ("route_id", str)}
 _TRIP_UPDATE = {1: ("trip", _TRIP), 2: ("stop_time_update", [_STOP]), 4: ("timestamp", int)}
 _ENTITY = {1: ("id", str), 3: ("trip_update", _TRIP_UPDATE), 4: ("vehicle", {}), 5: ("alert", {})}

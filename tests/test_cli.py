@@ -7,7 +7,9 @@ from tests.support.frames import values
 from transitlake import cli
 from transitlake.plans import ingestion_sql
 from transitlake.plans.catalog import JOBS
+from transitlake.sources import layouts
 from transitlake.sources.inputs import table_path
+from transitlake.sources.keyed_tables import MergeOnReadTable
 
 STOP = ("route", "trip_id", "stop_id", "event_time", "arrival_delay", "stop_arrival_time")
 
@@ -17,37 +19,47 @@ def command(spark, tmp_path):
     """Runs a command; each keyword names a location below the test's folder."""
 
     def run(*words: str, **folders: str) -> None:
-        cli.main([*words, *(f"--{name}={tmp_path / path}" for name, path in folders.items())], spark)
+        locations = [f"--{name}={tmp_path / path}" for name, path in folders.items()]
+        cli.main([*words, *locations], spark)
 
     return run
 
 
-def test_separate_commands_the_flow_and_a_rebuild_give_the_same_stops(spark, command, awkward_dir, tmp_path):
+def test_single_streams_the_flow_and_a_rebuild_agree(spark, command, awkward_dir, tmp_path):
     polls = table_path(awkward_dir, "feed_snapshots")
     command("publish", polls=polls, topic="topic", quarantine="bad-polls", checkpoint="one")
     command("bronze", topic="topic", bronze="bronze", quarantine="bad-records", checkpoint="two")
     command("silver", bronze="bronze", silver="silver", checkpoint="three")
-    command("flow", polls=polls, topic="t", bronze="b", silver="flowed", quarantine="q", checkpoint="c")
+    command("flow", polls=polls, topic="t", bronze="b", silver="s", quarantine="q", checkpoint="c")
 
     def stops(folder: str) -> list:
         return values(spark.read.parquet(str(tmp_path / folder)), *STOP)
 
     expected = stops("silver")
-    assert expected and stops("flowed") == expected
+    assert expected and stops("s") == expected
     # Made-up remains of a broken run.
     (tmp_path / "silver/route_id=gone").mkdir()
     (tmp_path / "silver/route_id=gone/part-0.parquet").write_bytes(b"half a file")
-    command("rebuild-silver", bronze="bronze", silver="silver")
+    command("rebuild-silver", bronze="b", silver="silver")
     assert stops("silver") == expected
 
 
-def test_silver_trips_from_parsed_updates_with_the_last_commit_winning(spark, command, awkward_dir, tmp_path):
+def test_silver_trips_with_the_last_commit_winning(spark, command, awkward_dir, tmp_path):
     updates = table_path(awkward_dir, "trip_updates")
-    command("silver", "--shape=trips", "--policy=last-commit", updates=updates, silver="s", checkpoint="c")
+    choices = ("--shape=trips", "--policy=last-commit")
+    command("silver", *choices, updates=updates, silver="s", checkpoint="c")
     merged = JOBS["trip_upsert_commit_order"](spark, awkward_dir).where("seq IS NOT NULL")
     assert values(spark.read.parquet(str(tmp_path / "s")), "seq") == values(merged, "seq")
 
 
+def test_silver_stops_can_be_merged_on_read(spark, command, awkward_dir, tmp_path):
+    updates = table_path(awkward_dir, "trip_updates")
+    command("silver", "--storage=merge-on-read", updates=updates, silver="s", checkpoint="c")
+    layout = layouts.silver_stops(layouts.NEWEST_IN_LOG)
+    stops = MergeOnReadTable(spark, str(tmp_path / "s"), layout).read()
+    assert_same_as_sql(stops.toArrow(), ingestion_sql.SILVER_STOP_INGEST, awkward_dir)
+
+
 def test_timetable(spark, command, awkward_dir, tmp_path):
     topic = table_path(awkward_dir, "timetable_topic")
     command("timetable", topic=topic, table="table", quarantine="bad", checkpoint="run")

@@ -1,4 +1,4 @@
-"""Protobuf snapshots and JSON messages. All content here is made up, some of it broken on purpose."""
+"""Protobuf snapshots and JSON messages. All content is made up, some of it broken on purpose."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,8 +24,8 @@ def trip_entity(trip_id: str, *stops: dict) -> dict:
 def test_a_bad_snapshot_is_set_aside_whole_and_the_others_decode(spark):
     good = wire.encode({"entity": [trip_entity("T", {"stop_id": "S"})]})
     broken_inside = wire.delimited(2, wire.delimited(3, wire.delimited(2, b"\x08")))
-    with_unknown_field = good + wire.delimited(1001, b"extension")
-    decoded = decode_polls(polls_of(spark, [good, good[:-1], broken_inside, b"", None, with_unknown_field]))
+    extended = good + wire.delimited(1001, b"an unknown field")
+    decoded = decode_polls(polls_of(spark, [good, good[:-1], broken_inside, b"", None, extended]))
     outcomes = [outcome for _, outcome in values(decoded, "poll_id", "outcome")]
     assert outcomes == ["ok", "undecodable", "undecodable", "empty", "failed", "ok"]
     assert values(undecodable_polls(decoded), "poll_id", "content", "reason") == [
@@ -35,13 +35,15 @@ def test_a_bad_snapshot_is_set_aside_whole_and_the_others_decode(spark):
 
 
 def test_unset_differs_from_zero_until_messages_are_made(spark):
-    stops = [{}, {"arrival": {}}, {"stop_id": "", "arrival": {"delay": 0, "time": 0}}, {"arrival": {"delay": -9}}]
+    zeros = {"stop_id": "", "arrival": {"delay": 0, "time": 0}}
+    stops = [{}, {"arrival": {}}, zeros, {"arrival": {"delay": -9}}]
     decoded = decode_polls(polls_of(spark, [wire.encode({"entity": [trip_entity("T", *stops)]})]))
-    flat = values(stop_time_updates(decoded), "stop_pos", "stop_id", "arrival_delay", "arrival_time")
-    assert flat == [(0, None, None, None), (1, None, None, None), (2, "", 0, 0), (3, None, -9, None)]
+    flat = stop_time_updates(decoded).orderBy("stop_pos")
+    entries = flat.select("stop_id", "arrival_delay", "arrival_time").collect()
+    assert entries == [(None, None, None), (None, None, None), ("", 0, 0), (None, -9, None)]
     message = trip_messages(decoded).first()
     assert (message.route_id, message.trip_timestamp) == ("", 0)
-    assert list(map(tuple, message.stop_time_updates)) == [("", 0, None), ("", 0, 0), ("", 0, 0), ("", -9, 0)]
+    assert message.stop_time_updates == [("", 0, None), ("", 0, 0), ("", 0, 0), ("", -9, 0)]
 
 
 def test_the_entity_limit_applies_before_the_kind_filter(spark):
@@ -52,7 +54,8 @@ def test_the_entity_limit_applies_before_the_kind_filter(spark):
 
 
 def test_text_that_is_not_utf8_does_not_stop_the_job(spark):
-    content = wire.delimited(2, wire.delimited(1, b"a\xff")) + wire.encode({"entity": [{"id": "é"}]})
+    bad_id = wire.delimited(2, wire.delimited(1, b"a\xff"))
+    content = bad_id + wire.encode({"entity": [{"id": "é"}]})
     assert decode_polls(polls_of(spark, [content])).select("entity.id").first()[0] == ["a�", "é"]
 
 
@@ -62,7 +65,7 @@ def test_a_task_decodes_more_content_than_it_holds_at_once(spark):
     decoded = decode_polls(polls_of(spark, contents))
     found = decoded.selectExpr("poll_id", "int(entity[0].id) AS id", "length(content) AS kept")
     assert values(found, "poll_id", "id", "kept") == [
-        (number, None, len(contents[1])) if number % 2 else (number, number, None) for number in range(80)
+        (n, None, len(contents[n])) if n % 2 else (n, n, None) for n in range(80)
     ]
 
 

@@ -1,4 +1,4 @@
-"""Predictions rest on the training runs and the example alone, however little there is of either."""
+"""Predictions rest on the training runs and the example alone, however few there are."""
 
 import pytest
 
@@ -7,6 +7,8 @@ from transitlake import schemas
 from transitlake.analytics import models
 
 SPLIT = 1_000_000
+GAINS = {"slow": 400, "fast": 0}
+TRAINING = [(route, 1000, n, n + gain) for route, gain in GAINS.items() for n in range(40)]
 
 
 def runs_of(spark, runs: list[tuple[str, int, int, int]]):
@@ -19,11 +21,9 @@ def runs_of(spark, runs: list[tuple[str, int, int, int]]):
     return frame(spark, schemas.TRIP_UPDATE, rows)
 
 
-TRAINING = [("slow", 1000, n, 400 + n) for n in range(40)] + [("fast", 1000, n, n) for n in range(40)]
-
-
 @pytest.mark.parametrize(
-    "predict, column", [(models.arrival_corrections, "predicted_delay"), (models.late_trip_risk, "late_probability")]
+    "predict, column",
+    [(models.arrival_corrections, "predicted_delay"), (models.late_trip_risk, "late_probability")],
 )
 def test_later_outcomes_do_not_leak_into_predictions(spark, predict, column):
     def predictions(final_delay: int) -> list[float]:
@@ -48,7 +48,9 @@ def test_one_training_run_is_enough(spark):
     assert 0 < values(models.late_trip_risk(updates, SPLIT), "late_probability")[0] < 0.5
 
 
-@pytest.mark.parametrize("delays, classes", [([5], [0]), ([9, 9], [0, 0]), ([900, 0, 900], [1, 0, 1])])
+@pytest.mark.parametrize(
+    "delays, classes", [([5], [0]), ([9, 9], [0, 0]), ([900, 0, 900], [1, 0, 1])]
+)
 def test_fewer_distinct_stops_than_classes(spark, delays, classes):
     rows = [("T", "R", None, f"S{number}", delay, 1) for number, delay in enumerate(delays)]
     found = models.reliability_classes(frame(spark, schemas.STOP_ROW, rows), 4)

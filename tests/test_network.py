@@ -25,9 +25,10 @@ def test_components_span_many_tasks_and_passes(strained, monkeypatch):
     monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
     names = [f"n{number}" for number in Random(3).sample(range(900), 900)]
     chain, star, pair, alone = names[:500], names[500:897], names[897:899], names[899:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), tuple(pair), (*alone, *alone)]
+    spokes = [(star[0], leaf) for leaf in star]
+    edges = frame(strained, EDGE, [*zip(chain, chain[1:]), *spokes, pair, alone * 2] * 2)
     found: dict[str, set[str]] = {}
-    for node, component in components.connected_components(frame(strained, EDGE, edges * 2)).collect():
+    for node, component in components.connected_components(edges).collect():
         found.setdefault(component, set()).add(node)
     assert sorted(found.values(), key=len) == [set(alone), set(pair), set(star), set(chain)]
     assert all(component in members for component, members in found.items())
@@ -70,7 +71,7 @@ def test_a_journey_with_changes_beats_the_direct_trip(spark):
         "second": [("b", 120), ("c", 130)],
         "third": [("behind", 135), ("c", 140), ("d", 150)],
     }
-    rows = [(trip, "R", None, stop, 0, time) for trip, calls in trips.items() for stop, time in calls]
+    rows = [(trip, "R", None, stop, 0, at) for trip, calls in trips.items() for stop, at in calls]
     origin = frame(spark, "stop_id string", [("a",)])
     found = journeys.earliest_arrivals(frame(spark, schemas.STOP_ROW, rows), origin, start=100)
     assert dict(values(found, "stop_id", "travel_seconds")) == {"a": 0, "b": 20, "c": 30, "d": 50}
@@ -78,9 +79,11 @@ def test_a_journey_with_changes_beats_the_direct_trip(spark):
 
 def test_stop_order_is_recovered_from_partial_and_noisy_lists(spark):
     outbound, inbound = list("qbzdaf"), list("fxzyq")
-    lists = [outbound[start:] for start in range(6)] * 30 + [inbound[start:] for start in range(5)] * 20
+    lists = [outbound[start:] for start in range(6)] * 30
+    lists += [inbound[start:] for start in range(5)] * 20
     skipping, short_turn, diverted = list("qbaf"), list("qbz"), list("mn")
-    lists += [skipping] * 8 + [short_turn] * 40 + [diverted] * 3 + [list("kqbzdaqbzdaf"), [], [None]]
+    lists += [skipping] * 8 + [short_turn] * 40 + [diverted] * 3
+    lists += [list("kqbzdaqbzdaf"), [], [None]]
     found = network.route_stop_order(updates_of(spark, [("R", stops) for stops in lists]))
     assert values(found, "direction_no", "stop_no", "stop_id") == [
         (direction, number, stop)

@@ -1,4 +1,4 @@
-"""Ordered scans, sessions and quantiles give exact results and keep hot keys out of single tasks."""
+"""Ordered scans, sessions and quantiles are exact and keep hot keys out of single tasks."""
 
 from random import Random
 
@@ -65,7 +65,7 @@ def test_any_cuts_give_the_same_rows(spark):
     rows = random_rows(60)
     table = frame(spark, ROW, rows)
     hot = spark.sql("SELECT xxhash64('hot')").first()[0]
-    positions = ['{"key": "zz"}', '{"key": "hot", "at": 2}', "{}", '{"key": "hot", "at": 1, "id": 9}']
+    positions = ['{"key":"zz"}', '{"key":"hot","at":2}', "{}", '{"key":"hot","at":1,"id":9}']
     order = KeyOrder(["key"], ["at", "id"], cuts=[Cut(hot, position) for position in positions])
     assert scanned(order, table) == scanned_by_hand(rows, descending=False)
 
@@ -91,7 +91,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = session.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS v")
+    numbers = session.range(0, 90_000, 1, 8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS v")
     joined = attach(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("v"))
     assert joined.collect()[0][0] == 30_000
     assert "skew=true" in plan_of(joined)
@@ -109,7 +110,8 @@ def test_a_silence_of_exactly_the_gap_does_not_end_a_session(spark):
 def test_rows_learn_the_end_of_their_session(spark):
     rows = frame(spark, ROW, [("key", at, number, None) for number, at in enumerate(TIMES)])
     ended = with_session_end(rows, KeyOrder(["key"], ["at", "id"], descending=True), 10, "id")
-    assert values(ended, "id", "last.id", "last.at") == [(0, 2, 21), (1, 2, 21), (3, 5, 39), (4, 5, 39)]
+    found = values(ended, "id", "last.id", "last.at")
+    assert found == [(0, 2, 21), (1, 2, 21), (3, 5, 39), (4, 5, 39)]
 
 
 def test_quantiles_take_the_nearest_rank_and_skip_nulls(spark):

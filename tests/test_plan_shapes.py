@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support.frames import plan_of
-from transitlake.analytics import visits
+from transitlake.analytics import network, visits
 from transitlake.plans.catalog import JOBS
 from transitlake.sources.inputs import read_table
 
@@ -45,7 +45,9 @@ def test_json_is_parsed_once_and_without_python(plan, name):
         ("infer_route_stop_order", "arrival_time"),
     ],
 )
-def test_scans_leave_out_what_is_not_needed(plan, name, unread):
+def test_scans_leave_out_what_is_not_needed(plan, monkeypatch, name, unread):
+    # A checkpoint would hide the scan from the plan.
+    monkeypatch.setattr(network, "checkpoint", lambda rows: rows)
     scans = re.findall(r"ReadSchema: (.*)", plan(name))
     assert scans and not any(unread in scan for scan in scans)
 
@@ -57,7 +59,8 @@ def test_visits_shuffle_messages_once_and_split_them_afterwards(spark, sample_di
 
 
 @pytest.mark.parametrize(
-    "name", ["transfer_waits", "peak_trips_in_service", "bunched_trips", "arrival_board", "on_time_rollup"]
+    "name",
+    ["transfer_waits", "peak_trips_in_service", "bunched_trips", "arrival_board", "on_time_rollup"],
 )
 def test_nothing_is_paired_or_gathered_in_one_task(plan, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(name))

@@ -9,9 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import wire
-from tests.support.frames import data_files, values
+from tests.support.frames import data_files, story, values
 from tests.support.jobs import assert_right_result, selected_jobs
-from transitlake import schemas
 from transitlake.operators import joins
 from transitlake.plans import ingestion, live, publishing
 from transitlake.plans.catalog import JOBS
@@ -37,7 +36,10 @@ LANDINGS = 2
 
 
 def land(source: str, target: Path, landing: int) -> None:
-    """Copy one share of each streamed table: polls and records in any order, updates by `seq`."""
+    """Copy one share of each streamed table, and the stop table once.
+
+    Polls and records come in any order. Updates come by `seq`, with all earlier ones again.
+    """
     for name in ("feed_snapshots", "trip_topic", "timetable_topic", "trip_updates", "stored_stops"):
         rows = pq.read_table(table_path(source, name))
         if name == "trip_updates":
@@ -53,7 +55,7 @@ def land(source: str, target: Path, landing: int) -> None:
 
 
 def forget_last_commits(work: Path) -> None:
-    """Leave each checkpoint as if its stream had stopped after a batch's write but before its end."""
+    """Leave each checkpoint as if its stream had stopped just after a batch's write."""
     for commits in (work / "checkpoint").rglob("commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
@@ -83,7 +85,7 @@ def test_batches_restarts_and_replays_do_not_change_the_result(interrupted, awkw
     assert_right_result(name, interrupted[name].result(), awkward_dir)
 
 
-def test_bronze_quarantines_raw_records_and_an_idle_restart_writes_nothing(spark, awkward_dir, tmp_path):
+def test_bronze_keeps_raw_rejects_and_an_idle_restart_writes_nothing(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set(MAX_BATCH_BYTES_SETTING, "1")
     ingestion.bronze_trip_ingest(session, awkward_dir, str(tmp_path))
@@ -108,22 +110,31 @@ def test_timetable_records_have_no_key_and_bad_snapshots_are_kept(spark, awkward
     assert values(held, "poll_id") == values(summary.where("outcome = 'undecodable'"), "poll_id")
 
 
+@pytest.fixture
+def stop_table(spark, tmp_path):
+    layout = layouts.silver_stops(layouts.NEWEST_IN_LOG)
+    return CopyOnWriteTable(spark, str(tmp_path / "silver"), layout)
+
+
 @pytest.mark.parametrize("missing", ["trip_id", "route_id", "seq"])
-def test_silver_fails_before_starting_without_a_key_or_version(spark, awkward_dir, tmp_path, missing):
-    layout = layouts.silver_stops(layouts.newest_wins(schemas.LOG_POSITION))
-    table = CopyOnWriteTable(spark, str(tmp_path / "silver"), layout)
+def test_silver_does_not_start_without_a_key(spark, awkward_dir, tmp_path, stop_table, missing):
     changes = stream_table(spark, awkward_dir, "trip_updates").drop(missing)
     with pytest.raises(ValueError, match=missing):
-        ingest.start_silver_stops(changes, table, Run(str(tmp_path / "checkpoint")))
+        ingest.start_silver_stops(changes, stop_table, Run(str(tmp_path / "checkpoint")))
     assert not any(tmp_path.iterdir())
 
 
-def test_whole_trips_cannot_go_into_a_table_keyed_by_stop(spark, awkward_dir, tmp_path):
-    layout = layouts.silver_stops(layouts.newest_wins(schemas.LOG_POSITION))
-    table = CopyOnWriteTable(spark, str(tmp_path / "silver"), layout)
+def test_whole_trips_cannot_go_into_a_table_keyed_by_stop(spark, awkward_dir, tmp_path, stop_table):
     changes = stream_table(spark, awkward_dir, "trip_updates")
     with pytest.raises(ValueError, match="stop_id"):
-        ingest.start_silver_trips(changes, table, Run(str(tmp_path / "checkpoint")))
+        ingest.start_silver_trips(changes, stop_table, Run(str(tmp_path / "checkpoint")))
+
+
+@pytest.mark.parametrize("job", ["silver_stop_ingest", "silver_trip_ingest", "trip_upsert_merge"])
+def test_a_key_column_missing_from_the_files_is_not_read_as_null(spark, tmp_path, job):
+    story(spark).drop("trip_id").write.parquet(table_path(tmp_path, "trip_updates"))
+    with pytest.raises(ValueError, match="trip_id"):
+        JOBS[job](spark, str(tmp_path))
 
 
 def test_baselines_too_large_to_broadcast_give_the_same_flags(spark, awkward_dir, monkeypatch):
@@ -134,7 +145,8 @@ def test_baselines_too_large_to_broadcast_give_the_same_flags(spark, awkward_dir
 
 def test_dedup_within_a_horizon_passes_on_real_records(spark, awkward_dir, tmp_path):
     stream, folder = stream_table(spark, awkward_dir, "trip_topic"), str(tmp_path / "topic")
-    dedup.start_message_dedup(stream, folder, Run(str(tmp_path / "run")), "2 days").awaitTermination()
+    run = Run(str(tmp_path / "run"))
+    dedup.start_message_dedup(stream, folder, run, horizon="2 days").awaitTermination()
     records, kept = read_table(spark, awkward_dir, "trip_topic"), spark.read.parquet(folder)
     assert values(kept, "msg_value") == sorted(set(values(records, "msg_value")) - {None})
     assert kept.exceptAll(records).isEmpty()
@@ -146,7 +158,7 @@ def test_a_running_flow_picks_up_snapshot_files_that_land_later(spark, tmp_path)
     inbox.mkdir(parents=True)
     polls = stream_snapshot_files(session, str(inbox.parent))
     flow = Flow(session, Locations.under(str(tmp_path)), polls)
-    running = threading.Thread(target=flow.run, args=[Run(str(tmp_path / "run"), "200 milliseconds")])
+    running = threading.Thread(target=flow.run, args=[Run(str(tmp_path / "run"), "1 second")])
     running.start()
 
     def wait_until(condition) -> None:
@@ -159,8 +171,9 @@ def test_a_running_flow_picks_up_snapshot_files_that_land_later(spark, tmp_path)
         wait_until(lambda: len(session.streams.active) == 3)
         stop = {"stop_id": "S", "arrival": {"delay": 7, "time": 99}}
         update = {"trip": {"trip_id": "T", "route_id": "07"}, "stop_time_update": [stop]}
+        good = wire.encode({"entity": [{"trip_update": update}]})
         # The first poll is made-up garbage.
-        for name, content in (("4", b"\xff"), ("5", wire.encode({"entity": [{"trip_update": update}]}))):
+        for name, content in (("4", b"\xff"), ("5", good)):
             (inbox / name).write_bytes(content)
             (inbox / name).rename(inbox / f"{name}.pb")
         wait_until(lambda: any(tmp_path.glob("silver/route_id=07/*.parquet")))
@@ -170,6 +183,7 @@ def test_a_running_flow_picks_up_snapshot_files_that_land_later(spark, tmp_path)
         session.streams.active[0].stop()
         running.join()
     assert not session.streams.active
-    assert values(flow.current_stops(), "route_id", "trip_id", "stop_id", "arrival_delay") == [("07", "T", "S", 7)]
+    stops = values(flow.current_stops(), "route_id", "trip_id", "stop_id", "arrival_delay")
+    assert stops == [("07", "T", "S", 7)]
     held = spark.read.parquet(str(tmp_path / "quarantine/polls"), recursiveFileLookup=True)
     assert values(held, "poll_id", "feed_name") == [(4, "feed one+two")]

@@ -6,16 +6,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support.awkward_tables import ROUTES
-from tests.support.frames import data_files, frame, plan_of, story, values
+from tests.support.awkward_tables import ROUTES, write_tables
+from tests.support.frames import data_files, frame, story, values
 from transitlake import schemas
 from transitlake.operators.trips import keyed_trips
+from transitlake.plans.tables import stop_table_expiry
 from transitlake.sources import layouts, route_table, storage, topics
 from transitlake.sources.change_log import ChangeLog
 from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
 from transitlake.sources.route_table import RouteTable
 
-TRIPS = layouts.bronze_trips(layouts.newest_wins(schemas.LOG_POSITION))
+TRIPS = layouts.bronze_trips(layouts.NEWEST_IN_LOG)
 FINAL = [4, 5, 8, 9, 10, 11]
 
 
@@ -61,7 +62,8 @@ def test_commits_hold_only_changes_and_can_be_read_back_in_time(spark, tmp_path)
     table = MergeOnReadTable(spark, str(tmp_path), TRIPS)
     upsert_batches(table, 0, 1, 1, 2)
     assert table.last_commit() == 3
-    assert dict(values(table.changes(), "seq", "commit_no")) == {2: 0, 4: 0, 5: 0, 8: 1, 9: 1, 10: 1, 11: 3}
+    commit_of = dict(values(table.changes(), "seq", "commit_no"))
+    assert commit_of == {2: 0, 4: 0, 5: 0, 8: 1, 9: 1, 10: 1, 11: 3}
     assert values(table.changes(after=1), "seq") == [11]
     assert values(table.read(as_of=1), "seq") == [2, 4, 5, 8, 9, 10]
 
@@ -86,7 +88,8 @@ def test_a_snapshot_spares_reading_the_commits_before_it(spark, tmp_path):
 def test_a_replay_completes_a_half_written_commit(spark, tmp_path):
     table = MergeOnReadTable(spark, str(tmp_path), TRIPS)
     upsert_batches(table, 0, 1)
-    for lost in [*tmp_path.glob("commits/commit=1/route_id=C/*"), tmp_path / "commits/commit=1/_SUCCESS"]:
+    commit = tmp_path / "commits/commit=1"
+    for lost in [*commit.glob("route_id=C/*"), commit / "_SUCCESS"]:
         lost.unlink()
     assert table.last_commit() == 0
     upsert_batches(table, 1)
@@ -137,6 +140,22 @@ def test_a_table_is_replaced_but_another_folder_is_not(spark, tmp_path):
     assert data_files(tmp_path / "table")
 
 
+def test_each_expiry_adds_to_the_archive_and_a_rerun_does_not(spark, tmp_path):
+    def expire(**written_on: int) -> list:
+        stops = [
+            {"trip_id": trip, "processing_timestamp": datetime(2025, 1, day, tzinfo=UTC)}
+            for trip, day in written_on.items()
+        ]
+        data_dir = write_tables(tmp_path / "data", stored_stops=stops)
+        counts = stop_table_expiry(spark, data_dir, str(tmp_path))
+        return values(counts, "kept_trips", "archived_trips")
+
+    assert expire(first=1, second=2, third=3) == [(2, 1)]
+    for _ in range(2):
+        assert expire(second=2, third=3, fourth=4) == [(2, 1)]
+    assert values(spark.read.parquet(str(tmp_path / "archive")), "trip_id") == ["first", "second"]
+
+
 def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(spark):
     assert storage.work_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -183,4 +202,4 @@ def test_kafka_topics_get_their_options_and_columns(spark):
     fetched = sent.selectExpr("*", "'trips' topic", "1 partition", "5L offset", "now() timestamp")
     record = topics.from_kafka_columns(fetched)
     assert record.schema.simpleString() == schemas.TOPIC_RECORD.simpleString()
-    assert values(record, "msg_partition", "msg_offset", "msg_key", "msg_value") == [(1, 5, b"hot", b"value")]
+    assert record.drop("msg_time").collect() == [(5, 1, "trips", b"hot", b"value")]

@@ -29,7 +29,8 @@ def test_latest_row_per_route_and_across_routes(spark):
 
 
 def test_current_stops_come_from_the_newest_message_only(spark):
-    assert values(current_stops(story(spark)), "seq", "stop_pos") == [(4, 0), (8, 0), (9, 1), (11, 0)]
+    stops = current_stops(story(spark))
+    assert values(stops, "seq", "stop_pos") == [(4, 0), (8, 0), (9, 1), (11, 0)]
 
 
 def test_a_stop_that_leaves_the_list_stays_a_candidate(spark):
@@ -71,7 +72,8 @@ def test_a_late_version_takes_its_place_in_time(spark):
 
 def test_merge_names_what_happened_to_each_key(spark):
     stored = frame(spark, "id string, at long", [("tie", 5), ("old", 5), ("alone", None)])
-    incoming = frame(spark, "id string, at long, seq long", [("tie", 5, 1), ("old", 4, 2), (None, 1, 3)])
+    offered = [("tie", 5, 1), ("old", 4, 2), (None, 1, 3)]
+    incoming = frame(spark, "id string, at long, seq long", offered)
     merged = merge(stored, incoming, ["id"], ["at", "seq"])
     actions = {"tie": "update", "old": "stale", "alone": "untouched", None: "insert"}
     assert dict(values(merged, "id", "action")) == actions
@@ -85,8 +87,11 @@ def test_merge_fails_at_once_without_a_key_or_version(spark, missing):
             merge(stored, incoming, TRIP_KEY, LOG_VERSION)
 
 
+MESSAGES = st.tuples(st.sampled_from(["a", "", None]), st.none() | st.integers(0, 2), st.booleans())
+
+
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "", None]), st.none() | st.integers(0, 2), st.booleans())))
+@given(st.lists(MESSAGES))
 def test_merging_in_batches_and_twice_equals_merging_once(spark, messages):
     numbered = [(*message, seq) for seq, message in enumerate(messages)]
     rows = frame(spark, "id string, at long, early boolean, seq long", numbered)

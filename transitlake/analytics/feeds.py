@@ -26,8 +26,7 @@ def snapshot_summary(polls: DataFrame, preview_bytes: int = 100) -> DataFrame:
         "length(content) AS byte_count",
         f"hex(substring(content, 1, {preview_bytes})) AS preview",
     )
-    fields = schemas.struct_of(header=schemas.FEED_HEADER, entity=schemas.list_of(id=schemas.STRING))
-    return decode_polls(described, fields).selectExpr(
+    return decode_polls(described, schemas.FEED_OUTLINE).selectExpr(
         "poll_id",
         "feed_name",
         "outcome",
@@ -118,8 +117,8 @@ def freshness(feeds: DataFrame) -> DataFrame:
 
 def snapshot_differences(feeds: DataFrame) -> DataFrame:
     """The trips that `appeared` in a poll or `vanished` from it, against its feed's poll before."""
-    listed = "coalesce(entity.trip_update.trip.trip_id, array())"
-    polls = feeds.selectExpr("feed_name", *_POLL_ORDER, f"filter({listed}, id -> id != '') AS trips")
+    trips = "filter(coalesce(entity.trip_update.trip.trip_id, array()), id -> id != '') AS trips"
+    polls = feeds.selectExpr("feed_name", *_POLL_ORDER, trips)
     paired = KeyOrder.of(polls, ["feed_name"], _POLL_ORDER).scan(
         polls, before=previous("poll_id", "trips")
     )

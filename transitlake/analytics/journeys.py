@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named
 from transitlake.functions.times import is_epoch
-from transitlake.operators.joins import attach
+from transitlake.operators.joins import attach, broadcast_if_small
 from transitlake.operators.quantiles import nearest_rank, value_counts
 from transitlake.operators.search import least_costs
 from transitlake.operators.stop_table import calls
@@ -33,10 +33,13 @@ def earliest_arrivals(stops: DataFrame, origins: DataFrame, start: int) -> DataF
             .groupBy("origin_stop", *TRIP_KEY)
             .agg(F.expr("min(stop_arrival_time) AS boarded_at"))
         )
-        later_calls = timetable.join(boarded, list(TRIP_KEY)).where("stop_arrival_time > boarded_at")
-        return later_calls.withColumnRenamed("stop_arrival_time", "earliest_arrival")
+        return (
+            timetable.join(boarded, list(TRIP_KEY))
+            .where("stop_arrival_time > boarded_at")
+            .withColumnRenamed("stop_arrival_time", "earliest_arrival")
+        )
 
-    at_origin = origins.selectExpr("stop_id AS origin_stop", "stop_id", f"{start}L AS earliest_arrival")
+    at_origin = origins.selectExpr("*", "stop_id AS origin_stop", f"{start}L AS earliest_arrival")
     earliest = least_costs(at_origin, ["origin_stop", "stop_id"], ["earliest_arrival"], ride)
     return earliest.selectExpr("*", f"earliest_arrival - {start} AS travel_seconds")
 
@@ -75,8 +78,11 @@ def _hops(messages: DataFrame) -> DataFrame:
     """The moves forward in time from one list entry to the next, with their `seconds`."""
     return (
         messages.selectExpr("*", "posexplode(stop_time_updates) AS (stop_pos, here)")
-        .selectExpr("seq", "stop_pos", "here", "get(stop_time_updates, stop_pos + 1) AS there",
-                    "size(stop_time_updates) AS list_length")
+        .selectExpr(
+            "* EXCEPT (stop_time_updates)",
+            "get(stop_time_updates, stop_pos + 1) AS there",
+            "size(stop_time_updates) AS list_length",
+        )
         .where(named("here.stop_id", "there.stop_id"))
         .where(is_epoch("here.arrival_time", "there.arrival_time"))
         .selectExpr(
@@ -98,7 +104,8 @@ def _lines(updates: DataFrame) -> DataFrame:
     longest = F.expr("max_by(seq, list_length) AS seq"), F.expr("max(list_length) AS list_length")
     histograms = value_counts(_hops(messages.distinct()), _LINK, "seconds", *longest)
     links = checkpoint(histograms.agg(nearest_rank("seconds", 50).alias("length"), *longest))
-    chosen = messages.join(links.select("seq").distinct(), "seq", "left_semi").distinct()
+    longest_lists = broadcast_if_small(links.select("seq").distinct())
+    chosen = messages.join(longest_lists, "seq", "left_semi").distinct()
     in_list = Window.partitionBy("seq").orderBy("stop_pos")
     return attach(_hops(chosen), links.select(*_LINK, "length"), _LINK).select(
         "seq",

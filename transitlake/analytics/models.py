@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.stop_lists import last_stop
 from transitlake.functions.times import is_epoch
-from transitlake.operators.joins import attach
+from transitlake.operators.joins import attach, broadcast_if_small
 from transitlake.operators.ordered import KeyOrder, following
 from transitlake.operators.sessions import with_session_end
 from transitlake.operators.stop_table import calls
@@ -118,7 +118,7 @@ def _examples(forecasts: DataFrame, train_before: int) -> DataFrame:
     differs by route. Rates are joined in and not one-hot encoded, so any number of routes fits.
     """
     examples = checkpoint(forecasts.selectExpr("*", f"run_end < {train_before} AS is_training"))
-    evidence = (
+    evidence = checkpoint(
         examples.where("is_training")
         .groupBy("route_id")
         .agg(
@@ -128,7 +128,7 @@ def _examples(forecasts: DataFrame, train_before: int) -> DataFrame:
     )
     average = evidence.selectExpr("coalesce(try_divide(sum(gained), sum(weight)), 0)").first()[0]
     excess = (F.col("gained") - average * F.col("weight")) / (F.col("weight") + _ROUTE_PRIOR)
-    rates = evidence.select("route_id", excess.alias("rate"))
+    rates = broadcast_if_small(evidence.select("route_id", excess.alias("rate")))
     return attach(examples, rates, ["route_id"], "left").selectExpr(
         "*", "coalesce(rate, 0) * minutes_to_go AS route_gain"
     )

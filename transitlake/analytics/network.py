@@ -97,7 +97,8 @@ def route_stop_order(
 
     # From here on a route has at most 1 / direction_share directions, each as long as one list.
     in_travel_order = Window.partitionBy(*direction).orderBy(F.desc("stops_to_go"))
-    busiest_first = Window.partitionBy("route_id").orderBy(F.desc("direction_lists"), "terminal_stop")
+    route = Window.partitionBy("route_id")
+    busiest_first = route.orderBy(F.desc("direction_lists"), "terminal_stop")
     return _without_short_turns(agreed.repartition("route_id"), direction).select(
         "route_id",
         (F.dense_rank().over(busiest_first) - 1).alias("direction_no"),

@@ -73,7 +73,7 @@ def message_flaws(updates: DataFrame) -> DataFrame:
 
 
 def reroutes(updates: DataFrame) -> DataFrame:
-    """The messages at which a running trip changes route. A copy never differs from its original."""
+    """The messages at which a running trip changes route."""
     messages = dated_trips(updates).where("route_id IS NOT NULL").select(*TRIP_KEY, *LOG_VERSION)
     in_order = KeyOrder.of(messages, ["trip_id"], LOG_VERSION)
     return (

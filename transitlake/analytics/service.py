@@ -106,7 +106,8 @@ def bunched_trips(stops: DataFrame, factor: int = 4) -> DataFrame:
     return (
         attach(headways.where(f"headway * {factor} < {_SERVICE_BREAK}"), usual, _ROUTE_STOP)
         .where(f"headway * {factor} < usual")
-        .groupBy("route_id", F.expr("leader.trip_id AS leader_trip"), F.expr("trip_id AS follower_trip"))
+        .selectExpr("*", "leader.trip_id AS leader_trip", "trip_id AS follower_trip")
+        .groupBy("route_id", "leader_trip", "follower_trip")
         .agg(
             F.expr("count(*) AS bunched_stops"),
             F.expr("min(headway) AS min_headway"),
@@ -150,8 +151,8 @@ def peak_trips(stops: DataFrame) -> DataFrame:
         calls(stops)
         .groupBy(*TRIP_KEY)
         .agg(F.expr("min(stop_arrival_time) AS first"), F.expr("max(stop_arrival_time) AS last"))
-        .selectExpr("route_id", "stack(2, first, 1, last + 1, -1) AS (second, step)")
-        .selectExpr("second", "step", "stack(2, 'route', route_id, 'all', NULL) AS (grain, route_id)")
+        .selectExpr("route_id AS route", "stack(2, first, 1, last + 1, -1) AS (second, step)")
+        .selectExpr("*", "stack(2, 'route', route, 'all', NULL) AS (grain, route_id)")
         .groupBy(*scope, F.expr(f"second div {HOUR} AS hour"), "second")
         .agg(F.expr("sum(step) AS net"), F.expr("count_if(step = 1) AS starts"))
     )
@@ -181,12 +182,11 @@ def peak_trips(stops: DataFrame) -> DataFrame:
 def transfer_waits(stops: DataFrame, shortest: int = 60, longest: int = 1800) -> DataFrame:
     """Per shared stop and route: the wait for another route, `shortest` to `longest` seconds on."""
     served = calls(stops).selectExpr("stop_id", "route_id", "stop_arrival_time AS second")
-    onward = "IF(next.sole_route <=> route_id, next.other_route_at, next.second)"
-    waits = attach(served, _next_arrivals(served, shortest, longest), ["stop_id", "second"]).selectExpr(
-        "stop_id", "route_id", f"IF({onward} - second <= {longest}, {onward} - second, NULL) AS wait"
-    )
+    wait = "IF(next.sole_route <=> route_id, next.other_route_at, next.second) - second"
     return (
-        waits.groupBy("stop_id", "route_id")
+        attach(served, _next_arrivals(served, shortest, longest), ["stop_id", "second"])
+        .selectExpr("stop_id", "route_id", f"IF({wait} <= {longest}, {wait}, NULL) AS wait")
+        .groupBy("stop_id", "route_id")
         .agg(
             F.expr("count(*) AS arrivals"),
             F.expr("count(wait) AS connected"),
@@ -206,18 +206,20 @@ def _next_arrivals(served: DataFrame, shortest: int, longest: int) -> DataFrame:
     every rider finds a connection in one lookup and no calls are paired. Seconds are ordered a day
     at a time; the first `longest` seconds of a day are also lent to the day before.
     """
+    days = f"sequence((second - {longest}) div {DAY}, second div {DAY})"
     moments = (
         served.groupBy("stop_id", "second")
         .agg(F.expr("IF(min(route_id) = max(route_id), min(route_id), NULL) AS sole_route"))
-        .selectExpr("*", f"explode(sequence((second - {longest}) div {DAY}, second div {DAY})) AS day")
+        .selectExpr("*", f"explode({days}) AS day")
     )
     latest_first = Window.partitionBy("stop_id", "day").orderBy(F.desc("second"))
     route_stays = F.lag("sole_route").over(latest_first).eqNullSafe(F.col("sole_route"))
+    moment = F.struct("second", "sole_route", "other_route_at")
     in_reach = latest_first.rangeBetween(Window.unboundedPreceding, -shortest)
     return (
         moments.withColumn("change_at", F.when(~route_stays, F.lag("second").over(latest_first)))
         .withColumn("other_route_at", F.min("change_at").over(latest_first))
-        .withColumn("next", F.min(F.struct("second", "sole_route", "other_route_at")).over(in_reach))
+        .withColumn("next", F.min(moment).over(in_reach))
         .where(f"day = second div {DAY}")
         .select("stop_id", "second", "next")
     )

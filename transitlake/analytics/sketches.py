@@ -10,7 +10,7 @@ from transitlake.thresholds import LATE_ABOVE
 
 
 def delay_quantiles(updates: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per route: the median, 90th and 99th percentile of all predicted delays, within `rank_error`."""
+    """Per route: the median, 90th and 99th percentile of all delays, within `rank_error`."""
     accuracy = int(1 / rank_error)
     return (
         updates.select(
@@ -23,14 +23,13 @@ def delay_quantiles(updates: DataFrame, rank_error: float = 0.001) -> DataFrame:
             F.expr("count(*) AS predictions"),
             F.expr(f"percentile_approx(delay, array(0.5, 0.9, 0.99), {accuracy}) AS at"),
         )
-        .selectExpr(
-            "route_id", "predictions", "at[0] AS p50_delay", "at[1] AS p90_delay", "at[2] AS p99_delay"
-        )
+        .selectExpr("*", "at[0] AS p50_delay", "at[1] AS p90_delay", "at[2] AS p99_delay")
+        .drop("at")
     )
 
 
 def daily_trip_sketches(updates: DataFrame, precision: int = 14) -> DataFrame:
-    """Per stop and UTC date: a HyperLogLog `sketch` of its trips, with `2 ** precision` registers."""
+    """Per stop and UTC date: a HyperLogLog `sketch` of its trips, of `2**precision` cells."""
     return (
         dated_trips(updates)
         .select(

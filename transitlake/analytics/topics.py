@@ -74,7 +74,7 @@ def _typed_paths(members: str, prefix: str) -> str:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Each JSON field and type on the trip topic: whether it is declared, how often and when seen."""
+    """Each JSON field and type on the trip topic: if it is declared, how often and when seen."""
     declared = [
         *schemas.TRIP_MESSAGE.names,
         *[_ENTRY_PREFIX + name for name in schemas.STOP_LIST.elementType.names],

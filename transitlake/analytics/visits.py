@@ -1,4 +1,4 @@
-"""Visits of a trip to a stop. The feed reports no arrivals, so the last prediction stands for one."""
+"""Visits of a trip to a stop. Feeds report no arrivals, so the last prediction stands for one."""
 
 from collections.abc import Callable, Sequence
 
@@ -124,11 +124,12 @@ def on_time_performance(arrivals: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def prediction_errors(updates: DataFrame, horizons: Sequence[int] = (0, 5, 10, 20, 40)) -> DataFrame:
+def prediction_errors(
+    updates: DataFrame, horizons: Sequence[int] = (0, 5, 10, 20, 40)
+) -> DataFrame:
     """How far predictions were from their visit's last one, by route and minutes of look-ahead."""
-    classes = " ".join(
-        f"WHEN horizon >= {60 * minutes} THEN {minutes}" for minutes in sorted(horizons, reverse=True)
-    )
+    longest_first = sorted(horizons, reverse=True)
+    classes = " ".join(f"WHEN horizon >= {60 * least} THEN {least}" for least in longest_first)
     return (
         _along_visits(updates, _errors, newest_first=True)
         .selectExpr("route_id", f"CASE {classes} END AS horizon_minutes", "error")
@@ -159,7 +160,8 @@ def dwell_times(feeds: DataFrame) -> DataFrame:
         .where(named(*_PLACE) & is_epoch("arrival_time", "departure_time"))
         .withColumn("day", utc_date("arrival_time"))
     )
-    visits = latest_per_key(timed, [*_PLACE, "day"], ["polled_at", "poll_id", "entity_pos", "stop_pos"])
+    as_polled = ["polled_at", "poll_id", "entity_pos", "stop_pos"]
+    visits = latest_per_key(timed, [*_PLACE, "day"], as_polled)
     dwells = visits.selectExpr(
         "stop_id", "IF(departure_time < arrival_time, NULL, departure_time - arrival_time) AS dwell"
     )

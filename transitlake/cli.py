@@ -52,7 +52,7 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the trip updates in feed polls to a topic."""
     publish.start_publisher(
         _polls(spark, options),
-        open_topic(spark, options.topic, schemas.FEED_POSITION),
+        open_topic(spark, options.topic),
         BatchFolder(spark, options.quarantine),
         _run(options),
         _MESSAGE_KINDS[options.kind],
@@ -71,7 +71,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
     """Stream trip changes into a silver table."""
     if options.bronze:
         changes = _bronze_table(spark, options).change_stream()
-        version = _POLICIES[options.policy](schemas.TOPIC_POSITION)
+        version = _POLICIES[options.policy](schemas.RECORD_POSITION)
     else:
         changes = stream_input(spark, options.updates, schemas.TRIP_UPDATE)
         changes = changes.selectExpr("*", "bigint(batch_no) AS commit_no")
@@ -83,7 +83,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
 
 def _rebuild_silver(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the stop table from all commits of the trip table."""
-    layout = layouts.silver_stops(_POLICIES[options.policy](schemas.TOPIC_POSITION))
+    layout = layouts.silver_stops(_POLICIES[options.policy](schemas.RECORD_POSITION))
     table = CopyOnWriteTable(spark, options.silver, layout)
     ingest.rebuild_silver_stops(_bronze_table(spark, options).changes(), table)
 
@@ -123,7 +123,7 @@ def _polls(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 
 def _bronze_table(spark: SparkSession, options: Namespace) -> MergeOnReadTable:
-    version = _POLICIES[options.policy](schemas.TOPIC_POSITION)
+    version = _POLICIES[options.policy](schemas.RECORD_POSITION)
     return MergeOnReadTable(spark, options.bronze, layouts.bronze_trips(version))
 
 
@@ -157,7 +157,7 @@ def _parser() -> ArgumentParser:
         for location in locations:
             added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if "checkpoint" in locations:
-            added.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+            added.add_argument("--every", help="keep running, for example every '30 seconds'")
         added.add_argument("--master", help="the Spark master, unless spark-submit names it")
         added.add_argument("--conf", help="a Spark setting", **pairs)
         return added

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
 

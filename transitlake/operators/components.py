@@ -58,7 +58,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         .repartitionByRange("high", "low")
         # A task that is run again must see its edges in the same order to form the same pieces.
         .sortWithinPartitions("high", "low")
-        .selectExpr("*", f"xxhash64(high, {seed}) AS high_rank", f"xxhash64(low, {seed}) AS low_rank")
+        .selectExpr("*", *[f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("high", "low")])
         .mapInArrow(_local_pieces, "node string, piece string")
     )
     return pieces.withColumn("parent", F.min("piece").over(Window.partitionBy("node")))

@@ -15,7 +15,7 @@ def commit_changes(
     """The rows that each commit would insert or update, for all commits in one pass.
 
     `replaced` is a struct with the version that the row replaces, null for an insert. Rows are
-    reduced to one per key and commit first, so no key has more rows in order than there are commits.
+    reduced to one per key and commit first, so even a hot key has only one row per commit to sort.
     """
     offered = latest_per_key(rows, [*key, commit], version)
     earlier = Window.partitionBy(*key).orderBy(commit).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -21,13 +21,19 @@ def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """An upper estimate of a flat row's size in memory."""
+def measure_bytes(rows: DataFrame) -> int:
+    """An upper estimate of a flat table's size in memory; 0 only if it is empty. Runs a job."""
     types = rows.dtypes
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in types if kind == "string"]
-    return F.expr(" + ".join([str(_FIELD_BYTES * len(types)), *texts]))
+    row_bytes = " + ".join([str(_FIELD_BYTES * len(types)), *texts])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """An upper estimate of a flat table's size in memory; 0 only if it is empty. Runs a job."""
-    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+def fits_broadcast(size: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return size <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a flat table for broadcast if it measures small enough; else its join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(measure_bytes(rows)) else rows

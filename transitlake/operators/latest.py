@@ -62,3 +62,17 @@ def merge(
     )
     merged = latest_with_totals(both.drop("action"), key, [*version, "_stored"], contested)
     return merged.withColumn("action", action).drop("_stored", "_contested")
+
+
+def merge_by_commit(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str], commit: str
+) -> DataFrame:
+    """Upsert so that a later commit always wins, and the version decides only within a commit.
+
+    `lost_newer` marks the keys whose row thereby replaced one with a greater `version[0]`.
+    """
+    require_columns(stored, [*key, version[0]])
+    require_columns(incoming, [*key, *version, commit])
+    both = incoming.unionByName(stored, allowMissingColumns=True)
+    merged = latest_with_totals(both, key, [commit, *version], F.max(version[0]).alias("_newest"))
+    return merged.withColumn("lost_newer", F.expr(f"NOT _newest <=> {version[0]}")).drop("_newest")

@@ -28,7 +28,7 @@ def least_costs(
         size = joins.measure_bytes(frontier)
         if size == 0:
             return best.drop("improved")
-        if size <= joins.BROADCAST_LIMIT_BYTES:
+        if joins.fits_broadcast(size):
             frontier = F.broadcast(frontier)
         known = best.selectExpr(*key, *cost, "false AS improved")
         offers = known.union(extend(frontier).selectExpr(*key, *cost, "true AS improved"))

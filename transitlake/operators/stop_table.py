@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named
-from transitlake.functions.times import is_epoch
+from transitlake.functions.times import MICROS, is_epoch
 from transitlake.operators.joins import attach
 from transitlake.operators.trips import STOP_KEY, TRIP_KEY
 
-_MICROS = 1_000_000
-
 
 def calls(stops: DataFrame) -> DataFrame:
     """The rows that say when a named trip of a named route calls at a named stop."""
@@ -17,17 +15,20 @@ def calls(stops: DataFrame) -> DataFrame:
     return usable.select(*STOP_KEY, "stop_arrival_time", "arrival_delay")
 
 
-def last_written(stops: DataFrame) -> int:
-    """The table's own "now": its newest processing time in epoch seconds, 0 if it is empty."""
-    return _last_written_micros(stops) // _MICROS
+def last_written_micros(stops: DataFrame) -> int:
+    """The table's own "now": its newest processing time since the epoch, 0 if it is empty."""
+    return stops.selectExpr("coalesce(unix_micros(max(processing_timestamp)), 0)").first()[0]
 
 
-def split_expired(stops: DataFrame, max_idle_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """The rows to keep and those to archive. A trip expires whole, once none of its rows is recent."""
-    cut_off = F.timestamp_micros(F.lit(_last_written_micros(stops) - max_idle_seconds * _MICROS))
-    live = stops.where(F.col("processing_timestamp") >= cut_off).select(*TRIP_KEY).distinct()
-    return attach(stops, live, TRIP_KEY, "left_semi"), attach(stops, live, TRIP_KEY, "left_anti")
+def last_written(stops: DataFrame) -> int:
+    """`last_written_micros` in whole seconds."""
+    return last_written_micros(stops) // MICROS
 
 
-def _last_written_micros(stops: DataFrame) -> int:
-    return stops.selectExpr("coalesce(unix_micros(max(processing_timestamp)), 0)").first()[0]
+def split_expired(stops: DataFrame, cut_off_micros: int) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep, and those of the trips that have no row written since the cut-off."""
+    is_recent = F.col("processing_timestamp") >= F.timestamp_micros(F.lit(cut_off_micros))
+    recent, old = stops.where(is_recent), stops.where(~is_recent)
+    live = recent.select(*TRIP_KEY).distinct()
+    kept = recent.union(attach(old, live, TRIP_KEY, "left_semi"))
+    return kept, attach(old, live, TRIP_KEY, "left_anti")

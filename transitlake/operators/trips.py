@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named, null_if_empty
 from transitlake.functions.times import is_epoch, utc_text
-from transitlake.operators.latest import latest_per_key, require_columns
+from transitlake.operators.latest import latest_per_key, latest_with_totals, require_columns
 from transitlake.operators.ordered import KeyOrder, following
 
 # The most selective column comes first, because sorts compare the first column fastest.
@@ -93,3 +93,9 @@ def current_stops(messages: DataFrame, version: Sequence[str] = LOG_VERSION) ->
     """The prediction for each stop on the list of each trip's newest message, in one shuffle."""
     newest = latest_per_key(keyed_trips(messages), TRIP_KEY, version)
     return as_stop_rows(listed_stops(as_silver(newest)))
+
+
+def latest_across_routes(trips: DataFrame, version: Sequence[str] = LOG_VERSION) -> DataFrame:
+    """Each trip's newest message whatever its route, with the trip's `route_count`."""
+    per_route = latest_per_key(trips, TRIP_KEY, version)
+    return latest_with_totals(per_route, ["trip_id"], version, F.count("*").alias("route_count"))

@@ -18,11 +18,12 @@ from transitlake.plans import (
     topics,
 )
 
-_MODULES = (publishing, ingestion, feeds, topics, tables, quality, service, live, network, estimates)
+_DATA_FLOW = (publishing, ingestion, tables, live)
+_REPORTS = (feeds, topics, quality, service, network, estimates)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in _MODULES
+    for module in _DATA_FLOW + _REPORTS
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

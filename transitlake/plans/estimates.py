@@ -19,7 +19,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_trips(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each stop's trips per day, and estimate daily and overall counts from it."""
+    """Store daily sketches of each stop's trips, and estimate daily and overall counts."""
     daily = sketches.daily_trip_sketches(read_table(spark, data_dir, "trip_updates"))
     stored = save_table(daily, f"{work_folder(spark, work_dir)}/trip_sketches")
     return sketches.distinct_trips(stored)

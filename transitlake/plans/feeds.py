@@ -22,7 +22,7 @@ def feed_decode_stop_updates(
     """Decode snapshots into flat stop rows, and quarantine those that do not decode."""
     polls = read_table(spark, data_dir, "feed_snapshots")
     # Validating a snapshot costs a fraction of converting it, so rejects get a pass of their own.
-    validated = decode_polls(polls, schemas.struct_of(entity=schemas.list_of(id=schemas.STRING)), 0)
+    validated = decode_polls(polls, schemas.FEED_OUTLINE, max_entities=0)
     overwrite(undecodable_polls(validated), f"{work_folder(spark, work_dir)}/quarantine")
     return stop_time_updates(decode_polls(polls)).drop("polled_at")
 
@@ -58,5 +58,4 @@ def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_entity_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per route what is lost by publishing only each snapshot's first entity."""
     # Spark cannot prune a struct that is tested for null, so the stop lists are left out by hand.
-    trips = schemas.struct_of(entity=schemas.list_of(trip_update=schemas.struct_of(trip=schemas.TRIP)))
-    return feeds.first_entity_loss(read_table(spark, data_dir, "decoded_feeds", trips))
+    return feeds.first_entity_loss(read_table(spark, data_dir, "decoded_feeds", schemas.FEED_TRIPS))

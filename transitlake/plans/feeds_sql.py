@@ -68,8 +68,8 @@ WITH polls AS (
            CASE WHEN header.timestamp BETWEEN 1 AND 9999999999 THEN header.timestamp END AS made
     FROM decoded_feeds
 ), compared AS (
-    SELECT *, lag(made) OVER (PARTITION BY feed_name, made IS NULL ORDER BY polled_at, poll_id) AS prior
-    FROM polls
+    SELECT *, lag(made) OVER w AS prior FROM polls
+    WINDOW w AS (PARTITION BY feed_name, made IS NULL ORDER BY polled_at, poll_id)
 )
 SELECT feed_name, CAST(floor(second / 3600) AS BIGINT) * 3600 AS hour_start, count(*) AS polls,
        count(*) - count(made) AS undated_polls, count(*) FILTER (made = prior) AS frozen_polls,
@@ -79,9 +79,9 @@ FROM compared GROUP BY ALL
 
 FEED_SNAPSHOT_DIFF = f"""
 WITH pairs AS (
-    SELECT feed_name, poll_id,
-           lag(poll_id) OVER (PARTITION BY feed_name ORDER BY polled_at, poll_id) AS previous_poll_id
-    FROM decoded_feeds QUALIFY previous_poll_id IS NOT NULL
+    SELECT feed_name, poll_id, lag(poll_id) OVER w AS previous_poll_id FROM decoded_feeds
+    WINDOW w AS (PARTITION BY feed_name ORDER BY polled_at, poll_id)
+    QUALIFY previous_poll_id IS NOT NULL
 ), trips AS (
     SELECT poll_id AS seen_in, item.trip_update.trip.trip_id AS trip_id FROM {ENTITIES}
     WHERE trip_id <> ''

@@ -14,11 +14,12 @@ from transitlake.streaming.flow import Flow, Locations
 from transitlake.streaming.runner import Run
 
 
-def bronze_trip_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def bronze_trip_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream the trip topic into a table of each trip's latest message."""
     work = work_folder(spark, work_dir)
-    layout = layouts.bronze_trips(layouts.newest_wins(schemas.TOPIC_POSITION))
-    table = MergeOnReadTable(spark, f"{work}/bronze", layout)
+    table = MergeOnReadTable(spark, f"{work}/bronze", layouts.bronze_trips())
     records = stream_table(spark, data_dir, "trip_topic")
     quarantine = BatchFolder(spark, f"{work}/quarantine")
     ingest.start_bronze(records, table, quarantine, Run(f"{work}/checkpoint")).awaitTermination()
@@ -26,21 +27,23 @@ def bronze_trip_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     return table.read().select(*message, stop_count(), delay_sum())
 
 
-def silver_stop_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def silver_stop_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream trip changes into a table of the latest prediction per trip and stop."""
     work = work_folder(spark, work_dir)
-    layout = layouts.silver_stops(layouts.newest_wins(schemas.LOG_POSITION))
-    table = CopyOnWriteTable(spark, f"{work}/silver", layout)
+    table = CopyOnWriteTable(spark, f"{work}/silver", layouts.silver_stops(layouts.NEWEST_IN_LOG))
     changes = stream_table(spark, data_dir, "trip_updates")
     ingest.start_silver_stops(changes, table, Run(f"{work}/checkpoint")).awaitTermination()
     return table.read().select(*schemas.STOP_ROW.names)
 
 
-def silver_trip_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def silver_trip_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream trip changes into a table of cleaned trips whose stop lists stay whole."""
     work = work_folder(spark, work_dir)
-    layout = layouts.silver_trips(layouts.newest_wins(schemas.LOG_POSITION))
-    table = CopyOnWriteTable(spark, f"{work}/silver", layout)
+    table = CopyOnWriteTable(spark, f"{work}/silver", layouts.silver_trips(layouts.NEWEST_IN_LOG))
     changes = stream_table(spark, data_dir, "trip_updates")
     ingest.start_silver_trips(changes, table, Run(f"{work}/checkpoint")).awaitTermination()
     message = ("trip_id", "route_id", "trip_timestamp", "event_time")
@@ -54,8 +57,8 @@ def timetable_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     records = stream_table(spark, data_dir, "timetable_topic")
     quarantine = BatchFolder(spark, f"{work}/quarantine")
     ingest.start_timetable(records, table, quarantine, Run(f"{work}/checkpoint")).awaitTermination()
-    key = ("route_id", "trip_id", "stop_sequence")
-    return table.read().select(*key, "entity_id", "header_timestamp", "arrival_time", "departure_time")
+    key, times = ("route_id", "trip_id", "stop_sequence"), ("arrival_time", "departure_time")
+    return table.read().select(*key, "entity_id", "header_timestamp", *times)
 
 
 def topic_to_silver_chain(

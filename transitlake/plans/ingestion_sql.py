@@ -12,6 +12,7 @@ from transitlake.plans.shared_sql import (
     latest,
 )
 
+_STOP = "route_id, trip_id, e.stop_id"
 _BRONZE = latest(TOPIC_TRIPS, "route_id, trip_id", "trip_timestamp, msg_offset, msg_partition")
 
 BRONZE_TRIP_INGEST = f"""
@@ -21,7 +22,7 @@ FROM {_BRONZE}
 
 SILVER_STOP_INGEST = f"""
 SELECT {PREDICTION}
-FROM {latest(entries(KEYED_UPDATES), "route_id, trip_id, e.stop_id", "trip_timestamp, seq, stop_pos")}
+FROM {latest(entries(KEYED_UPDATES), _STOP, "trip_timestamp, seq, stop_pos")}
 """
 
 SILVER_TRIP_INGEST = f"""
@@ -39,5 +40,5 @@ FROM {latest(entries(TOPIC_TIMETABLES), "route_id, trip_id, e.stop_sequence", _T
 """
 
 TOPIC_TO_SILVER_CHAIN = f"""
-SELECT {PREDICTION} FROM {latest(entries(_BRONZE), "route_id, trip_id, e.stop_id", "stop_pos")}
+SELECT {PREDICTION} FROM {latest(entries(_BRONZE), _STOP, "stop_pos")}
 """

@@ -12,7 +12,8 @@ from transitlake.plans.shared_sql import (
 
 # Which of a value's records is passed on is left open, so only the values are stated.
 STREAM_DEDUP_MESSAGES = """
-SELECT DISTINCT sha256(msg_value) AS value_sha256, CAST(octet_length(msg_value) AS INT) AS byte_count
+SELECT DISTINCT sha256(msg_value) AS value_sha256,
+                CAST(octet_length(msg_value) AS INT) AS byte_count
 FROM trip_topic WHERE msg_value IS NOT NULL
 """
 

@@ -64,7 +64,8 @@ hops AS (
     LEFT JOIN recurring.best AS known ON known.stop_id = b
     GROUP BY b, known.cost HAVING known.cost IS NULL OR offer < known.cost
 )
-SELECT (FROM origin) AS origin_stop, stop_id, cost[1] AS travel_seconds, CAST(cost[2] AS INT) AS links
+SELECT (FROM origin) AS origin_stop, stop_id, cost[1] AS travel_seconds,
+       CAST(cost[2] AS INT) AS links
 FROM best
 """
 

@@ -69,7 +69,10 @@ def _publish(
 def _consume(topic: FolderTopic, message_format: MessageFormat) -> DataFrame:
     """The topic's records as text, with their payload's top-level fields and number of stops."""
     outline = schemas.struct_of(message_format.payload, stop_time_updates=schemas.list_of())
-    as_text = {"msg_key": F.expr("string(msg_key)"), "payload": F.expr("string(msg_value)")}
-    records = topic.read().withColumns(as_text).withColumn("parsed", F.from_json("payload", outline))
-    messages = records.selectExpr("*", "parsed.*", "array_size(parsed.stop_time_updates) AS stop_count")
-    return messages.withColumnRenamed("timestamp", message_format.time_column)
+    return (
+        topic.read()
+        .withColumns({"msg_key": F.expr("string(msg_key)"), "payload": F.expr("string(msg_value)")})
+        .withColumn("parsed", F.from_json("payload", outline))
+        .selectExpr("*", "parsed.*", "array_size(parsed.stop_time_updates) AS stop_count")
+        .withColumnRenamed("timestamp", message_format.time_column)
+    )

@@ -59,7 +59,8 @@ SELECT pairs.seq, was.stop_id, trip_id, route_id, trip_timestamp AS noticed_at,
        was.arrival_time AS last_prediction
 FROM pairs JOIN listed AS was ON was.seq = previous_seq
 LEFT JOIN listed AS still ON still.seq = pairs.seq AND still.stop_id = was.stop_id
-QUALIFY still.seq IS NULL AND count(still.seq) OVER (PARTITION BY pairs.seq ORDER BY was.stop_pos) > 0
+QUALIFY still.seq IS NULL
+    AND count(still.seq) OVER (PARTITION BY pairs.seq ORDER BY was.stop_pos) > 0
 """
 
 BRONZE_SILVER_RECONCILE = f"""

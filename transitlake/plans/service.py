@@ -29,7 +29,9 @@ def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.dwell_times(read_table(spark, data_dir, "decoded_feeds"))
 
 
-def route_hourly_delay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def route_hourly_delay(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store delay statistics per route and hour."""
     summary = service.hourly_delays(read_table(spark, data_dir, "stored_stops"))
     return save_table(summary, f"{work_folder(spark, work_dir)}/route_hourly_delay")

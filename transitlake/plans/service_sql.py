@@ -19,12 +19,13 @@ _VISIT_ENTRIES = f"""(
         WHERE e.stop_id <> '' AND e.arrival_time BETWEEN 1 AND 9999999999
         WINDOW w AS (PARTITION BY trip_id, e.stop_id ORDER BY trip_timestamp, seq, stop_pos)
     )
-    SELECT *, count(*) FILTER (pause > 10800) OVER (PARTITION BY trip_id, stop_id ORDER BY n) AS visit
-    FROM stepped)"""
+    SELECT *, count(*) FILTER (pause > 10800) OVER w AS visit
+    FROM stepped WINDOW w AS (PARTITION BY trip_id, stop_id ORDER BY n))"""
 
 OBSERVED_ARRIVALS = f"""
 SELECT trip_id, stop_id, max(trip_timestamp) AS last_seen, last(route_id ORDER BY n) AS route_id,
-       last(arrival_time ORDER BY n) AS arrival_time, last(arrival_delay ORDER BY n) AS arrival_delay,
+       last(arrival_time ORDER BY n) AS arrival_time,
+       last(arrival_delay ORDER BY n) AS arrival_delay,
        count(*) AS predictions, min(trip_timestamp) AS first_seen,
        first(arrival_time ORDER BY n) AS first_prediction,
        CAST(len(list_filter(list(revised ORDER BY n)[2:], lambda x: x)) AS BIGINT) AS revisions
@@ -119,7 +120,8 @@ FROM {_HEADWAYS} GROUP BY ALL
 
 BUNCHED_TRIPS = f"""
 WITH usual AS (
-    SELECT route_id, stop_id, {nearest_rank("headway", "0.5")} AS typical FROM {_HEADWAYS} GROUP BY 1, 2
+    SELECT route_id, stop_id, {nearest_rank("headway", "0.5")} AS typical
+    FROM {_HEADWAYS} GROUP BY 1, 2
 )
 SELECT route_id, leader_trip, trip_id AS follower_trip, count(DISTINCT stop_id) AS bunched_stops,
        min(headway) AS min_headway, min(stop_arrival_time) AS first_bunched_at
@@ -145,10 +147,11 @@ WITH spans AS (
     FROM {CALLS} GROUP BY route_id, trip_id
 ), steps AS (
     SELECT grain, route_id, unnest([since, till + 1]) AS second, unnest([1, -1]) AS step
-    FROM (SELECT 'route' AS grain, * FROM spans UNION ALL SELECT 'all', NULL, since, till FROM spans)
+    FROM (SELECT 'route' AS grain, * FROM spans
+          UNION ALL SELECT 'all', NULL, since, till FROM spans)
 ), levels AS (
-    SELECT *, CAST(sum(step) OVER (PARTITION BY grain, route_id ORDER BY second) AS BIGINT) AS running
-    FROM steps
+    SELECT *, CAST(sum(step) OVER w AS BIGINT) AS running
+    FROM steps WINDOW w AS (PARTITION BY grain, route_id ORDER BY second)
 )
 SELECT grain, route_id, count(*) // 2 AS trips, max(running) AS peak_trips,
        first(second ORDER BY running DESC, second) AS peak_at

@@ -24,7 +24,8 @@ def entries(messages: str) -> str:
 def latest(rows: str, key: str, version: str) -> str:
     """The row with the greatest version per key; `version` lists columns, null lowest."""
     order = ", ".join(f"{column} DESC NULLS LAST" for column in version.split(", "))
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {order})"
+    return f"(SELECT * FROM {rows} QUALIFY {place} = 1)"
 
 
 def _fits(value: str, kind: str) -> str:
@@ -54,7 +55,8 @@ def _parsed(topic: str, **entry: str) -> str:
                    OR json_type(doc) = 'OBJECT' AND {_fits("stamp", "BIGINT")}
                       AND coalesce(list_type, 'NULL') IN ('NULL', 'ARRAY')
                       AND len(list_filter(items, lambda x:
-                          NOT (coalesce(json_type(x), 'NULL') IN ('NULL', 'OBJECT') AND {fit}))) = 0,
+                          NOT (coalesce(json_type(x), 'NULL') IN ('NULL', 'OBJECT') AND {fit})
+                      )) = 0,
                    false) AS corrupt,
                doc ->> 'entity_id' AS entity_id,
                doc ->> 'trip_id' AS trip_id,
@@ -100,5 +102,6 @@ DELAY_SUM = (
     "CAST(list_sum(list_transform(stop_time_updates, lambda x: x.arrival_delay)) AS BIGINT)"
     " AS delay_sum"
 )
-PREDICTION = f"""route_id, trip_id, e.stop_id AS stop_id, {event_time("trip_timestamp")} AS event_time,
+PREDICTION = f"""route_id, trip_id, e.stop_id AS stop_id,
+    {event_time("trip_timestamp")} AS event_time,
     e.arrival_delay AS arrival_delay, e.arrival_time AS stop_arrival_time"""

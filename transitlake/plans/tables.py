@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake import schemas
+from transitlake.analytics import inventory
 from transitlake.functions.stop_lists import delay_sum, stop_count
-from transitlake.functions.times import DAY
+from transitlake.functions.times import DAY, MICROS
 from transitlake.operators import history
-from transitlake.operators.latest import latest_per_key, latest_with_totals, merge
-from transitlake.operators.stop_table import split_expired
+from transitlake.operators.latest import latest_per_key, merge, merge_by_commit
+from transitlake.operators.stop_table import last_written_micros, split_expired
 from transitlake.operators.trips import (
     LOG_VERSION,
     PREDICTION_COLUMNS,
@@ -20,6 +20,7 @@ from transitlake.operators.trips import (
     as_stop_rows,
     current_stops,
     keyed_trips,
+    latest_across_routes,
     stop_candidates,
     stop_entries,
 )
@@ -28,7 +29,9 @@ from transitlake.sources.change_log import ChangeLog
 from transitlake.sources.inputs import read_checked_table, read_table
 from transitlake.sources.keyed_tables import CopyOnWriteTable
 from transitlake.sources.route_table import RouteTable
-from transitlake.sources.storage import save_table, work_folder
+from transitlake.sources.storage import save_once, work_folder
+
+_TRIP = ("route_id", "trip_id")
 
 
 def current_stop_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +42,7 @@ def current_stop_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_latest_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per trip across all routes, so that a rerouted trip appears once."""
     trips = _updates(spark, data_dir).select(*TRIP_KEY, *LOG_VERSION, stop_count())
-    per_route = latest_per_key(trips, TRIP_KEY, LOG_VERSION)
-    latest = latest_with_totals(per_route, ["trip_id"], LOG_VERSION, F.expr("count(*) AS route_count"))
-    return latest.select(*trips.columns, "route_count")
+    return latest_across_routes(trips).select(*trips.columns, "route_count")
 
 
 def trip_upsert_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def trip_upsert_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     stored, incoming = _merge_inputs(spark, data_dir, "stored_trips")
     merged = merge(stored, incoming, TRIP_KEY, LOG_VERSION)
     table = RouteTable.save(merged, f"{work_folder(spark, work_dir)}/trips")
-    return table.read().select("route_id", "trip_id", "action", *LOG_VERSION, stop_count(), delay_sum())
+    return table.read().select(*_TRIP, "action", *LOG_VERSION, stop_count(), delay_sum())
 
 
 def trip_upsert_commit_order(
@@ -57,14 +58,10 @@ def trip_upsert_commit_order(
 ) -> DataFrame:
     """Merge so that the later commit wins, and flag the keys that thereby lost a newer version."""
     stored, incoming = _merge_inputs(spark, data_dir, "stored_trips")
-    candidates = incoming.unionByName(stored, allowMissingColumns=True)
-    newest = F.expr("max(trip_timestamp) AS newest")
-    merged = latest_with_totals(candidates, TRIP_KEY, ["batch_no", *LOG_VERSION], newest).selectExpr(
-        "* EXCEPT (newest)", "NOT newest <=> trip_timestamp AS lost_newer"
-    )
+    merged = merge_by_commit(stored, incoming, TRIP_KEY, LOG_VERSION, "batch_no")
     table = RouteTable.save(merged, f"{work_folder(spark, work_dir)}/trips")
     return table.read().select(
-        "route_id", "trip_id", "trip_timestamp", "batch_no", "seq", stop_count(), "lost_newer"
+        *_TRIP, "trip_timestamp", "batch_no", "seq", stop_count(), "lost_newer"
     )
 
 
@@ -73,7 +70,7 @@ def stop_upsert_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     layout = layouts.STOPS_BY_EVENT_TIME
     table = CopyOnWriteTable(spark, f"{work_folder(spark, work_dir)}/stops", layout)
     stored, incoming = _merge_inputs(spark, data_dir, "stored_stops")
-    table.replace(stored.withColumn("action", F.lit("untouched")).to(layout.schema))
+    table.replace(stored.withColumn("action", F.lit("untouched")))
     table.upsert(stop_candidates(incoming, ["event_time", "seq"]))
     return table.read().select(*PREDICTION_COLUMNS, "action")
 
@@ -81,7 +78,7 @@ def stop_upsert_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
 def trip_change_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and list the rows that each commit inserted into the trip table or updated there."""
     log = _store_changes(spark, data_dir, work_dir).read()
-    change = ("batch_no", "route_id", "trip_id", "action", "seq", "trip_timestamp")
+    change = ("batch_no", *_TRIP, "action", "seq", "trip_timestamp")
     return log.select(*change, stop_count(), "previous_seq")
 
 
@@ -91,7 +88,7 @@ def trip_incremental_read(
     """Give a reader the current row of each trip that changed after the commit it last consumed."""
     unread = _store_changes(spark, data_dir, work_dir).read(after=consumed)
     return latest_per_key(unread, TRIP_KEY, ["batch_no"]).select(
-        "route_id", "trip_id", "batch_no", "seq", "trip_timestamp", stop_count(), delay_sum()
+        *_TRIP, "batch_no", "seq", "trip_timestamp", stop_count(), delay_sum()
     )
 
 
@@ -100,7 +97,7 @@ def trip_table_as_of(
 ) -> DataFrame:
     """Show the trip table as it stood after each of the given commits."""
     trips = _updates(spark, data_dir).select(
-        "route_id", "trip_id", "batch_no", "seq", "trip_timestamp", stop_count()
+        *_TRIP, "batch_no", "seq", "trip_timestamp", stop_count()
     )
     states = history.states_as_of(trips, TRIP_KEY, LOG_VERSION, "batch_no", commits)
     return states.selectExpr("as_of AS as_of_batch", *trips.columns)
@@ -112,7 +109,7 @@ def silver_rebuild_from_changes(
     """Rebuild the stop table from the trip table's commits, in place of whatever is left of it."""
     entries = stop_entries(as_silver(_changes(spark, data_dir)))
     stops = as_stop_rows(latest_per_key(entries, STOP_KEY, ["batch_no", "stop_pos"]))
-    layout = layouts.silver_stops(layouts.newest_wins(schemas.LOG_POSITION))
+    layout = layouts.silver_stops(layouts.NEWEST_IN_LOG)
     rebuilt = stops.select(*layout.schema.names, "batch_no")
     table = RouteTable.save(rebuilt, f"{work_folder(spark, work_dir)}/silver")
     return table.read().select(*PREDICTION_COLUMNS, "batch_no")
@@ -122,10 +119,11 @@ def trip_version_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store every version of each trip with the period in which it was current."""
-    versions = history.version_periods(_updates(spark, data_dir), TRIP_KEY, "trip_timestamp", ["seq"])
+    trips = _updates(spark, data_dir)
+    versions = history.version_periods(trips, TRIP_KEY, "trip_timestamp", ["seq"])
     table = RouteTable.save(versions, f"{work_folder(spark, work_dir)}/trip_versions")
     return table.read().select(
-        "route_id", "trip_id", "valid_from", "valid_to", "version_no", "seq", stop_count()
+        *_TRIP, "valid_from", "valid_to", "version_no", "seq", stop_count()
     )
 
 
@@ -133,33 +131,24 @@ def stop_history_by_route(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store every stop prediction by route, and count what each route holds per day."""
-    predictions = as_stop_rows(stop_entries(as_silver(_updates(spark, data_dir).distinct())))
-    rows = predictions.select(*schemas.STOP_ROW.names, "seq", "stop_pos")
-    stored = RouteTable.save(rows, f"{work_folder(spark, work_dir)}/stop_history").read()
-    return stored.groupBy("route_id", F.expr("date(left(event_time, 10)) AS event_date")).agg(
-        F.expr("count(*) AS stop_rows"),
-        F.expr("count_if(stop_pos = 0) AS messages"),
-        F.expr("count(DISTINCT trip_id) AS trips"),
-        F.expr("count(DISTINCT stop_id) AS stops"),
-        F.expr("sum(arrival_delay) AS delay_sum"),
-    )
+    messages = as_silver(_updates(spark, data_dir).drop("batch_no").distinct())
+    path = f"{work_folder(spark, work_dir)}/stop_history"
+    table = RouteTable.save(messages, path, expand=lambda rows: as_stop_rows(stop_entries(rows)))
+    return inventory.daily_history(table.read())
 
 
 def stop_table_expiry(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_idle_seconds: int = DAY
 ) -> DataFrame:
-    """Split the stop table into live trips and an archive of idle ones, and count both by route."""
-    work = work_folder(spark, work_dir)
-    live, idle = split_expired(read_table(spark, data_dir, "stored_stops"), max_idle_seconds)
-    archived = save_table(idle, f"{work}/archive").selectExpr(*TRIP_KEY, "false AS kept")
-    kept = RouteTable.save(live, f"{work}/stops").read().selectExpr(*TRIP_KEY, "true AS kept")
-    per_trip = kept.union(archived).groupBy(*TRIP_KEY, "kept").count()
-    return per_trip.groupBy("route_id").agg(
-        F.expr("count_if(kept) AS kept_trips"),
-        F.expr("sum(IF(kept, count, 0)) AS kept_rows"),
-        F.expr("count_if(NOT kept) AS archived_trips"),
-        F.expr("sum(IF(kept, 0, count)) AS archived_rows"),
-    )
+    """Split the stop table into live trips and idle ones, and count both by route.
+
+    Idle trips go to an archive folder named after the cut-off, so earlier archives stay.
+    """
+    work, stops = work_folder(spark, work_dir), read_table(spark, data_dir, "stored_stops")
+    cut_off = last_written_micros(stops) - max_idle_seconds * MICROS
+    live, idle = split_expired(stops, cut_off)
+    archived = save_once(idle, f"{work}/archive/cut_off={cut_off}")
+    return inventory.kept_and_archived(RouteTable.save(live, f"{work}/stops").read(), archived)
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ FROM {latest("counted", f"{_TRIP}, stop_id", "event_time, seq, stop_pos")}
 """
 
 TRIP_CHANGE_LOG = f"""
-SELECT batch_no, {_TRIP}, CASE WHEN row_number() OVER w = 1 THEN 'insert' ELSE 'update' END AS action,
+SELECT batch_no, {_TRIP},
+       CASE WHEN row_number() OVER w = 1 THEN 'insert' ELSE 'update' END AS action,
        seq, trip_timestamp, {STOP_COUNT}, lag(seq) OVER w AS previous_seq
 FROM {_CHANGES} WINDOW w AS (PARTITION BY {_TRIP} ORDER BY batch_no)
 """

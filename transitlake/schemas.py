@@ -48,6 +48,8 @@ FEED_TRIP_UPDATE = struct_of(
     timestamp=LONG,
 )
 FEED = struct_of(header=FEED_HEADER, entity=list_of(id=STRING, trip_update=FEED_TRIP_UPDATE))
+FEED_OUTLINE = struct_of(header=FEED_HEADER, entity=list_of(id=STRING))
+FEED_TRIPS = struct_of(entity=list_of(trip_update=struct_of(trip=TRIP)))
 ARCHIVED_FEED = struct_of(
     POLL,
     header=FEED_HEADER,
@@ -73,6 +75,10 @@ FEED_POSITION = struct_of(poll_id=LONG, entity_pos=INT)
 TOPIC_POSITION = struct_of(msg_offset=LONG, msg_partition=INT)
 LOG_POSITION = struct_of(seq=LONG)
 
+# Where records name their poll, that orders them even if polls were published out of order.
+# On other topics it is null and the offset decides.
+RECORD_POSITION = struct_of(FEED_POSITION, TOPIC_POSITION)
+
 STOP_LIST = list_of(stop_id=STRING, arrival_delay=INT, arrival_time=LONG)
 TRIP_MESSAGE = struct_of(TRIP, timestamp=LONG, stop_time_updates=STOP_LIST)
 TIMETABLE_MESSAGE = struct_of(

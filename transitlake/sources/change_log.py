@@ -14,7 +14,8 @@ class ChangeLog:
 
     def write(self, changes: DataFrame) -> None:
         """Store the commits that occur in `changes`, in place of any earlier copy of them."""
-        storage.overwrite(changes, self.path, ["batch_no"], whole_table=False)
+        balanced = changes.hint("rebalance", "batch_no")
+        storage.overwrite(balanced, self.path, "batch_no", whole_table=False)
 
     def read(self, after: int | None = None) -> DataFrame:
         """The changes of all commits, or of those after the given one."""

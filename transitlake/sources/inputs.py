@@ -79,7 +79,7 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     reader = _in_bounded_batches(spark).format("binaryFile").schema(_BINARY_FILE)
     return reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.pb").selectExpr(
         """coalesce(try_cast(regexp_extract(path, '([^/]*)[.]pb$') AS BIGINT),
-                    raise_error('a snapshot file is not named <poll_id>.pb: ' || path)) AS poll_id""",
+                    raise_error('not named <poll_id>.pb: ' || path)) AS poll_id""",
         "url_decode(replace(split_part(path, '/', -2), '+', '%2B')) AS feed_name",
         "modificationTime AS polled_at",
         "200 AS http_status",
@@ -89,7 +89,7 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _in_bounded_batches(spark: SparkSession) -> DataStreamReader:
-    """A reader whose batches fit the cluster's local disks, so that a backlog commits as it goes."""
+    """A reader whose batches fit the cluster's local disks; a backlog commits as it goes."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     default = _BATCH_BYTES_PER_TASK * max(tasks, spark.sparkContext.defaultParallelism)
     limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(default))

@@ -101,7 +101,7 @@ class MergeOnReadTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.layout.by_route:
-            storage.partitioned_writer(route_table.to_filed(rows), ["route_id"]).parquet(folder)
+            route_table.to_filed(rows).write.partitionBy("route_id").parquet(folder)
         else:
             rows.write.parquet(folder)
         storage.mark_complete(self.spark, folder)
@@ -167,8 +167,9 @@ class CopyOnWriteTable:
         return self._routes.read(routes)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`, which must have one row per key."""
-        self._routes.replace(rows)
+        """Replace the whole table by `rows`, one per key. Columns that they lack are null."""
+        require_columns(rows, self.layout.key)
+        route_table.RouteTable.save(rows.to(self.layout.schema), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge `rows` into their routes; the files of other routes stay as they are."""

@@ -18,18 +18,22 @@ def last_commit_wins(position: StructType) -> StructType:
     return struct_of(struct_of(commit_no=LONG), newest_wins(position))
 
 
-def bronze_trips(version: StructType) -> Layout:
+NEWEST_ON_TOPIC = newest_wins(schemas.RECORD_POSITION)
+NEWEST_IN_LOG = newest_wins(schemas.LOG_POSITION)
+
+
+def bronze_trips(version: StructType = NEWEST_ON_TOPIC) -> Layout:
     """One whole message per route and trip."""
     return Layout(struct_of(schemas.TRIP_ROW, version), TRIP_KEY, tuple(version.names))
 
 
-def silver_trips(version: StructType) -> Layout:
+def silver_trips(version: StructType = NEWEST_ON_TOPIC) -> Layout:
     """Bronze's rows with their event time as text and the time of processing."""
     schema = struct_of(schemas.TRIP_ROW, version, event_time=STRING, processing_timestamp=TIMESTAMP)
     return Layout(schema, TRIP_KEY, tuple(version.names))
 
 
-def silver_stops(version: StructType) -> Layout:
+def silver_stops(version: StructType = NEWEST_ON_TOPIC) -> Layout:
     """One prediction per route, trip and stop; within a message the last entry wins."""
     schema = struct_of(schemas.STOP_ROW, version, stop_pos=INT)
     return Layout(schema, STOP_KEY, (*version.names, "stop_pos"))

@@ -5,7 +5,7 @@ and character set. The files therefore also hold the exact id, in a column `rout
 does not fit is filed under its digest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,13 @@ def filed_schema(schema: StructType) -> StructType:
 
 
 def to_filed(rows: DataFrame) -> DataFrame:
-    """Rows as they are stored: `route_id` names the folder and `route` is the exact id."""
-    return rows.withColumns({"route": F.col("route_id"), "route_id": _folder_of(F.col("route_id"))})
+    """Rows as they are stored: `route_id` names the folder and `route` is the exact id.
+
+    They are rebalanced, which gives a small route one file and splits a large one among tasks.
+    """
+    route = F.col("route_id")
+    filed = rows.withColumns({"route": route, "route_id": _folder_of(route)})
+    return filed.hint("rebalance", "route_id")
 
 
 def from_filed(filed: DataFrame, schema: StructType) -> DataFrame:
@@ -54,7 +59,8 @@ def only_routes(filed: DataFrame, routes: Sequence[str | None]) -> DataFrame:
 
 def only_folders_of(filed: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows in the folders that `batch` writes to."""
-    folders = to_filed(batch.select("route_id").distinct()).select("route_id")
+    routes = batch.select("route_id").distinct()
+    folders = routes.withColumn("route_id", _folder_of(routes.route_id))
     names = [row.route_id for row in folders.take(MAX_LISTED_ROUTES + 1)]
     if len(names) > MAX_LISTED_ROUTES:
         return attach(filed, folders, ["route_id"], "left_semi")
@@ -70,11 +76,13 @@ class RouteTable:
         self.spark, self.path, self.schema = spark, path, schema
 
     @classmethod
-    def save(cls, rows: DataFrame, path: str) -> "RouteTable":
-        """Make `rows` the whole content of the table at `path`."""
-        table = cls(rows.sparkSession, path, rows.schema)
-        table.replace(rows)
-        return table
+    def save(
+        cls, rows: DataFrame, path: str, expand: Callable[[DataFrame], DataFrame] | None = None
+    ) -> "RouteTable":
+        """Make `rows` the whole table. `expand` splits them up once they are at their writers."""
+        filed = expand(to_filed(rows)) if expand else to_filed(rows)
+        storage.overwrite(filed, path, "route_id")
+        return cls(rows.sparkSession, path, filed.drop("route").schema)
 
     def is_empty(self) -> bool:
         folders = storage.Location(self.spark, self.path).names()
@@ -89,14 +97,10 @@ class RouteTable:
         """Everything that `replace_routes` would replace when given the routes of `batch`."""
         return from_filed(only_folders_of(self._filed(), batch), self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        storage.overwrite(to_filed(rows.select(*self.schema.names)), self.path, ["route_id"])
-
     def replace_routes(self, rows: DataFrame) -> None:
         """Replace the routes that occur in `rows`; the files of other routes stay."""
         filed = to_filed(rows.select(*self.schema.names))
-        storage.overwrite(filed, self.path, ["route_id"], whole_table=False)
+        storage.overwrite(filed, self.path, "route_id", whole_table=False)
 
     def _filed(self) -> DataFrame:
         if not storage.Location(self.spark, self.path).exists():

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -35,7 +35,8 @@ class Location:
         if not self.exists():
             return []
         # Joined in the JVM, because fetching thousands of names one by one takes seconds.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         joined = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in joined.splitlines()]
 
@@ -68,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose for a job's tables, or else a new one in the shared folder."""
+    """The folder chosen for a job's tables, or else a new one in the shared folder."""
     return chosen or f"{shared_folder(spark).rstrip('/')}/transitlake-{uuid.uuid4().hex}"
 
 
@@ -88,7 +89,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def overwrite(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), whole_table: bool = True
+    rows: DataFrame, path: str, partition_by: str | None = None, whole_table: bool = True
 ) -> None:
     """Replace a Parquet table, or only those of its partitions that `rows` has.
 
@@ -98,21 +99,23 @@ def overwrite(
         if not _TABLE_ENTRY.match(name):
             raise ValueError(f"{path} is not a table and will not be replaced: it holds {name}")
     scope = "static" if whole_table else "dynamic"
-    writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", scope)
-    writer.mode("overwrite").parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer.parquet(path, partitionBy=partition_by)
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small partition one file and splits a large one among tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the content of a Parquet table, and return that table."""
+    overwrite(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the content of a Parquet table, and return that table."""
-    overwrite(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def save_once(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` unless an earlier attempt finished, and return what the folder holds."""
+    spark = rows.sparkSession
+    if not is_complete(spark, folder):
+        overwrite(rows, folder)
+        mark_complete(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -133,10 +136,7 @@ class BatchFolder:
         self._spark, self.path = spark, path
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        folder = f"{self.path}/{batch}"
-        if not is_complete(self._spark, folder):
-            rows.write.mode("overwrite").parquet(folder)
-            mark_complete(self._spark, folder)
+        save_once(rows, f"{self.path}/{batch}")
 
     def read(self, schema: StructType) -> DataFrame:
         if not Location(self._spark, self.path).exists():

@@ -56,9 +56,11 @@ class FolderTopic:
             records.write.mode("append").parquet(folder)
             storage.mark_complete(self._spark, folder)
 
-    def _as_records(self, messages: DataFrame, order: Sequence[str], starts: list[int]) -> DataFrame:
-        spread = f"IF(msg_key IS NULL, xxhash64({', '.join(order)}), xxhash64(msg_key))"
-        placed = messages.selectExpr("*", f"int(pmod({spread}, {self._partitions})) AS msg_partition")
+    def _as_records(
+        self, messages: DataFrame, order: Sequence[str], starts: list[int]
+    ) -> DataFrame:
+        spread = F.expr(f"IF(msg_key IS NULL, xxhash64({', '.join(order)}), xxhash64(msg_key))")
+        placed = messages.withColumn("msg_partition", F.pmod(spread, self._partitions).cast("int"))
         in_order = KeyOrder.of(placed, ["msg_partition"], order)
         numbered = in_order.scan(in_order.distinct(placed), _earlier=count_before())
         addressed = numbered.withColumns(
@@ -142,9 +144,9 @@ def to_kafka_columns(messages: DataFrame, order: Sequence[str]) -> DataFrame:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, location: str, origin: StructType | None = None) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or in the folder at any other location."""
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The feed topic at `kafka://host:port[,host:port]/name`, or else in that folder."""
     address = urlsplit(location)
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"))
-    return FolderTopic(spark, location, origin)
+    return FolderTopic(spark, location, schemas.FEED_POSITION)

@@ -10,7 +10,7 @@ from transitlake.functions.stop_lists import next_stop
 from transitlake.operators import joins
 from transitlake.operators.ordered import KeyOrder, max_before
 from transitlake.operators.quantiles import nearest_rank, value_counts
-from transitlake.operators.trips import dated_trips
+from transitlake.operators.trips import LOG_VERSION, TRIP_KEY, dated_trips
 from transitlake.schemas import BOOLEAN, INT, LONG, STRING, struct_of
 from transitlake.sources import storage
 from transitlake.sources.keyed_tables import Layout, MergeOnReadTable
@@ -55,7 +55,7 @@ def start_delay_alerts(
     """
     delays = (
         dated_trips(updates)
-        .select("seq", "trip_id", "route_id", "trip_timestamp", next_stop("arrival_delay").alias("delay"))
+        .select(*TRIP_KEY, *LOG_VERSION, next_stop("arrival_delay").alias("delay"))
         .where("delay IS NOT NULL")
     )
 
@@ -84,7 +84,7 @@ def _alert_levels(batch: DataFrame, state: DataFrame, raise_above: int, clear_at
     over the trip's rows. A copy follows its original and changes nothing.
     """
     in_order = KeyOrder.of(batch, ["trip_id"], ["seq"])
-    new = joins.attach(batch, state, ["trip_id"], "left").where("last_seq IS NULL OR seq > last_seq")
+    new = joins.attach(batch, state, ["trip_id"], "left").where("coalesce(seq > last_seq, true)")
     verdict = f"""CASE WHEN trip_timestamp < greatest(newest_time, newest_before) THEN NULL
                        WHEN delay > {raise_above} THEN true
                        WHEN delay <= {clear_at} THEN false END AS verdict"""
@@ -114,11 +114,7 @@ def start_unusual_delays(
     Baselines are taken from `stops` once and kept with the checkpoint, so that a resumed stream
     judges by the same ones.
     """
-    spark, frozen = stops.sparkSession, f"{run.checkpoint}/baselines"
-    baselines = delay_baselines(stops)
-    if not storage.is_complete(spark, frozen):
-        storage.overwrite(baselines, frozen)
-        storage.mark_complete(spark, frozen)
+    baselines = storage.save_once(delay_baselines(stops), f"{run.checkpoint}/baselines")
     live = updates.where(named("trip_id", "route_id")).select(
         "seq",
         "trip_id",
@@ -126,13 +122,12 @@ def start_unusual_delays(
         next_stop("stop_id").alias("stop_id"),
         next_stop("arrival_delay").alias("arrival_delay"),
     )
-    compared = _with_baseline(live, spark.read.schema(baselines.schema).parquet(frozen))
-    unusual = compared.where("arrival_delay > baseline_delay").select(*UNUSUAL_DELAY.names)
-    return run.append_to(once_per(unusual, ["seq"]), folder)
+    unusual = _with_baseline(live, baselines).where("arrival_delay > baseline_delay")
+    return run.append_to(once_per(unusual.select(*UNUSUAL_DELAY.names), ["seq"]), folder)
 
 
 def _with_baseline(live: DataFrame, baselines: DataFrame) -> DataFrame:
-    if joins.measure_bytes(baselines) <= joins.BROADCAST_LIMIT_BYTES:
+    if joins.fits_broadcast(joins.measure_bytes(baselines)):
         return live.join(F.broadcast(baselines), _BASELINE_KEY)
     # Adaptive execution is off in stateful streams, so a hot stop is salted by hand.
     salted = live.selectExpr("*", f"int(pmod(xxhash64(seq), {_BASELINE_SALTS})) AS salt")

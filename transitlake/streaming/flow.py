@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from transitlake import schemas
 from transitlake.operators.joins import attach
 from transitlake.sources import layouts
 from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
 from transitlake.sources.storage import BatchFolder
-from transitlake.sources.topics import FolderTopic, open_topic
+from transitlake.sources.topics import open_topic
 from transitlake.streaming.ingest import start_bronze, start_silver_stops
 from transitlake.streaming.publish import start_publisher
 from transitlake.streaming.runner import Run
@@ -32,61 +31,55 @@ class Locations:
     @classmethod
     def under(cls, folder: str, topic: str | None = None) -> "Locations":
         """Everything in one folder, but for a `topic` that exists elsewhere."""
-        return cls(
-            topic or f"{folder}/topic", f"{folder}/bronze", f"{folder}/silver", f"{folder}/quarantine"
-        )
+        topic = topic or f"{folder}/topic"
+        return cls(topic, f"{folder}/bronze", f"{folder}/silver", f"{folder}/quarantine")
 
 
 class Flow:
     """Bronze and silver behind a topic, and the publisher before it if there are `polls`."""
 
     def __init__(self, spark: SparkSession, locations: Locations, polls: DataFrame | None = None):
-        self._spark, self._locations, self._polls = spark, locations, polls
-        origin = None if polls is None else schemas.FEED_POSITION
-        self.topic = open_topic(spark, locations.topic, origin)
-        # Where records name their poll, it breaks ties even if polls land out of order.
-        knows_polls = origin is not None and isinstance(self.topic, FolderTopic)
-        version = layouts.newest_wins(origin if knows_polls else schemas.TOPIC_POSITION)
-        self.trips = MergeOnReadTable(spark, locations.bronze, layouts.bronze_trips(version))
-        self.stops = CopyOnWriteTable(spark, locations.silver, layouts.silver_stops(version))
+        self.topic = open_topic(spark, locations.topic)
+        self.trips = MergeOnReadTable(spark, locations.bronze, layouts.bronze_trips())
+        self.stops = CopyOnWriteTable(spark, locations.silver, layouts.silver_stops())
+        self._polls = polls
+        self._bad_polls = BatchFolder(spark, f"{locations.quarantine}/polls")
+        self._bad_records = BatchFolder(spark, f"{locations.quarantine}/records")
 
     def run(self, run: Run) -> None:
         """Drain the stages one after the other, or with `run.every` keep all of them running."""
-        stages = [
-            lambda: start_bronze(
-                self.topic.read_stream(), self.trips, self._quarantine("records"), run.stage("bronze")
-            ),
-            lambda: start_silver_stops(self.trips.change_stream(), self.stops, run.stage("silver")),
-        ]
-        if self._polls is not None:
-            stages.insert(
-                0,
-                lambda: start_publisher(
-                    self._polls, self.topic, self._quarantine("polls"), run.stage("publish")
-                ),
-            )
+        publishing = [] if self._polls is None else [self._start_publisher]
+        stages = [*publishing, self._start_bronze, self._start_silver]
         if run.every:
-            _run_together(stages)
+            _run_together(stages, run)
         else:
             for start in stages:
-                start().awaitTermination()
+                start(run).awaitTermination()
 
     def current_stops(self) -> DataFrame:
         """The silver rows that stem from their trip's current message, not from an earlier one."""
         message = [*self.trips.layout.key, *self.trips.layout.version]
         return attach(self.stops.read(), self.trips.read().select(*message), message, "left_semi")
 
-    def _quarantine(self, name: str) -> BatchFolder:
-        return BatchFolder(self._spark, f"{self._locations.quarantine}/{name}")
+    def _start_publisher(self, run: Run) -> StreamingQuery:
+        return start_publisher(self._polls, self.topic, self._bad_polls, run.stage("publish"))
 
+    def _start_bronze(self, run: Run) -> StreamingQuery:
+        records = self.topic.read_stream()
+        return start_bronze(records, self.trips, self._bad_records, run.stage("bronze"))
 
-def _run_together(stages: Sequence[Callable[[], StreamingQuery]]) -> None:
+    def _start_silver(self, run: Run) -> StreamingQuery:
+        return start_silver_stops(self.trips.change_stream(), self.stops, run.stage("silver"))
+
+
+def _run_together(stages: Sequence[Callable[[Run], StreamingQuery]], run: Run) -> None:
     """Run streams side by side until one stops or fails, and then stop the others."""
     queries = []
     try:
-        queries.extend(start() for start in stages)
+        for start in stages:
+            queries.append(start(run))
         while not any(query.awaitTermination(1) for query in queries):
-            pass
+            continue
     finally:
         for query in queries:
             query.stop()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from transitlake import schemas
 from transitlake.operators import json_messages
 from transitlake.operators.json_messages import TIMETABLE_FORMAT, TRIP_FORMAT, MessageFormat
 from transitlake.operators.latest import latest_per_key
@@ -29,7 +30,8 @@ def start_bronze(
     records: DataFrame, table: KeyedTable, quarantine: BatchFolder, run: Run
 ) -> StreamingQuery:
     """Parse a stream of trip topic records and keep the latest message of each route and trip."""
-    return _start_topic_ingest(records, TRIP_FORMAT, keyed_trips, table, quarantine, run)
+    placed = records.to(schemas.struct_of(records.schema, schemas.FEED_POSITION))
+    return _start_topic_ingest(placed, TRIP_FORMAT, keyed_trips, table, quarantine, run)
 
 
 def start_timetable(

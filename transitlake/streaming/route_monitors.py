@@ -64,10 +64,10 @@ def start_delay_windows(
         .select(*record, "route_id", "trip_timestamp", next_stop("arrival_delay").alias("delay"))
         .where(named("route_id") & F.col("delay").isNotNull())
     )
-    window = F.window(F.timestamp_seconds("trip_timestamp"), f"{length} seconds", f"{slide} seconds")
+    sent_at = F.timestamp_seconds("trip_timestamp")
     totals = (
         once_per(delays, record)
-        .groupBy(window, "route_id")
+        .groupBy(F.window(sent_at, f"{length} seconds", f"{slide} seconds"), "route_id")
         .agg(
             F.expr("count(*) AS messages"),
             F.expr(f"count_if(delay > {LATE_ABOVE}) AS late_messages"),
@@ -96,15 +96,17 @@ def start_route_status(
 
     def refresh(batch: DataFrame, _: str) -> None:
         trips.upsert(batch)
-        touched = attach(trips.read(), batch.select("route_id").distinct(), ["route_id"], "left_semi")
-        routes.append(
-            touched.groupBy("route_id").agg(
-                F.expr("count(*) AS trips"),
-                F.expr(f"count_if(delay > {LATE_ABOVE}) AS late_trips"),
-                F.expr("sum(stops_ahead) AS stops_ahead"),
-                F.expr("avg(delay) AS mean_delay"),
-                F.expr("max(delay) AS max_delay"),
-            )
-        )
+        touched = batch.select("route_id").distinct()
+        routes.append(_route_status(attach(trips.read(), touched, ["route_id"], "left_semi")))
 
     return run.each_batch(contributions, refresh)
+
+
+def _route_status(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("route_id").agg(
+        F.expr("count(*) AS trips"),
+        F.expr(f"count_if(delay > {LATE_ABOVE}) AS late_trips"),
+        F.expr("sum(stops_ahead) AS stops_ahead"),
+        F.expr("avg(delay) AS mean_delay"),
+        F.expr("max(delay) AS max_delay"),
+    )

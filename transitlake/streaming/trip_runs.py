@@ -23,7 +23,12 @@ _LAST_MESSAGE = struct_of(trip_timestamp=LONG, seq=LONG, route_id=STRING, stops_
 # A slot only ever gains messages, so its count orders its revisions.
 RUN_SLOTS = Layout(
     struct_of(
-        trip_id=STRING, slot=LONG, first_time=LONG, last_time=LONG, messages=LONG, last=_LAST_MESSAGE
+        trip_id=STRING,
+        slot=LONG,
+        first_time=LONG,
+        last_time=LONG,
+        messages=LONG,
+        last=_LAST_MESSAGE,
     ),
     key=("trip_id", "slot"),
     version=("messages",),
