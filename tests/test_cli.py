@@ -1,9 +1,10 @@
 """The commands, each given its locations as settings."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_same_as_sql
-from tests.support.frames import values
+from tests.support.frames import data_files, story, values
 from transitlake import cli
 from transitlake.plans import ingestion_sql
 from transitlake.plans.catalog import JOBS
@@ -60,6 +61,16 @@ def test_silver_stops_can_be_merged_on_read(spark, command, awkward_dir, tmp_pat
     assert_same_as_sql(stops.toArrow(), ingestion_sql.SILVER_STOP_INGEST, awkward_dir)
 
 
+def test_a_mistyped_bronze_folder_is_an_error_and_costs_no_data(spark, command, tmp_path):
+    story(spark).write.partitionBy("route_id").parquet(str(tmp_path / "silver"))
+    before = data_files(tmp_path)
+    with pytest.raises(ValueError, match="no commits"):
+        command("rebuild-silver", bronze="typo", silver="silver")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        command("silver", bronze="typo", silver="silver", checkpoint="run")
+    assert data_files(tmp_path) == before
+
+
 def test_timetable(spark, command, awkward_dir, tmp_path):
     topic = table_path(awkward_dir, "timetable_topic")
     command("timetable", topic=topic, table="table", quarantine="bad", checkpoint="run")

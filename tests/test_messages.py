@@ -1,5 +1,6 @@
 """Protobuf snapshots and JSON messages. All content is made up, some of it broken on purpose."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,8 @@ def test_the_entity_limit_applies_before_the_kind_filter(spark):
     polls = polls_of(spark, [wire.encode({"entity": entities})])
     for limit, expected in ((1, []), (2, ["A"]), (None, ["A", "B"])):
         assert values(trip_messages(decode_polls(polls, max_entities=limit)), "trip_id") == expected
+    with pytest.raises(ValueError, match="negative"):
+        decode_polls(polls, max_entities=-1)
 
 
 def test_text_that_is_not_utf8_does_not_stop_the_job(spark):

@@ -85,7 +85,7 @@ def _rebuild_silver(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the stop table from all commits of the trip table."""
     layout = layouts.silver_stops(_POLICIES[options.policy](schemas.RECORD_POSITION))
     table = CopyOnWriteTable(spark, options.silver, layout)
-    ingest.rebuild_silver_stops(_bronze_table(spark, options).changes(), table)
+    ingest.rebuild_silver_stops(_bronze_table(spark, options), table)
 
 
 def _timetable(spark: SparkSession, options: Namespace) -> None:

@@ -65,6 +65,8 @@ def decode_polls(
     stops the job. Unset fields are null. `fields` is the part of `schemas.FEED` to produce, and
     `max_entities` keeps only each snapshot's first entities. Neither narrows what is validated.
     """
+    if max_entities is not None and max_entities < 0:
+        raise ValueError(f"max_entities must not be negative: {max_entities}")
     answers = polls.withColumn("content", F.expr(f"IF({POLL_FAILED}, NULL, content)"))
     decoded = _use_all_cores(answers).mapInArrow(
         partial(_decode_batches, feed_type=to_arrow_type(fields), max_entities=max_entities),

@@ -1,5 +1,7 @@
 """The Spark session of the command line. The jobs themselves run in any session."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -16,6 +18,7 @@ _DEFAULTS = {
 # On one machine inputs are small and files are near, so work is split finely and folders are
 # listed without starting a job.
 _LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

@@ -48,6 +48,10 @@ class MergeOnReadTable:
         """Fail at once if `rows` could not be upserted."""
         require_columns(rows, [name for name in self.schema.names if name != "commit_no"])
 
+    def create(self) -> None:
+        """Make the table exist, so that its change stream can start before the first upsert."""
+        storage.Location(self.spark, f"{self.path}/commits").make_folder()
+
     def last_commit(self) -> int | None:
         """The newest finished commit, which a reader can remember as its position."""
         return self._newest_complete("commits", None)
@@ -88,9 +92,8 @@ class MergeOnReadTable:
         return self._rows(self._files("commits", later))
 
     def change_stream(self) -> DataFrame:
-        """All changes, past and future, as a stream. It may be started before the first upsert."""
+        """All changes, past and future, as a stream."""
         commits = f"{self.path}/commits"
-        storage.Location(self.spark, commits).make_folder()
         return self._rows(stream_folder_tree(self.spark, commits, self._file_schema()))
 
     def _commit(self, rows: DataFrame, number: int) -> None:

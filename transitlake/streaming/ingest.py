@@ -21,15 +21,16 @@ from transitlake.operators.trips import (
     stop_candidates,
     stop_entries,
 )
-from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable, Layout
+from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable, Layout, MergeOnReadTable
 from transitlake.sources.storage import BatchFolder, cached
 from transitlake.streaming.runner import Run
 
 
 def start_bronze(
-    records: DataFrame, table: KeyedTable, quarantine: BatchFolder, run: Run
+    records: DataFrame, table: MergeOnReadTable, quarantine: BatchFolder, run: Run
 ) -> StreamingQuery:
     """Parse a stream of trip topic records and keep the latest message of each route and trip."""
+    table.create()
     placed = records.to(schemas.struct_of(records.schema, schemas.FEED_POSITION))
     return _start_topic_ingest(placed, TRIP_FORMAT, keyed_trips, table, quarantine, run)
 
@@ -55,10 +56,15 @@ def start_silver_stops(changes: DataFrame, table: KeyedTable, run: Run) -> Strea
     return run.each_batch(trips, lambda batch, _: table.upsert(_stop_rows(batch, table.layout)))
 
 
-def rebuild_silver_stops(changes: DataFrame, table: CopyOnWriteTable) -> None:
-    """Replace whatever is left of a stop table by the outcome of all the given trip changes."""
+def rebuild_silver_stops(bronze: MergeOnReadTable, table: CopyOnWriteTable) -> None:
+    """Replace whatever is left of a stop table by the outcome of all of bronze's commits.
+
+    Bronze's current rows are added, in case the commits that brought them have been expired.
+    """
+    if bronze.last_commit() is None:
+        raise ValueError(f"{bronze.path} has no commits, so {table.path} is left as it is")
     layout = table.layout
-    rows = _stop_rows(keyed_trips(changes), layout)
+    rows = _stop_rows(bronze.changes().unionByName(bronze.read()), layout)
     table.replace(latest_per_key(rows, layout.key, layout.version))
 
 
