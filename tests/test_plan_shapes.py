@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.frames import plan_of
 from transitlake.analytics import network, visits
+from transitlake.functions.stop_lists import last_stop, next_stop
 from transitlake.plans.catalog import JOBS
 from transitlake.sources.inputs import read_table
 
@@ -52,6 +53,12 @@ def test_scans_leave_out_what_is_not_needed(plan, monkeypatch, name, unread):
     assert scans and not any(unread in scan for scan in scans)
 
 
+@pytest.mark.parametrize("entry", [next_stop, last_stop])
+def test_one_field_of_one_entry_reads_no_other_field(spark, sample_dir, entry):
+    delays = read_table(spark, sample_dir, "trip_updates").select(entry("arrival_delay"))
+    assert "stop_time_updates:array<struct<arrival_delay:int>>" in plan_of(delays)
+
+
 def test_visits_shuffle_messages_once_and_split_them_afterwards(spark, sample_dir):
     text = plan_of(visits.observed_arrivals(read_table(spark, sample_dir, "trip_updates")))
     assert text.count("Exchange") == 1

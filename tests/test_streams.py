@@ -1,5 +1,7 @@
 """Streams reach the same result however their input is batched, stopped and replayed."""
 
+import os
+import shutil
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -9,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import wire
+from tests.support.awkward_tables import write_rows
 from tests.support.frames import data_files, story, values
 from tests.support.jobs import assert_right_result, selected_jobs
+from transitlake import schemas
 from transitlake.operators import joins
 from transitlake.plans import ingestion, live, publishing
 from transitlake.plans.catalog import JOBS
@@ -23,9 +27,11 @@ from transitlake.sources.inputs import (
     table_path,
 )
 from transitlake.sources.keyed_tables import CopyOnWriteTable
-from transitlake.streaming import dedup, ingest
+from transitlake.streaming import ingest
+from transitlake.streaming.dedup import STATE_HORIZON_SETTING
 from transitlake.streaming.flow import Flow, Locations
 from transitlake.streaming.runner import Run
+from transitlake.streaming.topic_join import start_topic_join
 
 STREAMS = [
     name
@@ -143,16 +149,54 @@ def test_baselines_too_large_to_broadcast_give_the_same_flags(spark, awkward_dir
     assert_right_result("stream_unusual_delays", result, awkward_dir)
 
 
-def test_dedup_within_a_horizon_passes_on_real_records(spark, awkward_dir, tmp_path):
-    stream, folder = stream_table(spark, awkward_dir, "trip_topic"), str(tmp_path / "topic")
-    run = Run(str(tmp_path / "run"))
-    dedup.start_message_dedup(stream, folder, run, horizon="2 days").awaitTermination()
-    records, kept = read_table(spark, awkward_dir, "trip_topic"), spark.read.parquet(folder)
-    assert values(kept, "msg_value") == sorted(set(values(records, "msg_value")) - {None})
-    assert kept.exceptAll(records).isEmpty()
+def test_dedup_passes_on_whole_records_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
+    live.stream_dedup_messages(spark, awkward_dir, str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "topic"))
+    assert kept.exceptAll(read_table(spark, awkward_dir, "trip_topic")).isEmpty()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("job", ["stream_route_delay_windows", "stream_trip_runs"])
+def test_a_state_horizon_drops_no_late_row(spark, awkward_dir, job):
+    session = spark.newSession()
+    session.conf.set(STATE_HORIZON_SETTING, "1 hour")
+    session.conf.set(MAX_BATCH_BYTES_SETTING, "1")
+    assert_right_result(job, JOBS[job](session, awkward_dir).toArrow(), awkward_dir)
+
+
+def test_a_state_horizon_empties_the_state_of_the_join(spark, awkward_dir, tmp_path):
+    session, data, folder = spark.newSession(), tmp_path / "data", str(tmp_path / "pairs")
+    session.conf.set(STATE_HORIZON_SETTING, "1 millisecond")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    shutil.copytree(awkward_dir, data)
+    names = ("trip_topic", "timetable_topic")
+
+    def rows_in_state() -> int:
+        topics = [stream_table(session, str(data), name) for name in names]
+        query = start_topic_join(*topics, folder, Run(str(tmp_path / "run")))
+        query.awaitTermination()
+        return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+
+    assert rows_in_state() > 500
+    for name in names:
+        message = b'{"trip_id": "%s", "timestamp": 5}' % name.encode()
+        record = {"msg_partition": 9, "msg_offset": 0, "msg_value": message}
+        write_rows(Path(table_path(data, name), "later.parquet"), schemas.TOPIC_RECORD, [record])
+    assert rows_in_state() == 4
+    pairs = spark.read.parquet(folder).toArrow()
+    assert_right_result("stream_trip_timetable_join", pairs, awkward_dir)
+
+
+def test_a_backfilled_file_with_an_old_date_is_not_skipped(spark, awkward_dir, tmp_path):
+    data, work = tmp_path / "data", str(tmp_path / "work")
+    land(awkward_dir, data, 0)
+    ingestion.bronze_trip_ingest(spark, str(data), work)
+    land(awkward_dir, data, 1)
+    os.utime(Path(table_path(data, "trip_topic"), "landing-1.parquet"), (1, 1))
+    result = ingestion.bronze_trip_ingest(spark, str(data), work).toArrow()
+    assert_right_result("bronze_trip_ingest", result, awkward_dir)
+
+
 def test_a_running_flow_picks_up_snapshot_files_that_land_later(spark, tmp_path):
     session, inbox = spark.newSession(), tmp_path / "polls" / "feed one+two"
     inbox.mkdir(parents=True)

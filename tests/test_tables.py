@@ -65,6 +65,7 @@ def test_commits_hold_only_changes_and_can_be_read_back_in_time(spark, tmp_path)
     commit_of = dict(values(table.changes(), "seq", "commit_no"))
     assert commit_of == {2: 0, 4: 0, 5: 0, 8: 1, 9: 1, 10: 1, 11: 3}
     assert values(table.changes(after=1), "seq") == [11]
+    assert values(table.changes(after=0, until=2), "seq") == [8, 9, 10]
     assert values(table.read(as_of=1), "seq") == [2, 4, 5, 8, 9, 10]
 
 

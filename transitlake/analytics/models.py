@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.stop_lists import last_stop
 from transitlake.functions.times import is_epoch
 from transitlake.operators.joins import attach, broadcast_if_small
-from transitlake.operators.ordered import KeyOrder, following
+from transitlake.operators.ordered import KeyOrder
 from transitlake.operators.sessions import with_session_end
 from transitlake.operators.stop_table import calls
 from transitlake.operators.trips import LOG_VERSION, TRIP_KEY, dated_trips
@@ -98,14 +98,14 @@ def _forecasts(updates: DataFrame) -> DataFrame:
         last_stop("arrival_delay").alias("stated_delay"),
     ).where(is_epoch("arrival_time") & F.expr(_is_credible("stated_delay")))
     newest_first = KeyOrder.of(dated, ["trip_id"], LOG_VERSION, descending=True)
-    linked = newest_first.scan(newest_first.distinct(messages), earlier=following("trip_timestamp"))
+    distinct = newest_first.distinct(messages)
     minutes = "greatest((arrival_time - trip_timestamp) / 60, 0)"
-    return with_session_end(linked, newest_first, RUN_GAP, "stated_delay").selectExpr(
+    return with_session_end(distinct, newest_first, RUN_GAP, "stated_delay").selectExpr(
         *TRIP_KEY,
         *LOG_VERSION,
         "stated_delay",
         f"least({minutes}, {_MAX_MINUTES_TO_GO}) AS minutes_to_go",
-        f"coalesce(trip_timestamp - earlier.trip_timestamp > {RUN_GAP}, true) AS is_first",
+        "is_first",
         "last.trip_timestamp AS run_end",
         "last.stated_delay AS final_delay",
     )

@@ -1,6 +1,6 @@
 """Facts about a message's `stop_time_updates`, the stops still ahead in travel order.
 
-Each expression starts from one field of the entries, so that a scan can leave out the others.
+Each expression names one field of the entries, so that a scan can leave out the others.
 """
 
 from pyspark.sql import Column
@@ -27,9 +27,9 @@ def delay_sum() -> Column:
 
 def next_stop(field: str) -> Column:
     """A field of the first entry, null without one."""
-    return F.expr(f"get(stop_time_updates.{field}, 0)")
+    return F.expr(f"get(stop_time_updates, 0).{field}")
 
 
 def last_stop(field: str) -> Column:
     """A field of the last entry, null without one."""
-    return F.expr(f"try_element_at(stop_time_updates.{field}, -1)")
+    return F.expr(f"try_element_at(stop_time_updates, -1).{field}")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.operators.joins import attach
-from transitlake.operators.ordered import KeyOrder, max_before, previous
+from transitlake.operators.ordered import KeyOrder, following, max_before, previous
 
 
 @dataclass(frozen=True)
@@ -54,11 +54,15 @@ class Sessions:
 def with_session_end(rows: DataFrame, newest_first: KeyOrder, gap: int, *columns: str) -> DataFrame:
     """All rows but each session's last, with that last row's time and `columns` as `last`.
 
-    `newest_first` is a descending order whose first column is the time.
+    `is_first` marks a session's first row. `newest_first` is a descending order that starts with
+    the time column.
     """
     time = newest_first.order[0]
-    closes = f"coalesce(_later.{time} - {time} > {gap}, true)"
+    linked = newest_first.scan(rows, _later=previous(time), _earlier=following(time)).selectExpr(
+        "* EXCEPT (_later, _earlier)",
+        f"coalesce({time} - _earlier.{time} > {gap}, true) AS is_first",
+        f"coalesce(_later.{time} - {time} > {gap}, true) AS is_last",
+    )
     # Going back in time, the end met most recently is the one with the least time.
-    end = F.expr(f"IF({closes}, struct(-{time}, {time}, {', '.join(columns)}), NULL)")
-    linked = newest_first.scan(rows, _later=previous(time))
-    return newest_first.scan(linked, last=max_before(end)).where(f"NOT {closes}").drop("_later")
+    end = F.expr(f"IF(is_last, struct(-{time}, {time}, {', '.join(columns)}), NULL)")
+    return newest_first.scan(linked, last=max_before(end)).where("NOT is_last").drop("is_last")

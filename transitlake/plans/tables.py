@@ -23,6 +23,7 @@ from transitlake.operators.trips import (
     latest_across_routes,
     stop_candidates,
     stop_entries,
+    stop_history,
 )
 from transitlake.sources import layouts
 from transitlake.sources.change_log import ChangeLog
@@ -133,8 +134,7 @@ def stop_history_by_route(
     """Store every stop prediction by route, and count what each route holds per day."""
     messages = as_silver(_updates(spark, data_dir).drop("batch_no").distinct())
     path = f"{work_folder(spark, work_dir)}/stop_history"
-    table = RouteTable.save(messages, path, expand=lambda rows: as_stop_rows(stop_entries(rows)))
-    return inventory.daily_history(table.read())
+    return inventory.daily_history(RouteTable.save(messages, path, expand=stop_history).read())
 
 
 def stop_table_expiry(

@@ -24,6 +24,9 @@ TABLES = {
     "stored_stops": schemas.STOP_ROW,
 }
 
+# By default a stream skips files dated a week before its newest one, as a backfill's may be.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -62,7 +65,7 @@ def stream_input(
     """
     _require_stored_columns(spark, path, schema)
     reader = _in_bounded_batches(spark) if split_backlog else spark.readStream
-    return reader.schema(schema).parquet(_as_stream_path(spark, path))
+    return reader.options(**_ANY_FILE_AGE).schema(schema).parquet(_as_stream_path(spark, path))
 
 
 def stream_folder_tree(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -77,7 +80,8 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     A fetcher writes a file only for a successful poll, and the file's time is the poll's.
     """
     reader = _in_bounded_batches(spark).format("binaryFile").schema(_BINARY_FILE)
-    return reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.pb").selectExpr(
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.pb", **_ANY_FILE_AGE)
+    return files.selectExpr(
         """coalesce(try_cast(regexp_extract(path, '([^/]*)[.]pb$') AS BIGINT),
                     raise_error('not named <poll_id>.pb: ' || path)) AS poll_id""",
         "url_decode(replace(split_part(path, '/', -2), '+', '%2B')) AS feed_name",

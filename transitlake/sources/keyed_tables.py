@@ -54,7 +54,7 @@ class MergeOnReadTable:
 
     def last_commit(self) -> int | None:
         """The newest finished commit, which a reader can remember as its position."""
-        return self._newest_complete("commits", None)
+        return self._newest_complete("commits")
 
     def upsert(self, rows: DataFrame) -> None:
         """Commit the rows that are newer than what the table holds for their key."""
@@ -63,7 +63,7 @@ class MergeOnReadTable:
         number = self._next_commit()
         winners = latest_per_key(self._numbered(rows, number), key, version)
         if number > 0:
-            stored = self._live_files(None)
+            stored = self._live_files()
             if self.layout.by_route:
                 stored = route_table.only_folders_of(stored, rows)
             held = self._rows(stored).groupBy(*key).agg(F.max(F.struct(*version)).alias("_held"))
@@ -86,9 +86,9 @@ class MergeOnReadTable:
             stored = route_table.only_routes(stored, routes)
         return latest_per_key(self._rows(stored), self.layout.key, self.layout.version)
 
-    def changes(self, after: int = -1) -> DataFrame:
-        """The rows inserted or updated by the commits after `after`."""
-        later = [number for number in self._numbers("commits") if number > after]
+    def changes(self, after: int = -1, until: int | None = None) -> DataFrame:
+        """The rows inserted or updated by the commits after `after`, up to and with `until`."""
+        later = [number for number in self._numbers("commits", until) if number > after]
         return self._rows(self._files("commits", later))
 
     def change_stream(self) -> DataFrame:
@@ -99,7 +99,7 @@ class MergeOnReadTable:
     def _commit(self, rows: DataFrame, number: int) -> None:
         # Any part of a commit is valid on its own: a replay adds the rest as the next commit.
         self._write(rows, self._folder("commits", number))
-        if number - (self._newest_complete("snapshots", None) or 0) >= self._snapshot_every:
+        if number - (self._newest_complete("snapshots") or 0) >= self._snapshot_every:
             self._write(self.read(), self._folder("snapshots", number))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -109,9 +109,9 @@ class MergeOnReadTable:
             rows.write.parquet(folder)
         storage.mark_complete(self.spark, folder)
 
-    def _live_files(self, as_of: int | None) -> DataFrame:
+    def _live_files(self, as_of: int | None = None) -> DataFrame:
         """The newest snapshot and the commits since, which together hold every current row."""
-        commits = [n for n in self._numbers("commits") if as_of is None or n <= as_of]
+        commits = self._numbers("commits", as_of)
         snapshot = self._newest_complete("snapshots", as_of)
         if snapshot is None:
             return self._files("commits", commits)
@@ -137,16 +137,16 @@ class MergeOnReadTable:
     def _next_commit(self) -> int:
         return max(self._numbers("commits") + self._numbers("snapshots"), default=-1) + 1
 
-    def _newest_complete(self, area: str, as_of: int | None) -> int | None:
-        for number in reversed(self._numbers(area)):
-            in_time = as_of is None or number <= as_of
-            if in_time and storage.is_complete(self.spark, self._folder(area, number)):
+    def _newest_complete(self, area: str, until: int | None = None) -> int | None:
+        for number in reversed(self._numbers(area, until)):
+            if storage.is_complete(self.spark, self._folder(area, number)):
                 return number
         return None
 
-    def _numbers(self, area: str) -> list[int]:
+    def _numbers(self, area: str, until: int | None = None) -> list[int]:
         names = storage.Location(self.spark, f"{self.path}/{area}").names()
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith("commit="))
+        numbers = [int(name.split("=")[1]) for name in names if name.startswith("commit=")]
+        return sorted(number for number in numbers if until is None or number <= until)
 
     def _folder(self, area: str, number: int) -> str:
         return f"{self.path}/{area}/commit={number}"

@@ -84,7 +84,8 @@ def _alert_levels(batch: DataFrame, state: DataFrame, raise_above: int, clear_at
     over the trip's rows. A copy follows its original and changes nothing.
     """
     in_order = KeyOrder.of(batch, ["trip_id"], ["seq"])
-    new = joins.attach(batch, state, ["trip_id"], "left").where("coalesce(seq > last_seq, true)")
+    with_state = joins.attach(in_order.thinned(batch), state, ["trip_id"], "left")
+    new = with_state.where("last_seq IS NULL OR seq > last_seq")
     verdict = f"""CASE WHEN trip_timestamp < greatest(newest_time, newest_before) THEN NULL
                        WHEN delay > {raise_above} THEN true
                        WHEN delay <= {clear_at} THEN false END AS verdict"""

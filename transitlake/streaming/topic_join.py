@@ -15,7 +15,7 @@ from transitlake.operators.json_messages import (
     accepted,
 )
 from transitlake.schemas import INT, LONG, STRING, struct_of
-from transitlake.streaming.dedup import once_per
+from transitlake.streaming.dedup import once_per, state_horizon
 from transitlake.streaming.runner import Run
 
 MESSAGE_PAIR = struct_of(
@@ -41,7 +41,8 @@ def start_topic_join(
     """Append each pair of records of one trip whose timestamps are at most `tolerance` apart.
 
     The join key includes a time slot, so a record meets only its neighbours in time and a hot trip
-    is spread over tasks. There is no watermark: a pair is found however late its second half is.
+    is spread over tasks. A pair is found however late its second half is, unless the session sets
+    a state horizon.
     """
     width = 2 * tolerance + 1
     trips = _messages(
@@ -66,6 +67,10 @@ def start_topic_join(
         .withColumn("gap_seconds", F.expr("header_timestamp - trip_timestamp"))
         .where(f"abs(gap_seconds) <= {tolerance}")
     )
+    if horizon := state_horizon(trips):
+        reach = f"INTERVAL '{horizon}'"
+        pairs = pairs.where(f"trip_seen >= timetable_seen - {reach}")
+        pairs = pairs.where(f"trip_seen <= timetable_seen + {reach}")
     return run.append_to(pairs.select(*MESSAGE_PAIR.names), folder)
 
 
@@ -76,5 +81,9 @@ def _messages(
     record, time = schemas.TOPIC_POSITION.names, message_format.time_column
     usable = accepted(message_format.parse(records)).where(named("trip_id") & is_epoch(time))
     return once_per(usable.select(*record, "trip_id", time, *values), record).withColumnsRenamed(
-        {"msg_partition": f"{side}_partition", "msg_offset": f"{side}_offset"}
+        {
+            "msg_partition": f"{side}_partition",
+            "msg_offset": f"{side}_offset",
+            "seen_at": f"{side}_seen",
+        }
     )
