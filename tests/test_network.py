@@ -90,3 +90,8 @@ def test_stop_order_is_recovered_from_partial_and_noisy_lists(spark):
         for direction, stops in enumerate([outbound, inbound])
         for number, stop in enumerate(stops, 1)
     ]
+
+
+def test_a_terminal_that_is_also_passed_on_the_way_stays_last(spark):
+    found = network.route_stop_order(updates_of(spark, [("R", list("abcb"))]))
+    assert values(found, "stop_no", "stop_id") == [(1, "a"), (2, "c"), (3, "b")]

@@ -76,6 +76,7 @@ def route_stop_order(
     is usually the same number of places before it. Skipped stops and garbled lists are outvoted.
     A terminal needs `direction_share` of its route's lists and a stop `stop_share` of its
     direction's, which leaves out diversions. `lists` says how many lists agree on a stop's place.
+    The two directions of a circle line share their terminal and are not told apart.
     """
     direction = ["route_id", "terminal_stop"]
     places = checkpoint(
@@ -91,8 +92,9 @@ def route_stop_order(
         f"direction_lists >= {direction_share} * route_lists"
     )
     agreed = attach(places, regular, direction).where(f"lists >= {stop_share} * direction_lists")
+    # First each stop takes its most common place, then each place its most common stop.
+    votes = [F.desc("lists"), "stops_to_go", "stop_id"]
     for contested in ("stop_id", "stops_to_go"):
-        votes = [F.desc("lists"), F.desc("stops_to_go"), "stop_id"]
         agreed = top_per_key(agreed, [*direction, contested], votes, 1).drop("place")
 
     # From here on a route has at most 1 / direction_share directions, each as long as one list.
