@@ -51,6 +51,5 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def data_files(folder: Path | str) -> set[str]:
-    """The Parquet files below a folder, leaving out hidden subfolders."""
-    found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
-    return {str(path) for path in found if not path.parts[0].startswith("_")}
+    """The Parquet files below a folder."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

@@ -34,13 +34,13 @@ def test_single_streams_the_flow_and_a_rebuild_agree(spark, command, awkward_dir
     command("flow", polls=polls, topic="t", bronze="b", silver="s", quarantine="q", checkpoint="c")
 
     def stops(folder: str) -> list:
-        return values(spark.read.parquet(str(tmp_path / folder)), *STOP)
+        return values(spark.read.parquet(str(tmp_path / folder / "current")), *STOP)
 
     expected = stops("silver")
     assert expected and stops("s") == expected
     # Made-up remains of a broken run.
-    (tmp_path / "silver/route_id=gone").mkdir()
-    (tmp_path / "silver/route_id=gone/part-0.parquet").write_bytes(b"half a file")
+    (tmp_path / "silver/current/route_id=gone").mkdir()
+    (tmp_path / "silver/current/route_id=gone/part-0.parquet").write_bytes(b"half a file")
     command("rebuild-silver", bronze="b", silver="silver")
     assert stops("silver") == expected
 
@@ -50,7 +50,7 @@ def test_silver_trips_with_the_last_commit_winning(spark, command, awkward_dir,
     choices = ("--shape=trips", "--policy=last-commit")
     command("silver", *choices, updates=updates, silver="s", checkpoint="c")
     merged = JOBS["trip_upsert_commit_order"](spark, awkward_dir).where("seq IS NOT NULL")
-    assert values(spark.read.parquet(str(tmp_path / "s")), "seq") == values(merged, "seq")
+    assert values(spark.read.parquet(str(tmp_path / "s/current")), "seq") == values(merged, "seq")
 
 
 def test_silver_stops_can_be_merged_on_read(spark, command, awkward_dir, tmp_path):
@@ -62,7 +62,7 @@ def test_silver_stops_can_be_merged_on_read(spark, command, awkward_dir, tmp_pat
 
 
 def test_a_mistyped_bronze_folder_is_an_error_and_costs_no_data(spark, command, tmp_path):
-    story(spark).write.partitionBy("route_id").parquet(str(tmp_path / "silver"))
+    story(spark).write.partitionBy("route_id").parquet(str(tmp_path / "silver/current"))
     before = data_files(tmp_path)
     with pytest.raises(ValueError, match="no commits"):
         command("rebuild-silver", bronze="typo", silver="silver")
@@ -74,7 +74,7 @@ def test_a_mistyped_bronze_folder_is_an_error_and_costs_no_data(spark, command,
 def test_timetable(spark, command, awkward_dir, tmp_path):
     topic = table_path(awkward_dir, "timetable_topic")
     command("timetable", topic=topic, table="table", quarantine="bad", checkpoint="run")
-    table = spark.read.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table/current"))
     exact = table.withColumn("route_id", table.route)
     assert_same_as_sql(exact.toArrow(), ingestion_sql.TIMETABLE_INGEST, awkward_dir)
 
@@ -82,6 +82,8 @@ def test_timetable(spark, command, awkward_dir, tmp_path):
 def test_a_named_job_takes_settings_and_writes_its_result(spark, command, awkward_dir, tmp_path):
     command("run", "trip_table_as_of", "--set", "commits=[0, 5]", data=awkward_dir, output="out")
     assert set(values(spark.read.parquet(str(tmp_path / "out")), "as_of_batch")) == {0, 5}
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        command("run", "trip_table_as_of", data=awkward_dir, output="out")
     with pytest.raises(SystemExit, match="commits"):
         command("run", "trip_table_as_of", "--set", "comits=[0]", data=awkward_dir)
 

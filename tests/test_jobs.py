@@ -29,3 +29,11 @@ def outcomes(request):
 def test_job_result(outcomes, name):
     data_dir, results = outcomes
     assert_right_result(name, results[name].result(), data_dir)
+
+
+@pytest.mark.parametrize(
+    "job", ["route_hourly_delay", "observed_arrivals", "trip_upsert_merge", "trip_change_log"]
+)
+def test_a_rerun_replaces_what_a_job_stored(spark, awkward_dir, tmp_path, job):
+    JOBS[job](spark, awkward_dir, str(tmp_path))
+    assert_right_result(job, JOBS[job](spark, awkward_dir, str(tmp_path)).toArrow(), awkward_dir)

@@ -220,7 +220,7 @@ def test_a_running_flow_picks_up_snapshot_files_that_land_later(spark, tmp_path)
         for name, content in (("4", b"\xff"), ("5", good)):
             (inbox / name).write_bytes(content)
             (inbox / name).rename(inbox / f"{name}.pb")
-        wait_until(lambda: any(tmp_path.glob("silver/route_id=07/*.parquet")))
+        wait_until(lambda: any(tmp_path.glob("silver/current/route_id=07/*.parquet")))
     finally:
         for query in session.streams.active:
             query.processAllAvailable()

@@ -1,10 +1,12 @@
 """Tables and topics on disk: what they keep, what they leave alone, and how they recover."""
 
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support.awkward_tables import ROUTES, write_tables
 from tests.support.frames import data_files, frame, story, values
@@ -86,6 +88,15 @@ def test_a_snapshot_spares_reading_the_commits_before_it(spark, tmp_path):
     assert values(table.changes(after=1), "seq") == [11]
 
 
+def test_a_state_whose_commits_were_expired_is_an_error_and_not_a_guess(spark, tmp_path):
+    table = MergeOnReadTable(spark, str(tmp_path), TRIPS, snapshot_every=2)
+    upsert_batches(table, 0, 1, 2)
+    shutil.rmtree(tmp_path / "commits/commit=0")
+    assert values(table.read(), "seq") == FINAL
+    with pytest.raises(AnalysisException, match="commit=0"):
+        table.read(as_of=1)
+
+
 def test_a_replay_completes_a_half_written_commit(spark, tmp_path):
     table = MergeOnReadTable(spark, str(tmp_path), TRIPS)
     upsert_batches(table, 0, 1)
@@ -102,9 +113,10 @@ def test_untouched_routes_keep_their_files(spark, tmp_path, monkeypatch, max_lis
     monkeypatch.setattr(route_table, "MAX_LISTED_ROUTES", max_listed_routes)
     table = CopyOnWriteTable(spark, str(tmp_path), TRIPS)
     upsert_batches(table, 0, 1)
-    before = data_files(tmp_path)
+    current = tmp_path / "current"
+    before = data_files(current)
     upsert_batches(table, 2)
-    assert {name.split("/")[0] for name in before ^ data_files(tmp_path)} == {"route_id=A"}
+    assert {name.split("/")[0] for name in before ^ data_files(current)} == {"route_id=A"}
     assert values(table.read(), "seq") == FINAL
 
 
@@ -113,8 +125,7 @@ def test_a_route_lost_in_an_interrupted_swap_comes_back(spark, tmp_path, monkeyp
     upsert_batches(table, 0)
 
     def lose_a_route(*_):
-        for lost in tmp_path.glob("route_id=C/*"):
-            lost.unlink()
+        shutil.rmtree(tmp_path / "current/route_id=C")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -124,6 +135,15 @@ def test_a_route_lost_in_an_interrupted_swap_comes_back(spark, tmp_path, monkeyp
     assert values(table.read(), "seq") == FINAL
 
 
+def test_a_replaced_table_forgets_an_interrupted_swap(spark, tmp_path):
+    table = CopyOnWriteTable(spark, str(tmp_path), TRIPS)
+    upsert_batches(table, 0, 1)
+    storage.Location(spark, str(tmp_path / "upsert/state")).write_text("staged")
+    table.replace(story(spark, 2))
+    upsert_batches(table, 2)
+    assert values(table.read(), "seq") == [11]
+
+
 def test_writing_a_commit_again_does_not_duplicate_it(spark, tmp_path):
     log = ChangeLog(spark, str(tmp_path), schemas.TRIP_UPDATE)
     log.write(story(spark, 0, 1))

@@ -37,11 +37,11 @@ def delay_incidents(stops: DataFrame, within: int = 600) -> DataFrame:
     Late calls are never paired. They form spells at their stop and spells on their trip, and
     each call is one edge that joins its two spells; an incident is a component of that graph.
     """
-    late = calls(stops).where(f"arrival_delay > {LATE_ABOVE}")
+    late = unlabelled = calls(stops).where(f"arrival_delay > {LATE_ABOVE}")
     for spell, key in {"stop_spell": ["stop_id"], "trip_spell": TRIP_KEY}.items():
         # A spell's name starts with its time, which puts connected edges into the same tasks.
         name = F.to_json(F.struct("session_start", *key))
-        labelled = Sessions(key, "stop_arrival_time", within).label(late)
+        labelled = Sessions(key, "stop_arrival_time", within).label(late, unlabelled)
         late = labelled.withColumn(spell, name).drop("session_start")
     late = checkpoint(late)
     incidents = connected_components(late.select("stop_spell", "trip_spell"))

@@ -13,7 +13,7 @@ from transitlake.session import build_session
 from transitlake.sources import layouts
 from transitlake.sources.inputs import stream_input, stream_snapshot_files
 from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
-from transitlake.sources.storage import BatchFolder, overwrite
+from transitlake.sources.storage import BatchFolder
 from transitlake.sources.topics import open_topic
 from transitlake.streaming import ingest, publish
 from transitlake.streaming.flow import Flow, Locations
@@ -73,7 +73,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
         changes = _bronze_table(spark, options).change_stream()
         version = _POLICIES[options.policy](schemas.RECORD_POSITION)
     else:
-        changes = stream_input(spark, options.updates, schemas.TRIP_UPDATE)
+        changes = stream_input(spark, options.updates, schemas.TRIP_UPDATE, split_backlog=False)
         changes = changes.selectExpr("*", "bigint(batch_no) AS commit_no")
         version = _POLICIES[options.policy](schemas.LOG_POSITION)
     layout, start = _SILVER_SHAPES[options.shape]
@@ -111,7 +111,7 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit(f"the settings of {options.job} are: {', '.join(known) or 'none'}")
     result = job(spark, options.data, **settings)
     if options.output:
-        overwrite(result, options.output)
+        result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 
@@ -178,7 +178,7 @@ def _parser() -> ArgumentParser:
     job = command("run", _run_job, "data")
     job.add_argument("job", choices=JOBS, metavar="job", help="a name from `list`")
     job.add_argument("--set", help="a setting of the job, such as work_dir=...", **pairs)
-    job.add_argument("--output", help="write the result to this Parquet folder")
+    job.add_argument("--output", help="write the result to this new Parquet folder")
 
     for added in (publisher, flow):
         polls = added.add_mutually_exclusive_group(required=added is publisher)

@@ -42,9 +42,10 @@ class Sessions:
         opened = slots.withColumn("_opens", F.when(continues, None).otherwise(F.col("first_time")))
         return opened.withColumn("session_start", F.max("_opens").over(in_order)).drop("_opens")
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add to each row the `session_start` of its session."""
-        slots = self.link(self.slots(rows)).select(*self.key, "slot", "session_start")
+    def label(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Add to each row its `session_start`. `source` is a cheaper way to the same times."""
+        linked = self.link(self.slots(rows if source is None else source))
+        slots = linked.select(*self.key, "slot", "session_start")
         return attach(self._with_slot(rows), slots, [*self.key, "slot"]).drop("slot")
 
     def _with_slot(self, rows: DataFrame) -> DataFrame:

@@ -3,5 +3,6 @@
 A job that stores tables also takes a `work_dir`. It defaults to a new folder under
 `spark.checkpoint.dir`; a stream that is given the same one again resumes where it stopped.
 
-Each `*_sql` module states the results of the module beside it in DuckDB SQL, for the tests.
+Each `*_sql` module states the results of the module beside it in DuckDB SQL. The tests compare a
+job with the statement that has its name in capitals.
 """

@@ -33,7 +33,7 @@ def silver_stop_ingest(
     """Stream trip changes into a table of the latest prediction per trip and stop."""
     work = work_folder(spark, work_dir)
     table = CopyOnWriteTable(spark, f"{work}/silver", layouts.silver_stops(layouts.NEWEST_IN_LOG))
-    changes = stream_table(spark, data_dir, "trip_updates")
+    changes = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
     ingest.start_silver_stops(changes, table, Run(f"{work}/checkpoint")).awaitTermination()
     return table.read().select(*schemas.STOP_ROW.names)
 
@@ -44,7 +44,7 @@ def silver_trip_ingest(
     """Stream trip changes into a table of cleaned trips whose stop lists stay whole."""
     work = work_folder(spark, work_dir)
     table = CopyOnWriteTable(spark, f"{work}/silver", layouts.silver_trips(layouts.NEWEST_IN_LOG))
-    changes = stream_table(spark, data_dir, "trip_updates")
+    changes = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
     ingest.start_silver_trips(changes, table, Run(f"{work}/checkpoint")).awaitTermination()
     message = ("trip_id", "route_id", "trip_timestamp", "event_time")
     return table.read().select(*message, stop_count(), delay_sum(), "processing_timestamp")

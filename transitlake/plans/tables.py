@@ -25,6 +25,7 @@ from transitlake.operators.trips import (
     stop_entries,
     stop_history,
 )
+from transitlake.schemas import INT
 from transitlake.sources import layouts
 from transitlake.sources.change_log import ChangeLog
 from transitlake.sources.inputs import read_checked_table, read_table
@@ -110,9 +111,9 @@ def silver_rebuild_from_changes(
     """Rebuild the stop table from the trip table's commits, in place of whatever is left of it."""
     entries = stop_entries(as_silver(_changes(spark, data_dir)))
     stops = as_stop_rows(latest_per_key(entries, STOP_KEY, ["batch_no", "stop_pos"]))
-    layout = layouts.silver_stops(layouts.NEWEST_IN_LOG)
-    rebuilt = stops.select(*layout.schema.names, "batch_no")
-    table = RouteTable.save(rebuilt, f"{work_folder(spark, work_dir)}/silver")
+    layout = layouts.silver_stops(layouts.NEWEST_IN_LOG, batch_no=INT)
+    table = CopyOnWriteTable(spark, f"{work_folder(spark, work_dir)}/silver", layout)
+    table.replace(stops)
     return table.read().select(*PREDICTION_COLUMNS, "batch_no")
 
 

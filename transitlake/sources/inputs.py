@@ -58,19 +58,17 @@ def stream_table(
 def stream_input(
     spark: SparkSession, path: str, schema: StructType, split_backlog: bool = True
 ) -> DataFrame:
-    """A stream of a Parquet file or folder. Fails at once if the files lack a column.
-
-    A large backlog is split into batches by file. A job that needs its rows in order across
-    batches turns `split_backlog` off, because the order of files says nothing about their rows.
-    """
+    """A stream of a Parquet file or folder. Fails at once if the files lack a column."""
     _require_stored_columns(spark, path, schema)
-    reader = _in_bounded_batches(spark) if split_backlog else spark.readStream
-    return reader.options(**_ANY_FILE_AGE).schema(schema).parquet(_as_stream_path(spark, path))
+    reader = _file_reader(spark, split_backlog).options(**_ANY_FILE_AGE)
+    return reader.schema(schema).parquet(_as_stream_path(spark, path))
 
 
-def stream_folder_tree(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_folder_tree(
+    spark: SparkSession, path: str, schema: StructType, split_backlog: bool = True
+) -> DataFrame:
     """A stream of all Parquet files at or below `path`, whatever their folders are called."""
-    reader = _in_bounded_batches(spark).schema(schema)
+    reader = _file_reader(spark, split_backlog).schema(schema)
     return reader.parquet(_as_stream_path(spark, path), recursiveFileLookup=True)
 
 
@@ -79,7 +77,7 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A fetcher writes a file only for a successful poll, and the file's time is the poll's.
     """
-    reader = _in_bounded_batches(spark).format("binaryFile").schema(_BINARY_FILE)
+    reader = _file_reader(spark).format("binaryFile").schema(_BINARY_FILE)
     files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.pb", **_ANY_FILE_AGE)
     return files.selectExpr(
         """coalesce(try_cast(regexp_extract(path, '([^/]*)[.]pb$') AS BIGINT),
@@ -92,8 +90,14 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _in_bounded_batches(spark: SparkSession) -> DataStreamReader:
-    """A reader whose batches fit the cluster's local disks; a backlog commits as it goes."""
+def _file_reader(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
+    """A reader that cuts a backlog into batches that fit the cluster's local disks.
+
+    Two kinds of job turn that off: those that rewrite a table for every batch, and those that need
+    rows in order across batches, since the order of files says nothing about their rows.
+    """
+    if not split_backlog:
+        return spark.readStream
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     default = _BATCH_BYTES_PER_TASK * max(tasks, spark.sparkContext.defaultParallelism)
     limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(default))

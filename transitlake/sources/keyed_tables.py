@@ -92,9 +92,9 @@ class MergeOnReadTable:
         return self._rows(self._files("commits", later))
 
     def change_stream(self) -> DataFrame:
-        """All changes, past and future, as a stream."""
-        commits = f"{self.path}/commits"
-        return self._rows(stream_folder_tree(self.spark, commits, self._file_schema()))
+        """All changes, past and future, as a stream that takes a backlog as one batch."""
+        commits, schema = f"{self.path}/commits", self._file_schema()
+        return self._rows(stream_folder_tree(self.spark, commits, schema, split_backlog=False))
 
     def _commit(self, rows: DataFrame, number: int) -> None:
         # Any part of a commit is valid on its own: a replay adds the rest as the next commit.
@@ -111,14 +111,14 @@ class MergeOnReadTable:
 
     def _live_files(self, as_of: int | None = None) -> DataFrame:
         """The newest snapshot and the commits since, which together hold every current row."""
-        commits = self._numbers("commits", as_of)
         snapshot = self._newest_complete("snapshots", as_of)
-        if snapshot is None:
-            return self._files("commits", commits)
-        since = self._files("commits", [number for number in commits if number > snapshot])
-        return self._files("snapshots", [snapshot]).unionByName(since)
+        first = 0 if snapshot is None else snapshot + 1
+        end = self._next_commit() if as_of is None else min(as_of + 1, self._next_commit())
+        # Naming every commit makes a read fail, and not lose rows, if one of them was expired.
+        since = self._files("commits", range(first, end))
+        return since if snapshot is None else self._files("snapshots", [snapshot]).union(since)
 
-    def _files(self, area: str, numbers: list[int]) -> DataFrame:
+    def _files(self, area: str, numbers: Sequence[int]) -> DataFrame:
         schema = self._file_schema()
         if not numbers:
             return storage.no_rows(self.spark, schema)
@@ -153,13 +153,16 @@ class MergeOnReadTable:
 
 
 class CopyOnWriteTable:
-    """A `RouteTable` with one row per key. A layout with an `action` column records `merge`'s."""
+    """One row per key in `<path>/current`, a `RouteTable` that any Parquet reader can use.
+
+    If the layout has a column `action`, it says what the last upsert of a row's route did with it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark, self.path, self.layout = spark, path, layout
-        self._routes = route_table.RouteTable(spark, path, layout.schema)
-        self._staged = f"{path}/_upsert/rows"
-        self._state = storage.Location(spark, f"{path}/_upsert/state")
+        self._routes = route_table.RouteTable(spark, f"{path}/current", layout.schema)
+        self._staged = f"{path}/upsert/rows"
+        self._state = storage.Location(spark, f"{path}/upsert/state")
 
     def require_columns(self, rows: DataFrame) -> None:
         """Fail at once if `rows` could not be upserted."""
@@ -172,7 +175,8 @@ class CopyOnWriteTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, one per key. Columns that they lack are null."""
         require_columns(rows, self.layout.key)
-        route_table.RouteTable.save(rows.to(self.layout.schema), self.path)
+        self._state.write_text("replaced")
+        route_table.RouteTable.save(rows.to(self.layout.schema), self._routes.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge `rows` into their routes; the files of other routes stay as they are."""

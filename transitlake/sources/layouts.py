@@ -1,6 +1,6 @@
 """The layouts of the trip, stop and timetable tables, and the orders in which messages compete."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from transitlake import schemas
 from transitlake.operators.trips import STOP_KEY, TRIP_KEY
@@ -33,9 +33,9 @@ def silver_trips(version: StructType = NEWEST_ON_TOPIC) -> Layout:
     return Layout(schema, TRIP_KEY, tuple(version.names))
 
 
-def silver_stops(version: StructType = NEWEST_ON_TOPIC) -> Layout:
+def silver_stops(version: StructType = NEWEST_ON_TOPIC, **extra: DataType) -> Layout:
     """One prediction per route, trip and stop; within a message the last entry wins."""
-    schema = struct_of(schemas.STOP_ROW, version, stop_pos=INT)
+    schema = struct_of(schemas.STOP_ROW, version, stop_pos=INT, **extra)
     return Layout(schema, STOP_KEY, (*version.names, "stop_pos"))
 
 

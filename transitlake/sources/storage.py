@@ -5,8 +5,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
@@ -60,12 +61,16 @@ class Location:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may leave that unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or f"{urlsplit(configured).path.rstrip('/')}/" not in current:
+            context.setCheckpointDir(configured)
+        return configured
+    if current is None:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="transitlake-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="transitlake-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -93,7 +98,8 @@ def overwrite(
 ) -> None:
     """Replace a Parquet table, or only those of its partitions that `rows` has.
 
-    A folder that holds anything but a table is refused, so a typo cannot replace other data.
+    Jobs use this only on subfolders that they name themselves, never on a location that they were
+    given. Even there, a folder that holds anything but a table is refused.
     """
     for name in Location(rows.sparkSession, path).names():
         if not _TABLE_ENTRY.match(name):
