@@ -1,5 +1,8 @@
 """The commands, each given its locations as settings."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -91,3 +94,8 @@ def test_a_named_job_takes_settings_and_writes_its_result(spark, command, awkwar
 def test_list_describes_every_job(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE) == list(JOBS)

@@ -1,4 +1,8 @@
-"""Monitoring streams. Each job works through the input that is there and returns its output."""
+"""Monitoring streams.
+
+Each job works through the input that is there and returns its output so far. Given `every`, such
+as `"30 seconds"`, it keeps running until it is stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +15,12 @@ from transitlake.streaming.runner import Run
 
 
 def stream_dedup_messages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pass each distinct message of the trip topic on once."""
-    work = work_folder(spark, work_dir)
+    work, run = _workplace(spark, work_dir, every)
     records, folder = stream_table(spark, data_dir, "trip_topic"), f"{work}/topic"
-    dedup.start_message_dedup(records, folder, Run(f"{work}/checkpoint")).awaitTermination()
+    dedup.start_message_dedup(records, folder, run).awaitTermination()
     kept = spark.read.schema(schemas.TOPIC_RECORD).parquet(folder)
     return kept.selectExpr(
         "sha2(msg_value, 256) AS value_sha256",
@@ -27,68 +31,73 @@ def stream_dedup_messages(
 
 
 def stream_route_delay_windows(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow each route's next-stop delay in sliding 15-minute windows."""
-    work = work_folder(spark, work_dir)
+    work, run = _workplace(spark, work_dir, every)
+    records = stream_table(spark, data_dir, "trip_topic")
     windows = MergeOnReadTable(spark, f"{work}/delay_windows", route_monitors.DELAY_WINDOWS)
-    records, run = stream_table(spark, data_dir, "trip_topic"), Run(f"{work}/checkpoint")
     route_monitors.start_delay_windows(records, windows, run).awaitTermination()
     return windows.read().drop("commit_no")
 
 
 def stream_route_status(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a live status row per route from each trip's newest message."""
-    work = work_folder(spark, work_dir)
+    work, run = _workplace(spark, work_dir, every)
+    updates = stream_table(spark, data_dir, "trip_updates")
     trips = MergeOnReadTable(spark, f"{work}/trip_status", route_monitors.TRIP_STATUS)
     routes = MergeOnReadTable(spark, f"{work}/route_status", route_monitors.ROUTE_STATUS)
-    updates, run = stream_table(spark, data_dir, "trip_updates"), Run(f"{work}/checkpoint")
     route_monitors.start_route_status(updates, trips, routes, run).awaitTermination()
     return routes.read().drop("commit_no")
 
 
-def stream_trip_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_trip_runs(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Split the messages of reused trip ids into runs, and show how many stops each left open."""
-    work = work_folder(spark, work_dir)
-    slots = MergeOnReadTable(spark, f"{work}/run_slots", trip_runs.RUN_SLOTS)
+    work, run = _workplace(spark, work_dir, every)
     updates = stream_table(spark, data_dir, "trip_updates")
-    trip_runs.start_trip_runs(updates, slots, Run(f"{work}/checkpoint")).awaitTermination()
+    slots = MergeOnReadTable(spark, f"{work}/run_slots", trip_runs.RUN_SLOTS)
+    trip_runs.start_trip_runs(updates, slots, run).awaitTermination()
     return trip_runs.read_trip_runs(slots)
 
 
 def stream_delay_alerts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise an alert when a trip becomes seriously late, and clear it when the trip recovers."""
-    work = work_folder(spark, work_dir)
+    work, run = _workplace(spark, work_dir, every)
+    updates = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
     output = BatchFolder(spark, f"{work}/alerts")
     state = MergeOnReadTable(spark, f"{work}/alert_state", alerts.ALERT_STATE)
-    updates = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
-    alerts.start_delay_alerts(updates, output, state, Run(f"{work}/checkpoint")).awaitTermination()
+    alerts.start_delay_alerts(updates, output, state, run).awaitTermination()
     return output.read(alerts.DELAY_ALERT)
 
 
 def stream_trip_timetable_join(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair the records of the two topics that speak of one trip at about the same time."""
-    work = work_folder(spark, work_dir)
+    work, run = _workplace(spark, work_dir, every)
     trips = stream_table(spark, data_dir, "trip_topic")
     timetables = stream_table(spark, data_dir, "timetable_topic")
-    folder, run = f"{work}/pairs", Run(f"{work}/checkpoint")
-    topic_join.start_topic_join(trips, timetables, folder, run).awaitTermination()
-    return spark.read.schema(topic_join.MESSAGE_PAIR).parquet(folder)
+    topic_join.start_topic_join(trips, timetables, f"{work}/pairs", run).awaitTermination()
+    return spark.read.schema(topic_join.MESSAGE_PAIR).parquet(f"{work}/pairs")
 
 
 def stream_unusual_delays(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Flag messages whose next-stop delay is above what the stop table shows as normal there."""
-    work = work_folder(spark, work_dir)
+    work, run = _workplace(spark, work_dir, every)
     updates = stream_table(spark, data_dir, "trip_updates")
     stops = read_table(spark, data_dir, "stored_stops")
-    folder, run = f"{work}/unusual_delays", Run(f"{work}/checkpoint")
-    alerts.start_unusual_delays(updates, stops, folder, run).awaitTermination()
-    return spark.read.schema(alerts.UNUSUAL_DELAY).parquet(folder)
+    alerts.start_unusual_delays(updates, stops, f"{work}/unusual_delays", run).awaitTermination()
+    return spark.read.schema(alerts.UNUSUAL_DELAY).parquet(f"{work}/unusual_delays")
+
+
+def _workplace(spark: SparkSession, work_dir: str | None, every: str | None) -> tuple[str, Run]:
+    work = work_folder(spark, work_dir)
+    return work, Run(f"{work}/checkpoint", every)

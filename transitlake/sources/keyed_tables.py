@@ -72,7 +72,7 @@ class MergeOnReadTable:
         self._commit(winners, number)
 
     def append(self, rows: DataFrame) -> None:
-        """Commit rows that are known to be the newest of their keys, without reading the table."""
+        """Commit rows without reading the table. A stale one loses, but counts as a change."""
         self.require_columns(rows)
         number = self._next_commit()
         self._commit(self._numbered(rows, number), number)

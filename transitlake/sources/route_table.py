@@ -19,7 +19,7 @@ from transitlake.sources import storage
 _FITS_FOLDER_NAME = r"\A[ -~]{1,64}(?<!_)\z"
 
 # Up to this many routes are named in a partition filter; more are matched with a join.
-MAX_LISTED_ROUTES = 10_000
+MAX_LISTED_ROUTES = 1000
 
 
 def _folder_of(route: Column) -> Column:

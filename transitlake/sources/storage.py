@@ -1,6 +1,8 @@
 """Paths on any Hadoop file system, the cluster's shared folder, and plain Parquet outputs."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -59,7 +61,10 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; only a local session may leave that unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave that unset. It gets a new folder that lasts as long as Python.
+    """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if configured:
@@ -69,7 +74,9 @@ def shared_folder(spark: SparkSession) -> str:
     if current is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="transitlake-"))
+        own = tempfile.mkdtemp(prefix="transitlake-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
