@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import frame, plan_of, values
-from transitlake.operators.joins import attach
+from transitlake.operators import joins
 from transitlake.operators.ordered import (
     Cut,
     KeyOrder,
@@ -70,12 +70,39 @@ def test_any_cuts_give_the_same_rows(spark):
     assert scanned(order, table) == scanned_by_hand(rows, descending=False)
 
 
+def test_one_order_does_not_use_the_slices_of_another(strained):
+    rows = random_rows(200)
+    table = frame(strained, ROW, rows)
+    by_value = KeyOrder.of(table, ["key"], ["value", "id"]).scan_slices(table)
+    order = KeyOrder.of(table, ["key"], ["at", "id"])
+    assert scanned(order, by_value) == scanned_by_hand(rows, descending=False)
+
+
+def test_chained_scans_of_a_hot_key_shuffle_the_other_columns_once(strained):
+    table = strained.range(300).selectExpr("0 * id AS key", "id", "md5(string(id)) AS payload")
+    order = KeyOrder.of(table, ["key"], ["id"])
+    chained = order.scan(order.scan(table, a=previous("id")), b=count_before("a.id > 5"))
+    assert values(chained, "b")[-1] == 292
+    assert plan_of(chained).count("md5(") == 1
+
+
+@pytest.mark.parametrize("length, is_broadcast", [(3, True), (3000, False)])
+def test_lists_are_broadcast_between_slices_only_if_small(
+    strained, monkeypatch, length, is_broadcast
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 50_000)
+    table = strained.range(100).selectExpr("'hot' AS key", "id", f"array_repeat(id, {length}) AS l")
+    found = KeyOrder.of(table, ["key"], ["id"]).scan(table, before=previous("l"))
+    assert ("BroadcastExchange" in plan_of(found)) == is_broadcast
+    assert found.where("before.l[0] = id - 1").count() == 99
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_even_if_its_times_tie(spark):
     rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "7 AS at", "id")
     order = KeyOrder.of(rows, ["key"], ["at", "id"])
-    sizes = order.scan_slices(rows).groupBy("key", "_slice").count()
+    sizes = order.scan_slices(rows).groupBy("key", order.slice_column).count()
     assert sizes.agg(F.max("count")).first()[0] < 600_000 / 6
-    assert values(sizes.where("_slice IS NOT NULL").select("key").distinct(), "key") == [-1]
+    assert values(sizes.dropna().select("key").distinct(), "key") == [-1]
 
 
 def test_even_keys_get_a_plain_window_with_one_shuffle(spark):
@@ -93,7 +120,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     numbers = session.range(0, 90_000, 1, 8)
     rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS v")
-    joined = attach(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("v"))
+    counts = rows.groupBy("key").count()
+    joined = joins.attach(rows, counts, ["key"]).agg(F.max("count"), F.max("v"))
     assert joined.collect()[0][0] == 30_000
     assert "skew=true" in plan_of(joined)
 

@@ -8,7 +8,7 @@ import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from operator import attrgetter, methodcaller
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -160,12 +160,14 @@ def _column(messages: list, field: pa.Field) -> pa.Array:
     values = list(map(attrgetter(field.name), messages))
     if pa.types.is_list(field.type):
         offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
-        elements = _structs(list(chain.from_iterable(values)), field.type.value_type)
+        elements = _structs([item for items in values for item in items[:]], field.type.value_type)
         return pa.ListArray.from_arrays(offsets, elements, field.type)
-    unset = ~np.fromiter(map(methodcaller("HasField", field.name), messages), bool, len(messages))
+    name = field.name
     if pa.types.is_struct(field.type):
-        return _structs(values, field.type, unset)
+        return _structs(values, field.type, ~np.array([m.HasField(name) for m in messages], bool))
+    # An unset field reads as 0 or as empty, so only those values need a second look.
+    values = [v if v or m.HasField(name) else None for v, m in zip(values, messages)]
     try:
-        return pa.array(values, field.type, mask=unset)
+        return pa.array(values, field.type)
     except pa.ArrowInvalid:
-        return pa.array([text.decode(errors="replace") for text in values], field.type, mask=unset)
+        return pa.array([text and text.decode(errors="replace") for text in values], field.type)

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-_FIELD_BYTES = 16
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,18 +22,24 @@ def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "in
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """An upper estimate of a flat table's size in memory; 0 only if it is empty. Runs a job."""
-    types = rows.dtypes
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in types if kind == "string"]
-    row_bytes = " + ".join([str(_FIELD_BYTES * len(types)), *texts])
+    """A generous estimate of a table's size in memory; 0 only if it is empty. Runs a job."""
+    row_bytes = " + ".join(map(_field_bytes, rows.schema))
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({field.name}), 0)"
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return f"16L + 4L * coalesce(octet_length(to_json({field.name})), 0)"
+    return "16L"
+
+
 def fits_broadcast(size: int) -> bool:
     """Whether a table of this measured size may be sent to every executor."""
     return size <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a flat table for broadcast if it measures small enough; else its join shuffles."""
+    """Mark a table for broadcast if it measures small enough; else its join shuffles."""
     return F.broadcast(rows) if fits_broadcast(measure_bytes(rows)) else rows

@@ -9,15 +9,19 @@ A sample decides where the cuts go and nothing else: any cuts give the same rows
 """
 
 import math
+import re
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from transitlake.operators.joins import attach
+from transitlake.operators.joins import attach, broadcast_if_small
+from transitlake.sources.storage import checkpoint
 
 MIN_SLICE_ROWS_SETTING = "spark.transitlake.minSliceRows"
 _MIN_SLICE_ROWS = 50_000
@@ -114,6 +118,11 @@ class KeyOrder:
         """The order for `rows` and anything derived from them. Scans the key columns of `rows`."""
         return cls(key, order, descending, _find_cuts(rows.select(*key, *order), key, order))
 
+    @cached_property
+    def slice_column(self) -> str:
+        """The helper column that a scan leaves for the next one, named after this order alone."""
+        return f"_slice_{zlib.crc32(repr(self).encode())}"
+
     def is_hot(self) -> Column:
         """True for the rows of the keys that are cut."""
         hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in self.cuts}))
@@ -131,13 +140,12 @@ class KeyOrder:
         return self.distinct(rows) if self._has_hot_copies() else rows
 
     def scan(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
-        """Add one column per lookup. A helper column `_slice` may stay for the next scan."""
+        """Add one column per lookup. Chained scans share one shuffle and one sort."""
         near = self.scan_slices(rows, **lookups)
         if not self.cuts:
             return near
-        # One row per slice of a hot key, so at most twice the capped number of cuts.
-        handed_over = F.broadcast(self._hand_over(rows, lookups))
-        joined = attach(near, handed_over, [*self.key, "_slice"], "left")
+        handed_over = _for_broadcast(self._hand_over(rows, lookups))
+        joined = attach(near, handed_over, [*self.key, self.slice_column], "left")
         whole = {
             name: lookup.combine(F.col(name), F.col(f"_far.{name}"))
             for name, lookup in lookups.items()
@@ -146,7 +154,8 @@ class KeyOrder:
 
     def scan_slices(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
         """A cheaper `scan` in which each slice of a hot key acts as a key of its own."""
-        window = self._window([*self.key, "_slice"] if self.cuts else self.key, self.order)
+        parts = [*self.key, self.slice_column] if self.cuts else self.key
+        window = self._window(parts, self.order)
         near = {name: lookup.within(window) for name, lookup in lookups.items()}
         return self._sliced(rows).withColumns(near)
 
@@ -159,21 +168,21 @@ class KeyOrder:
 
     def _hand_over(self, rows: DataFrame, lookups: dict[str, Lookup]) -> DataFrame:
         """What each slice learns from the other slices of its key, as a struct `_far`."""
-        position, slices = F.struct(*self.order), self._window(self.key, ["_slice"])
+        position, slices = F.struct(*self.order), self._window(self.key, [self.slice_column])
         summaries, far = [], []
         for name, lookup in lookups.items():
             summaries.append(lookup.summary(position, self.descending).alias(name))
             far.append(lookup.across(F.col(name), slices).alias(name))
         return (
             self._sliced(rows.where(self.is_hot()))
-            .groupBy(*self.key, "_slice")
+            .groupBy(*self.key, self.slice_column)
             .agg(*summaries)
-            .select(*self.key, "_slice", F.struct(*far).alias("_far"))
+            .select(*self.key, self.slice_column, F.struct(*far).alias("_far"))
         )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: for a hot key the number of cuts at or before the row, by bisection."""
-        if not self.cuts or "_slice" in rows.columns:
+        """Add each hot row's slice: the number of cuts at or before it, found by bisection."""
+        if not self.cuts or self.slice_column in rows.columns:
             return rows
         columns = [*self.key, *self.order]
         listed = "[" + ",".join(cut.position for cut in self.cuts) + "]"
@@ -185,7 +194,14 @@ class KeyOrder:
             F.lit(0),
             lambda n, step: F.when(F.get(cuts, n + step - 1) <= position, n + step).otherwise(n),
         )
-        return rows.withColumn("_slice", F.when(self.is_hot(), passed))
+        return rows.withColumn(self.slice_column, F.when(self.is_hot(), passed))
+
+
+def _for_broadcast(handed_over: DataFrame) -> DataFrame:
+    """The number of slices is capped, which bounds their summaries unless those vary in size."""
+    if re.search("string|binary|array|map", handed_over.schema["_far"].dataType.simpleString()):
+        return broadcast_if_small(checkpoint(handed_over))
+    return F.broadcast(handed_over)
 
 
 def _find_cuts(positions: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[Cut]:

@@ -91,7 +91,7 @@ def stop_candidates(trips: DataFrame, version: Sequence[str]) -> DataFrame:
     paired = in_order.scan_slices(in_order.thinned(stamped), _next=following("stop_time_updates"))
     compared = paired.withColumn("_next", F.col("_next.stop_time_updates.stop_id"))
     entries = stop_entries(compared).where("NOT coalesce(array_contains(_next, stop_id), false)")
-    return as_stop_rows(entries.drop("_next", "_slice"))
+    return as_stop_rows(entries.drop("_next", in_order.slice_column))
 
 
 def current_stops(messages: DataFrame, version: Sequence[str] = LOG_VERSION) -> DataFrame:
