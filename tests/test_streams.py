@@ -7,6 +7,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -68,21 +69,24 @@ def forget_last_commits(work: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.fixture(scope="module")
-def interrupted(request, spark, awkward_dir, tmp_path_factory):
-    """The result of each stream after several landings, each of whose batches was run twice."""
-    root = tmp_path_factory.mktemp("interrupted")
+def run_interrupted(spark, name: str, source: str, folder: Path) -> pa.Table:
+    """A stream's result after several landings, each of whose batches was run twice."""
+    data, work = folder / "data", folder / "work"
+    for landing in range(LANDINGS):
+        land(source, data, landing)
+        JOBS[name](spark, str(data), str(work))
+        forget_last_commits(work)
+    return JOBS[name](spark, str(data), str(work)).toArrow()
 
-    def run(name):
-        data, work = root / name / "data", root / name / "work"
-        for landing in range(LANDINGS):
-            land(awkward_dir, data, landing)
-            JOBS[name](spark, str(data), str(work))
-            forget_last_commits(work)
-        return JOBS[name](spark, str(data), str(work)).toArrow()
 
+@pytest.fixture(scope="module")
+def interrupted(request, spark, awkward_dir, tmp_path_factory):
+    """The result of each interrupted stream; they are run a few at a time."""
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected_jobs(request, "interrupted")}
+    yield {
+        name: pool.submit(run_interrupted, spark, name, awkward_dir, tmp_path_factory.mktemp(name))
+        for name in selected_jobs(request, "interrupted")
+    }
     pool.shutdown(cancel_futures=True)
 
 
@@ -143,9 +147,11 @@ def test_a_key_column_missing_from_the_files_is_not_read_as_null(spark, tmp_path
         JOBS[job](spark, str(tmp_path))
 
 
-def test_baselines_too_large_to_broadcast_give_the_same_flags(spark, awkward_dir, monkeypatch):
+def test_baselines_too_large_to_broadcast_give_the_same_flags(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    result = live.stream_unusual_delays(spark, awkward_dir).toArrow()
+    result = run_interrupted(spark, "stream_unusual_delays", awkward_dir, tmp_path)
     assert_right_result("stream_unusual_delays", result, awkward_dir)
 
 

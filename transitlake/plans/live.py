@@ -94,8 +94,9 @@ def stream_unusual_delays(
     work, run = _workplace(spark, work_dir, every)
     updates = stream_table(spark, data_dir, "trip_updates")
     stops = read_table(spark, data_dir, "stored_stops")
-    alerts.start_unusual_delays(updates, stops, f"{work}/unusual_delays", run).awaitTermination()
-    return spark.read.schema(alerts.UNUSUAL_DELAY).parquet(f"{work}/unusual_delays")
+    output = BatchFolder(spark, f"{work}/unusual_delays")
+    alerts.start_unusual_delays(updates, stops, output, run).awaitTermination()
+    return output.read(alerts.UNUSUAL_DELAY)
 
 
 def _workplace(spark: SparkSession, work_dir: str | None, every: str | None) -> tuple[str, Run]:

@@ -148,6 +148,9 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self.path = spark, path
 
+    def has(self, batch: str) -> bool:
+        return is_complete(self._spark, f"{self.path}/{batch}")
+
     def append(self, rows: DataFrame, batch: str) -> None:
         save_once(rows, f"{self.path}/{batch}")
 

@@ -37,7 +37,6 @@ UNUSUAL_DELAY = struct_of(
 )
 
 _BASELINE_KEY = ["route_id", "stop_id"]
-_BASELINE_SALTS = 32
 
 
 def start_delay_alerts(
@@ -108,9 +107,9 @@ def delay_baselines(stops: DataFrame, percent: int = 95) -> DataFrame:
 
 
 def start_unusual_delays(
-    updates: DataFrame, stops: DataFrame, folder: str, run: Run
+    updates: DataFrame, stops: DataFrame, flagged: storage.BatchFolder, run: Run
 ) -> StreamingQuery:
-    """Append to `folder` each message whose next-stop delay is above that stop's baseline.
+    """Append to `flagged` each message whose next-stop delay is above that stop's baseline.
 
     Baselines are taken from `stops` once and kept with the checkpoint, so that a resumed stream
     judges by the same ones.
@@ -123,14 +122,23 @@ def start_unusual_delays(
         next_stop("stop_id").alias("stop_id"),
         next_stop("arrival_delay").alias("arrival_delay"),
     )
-    unusual = _with_baseline(live, baselines).where("arrival_delay > baseline_delay")
-    return run.append_to(once_per(unusual.select(*UNUSUAL_DELAY.names), ["seq"]), folder)
+    if joins.fits_broadcast(joins.measure_bytes(baselines)):
+        # Judged first, so that only the flagged rows have to be remembered.
+        unusual = once_per(_above_baseline(live, F.broadcast(baselines)), ["seq"])
+        return run.append_to(unusual.select(*UNUSUAL_DELAY.names), flagged.path)
 
+    # A join inside a stateful stream is not adaptive. As a batch job it is, and splits hot stops.
+    def judge(batch: DataFrame, name: str) -> None:
+        if flagged.has(name):
+            # Even a batch that is already stored must be computed, to commit its state.
+            batch.count()
+        else:
+            flagged.append(_above_baseline(batch, baselines), name)
 
-def _with_baseline(live: DataFrame, baselines: DataFrame) -> DataFrame:
-    if joins.fits_broadcast(joins.measure_bytes(baselines)):
-        return live.join(F.broadcast(baselines), _BASELINE_KEY)
-    # Adaptive execution is off in stateful streams, so a hot stop is salted by hand.
-    salted = live.selectExpr("*", f"int(pmod(xxhash64(seq), {_BASELINE_SALTS})) AS salt")
-    repeated = baselines.selectExpr("*", f"explode(sequence(0, {_BASELINE_SALTS - 1})) AS salt")
-    return salted.join(repeated.hint("merge"), [*_BASELINE_KEY, "salt"])
+    return run.each_batch(once_per(live, ["seq"]), judge)
+
+
+def _above_baseline(live: DataFrame, baselines: DataFrame) -> DataFrame:
+    # The left side's session runs the join, and that of a stateful batch has adaptivity off.
+    compared = baselines.join(live, _BASELINE_KEY)
+    return compared.where("arrival_delay > baseline_delay").select(*UNUSUAL_DELAY.names)
