@@ -46,6 +46,16 @@ def test_the_last_entry_of_a_repeated_or_null_stop_wins(spark):
     assert values(listed_stops(trips), "stop_pos") == [2, 3, 4]
 
 
+def test_long_lists_give_the_same_stops_as_short_ones(spark):
+    stops = [(f"S{number % 3000}", number, None) for number in range(3001)]
+    trips = frame(spark, schemas.TRIP_UPDATE, [(n, 0, "T", "R", n, stops[:-n]) for n in (1, 2)])
+    candidates = stop_candidates(trips, LOG_VERSION)
+    latest = latest_per_key(candidates, STOP_KEY, [*LOG_VERSION, "stop_pos"])
+    assert values(latest, "seq") == [1] + [2] * 2999
+    whole = frame(spark, schemas.TRIP_ROW, [("T", "R", 1, stops)])
+    assert values(listed_stops(whole), "stop_pos") == list(range(1, 3001))
+
+
 def test_changes_leave_out_stale_and_superseded_rows(spark):
     changes = commit_changes(keyed_trips(story(spark)), TRIP_KEY, LOG_VERSION, "batch_no")
     replaced = dict(values(changes, "seq", "replaced.seq"))

@@ -24,6 +24,9 @@ PREDICTION_COLUMNS = (
     "stop_arrival_time",
 )
 
+# Searching a list once per stop pays only up to this length. Beyond it the stops are all sorted.
+_SHORT_LIST = 200
+
 
 def keyed_trips(messages: DataFrame) -> DataFrame:
     """The messages that have a key. An unset route becomes null; an empty trip id is a key."""
@@ -45,21 +48,12 @@ def stop_entries(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def listed_stops(messages: DataFrame) -> DataFrame:
     """One row per distinct stop of each message, from its last entry there. Needs no shuffle."""
-    return (
-        messages.selectExpr(
-            "*",
-            """IF(size(array_distinct(stop_time_updates.stop_id)) < size(stop_time_updates),
-                  reverse(transform(stop_time_updates, stop -> array(stop.stop_id))),
-                  NULL) AS _backwards""",
-        )
-        .transform(stop_entries)
-        # Ids are wrapped in arrays because a search for a bare null finds nothing.
-        .where(
-            "_backwards IS NULL"
-            " OR stop_pos = size(_backwards) - array_position(_backwards, array(stop_id))"
-        )
-        .drop("_backwards")
-    )
+    by_stop = """sort_array(transform(stop_time_updates, (entry, i) -> struct(
+        entry.stop_id, i AS stop_pos, entry.arrival_delay, entry.arrival_time))) AS _by_stop"""
+    last_entries = """filter(_by_stop, (entry, i) ->
+        get(_by_stop, i + 1) IS NULL OR NOT get(_by_stop, i + 1).stop_id <=> entry.stop_id)"""
+    with_sorted = messages.selectExpr("* EXCEPT (stop_time_updates)", by_stop)
+    return with_sorted.selectExpr("* EXCEPT (_by_stop)", f"inline({last_entries})")
 
 
 def as_silver(trips: DataFrame, processed_at: datetime | None = None) -> DataFrame:
@@ -89,7 +83,8 @@ def stop_candidates(trips: DataFrame, version: Sequence[str]) -> DataFrame:
     stamped = as_silver(trips)
     in_order = KeyOrder.of(stamped, TRIP_KEY, version)
     paired = in_order.scan_slices(in_order.thinned(stamped), _next=following("stop_time_updates"))
-    compared = paired.withColumn("_next", F.col("_next.stop_time_updates.stop_id"))
+    ids = "_next.stop_time_updates.stop_id"
+    compared = paired.withColumn("_next", F.expr(f"IF(size({ids}) <= {_SHORT_LIST}, {ids}, NULL)"))
     entries = stop_entries(compared).where("NOT coalesce(array_contains(_next, stop_id), false)")
     return as_stop_rows(entries.drop("_next", in_order.slice_column))
 
