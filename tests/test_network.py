@@ -1,5 +1,6 @@
 """Components, journeys and stop orders on networks whose answer is known."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from tests.support.frames import frame, values
 from transitlake import schemas
 from transitlake.analytics import journeys, network
+from transitlake.analytics.stop_order import route_stop_order
 from transitlake.operators import components, joins
+from transitlake.sources.inputs import read_table
 
 EDGE = "one string, other string"
 
@@ -84,7 +87,7 @@ def test_stop_order_is_recovered_from_partial_and_noisy_lists(spark):
     skipping, short_turn, diverted = list("qbaf"), list("qbz"), list("mn")
     lists += [skipping] * 8 + [short_turn] * 40 + [diverted] * 3
     lists += [list("kqbzdaqbzdaf"), [], [None]]
-    found = network.route_stop_order(updates_of(spark, [("R", stops) for stops in lists]))
+    found = route_stop_order(updates_of(spark, [("R", stops) for stops in lists]))
     assert values(found, "direction_no", "stop_no", "stop_id") == [
         (direction, number, stop)
         for direction, stops in enumerate([outbound, inbound])
@@ -93,5 +96,21 @@ def test_stop_order_is_recovered_from_partial_and_noisy_lists(spark):
 
 
 def test_a_terminal_that_is_also_passed_on_the_way_stays_last(spark):
-    found = network.route_stop_order(updates_of(spark, [("R", list("abcb"))]))
+    found = route_stop_order(updates_of(spark, [("R", list("abcb"))]))
     assert values(found, "stop_no", "stop_id") == [(1, "a"), (2, "c"), (3, "b")]
+
+
+def test_a_branch_is_a_direction_but_a_trip_sent_down_another_route_is_not(spark):
+    own = [("R", list("abc"))] * 16 + [("R", list("abd"))] * 2 + [("R", list("xyz"))] * 2
+    found = route_stop_order(updates_of(spark, own + [("Q", list("xyz"))] * 20))
+    assert set(values(found, "route_id", "terminal_stop")) == {("R", "c"), ("R", "d"), ("Q", "z")}
+
+
+def test_the_order_learned_from_earlier_messages_predicts_later_ones(spark, sample_dir):
+    updates = read_table(spark, sample_dir, "trip_updates").where("route_id != ''")
+    learned = route_stop_order(updates.where("batch_no < 8"))
+    stops = values(learned, "route_id", "direction_no", "stop_no", "stop_id")
+    links = {(one[0], one[3], other[3]) for one, other in pairwise(stops) if one[:2] == other[:2]}
+    later = updates.where("batch_no >= 8").select("route_id", "stop_time_updates.stop_id").collect()
+    hits = [(route, *pair) in links for route, ids in later for pair in pairwise(ids or [])]
+    assert sum(hits) / len(hits) > 0.95

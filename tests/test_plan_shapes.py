@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support.frames import plan_of
-from transitlake.analytics import network, visits
+from transitlake.analytics import stop_order, visits
 from transitlake.functions.stop_lists import last_stop, next_stop
 from transitlake.plans.catalog import JOBS
 from transitlake.sources.inputs import read_table
@@ -48,7 +48,7 @@ def test_json_is_parsed_once_and_without_python(plan, name):
 )
 def test_scans_leave_out_what_is_not_needed(plan, monkeypatch, name, unread):
     # A checkpoint would hide the scan from the plan.
-    monkeypatch.setattr(network, "checkpoint", lambda rows: rows)
+    monkeypatch.setattr(stop_order, "checkpoint", lambda rows: rows)
     scans = re.findall(r"ReadSchema: (.*)", plan(name))
     assert scans and not any(unread in scan for scan in scans)
 

@@ -1,12 +1,11 @@
-"""The network as the messages show it, since no static timetable is loaded."""
+"""What hangs together: the pieces of the stop network, and delays that spread through it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named
 from transitlake.operators.components import connected_components
 from transitlake.operators.joins import attach
-from transitlake.operators.latest import top_per_key
 from transitlake.operators.sessions import Sessions
 from transitlake.operators.stop_table import calls
 from transitlake.operators.trips import TRIP_KEY
@@ -37,13 +36,7 @@ def delay_incidents(stops: DataFrame, within: int = 600) -> DataFrame:
     Late calls are never paired. They form spells at their stop and spells on their trip, and
     each call is one edge that joins its two spells; an incident is a component of that graph.
     """
-    late = unlabelled = calls(stops).where(f"arrival_delay > {LATE_ABOVE}")
-    for spell, key in {"stop_spell": ["stop_id"], "trip_spell": TRIP_KEY}.items():
-        # A spell's name starts with its time, which puts connected edges into the same tasks.
-        name = F.to_json(F.struct("session_start", *key))
-        labelled = Sessions(key, "stop_arrival_time", within).label(late, unlabelled)
-        late = labelled.withColumn(spell, name).drop("session_start")
-    late = checkpoint(late)
+    late = checkpoint(_with_spells(calls(stops).where(f"arrival_delay > {LATE_ABOVE}"), within))
     incidents = connected_components(late.select("stop_spell", "trip_spell"))
     return (
         attach(late, incidents.withColumnRenamed("node", "trip_spell"), ["trip_spell"])
@@ -67,60 +60,14 @@ def delay_incidents(stops: DataFrame, within: int = 600) -> DataFrame:
     )
 
 
-def route_stop_order(
-    updates: DataFrame, direction_share: float = 0.05, stop_share: float = 0.01
-) -> DataFrame:
-    """Each route's directions, busiest first, with their stops in travel order.
-
-    A list holds the stops still ahead, so all lists of a direction end at its terminal and a stop
-    is usually the same number of places before it. Skipped stops and garbled lists are outvoted.
-    A terminal needs `direction_share` of its route's lists and a stop `stop_share` of its
-    direction's, which leaves out diversions. `lists` says how many lists agree on a stop's place.
-    The two directions of a circle line share their terminal and are not told apart.
-    """
-    direction = ["route_id", "terminal_stop"]
-    places = checkpoint(
-        updates.selectExpr("route_id", "reverse(stop_time_updates.stop_id) AS backwards")
-        .selectExpr("*", "get(backwards, 0) AS terminal_stop")
-        .selectExpr(*direction, "posexplode_outer(backwards) AS (stops_to_go, stop_id)")
-        .groupBy(*direction, "stop_id", "stops_to_go")
-        .agg(F.expr("count(*) AS lists"))
-    ).where(named(*direction, "stop_id"))
-    terminals = places.where("stops_to_go = 0").selectExpr(*direction, "lists AS direction_lists")
-    routes = terminals.groupBy("route_id").agg(F.expr("sum(direction_lists) AS route_lists"))
-    regular = attach(terminals, routes, ["route_id"]).where(
-        f"direction_lists >= {direction_share} * route_lists"
-    )
-    agreed = attach(places, regular, direction).where(f"lists >= {stop_share} * direction_lists")
-    # First each stop takes its most common place, then each place its most common stop.
-    votes = [F.desc("lists"), "stops_to_go", "stop_id"]
-    for contested in ("stop_id", "stops_to_go"):
-        agreed = top_per_key(agreed, [*direction, contested], votes, 1).drop("place")
-
-    # From here on a route has at most 1 / direction_share directions, each as long as one list.
-    in_travel_order = Window.partitionBy(*direction).orderBy(F.desc("stops_to_go"))
-    route = Window.partitionBy("route_id")
-    busiest_first = route.orderBy(F.desc("direction_lists"), "terminal_stop")
-    return _without_short_turns(agreed.repartition("route_id"), direction).select(
-        "route_id",
-        (F.dense_rank().over(busiest_first) - 1).alias("direction_no"),
-        F.row_number().over(in_travel_order).alias("stop_no"),
-        "stop_id",
-        "terminal_stop",
-        "lists",
-    )
-
-
-def _without_short_turns(places: DataFrame, direction: list[str]) -> DataFrame:
-    """Drop the directions whose every link is also part of a longer direction of the route."""
-    whole = Window.partitionBy(*direction)
-    linked = places.withColumns(
-        {
-            "from_stop": F.lag("stop_id").over(whole.orderBy(F.desc("stops_to_go"))),
-            "length": F.count("*").over(whole),
-        }
-    )
-    longest = F.max("length").over(Window.partitionBy("route_id", "from_stop", "stop_id"))
-    covered = F.when(F.col("from_stop").isNotNull(), F.col("length") < longest)
-    short_turn = F.coalesce(F.bool_and("covered").over(whole), F.lit(False))
-    return linked.withColumn("covered", covered).withColumn("short", short_turn).where("NOT short")
+def _with_spells(late: DataFrame, within: int) -> DataFrame:
+    """Name each call's two spells. Names start with the time, which keeps an incident together."""
+    labelled = late
+    for spell, key in {"stop_spell": ["stop_id"], "trip_spell": TRIP_KEY}.items():
+        labelled = (
+            Sessions(key, "stop_arrival_time", within)
+            .label(labelled, source=late)
+            .withColumn(spell, F.to_json(F.struct("session_start", *key)))
+            .drop("session_start")
+        )
+    return labelled

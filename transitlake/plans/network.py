@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.analytics import journeys, network
+from transitlake.analytics import journeys, network, stop_order
 from transitlake.functions.times import HOUR
 from transitlake.operators.stop_table import calls, last_written
 from transitlake.sources.inputs import read_table
@@ -15,7 +15,7 @@ def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_route_stop_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each route's directions and their usual stop order from partial stop lists."""
-    return network.route_stop_order(read_table(spark, data_dir, "trip_updates"))
+    return stop_order.route_stop_order(read_table(spark, data_dir, "trip_updates"))
 
 
 def delay_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
