@@ -27,7 +27,7 @@ from transitlake.sources.inputs import (
     stream_table,
     table_path,
 )
-from transitlake.sources.keyed_tables import CopyOnWriteTable
+from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
 from transitlake.streaming import ingest
 from transitlake.streaming.dedup import STATE_HORIZON_SETTING
 from transitlake.streaming.flow import Flow, Locations
@@ -203,6 +203,15 @@ def test_a_backfilled_file_with_an_old_date_is_not_skipped(spark, awkward_dir, t
     assert_right_result("bronze_trip_ingest", result, awkward_dir)
 
 
+def test_a_flow_with_merge_on_read_silver_gives_the_same_stops(spark, awkward_dir, tmp_path):
+    locations = Locations.under(str(tmp_path), topic=table_path(tmp_path, "trip_topic"))
+    flow = Flow(spark, locations, silver_storage=MergeOnReadTable)
+    for landing in range(LANDINGS):
+        land(awkward_dir, tmp_path, landing)
+        flow.run(Run(str(tmp_path / "run")))
+    assert_right_result("topic_to_silver_chain", flow.current_stops().toArrow(), awkward_dir)
+
+
 def test_a_running_flow_picks_up_snapshot_files_that_land_later(spark, tmp_path):
     session, inbox = spark.newSession(), tmp_path / "polls" / "feed one+two"
     inbox.mkdir(parents=True)

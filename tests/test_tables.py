@@ -1,6 +1,7 @@
 """Tables and topics on disk: what they keep, what they leave alone, and how they recover."""
 
 import shutil
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -71,6 +72,15 @@ def test_commits_hold_only_changes_and_can_be_read_back_in_time(spark, tmp_path)
     assert values(table.read(as_of=1), "seq") == [2, 4, 5, 8, 9, 10]
 
 
+def test_a_table_that_feeds_no_changes_is_upserted_without_being_read(spark, tmp_path):
+    table = MergeOnReadTable(spark, str(tmp_path), replace(TRIPS, feeds_changes=False))
+    upsert_batches(table, 2, 0, 1, 0)
+    assert values(table.read(), "seq") == FINAL
+    spoil(tmp_path, unless="nothing")
+    upsert_batches(table, 2)
+    assert values(table.changes(after=3), "seq") == [11]
+
+
 def test_under_the_last_commit_policy_a_stale_row_wins(spark, tmp_path):
     layout = layouts.bronze_trips(layouts.last_commit_wins(schemas.LOG_POSITION))
     table = MergeOnReadTable(spark, str(tmp_path), layout)

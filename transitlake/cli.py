@@ -27,6 +27,9 @@ _SILVER_SHAPES = {
     "trips": (layouts.silver_trips, ingest.start_silver_trips),
 }
 _LOCATIONS = {
+    "polls": "a Parquet file or folder of feed polls",
+    "poll-files": "a folder of <feed_name>/<poll_id>.pb files",
+    "updates": "a Parquet file or folder of parsed trip messages",
     "topic": "a topic folder, or kafka://host:port/name",
     "bronze": "the folder of the trip table",
     "silver": "the folder of the silver table",
@@ -82,7 +85,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
 
 
 def _rebuild_silver(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the stop table from all commits of the trip table."""
+    """Rebuild a copy-on-write stop table from all commits of the trip table."""
     layout = layouts.silver_stops(_POLICIES[options.policy](schemas.RECORD_POSITION))
     table = CopyOnWriteTable(spark, options.silver, layout)
     ingest.rebuild_silver_stops(_bronze_table(spark, options), table)
@@ -99,7 +102,7 @@ def _timetable(spark: SparkSession, options: Namespace) -> None:
 def _flow(spark: SparkSession, options: Namespace) -> None:
     """Run bronze and silver together, and the publisher too if polls are given."""
     locations = Locations(options.topic, options.bronze, options.silver, options.quarantine)
-    Flow(spark, locations, _polls(spark, options)).run(_run(options))
+    Flow(spark, locations, _polls(spark, options), _STORAGE[options.storage]).run(_run(options))
 
 
 def _run_job(spark: SparkSession, options: Namespace) -> None:
@@ -148,8 +151,6 @@ def _pair(text: str) -> tuple[str, str]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="transitlake")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the named jobs.")
-    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     def command(name: str, handler: Callable, *locations: str) -> ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -159,31 +160,53 @@ def _parser() -> ArgumentParser:
         if "checkpoint" in locations:
             added.add_argument("--every", help="keep running, for example every '30 seconds'")
         added.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        added.add_argument("--conf", help="a Spark setting", **pairs)
+        _add_pairs(added, "conf", "a Spark setting")
         return added
 
     publisher = command("publish", _publish, "topic", "quarantine", "checkpoint")
-    publisher.add_argument("--kind", choices=_MESSAGE_KINDS, default="trips")
+    _add_one_of(publisher, "polls", "poll-files")
+    _add_choice(publisher, "kind", _MESSAGE_KINDS, "the form of the messages")
     publisher.add_argument("--max-entities", type=int, help="use only a snapshot's first entities")
+
     bronze = command("bronze", _bronze, "topic", "bronze", "quarantine", "checkpoint")
+    _add_choice(bronze, "policy", _POLICIES, "which row wins")
+
     silver = command("silver", _silver, "silver", "checkpoint")
-    silver.add_argument("--shape", choices=_SILVER_SHAPES, default="stops")
-    silver.add_argument("--storage", choices=_STORAGE, default="copy-on-write")
-    changes = silver.add_mutually_exclusive_group(required=True)
-    changes.add_argument("--bronze", help=_LOCATIONS["bronze"])
-    changes.add_argument("--updates", help="a Parquet file or folder of parsed trip messages")
+    _add_one_of(silver, "bronze", "updates")
+    _add_choice(silver, "policy", _POLICIES, "which row wins")
+    _add_choice(silver, "shape", _SILVER_SHAPES, "what a row is")
+    _add_choice(silver, "storage", _STORAGE, "how silver is kept")
+
     rebuild = command("rebuild-silver", _rebuild_silver, "bronze", "silver")
+    _add_choice(rebuild, "policy", _POLICIES, "which row wins")
+
     command("timetable", _timetable, "topic", "table", "quarantine", "checkpoint")
+
     flow = command("flow", _flow, "topic", "bronze", "silver", "quarantine", "checkpoint")
+    _add_one_of(flow, "polls", "poll-files", required=False)
+    _add_choice(flow, "storage", _STORAGE, "how silver is kept")
+
     job = command("run", _run_job, "data")
     job.add_argument("job", choices=JOBS, metavar="job", help="a name from `list`")
-    job.add_argument("--set", help="a setting of the job, such as work_dir=...", **pairs)
     job.add_argument("--output", help="write the result to this new Parquet folder")
+    _add_pairs(job, "set", "a setting of the job, such as work_dir=...")
 
-    for added in (publisher, flow):
-        polls = added.add_mutually_exclusive_group(required=added is publisher)
-        polls.add_argument("--polls", help="a Parquet file or folder of feed polls")
-        polls.add_argument("--poll-files", help="a folder of <feed_name>/<poll_id>.pb files")
-    for added in (bronze, silver, rebuild):
-        added.add_argument("--policy", choices=_POLICIES, default="newest", help="which row wins")
+    commands.add_parser("list", help="List the named jobs.")
     return parser
+
+
+def _add_one_of(parser: ArgumentParser, *locations: str, required: bool = True) -> None:
+    group = parser.add_mutually_exclusive_group(required=required)
+    for location in locations:
+        group.add_argument(f"--{location}", help=_LOCATIONS[location])
+
+
+def _add_choice(parser: ArgumentParser, name: str, choices: dict, meaning: str) -> None:
+    first = next(iter(choices))
+    parser.add_argument(f"--{name}", choices=choices, default=first, help=f"{meaning} ({first})")
+
+
+def _add_pairs(parser: ArgumentParser, name: str, meaning: str) -> None:
+    parser.add_argument(
+        f"--{name}", type=_pair, action="append", default=[], metavar="NAME=VALUE", help=meaning
+    )

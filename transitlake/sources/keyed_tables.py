@@ -23,13 +23,16 @@ from transitlake.sources.inputs import stream_folder_tree
 class Layout:
     """A keyed table's columns, those that identify a row, and those that order its versions.
 
-    A merge-on-read table that nobody reads by route can do without route folders.
+    The last two concern merge-on-read tables. One that nobody reads by route can do without route
+    folders. One that `feeds_changes` to a reader must keep stale rows out of its commits, and for
+    that reads its own keys on every upsert; in any other they simply lose when it is read.
     """
 
     schema: StructType
     key: tuple[str, ...]
     version: tuple[str, ...]
     by_route: bool = True
+    feeds_changes: bool = False
 
 
 class MergeOnReadTable:
@@ -57,22 +60,16 @@ class MergeOnReadTable:
         return self._newest_complete("commits")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Commit the rows that are newer than what the table holds for their key."""
+        """Commit each key's latest row."""
         self.require_columns(rows)
-        key, version = self.layout.key, self.layout.version
         number = self._next_commit()
-        winners = latest_per_key(self._numbered(rows, number), key, version)
-        if number > 0:
-            stored = self._live_files()
-            if self.layout.by_route:
-                stored = route_table.only_folders_of(stored, rows)
-            held = self._rows(stored).groupBy(*key).agg(F.max(F.struct(*version)).alias("_held"))
-            newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
-            winners = attach(winners, held, key, "left").where(newer).drop("_held")
+        winners = latest_per_key(self._numbered(rows, number), self.layout.key, self.layout.version)
+        if self.layout.feeds_changes and number > 0:
+            winners = self._newer_than_stored(winners, rows)
         self._commit(winners, number)
 
     def append(self, rows: DataFrame) -> None:
-        """Commit rows without reading the table. A stale one loses, but counts as a change."""
+        """Commit rows that are known to be one per key and the newest, which saves a shuffle."""
         self.require_columns(rows)
         number = self._next_commit()
         self._commit(self._numbered(rows, number), number)
@@ -96,6 +93,15 @@ class MergeOnReadTable:
         commits, schema = f"{self.path}/commits", self._file_schema()
         return self._rows(stream_folder_tree(self.spark, commits, schema, split_backlog=False))
 
+    def _newer_than_stored(self, winners: DataFrame, batch: DataFrame) -> DataFrame:
+        stored = self._live_files()
+        if self.layout.by_route:
+            stored = route_table.only_folders_of(stored, batch)
+        key, version = self.layout.key, F.struct(*self.layout.version)
+        held = self._rows(stored).groupBy(*key).agg(F.max(version).alias("_held"))
+        newer = F.col("_held").isNull() | (version > F.col("_held"))
+        return attach(winners, held, key, "left").where(newer).drop("_held")
+
     def _commit(self, rows: DataFrame, number: int) -> None:
         # Any part of a commit is valid on its own: a replay adds the rest as the next commit.
         self._write(rows, self._folder("commits", number))

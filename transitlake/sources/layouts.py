@@ -23,8 +23,9 @@ NEWEST_IN_LOG = newest_wins(schemas.LOG_POSITION)
 
 
 def bronze_trips(version: StructType = NEWEST_ON_TOPIC) -> Layout:
-    """One whole message per route and trip."""
-    return Layout(struct_of(schemas.TRIP_ROW, version), TRIP_KEY, tuple(version.names))
+    """One whole message per route and trip. Its changes are silver's input."""
+    schema = struct_of(schemas.TRIP_ROW, version)
+    return Layout(schema, TRIP_KEY, tuple(version.names), feeds_changes=True)
 
 
 def silver_trips(version: StructType = NEWEST_ON_TOPIC) -> Layout:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.operators.joins import attach
 from transitlake.sources import layouts
-from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
+from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable, MergeOnReadTable
 from transitlake.sources.storage import BatchFolder
 from transitlake.sources.topics import open_topic
 from transitlake.streaming.ingest import start_bronze, start_silver_stops
@@ -38,10 +38,16 @@ class Locations:
 class Flow:
     """Bronze and silver behind a topic, and the publisher before it if there are `polls`."""
 
-    def __init__(self, spark: SparkSession, locations: Locations, polls: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations: Locations,
+        polls: DataFrame | None = None,
+        silver_storage: type[KeyedTable] = CopyOnWriteTable,
+    ):
         self.topic = open_topic(spark, locations.topic)
         self.trips = MergeOnReadTable(spark, locations.bronze, layouts.bronze_trips())
-        self.stops = CopyOnWriteTable(spark, locations.silver, layouts.silver_stops())
+        self.stops = silver_storage(spark, locations.silver, layouts.silver_stops())
         self._polls = polls
         self._bad_polls = BatchFolder(spark, f"{locations.quarantine}/polls")
         self._bad_records = BatchFolder(spark, f"{locations.quarantine}/records")

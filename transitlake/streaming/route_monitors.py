@@ -9,7 +9,6 @@ from transitlake.functions.ids import named
 from transitlake.functions.stop_lists import next_stop, stops_ahead
 from transitlake.operators.joins import attach
 from transitlake.operators.json_messages import TRIP_FORMAT, accepted
-from transitlake.operators.latest import latest_per_key
 from transitlake.operators.trips import LOG_VERSION, TRIP_KEY, dated_trips, keyed_trips
 from transitlake.schemas import DOUBLE, INT, LONG, STRING, struct_of
 from transitlake.sources.keyed_tables import Layout, MergeOnReadTable
@@ -96,7 +95,7 @@ def start_route_status(
     )
 
     def refresh(batch: DataFrame, _: str) -> None:
-        trips.append(latest_per_key(batch, TRIP_KEY, LOG_VERSION))
+        trips.upsert(batch)
         touched = batch.select("route_id").distinct()
         routes.append(_route_status(attach(trips.read(), touched, ["route_id"], "left_semi")))
 
