@@ -61,6 +61,18 @@ def test_upserts_in_any_order_and_repeated_give_the_same_table(spark, tmp_path,
         table.upsert(story(spark).drop("route_id"))
 
 
+def test_a_table_cannot_be_opened_with_another_key_version_or_storage(spark, tmp_path):
+    upsert_batches(CopyOnWriteTable(spark, str(tmp_path), TRIPS), 0)
+    assert values(CopyOnWriteTable(spark, str(tmp_path), TRIPS).read(), "seq") == [2, 4, 5]
+    for kind, layout in (
+        (CopyOnWriteTable, replace(TRIPS, key=("trip_id",))),
+        (CopyOnWriteTable, layouts.bronze_trips()),
+        (MergeOnReadTable, TRIPS),
+    ):
+        with pytest.raises(ValueError, match="is a CopyOnWriteTable"):
+            kind(spark, str(tmp_path), layout)
+
+
 def test_commits_hold_only_changes_and_can_be_read_back_in_time(spark, tmp_path):
     table = MergeOnReadTable(spark, str(tmp_path), TRIPS)
     upsert_batches(table, 0, 1, 1, 2)

@@ -5,8 +5,10 @@ stream for free. `CopyOnWriteTable` rewrites the routes that changed: cheap read
 Both upserts are idempotent, which is what a stream needs to replay a batch safely.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +37,55 @@ class Layout:
     feeds_changes: bool = False
 
 
-class MergeOnReadTable:
+class KeyedTable(ABC):
+    """The latest row per key. A table can be opened only in the way in which it was written."""
+
+    _OWN_COLUMN: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.spark, self.path, self.layout = spark, path, layout
+        self._label = storage.Location(spark, f"{path}/_layout")
+        self._description = f"{type(self).__name__} with key {layout.key}, version {layout.version}"
+        self._recorded = self._label.read_text()
+        if self._recorded and self._recorded != self._description:
+            raise ValueError(f"{path} is a {self._recorded}, not a {self._description}")
+
+    @abstractmethod
+    def read(self, *, routes: Sequence[str | None] | None = None) -> DataFrame:
+        """The current rows, of all routes or of the given ones."""
+
+    @abstractmethod
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys, and replace the rows of which `rows` has a greater version."""
+
+    def require_columns(self, rows: DataFrame) -> None:
+        """Fail at once if `rows` could not be upserted."""
+        require_columns(rows, self._given_columns())
+
+    def _given_columns(self) -> list[str]:
+        """The layout's columns, but for the one that the table fills in itself."""
+        return [name for name in self.layout.schema.names if name != self._OWN_COLUMN]
+
+    def _record_layout(self) -> None:
+        if not self._recorded:
+            self._label.write_text(self._description)
+            self._recorded = self._description
+
+
+class MergeOnReadTable(KeyedTable):
     """One folder of changes per upsert, divided by route.
 
     Every `snapshot_every` commits the current rows are also written in full. Upserts and reads
     start from the newest snapshot, so their cost follows the number of keys, not the history.
     """
 
+    _OWN_COLUMN = "commit_no"
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout, snapshot_every: int = 20):
-        self.spark, self.path, self.layout = spark, path, layout
+        super().__init__(spark, path, layout)
         self.schema = schemas.struct_of(layout.schema, commit_no=schemas.LONG)
         self._snapshot_every = snapshot_every
 
-    def require_columns(self, rows: DataFrame) -> None:
-        """Fail at once if `rows` could not be upserted."""
-        require_columns(rows, [name for name in self.schema.names if name != "commit_no"])
-
     def create(self) -> None:
         """Make the table exist, so that its change stream can start before the first upsert."""
         storage.Location(self.spark, f"{self.path}/commits").make_folder()
@@ -75,7 +110,7 @@ class MergeOnReadTable:
         self._commit(self._numbered(rows, number), number)
 
     def read(
-        self, as_of: int | None = None, routes: Sequence[str | None] | None = None
+        self, *, as_of: int | None = None, routes: Sequence[str | None] | None = None
     ) -> DataFrame:
         """The current rows, or those after commit `as_of`, of all routes or of the given ones."""
         stored = self._live_files(as_of)
@@ -103,6 +138,7 @@ class MergeOnReadTable:
         return attach(winners, held, key, "left").where(newer).drop("_held")
 
     def _commit(self, rows: DataFrame, number: int) -> None:
+        self._record_layout()
         # Any part of a commit is valid on its own: a replay adds the rest as the next commit.
         self._write(rows, self._folder("commits", number))
         if number - (self._newest_complete("snapshots") or 0) >= self._snapshot_every:
@@ -158,29 +194,28 @@ class MergeOnReadTable:
         return f"{self.path}/{area}/commit={number}"
 
 
-class CopyOnWriteTable:
+class CopyOnWriteTable(KeyedTable):
     """One row per key in `<path>/current`, a `RouteTable` that any Parquet reader can use.
 
     If the layout has a column `action`, it says what the last upsert of a row's route did with it.
     """
 
+    _OWN_COLUMN = "action"
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark, self.path, self.layout = spark, path, layout
+        super().__init__(spark, path, layout)
         self._routes = route_table.RouteTable(spark, f"{path}/current", layout.schema)
         self._staged = f"{path}/upsert/rows"
         self._state = storage.Location(spark, f"{path}/upsert/state")
 
-    def require_columns(self, rows: DataFrame) -> None:
-        """Fail at once if `rows` could not be upserted."""
-        require_columns(rows, self._given_columns())
-
-    def read(self, routes: Sequence[str | None] | None = None) -> DataFrame:
+    def read(self, *, routes: Sequence[str | None] | None = None) -> DataFrame:
         """The whole table, or the given routes."""
         return self._routes.read(routes)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, one per key. Columns that they lack are null."""
         require_columns(rows, self.layout.key)
+        self._record_layout()
         self._state.write_text("replaced")
         route_table.RouteTable.save(rows.to(self.layout.schema), self._routes.path)
 
@@ -189,6 +224,7 @@ class CopyOnWriteTable:
         self.require_columns(rows)
         key, version = self.layout.key, self.layout.version
         incoming = latest_per_key(rows.select(*self._given_columns()), key, version)
+        self._record_layout()
         self._swap_in_staged_routes()
         if self._routes.is_empty():
             self._routes.replace_routes(incoming.withColumn("action", F.lit("insert")))
@@ -206,9 +242,3 @@ class CopyOnWriteTable:
             staged = self.spark.read.schema(self.layout.schema).parquet(self._staged)
             self._routes.replace_routes(staged)
             self._state.write_text("applied")
-
-    def _given_columns(self) -> list[str]:
-        return [name for name in self.layout.schema.names if name != "action"]
-
-
-KeyedTable = MergeOnReadTable | CopyOnWriteTable
