@@ -1,11 +1,22 @@
 import os
 
+import hypothesis
 import pytest
 
 from tests.support.awkward_tables import write_awkward_tables, write_tables
 from transitlake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from transitlake.session import build_session
 
+# Every example is a Spark job, so there are few of them, always the same ones, and no time limits.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=10,
+    derandomize=True,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

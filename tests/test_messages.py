@@ -1,7 +1,7 @@
 """Protobuf snapshots and JSON messages. All content is made up, some of it broken on purpose."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import wire
@@ -77,7 +77,6 @@ LONGS = st.none() | st.integers(-(2**63), 2**63 - 1)
 ENTRIES = st.none() | st.tuples(TEXTS, st.none() | st.integers(-(2**31), 2**31 - 1), LONGS)
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(st.text(), TEXTS, LONGS, st.none() | st.lists(ENTRIES)), min_size=10))
 def test_parsing_gives_back_what_was_encoded(spark, rows):
     messages = frame(spark, schemas.TRIP_ROW, rows)

@@ -203,6 +203,18 @@ def test_a_backfilled_file_with_an_old_date_is_not_skipped(spark, awkward_dir, t
     assert_right_result("bronze_trip_ingest", result, awkward_dir)
 
 
+def test_two_feeds_may_save_polls_under_the_same_number(spark, tmp_path):
+    for feed in ("one", "two"):
+        update = {"trip": {"trip_id": "T", "route_id": feed}}
+        (tmp_path / "polls" / feed).mkdir(parents=True)
+        content = wire.encode({"entity": [{"trip_update": update}]})
+        (tmp_path / "polls" / feed / "1.pb").write_bytes(content)
+    polls = stream_snapshot_files(spark, str(tmp_path / "polls"))
+    flow = Flow(spark, Locations.under(str(tmp_path)), polls)
+    flow.run(Run(str(tmp_path / "run")))
+    assert values(flow.trips.read(), "route_id") == ["one", "two"]
+
+
 def test_a_flow_with_merge_on_read_silver_gives_the_same_stops(spark, awkward_dir, tmp_path):
     locations = Locations.under(str(tmp_path), topic=table_path(tmp_path, "trip_topic"))
     flow = Flow(spark, locations, silver_storage=MergeOnReadTable)

@@ -215,7 +215,7 @@ def messages(spark, numbers):
 def test_a_key_stays_in_one_partition_with_gapless_offsets_in_order(strained, tmp_path):
     topic = topics.FolderTopic(strained, str(tmp_path), schemas.LOG_POSITION, partitions=3)
     for numbers in ([*reversed(range(60)), 5], [60], [], range(61, 90)):
-        topic.publish(messages(strained, numbers), ["seq"])
+        topic.publish(messages(strained, numbers), ["seq"], drop_copies=True)
     records = topic.read().toPandas().sort_values("seq")
     assert list(records.seq) == list(range(90))
     assert (records.groupby("msg_key").msg_partition.nunique() == 1).all()

@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support.frames import frame, story, values
@@ -100,7 +100,6 @@ def test_merge_fails_at_once_without_a_key_or_version(spark, missing):
 MESSAGES = st.tuples(st.sampled_from(["a", "", None]), st.none() | st.integers(0, 2), st.booleans())
 
 
-@settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(MESSAGES))
 def test_merging_in_batches_and_twice_equals_merging_once(spark, messages):
     numbered = [(*message, seq) for seq, message in enumerate(messages)]

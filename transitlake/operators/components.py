@@ -61,6 +61,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         .selectExpr("*", *[f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("high", "low")])
         .mapInArrow(_local_pieces, "node string, piece string")
     )
+    # Even a hub has only one row here per share of the edges.
     return pieces.withColumn("parent", F.min("piece").over(Window.partitionBy("node")))
 
 

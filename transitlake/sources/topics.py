@@ -39,11 +39,17 @@ class FolderTopic:
         """Every record, from the earliest on."""
         return stream_folder_tree(self._spark, self.path, self._schema)
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch: str | None = None) -> None:
+    def publish(
+        self,
+        messages: DataFrame,
+        order: Sequence[str],
+        batch: str | None = None,
+        drop_copies: bool = False,
+    ) -> None:
         """Append `msg_key`, `msg_value` and `msg_time`, each key to one partition, in `order`.
 
-        Messages equal in `order` are published once. So is a `batch` that is given again; if its
-        first attempt was cut short, the records get the same offsets as they had then.
+        With `drop_copies`, messages equal in `order` are published once. So is a `batch` that is
+        given again; if its first attempt was cut short, its records keep the offsets they had.
         """
         batch = batch or uuid.uuid4().hex
         segments = sorted(filter(_is_segment, storage.Location(self._spark, self.path).names()))
@@ -52,17 +58,18 @@ class FolderTopic:
         number = int(segments[-1].partition("-")[0]) + 1 if segments else 0
         folder = f"{self.path}/{number:012d}-{batch}"
         if not storage.is_complete(self._spark, folder):
-            records = self._as_records(messages, order, self._next_offsets(segments))
+            records = self._as_records(messages, order, self._next_offsets(segments), drop_copies)
             records.write.mode("append").parquet(folder)
             storage.mark_complete(self._spark, folder)
 
     def _as_records(
-        self, messages: DataFrame, order: Sequence[str], starts: list[int]
+        self, messages: DataFrame, order: Sequence[str], starts: list[int], drop_copies: bool
     ) -> DataFrame:
         spread = F.expr(f"IF(msg_key IS NULL, xxhash64({', '.join(order)}), xxhash64(msg_key))")
         placed = messages.withColumn("msg_partition", F.pmod(spread, self._partitions).cast("int"))
         in_order = KeyOrder.of(placed, ["msg_partition"], order)
-        numbered = in_order.scan(in_order.distinct(placed), _earlier=count_before())
+        kept = in_order.distinct(placed) if drop_copies else placed
+        numbered = in_order.scan(kept, _earlier=count_before())
         addressed = numbered.withColumns(
             {
                 "msg_offset": F.get(F.lit(starts), "msg_partition") + F.col("_earlier"),
@@ -114,9 +121,16 @@ class KafkaTopic:
         """Every retained record, from the earliest on."""
         return from_kafka_columns(self._spark.readStream.load(format="kafka", **self.read_options))
 
-    def publish(self, messages: DataFrame, order: Sequence[str], batch: str | None = None) -> None:
+    def publish(
+        self,
+        messages: DataFrame,
+        order: Sequence[str],
+        batch: str | None = None,
+        drop_copies: bool = False,
+    ) -> None:
         """Send the messages. A replayed `batch` is sent again, which upserts do not notice."""
-        to_kafka_columns(messages, order).write.save(format="kafka", **self.write_options)
+        kept = messages.dropDuplicates(list(order)) if drop_copies else messages
+        to_kafka_columns(kept, order).write.save(format="kafka", **self.write_options)
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

@@ -59,4 +59,4 @@ def start_publisher(
 def republish(updates: DataFrame, topic: Topic) -> None:
     """Refill a topic from parsed trip rows, for a replay or a new consumer, in `seq` order."""
     keyed = updates.where("trip_id IS NOT NULL").withColumn("msg_time", F.current_timestamp())
-    topic.publish(TRIP_FORMAT.encode(keyed), schemas.LOG_POSITION.names)
+    topic.publish(TRIP_FORMAT.encode(keyed), schemas.LOG_POSITION.names, drop_copies=True)
