@@ -142,12 +142,23 @@ def test_rows_learn_the_end_of_their_session(spark):
     assert found == [(0, 2, 21), (1, 2, 21), (3, 5, 39), (4, 5, 39)]
 
 
-def test_quantiles_take_the_nearest_rank_and_skip_nulls(spark):
+@pytest.mark.parametrize("narrow", [False, True])
+def test_quantiles_take_the_nearest_rank_and_skip_nulls(spark, narrow):
     rows = [("many", value) for value in [*range(1, 69), 68, 500, None]] + [("none", None)]
-    found = value_counts(frame(spark, "key string, value int", rows), ["key"], "value").agg(
+    table = frame(spark, "key string, value int", rows)
+    found = value_counts(table, ["key"], "value", narrow=narrow).agg(
         *[nearest_rank("value", percent) for percent in (50, 90, 98, 100)], weighted_mean("value")
     )
     assert sorted(map(tuple, found.collect())) == [
         ("many", 35, 63, 68, 500, pytest.approx((sum(range(69)) + 568) / 70)),
         ("none", None, None, None, None, None),
     ]
+
+
+def test_quantiles_are_exact_across_many_bands_and_for_a_null_key(spark):
+    numbers = [Random(seed % 150).randrange(-400_000, 400_000) for seed in range(198)]
+    numbers += [-(2**62), 2**62]
+    table = frame(spark, "key string, value long", [(None, value) for value in [*numbers, None]])
+    percents = range(1, 101, 3)
+    found = value_counts(table, ["key"], "value").agg(*[nearest_rank("value", p) for p in percents])
+    assert found.collect() == [(None, *[sorted(numbers)[2 * percent - 1] for percent in percents])]

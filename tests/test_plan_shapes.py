@@ -26,8 +26,10 @@ def test_current_stops_reduce_before_their_only_shuffle(plan):
 
 
 @pytest.mark.parametrize("name", ["topic_parse_messages", "ingest_lag_by_hour"])
-def test_json_is_parsed_once_and_without_python(plan, name):
-    text = plan(name)
+def test_json_is_parsed_once_and_without_python(spark, sample_dir, name):
+    result = JOBS[name](spark, sample_dir)
+    result.collect()
+    text = plan_of(result).partition("== Initial Plan ==")[0]
     assert text.count("from_json") == 1
     assert not re.search("Python|MapInArrow", text)
 

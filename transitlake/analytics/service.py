@@ -100,7 +100,7 @@ def headway_summary(stops: DataFrame) -> DataFrame:
 def bunched_trips(stops: DataFrame, factor: int = 4) -> DataFrame:
     """Pairs of trips that follow each other more than `factor` times closer than is usual there."""
     headways = _headways(stops)
-    usual = value_counts(headways, _ROUTE_STOP, "headway").agg(
+    usual = value_counts(headways, _ROUTE_STOP, "headway", narrow=True).agg(
         nearest_rank("headway", 50).alias("usual")
     )
     return (
@@ -132,7 +132,8 @@ def segment_times(stops: DataFrame) -> DataFrame:
         .where(f"seconds >= 1 AND seconds <= {_SERVICE_BREAK}")
     )
     gains = F.expr("sum(gain) AS gained"), F.expr("count(gain) AS gains")
-    return value_counts(traversals, ["route_id", "from_stop", "to_stop"], "seconds", *gains).agg(
+    segment = ["route_id", "from_stop", "to_stop"]
+    return value_counts(traversals, segment, "seconds", *gains, narrow=True).agg(
         F.sum("weight").alias("traversals"),
         nearest_rank("seconds", 50).alias("median_seconds"),
         nearest_rank("seconds", 90).alias("p90_seconds"),

@@ -208,7 +208,9 @@ def _find_cuts(positions: DataFrame, key: Sequence[str], order: Sequence[str]) -
     """Sorted cuts that leave no key with more than a fraction of a task's fair share of rows."""
     settings = positions.sparkSession.conf
     least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slices = min(int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_TASK, _MAX_SLICES)
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    slices = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
 
     rate = min(1.0, _SAMPLES_PER_SLICE / least)
     sizes = positions.select(*key).sample(rate, seed=0).groupBy(*key).count()

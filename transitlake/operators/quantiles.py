@@ -1,29 +1,61 @@
 """Exact quantiles of whole seconds, computed from value counts.
 
-Rows are counted per group and value before the shuffle. What is sorted is one row per distinct
-second, which does not grow with the number of rows in the group.
+Rows are counted per group and value before the shuffle. The counts are then ranked in bands of
+neighbouring values, so that a task sorts at most one band of a group, or one row per band.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from transitlake.sources.storage import checkpoint
+
+_BAND_BITS = 16
+
 
 def value_counts(
-    rows: DataFrame, key: Sequence[str], value: str, *partials: Column
+    rows: DataFrame, key: Sequence[str], value: str, *partials: Column, narrow: bool = False
 ) -> GroupedData:
     """The histogram of `value`, grouped by key and ready for the aggregates below.
 
-    Each histogram row has the `value`, its number of rows as `weight`, and the `partials`.
-    Null values keep their weight but take no rank.
+    Each histogram row has the `value`, its number of rows as `weight`, and the `partials`. Null
+    values keep their weight but take no rank. Values known to lie in a `narrow` range, of some
+    thousands, need no bands.
     """
     counts = rows.groupBy(*key, value).agg(F.count("*").alias("weight"), *partials)
     ranked = F.expr(f"sum(IF({value} IS NULL, 0, weight))")
-    ascending = Window.partitionBy(*key).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = {"_rank": ranked.over(ascending), "_ranks": ranked.over(whole)}
-    return counts.withColumns(ranks).groupBy(*key)
+    if narrow:
+        ascending = Window.partitionBy(*key).orderBy(value)
+        ranks = {"_rank": ranked.over(ascending), "_ranks": ranked.over(_whole(ascending))}
+        return counts.withColumns(ranks).groupBy(*key)
+    # The counts are read twice, and Spark shares them only if both readers need the same columns.
+    return _rank_in_bands(checkpoint(counts) if partials else counts, key, value, ranked)
+
+
+def _rank_in_bands(
+    counts: DataFrame, key: Sequence[str], value: str, ranked: Column
+) -> GroupedData:
+    """Each band gets one extra row that tells it how many values lie below it and in all."""
+    banded = counts.withColumn("_band", F.shiftright(value, _BAND_BITS))
+    bands = Window.partitionBy(*key).orderBy("_band")
+    offsets = (
+        banded.groupBy(*key, "_band")
+        .agg(ranked.alias("_size"))
+        .withColumn("_below", F.sum("_size").over(bands) - F.col("_size"))
+        .withColumn("_all", F.sum("_size").over(_whole(bands)))
+    )
+    band = Window.partitionBy(*key, "_band").orderBy(value)
+    ranks = {
+        "_rank": F.max("_below").over(_whole(band)) + ranked.over(band),
+        "_ranks": F.max("_all").over(_whole(band)),
+    }
+    informed = banded.unionByName(offsets, allowMissingColumns=True).withColumns(ranks)
+    return informed.where("weight IS NOT NULL").groupBy(*key)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def nearest_rank(value: str, percent: int) -> Column:
