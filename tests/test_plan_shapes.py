@@ -42,6 +42,8 @@ def test_json_is_parsed_once_and_without_python(spark, sample_dir, name):
         ("feed_freshness", "entity"),
         ("feed_snapshot_diff", "stop_time_update"),
         ("first_entity_loss", "stop_time_update"),
+        ("feed_archive_backfill", "departure"),
+        ("stop_dwell_times", "alert"),
         ("approx_delay_quantiles", "stop_id"),
         ("approx_frequent_late_stops", "arrival_time"),
         ("skipped_stops", "arrival_delay"),

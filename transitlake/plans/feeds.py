@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlake import schemas
 from transitlake.analytics import feeds
 from transitlake.operators.feed_decoding import decode_polls, undecodable_polls
-from transitlake.operators.feed_messages import stop_time_updates
+from transitlake.operators.feed_messages import TRIP_MESSAGE_FIELDS, stop_time_updates
 from transitlake.operators.trips import stop_entries
-from transitlake.sources.inputs import read_table
+from transitlake.sources.inputs import read_feed_archive, read_table
 from transitlake.sources.storage import overwrite, work_folder
 
 
@@ -34,7 +34,7 @@ def feed_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stops of every distinct trip message in the archive, for a backfill."""
-    messages = feeds.distinct_messages(read_table(spark, data_dir, "decoded_feeds"))
+    messages = feeds.distinct_messages(read_feed_archive(spark, data_dir, TRIP_MESSAGE_FIELDS))
     return stop_entries(messages, keep_empty=True).select(
         *schemas.FEED_POSITION.names, *schemas.FLAT_TRIP_ROW.names, "copies"
     )
@@ -57,5 +57,4 @@ def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_entity_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per route what is lost by publishing only each snapshot's first entity."""
-    # Spark cannot prune a struct that is tested for null, so the stop lists are left out by hand.
-    return feeds.first_entity_loss(read_table(spark, data_dir, "decoded_feeds", schemas.FEED_TRIPS))
+    return feeds.first_entity_loss(read_feed_archive(spark, data_dir, schemas.FEED_TRIPS))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlake import schemas
 from transitlake.analytics import service, visits
-from transitlake.sources.inputs import read_table
+from transitlake.sources.inputs import read_feed_archive, read_table
 from transitlake.sources.storage import save_table, work_folder
 
 
@@ -26,7 +27,7 @@ def prediction_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long vehicles stand at each stop."""
-    return visits.dwell_times(read_table(spark, data_dir, "decoded_feeds"))
+    return visits.dwell_times(read_feed_archive(spark, data_dir, schemas.FEED))
 
 
 def route_hourly_delay(

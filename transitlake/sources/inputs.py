@@ -35,11 +35,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, fields: StructType | None = None
-) -> DataFrame:
-    """An input table with its declared schema, or with the given part of that."""
-    return spark.read.schema(fields or TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_feed_archive(spark: SparkSession, data_dir: str, fields: StructType) -> DataFrame:
+    """The decoded feeds with only these feed fields; Spark does not prune exploded structs."""
+    schema = schemas.struct_of(schemas.POLL, fields)
+    return spark.read.schema(schema).parquet(table_path(data_dir, "decoded_feeds"))
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
