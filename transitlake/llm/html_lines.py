@@ -19,7 +19,15 @@ _INVISIBLE = frozenset(
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article body center div form html main section td".split())
-_ENDED_BY_NEXT = frozenset("a dd dt li td th tr".split())
+_IMPLIED_ENDS = {
+    "a": ["a"],
+    "dd": ["dd", "dt"],
+    "dt": ["dd", "dt"],
+    "li": ["li"],
+    "td": ["td", "th"],
+    "th": ["td", "th"],
+    "tr": ["td", "th", "tr"],
+}
 
 # ARIA roles, and words in class names and ids, that sites give to what surrounds an article.
 _FURNITURE_ROLES = frozenset(
@@ -100,8 +108,8 @@ class _LineParser(HTMLParser):
         if tag in _BLOCKS:
             self._end_line()
             self._close("p")
-        if tag in _ENDED_BY_NEXT and self._open[-1].tag == tag:
-            self._close(tag)
+        while self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
+            self._close(self._open[-1].tag)
         self._tags += 1
         if tag == "br":
             self.handle_data(" ")
