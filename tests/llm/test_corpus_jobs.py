@@ -71,7 +71,9 @@ def test_the_main_text_is_the_article(spark, sample_dir, tables):
 
 def test_fingerprints_are_equal_exactly_for_equal_texts(spark, sample_dir, tables):
     rows = beside_documents(jobs.merkle_fingerprints(spark, sample_dir).drop("tree"), tables)
-    assert rows.fingerprint.nunique() == rows.text.nunique() == len({*zip(rows.fingerprint, rows.text)})
+    assert rows.fingerprint.nunique() == rows.text.nunique() == len(
+        {*zip(rows.fingerprint, rows.text)}
+    )
 
 
 def test_leaks_are_the_documents_that_hold_an_item(spark, sample_dir, tables):
@@ -111,7 +113,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tables, tmp_
         pq.read_table(Path(tmp_path, name)).to_pandas().set_index("doc_id").sort_index()
         for name, _ in corpus_pipeline.STAGES[:-1]
     )
-    kept = tables["labels"].index.to_series().isin(polite.index).groupby(tables["labels"].toxic).mean()
+    toxic = tables["labels"].toxic
+    kept = toxic.index.to_series().isin(polite.index).groupby(toxic).mean()
     assert kept[0] >= 0.99 and kept[1] <= 0.1
     assert distinct.text.is_unique and 0.9 * len(polite) < len(distinct) < polite.text.nunique()
     assert clean.equals(distinct[~leaks(distinct.text, tables)])

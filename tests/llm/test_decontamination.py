@@ -68,7 +68,9 @@ def test_copies_are_found_at_any_position_and_lookalikes_are_not(spark, index_wo
     items = frame(spark, ITEM, [*ITEMS, ITEMS[0], (90, None, None), (91, "one", None)])
     leaks = find_leaks(documents(spark, texts), items, LeakRule(index_words=index_words))
     assert values(leaks, "doc_id", "item_id") == leaked
-    assert set(values(leaks, "score", "question_overlap", "answer_overlap")) == {(1, 1, 1), (1, 1, None)}
+    assert set(
+        values(leaks, "score", "question_overlap", "answer_overlap")
+    ) == {(1, 1, 1), (1, 1, None)}
 
 
 def test_a_question_alone_and_an_edited_item_are_leaks(spark):

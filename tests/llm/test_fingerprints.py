@@ -21,7 +21,9 @@ def plain_root(text: str | None) -> str:
     sections, ended = [], True
     for line in (text or "").split("\n"):
         sentences = re.findall("[^.!?]+[.!?]*|[.!?]+", line)
-        paragraph = digest("paragraph", *[f"{digest(one)[:32]}{len(one)}" for one in sentences])[:32]
+        paragraph = digest(
+            "paragraph", *[f"{digest(one)[:32]}{len(one)}" for one in sentences]
+        )[:32]
         if ended or line.startswith("#"):
             sections.append([])
         sections[-1].append(paragraph)
@@ -44,7 +46,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     others = [text, "\n".join(reversed(LINES[:40])), "\n".join(LINES[20:60]), "other", None]
     rows = frame(spark, "one string, other string", [*((text, x) for x in others), (None, "")])
     trees = [merkle_tree(F.col(name)) for name in rows.columns]
-    same, reordered, half, unrelated, empty, both_empty = rows.select(likeness(*trees)).toPandas().iloc[:, 0]
+    found = rows.select(likeness(*trees)).collect()
+    same, reordered, half, unrelated, empty, both_empty = (row[0] for row in found)
     assert (same, unrelated, empty, both_empty) == (1, 0, 0, 1)
     assert 0.99 < reordered < 1 and half == pytest.approx(0.5, abs=0.05)
 

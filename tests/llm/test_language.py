@@ -10,14 +10,18 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, vocabulary
 from tests.support.frames import frame, values
 from transitlake.llm.language import codewords, fit_languages, identify_languages
 
-ALPHABETS = ["aeinrst", "aeioumnl", "aeéènrsl", "aeäöchst", "aiukmnt", "aeobdgkl", "аеиклмн", "山川日月人"]
+ALPHABETS = [
+    "aeinrst", "aeioumnl", "aeéènrsl", "aeäöchst", "aiukmnt", "aeobdgkl", "аеиклмн", "山川日月人"
+]
 LANGUAGES = {f"l{n}": vocabulary(500, letters, seed=n) for n, letters in enumerate(ALPHABETS)}
 EXAMPLE = "text string, lang string"
 
 
 def examples(seed: int, each: int) -> list[tuple[str, str]]:
     random = Random(seed)
-    return [(prose(random, words, 25), lang) for lang, words in LANGUAGES.items() for _ in range(each)]
+    return [
+        (prose(random, words, 25), lang) for lang, words in LANGUAGES.items() for _ in range(each)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -9,8 +9,8 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support.frames import frame, values
 from transitlake.llm.main_text import cluster_threshold, extract_main_text, main_text, smooth
 
-FIRST = "The ferry will run every ten minutes from May, the harbour office said on Monday. " * 3 + "So."
-SECOND = "Tickets stay at their present price, and bicycles still travel free of charge. " * 2 + "Yes."
+FIRST = "The ferry will run every ten minutes from May, the harbour said on Monday. " * 3 + "So."
+SECOND = "Tickets stay at their price, and bicycles still travel free of charge. " * 2 + "Yes."
 BODY = f"<h1>More ferries</h1><p>{FIRST}</p><p>Really.</p><p>{SECOND}</p><p>End.</p>"
 EXPECTED = f"More ferries\n\n{FIRST}\n\nReally.\n\n{SECOND}\n\nEnd."
 MENU = "<ul>" + "<li><a href='/x'>Section</a></li>" * 6 + "</ul>"
@@ -41,8 +41,8 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_references_are_decoded_and_inline_markup_leaves_no_trace():
-    html = """<p> Fish &amp;\n\t chips<br>cost <b>5</b>&nbsp;&#8364; <a href=x>he</a>re &lt;3<!-- c -->
-        <span class="ad">Buy</span></p><p><a href="/more">One source</a></p><p> </p>"""
+    html = """<p> Fish &amp;\n\t chips<br>cost <b>5</b>&nbsp;&#8364; <a href=x>he</a>re &lt;3
+        <!-- c --><span class="ad">Buy</span></p><p><a href="/more">One source</a></p><p> </p>"""
     assert main_text(html) == "Fish & chips cost 5 € here <3\n\nOne source"
 
 
@@ -57,7 +57,8 @@ def test_smoothing_bridges_a_short_line_and_clustering_leaves_even_pages_whole()
     st.lists(
         st.sampled_from(
             """<p> </p> <div> </div> <article> </article> <a\thref> </a> <b> </b> <li> <td> <form>
-            <h1> <nav> </nav> <span\tclass=ad> </span> <script> <![ <!-- --> <? < > & &# word""".split(" ")
+            <h1> <nav> </nav> <span\tclass=ad> </span> <script> <![ <!-- --> <? < > & &#
+            word""".split(" ")
             + ["9" * 5000]
         ),
         max_size=25,

@@ -33,7 +33,9 @@ def ranked(spark, texts, model, n_best: int) -> list[list[tuple[float, list[int]
 def all_paths(text: str, model) -> list[tuple[int, list[int]]]:
     if not text:
         return [(0, [])]
-    heads = [(end, model.ids[text[:end]]) for end in range(1, len(text) + 1) if text[:end] in model.ids]
+    heads = [
+        (end, model.ids[text[:end]]) for end in range(1, len(text) + 1) if text[:end] in model.ids
+    ]
     steps = [(end, model.scores[piece], [piece]) for end, piece in heads]
     if text[0] not in model.ids:
         steps.append((1, model.unknown_score, model.spell_unknown(text[0])))
@@ -47,7 +49,9 @@ def all_paths(text: str, model) -> list[tuple[int, list[int]]]:
 def test_the_best_paths_are_the_top_of_all_paths(spark, model):
     texts = ["a", "", "the the the", "unhappily so", "  in   a\nb", "aaaaaaaaaa", "né😀e 12", "😀"]
     for text, found in zip(texts, ranked(spark, texts, model, 12)):
-        every = {tuple(ids): score / SCORE_UNIT for score, ids in all_paths(model.normalise(text), model)}
+        every = {
+            tuple(ids): score / SCORE_UNIT for score, ids in all_paths(model.normalise(text), model)
+        }
         assert [score for score, _ in found] == sorted(every.values(), reverse=True)[:12]
         assert all(every.pop(tuple(ids)) == score for score, ids in found)
 

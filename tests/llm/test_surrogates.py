@@ -31,7 +31,9 @@ CLEAN = [
 ]
 PEOPLE = "Anna Petrova met Mr. John O'Hara. Petrova thanked John. Ольга Иванова и Иван Иванов."
 SAME = ["PAT.LEE42@MAIL.EXAMPLE.ORG", "415.555.0134", "4111111111111111", "Dr. Petrova"]
-TEXTS = [f"é {lead}{value}!" for _, lead, value in IDENTIFIERS] + [PEOPLE, *SAME, *CLEAN, *ODD_TEXTS]
+TEXTS = [
+    f"é {lead}{value}!" for _, lead, value in IDENTIFIERS
+] + [PEOPLE, *SAME, *CLEAN, *ODD_TEXTS]
 
 
 def layout(text: str) -> str:
@@ -67,7 +69,8 @@ def test_an_identifier_changes_but_keeps_its_layout_and_script(replaced, value):
 
 def test_surrogates_pass_the_checks_of_their_kind(replaced):
     card = [int(digit) for digit in stand_in(replaced, "4111 1111 1111 1111") if digit != " "]
-    assert card[0] == 4 and (sum(sum(divmod(2 * d, 10)) for d in card[::2]) + sum(card[1::2])) % 10 == 0
+    assert card[0] == 4
+    assert (sum(sum(divmod(2 * d, 10)) for d in card[::2]) + sum(card[1::2])) % 10 == 0
     iban = stand_in(replaced, "DE89 3704 0044 0532 0130 00").replace(" ", "")
     assert iban[:2] == "DE" and int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
     ipaddress.ip_address(stand_in(replaced, "192.0.2.17"))
@@ -76,9 +79,11 @@ def test_surrogates_pass_the_checks_of_their_kind(replaced):
 
 
 def test_names_keep_gender_script_and_coreference(replaced):
-    pattern = r"(\w+) ([A-Z][a-z]+ova) met Mr\. (\w+) \S+ \2 thanked \3\. (\w+) [А-я]+ова и (\w+) [А-я]+ов\."
+    pattern = r"(\w+) ([A-Z][a-z]+ova) met Mr\. (\w+) \S+ \2 thanked \3\. "
+    pattern += r"(\w+) [А-я]+ова и (\w+) [А-я]+ов\."
     she, surname, he, cyrillic_she, cyrillic_he = re.fullmatch(pattern, replaced[PEOPLE]).groups()
-    assert she in GIVEN_NAMES["Latin", "female"] and cyrillic_she in GIVEN_NAMES["Cyrillic", "female"]
+    assert she in GIVEN_NAMES["Latin", "female"]
+    assert cyrillic_she in GIVEN_NAMES["Cyrillic", "female"]
     assert he in GIVEN_NAMES["Latin", "male"] and cyrillic_he in GIVEN_NAMES["Cyrillic", "male"]
     assert set(PEOPLE.split()) & set(replaced[PEOPLE].split()) == {"met", "Mr.", "thanked", "и"}
     assert replaced["Dr. Petrova"] == f"Dr. {surname}"
@@ -97,7 +102,9 @@ def test_clean_and_odd_texts_stay_as_they_are(replaced):
 
 def test_the_key_decides(spark, replaced):
     docs = documents(spark, SAME[:1])
-    same, other, derived = (replace_entities(docs, key).first().text for key in (KEY, "other", None))
+    same, other, derived = (
+        replace_entities(docs, key).first().text for key in (KEY, "other", None)
+    )
     assert same == replaced[SAME[0]] and len({SAME[0], same, other, derived}) == 4
 
 

@@ -14,7 +14,9 @@ from transitlake.llm.tokenizer_files import TokenizerFile
 from transitlake.operators import joins
 
 PIECES, BYTES = "piece_bpe_32k.model", "byte_bpe_50k.json"
-TEXTS = [*ODD_TEXTS, "Two  blanks ", "two blanks", "<s> a </s> <|endoftext|>", "long text " * 30_000]
+TEXTS = [
+    *ODD_TEXTS, "Two  blanks ", "two blanks", "<s> a </s> <|endoftext|>", "long text " * 30_000
+]
 
 
 def library_count(name: str):
@@ -50,6 +52,8 @@ def test_repeats_in_the_input_or_in_the_cache_neither_add_nor_lose_rows(spark, t
     pieces, rows = TokenizerFile.load(PIECES), [(1, "a"), (1, "a"), (1, "b"), (None, "c d")]
     docs = frame(spark, "doc_id long, text string", rows)
     first = values(count_tokens(docs, pieces, str(tmp_path)), "doc_id", "n_tokens")
-    stored_counts(spark, pieces, str(tmp_path)).write.parquet(str(next(tmp_path.iterdir())), "append")
+    stored_counts(spark, pieces, str(tmp_path)).write.parquet(
+        str(next(tmp_path.iterdir())), "append"
+    )
     again = values(count_tokens(docs, pieces, str(tmp_path)), "doc_id", "n_tokens")
     assert first == again == [(1, 1), (1, 1), (1, 1), (None, 2)]

@@ -49,7 +49,9 @@ def test_both_models_are_probability_distributions(model, previous):
     bigrams = {(*pair, toxic) for text, toxic in TRAINING for pair in pairwise(["", *text.split()])}
     pooled = Counter(word for _, word, _ in bigrams)
     per_count = model.models.likelihoods([f"{previous} {word}" for word in pooled])
-    probabilities = per_count.values[per_count.offsets[1:] - 1] * np.array([*pooled.values()])[:, None]
+    probabilities = per_count.values[
+        per_count.offsets[1:] - 1
+    ] * np.array([*pooled.values()])[:, None]
     assert (probabilities > 0).all()
     assert probabilities.sum(axis=0) == pytest.approx([1, 1])
 

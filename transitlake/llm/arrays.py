@@ -57,7 +57,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class KeySet:
-    """Finds many integers among sorted `keys`: by a hash table, or by bisection where it clashes."""
+    """Finds integers among sorted `keys`: by a hash table, or by bisection where it clashes."""
 
     _EMPTY, _CLASH = -1, -2
 

@@ -76,7 +76,8 @@ def find_entities(docs: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("doc_id", "text_hash").orderBy("mention_no")
     end = F.sum(F.col("gap") + F.length("lead") + F.length("value")).over(so_far)
-    return mentions(docs).select("doc_id", (end - F.length("value")).alias("start"), "kind", "value")
+    start = (end - F.length("value")).alias("start")
+    return mentions(docs).select("doc_id", start, "kind", "value")
 
 
 def mentions(docs: DataFrame) -> DataFrame:

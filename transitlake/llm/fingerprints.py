@@ -58,9 +58,10 @@ def likeness(tree: Column, other: Column) -> Column:
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """The paragraphs in which two results of `fingerprint_documents` differ.
 
-    Per `doc_id` in both, a row for each paragraph that only one version has: its `change` (`removed`
-    or `added`), and its `section_no`, `line_no` and `n_chars` in that version. Only sections whose
-    digest the other version lacks are opened. A paragraph that only moved is no edit.
+    Per `doc_id` in both, a row for each paragraph that only one version has: its `change`
+    (`removed` or `added`), and its `section_no`, `line_no` and `n_chars` in that version. Only
+    sections whose digest the other version lacks are opened. A paragraph that only moved is no
+    edit.
     """
     old, new = (
         trees.groupBy("doc_id").agg(F.min_by("tree", "fingerprint").alias(name))
@@ -76,7 +77,9 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         for unmatched in _unmatched(*sections)
     ]
     removed, added = (
-        unmatched.select("doc_id", F.lit(change).alias("change"), "section_no", "line_no", "n_chars")
+        unmatched.select(
+            "doc_id", F.lit(change).alias("change"), "section_no", "line_no", "n_chars"
+        )
         for unmatched, change in zip(_unmatched(*paragraphs), ("removed", "added"))
     )
     return removed.union(added)

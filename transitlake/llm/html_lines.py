@@ -35,10 +35,10 @@ _FURNITURE_ROLES = frozenset(
     search""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies disclaimer footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
+    sponsored subscribe widget""".split()
 )
 _ARTICLE_NAMES = frozenset(
     "article article-body article-content entry-content main-content post-body post-content".split()
@@ -54,8 +54,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element, with what it inherits from those around it, and the lines `first` to `end` in it.
 
-    `suspect` is the innermost form or element named like furniture, `article` the innermost one that
-    is declared as content, and `container` the innermost one that can hold a region.
+    `suspect` is the innermost form or element named like furniture, `article` the innermost one
+    that is declared as content, and `container` the innermost one that can hold a region.
     """
 
     tag: str

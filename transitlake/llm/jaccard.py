@@ -227,7 +227,9 @@ def _all_links(
     return {"doc_id": doc_ids[one], "other_id": doc_ids[other], **sizes}
 
 
-def _links_to_roots(doc_ids: np.ndarray, linked: np.ndarray, *_: np.ndarray) -> dict[str, np.ndarray]:
+def _links_to_roots(
+    doc_ids: np.ndarray, linked: np.ndarray, *_: np.ndarray
+) -> dict[str, np.ndarray]:
     """Each linked document with the first one of the tile that it is connected to."""
     root = np.full(len(doc_ids), -1)
     for start in np.flatnonzero(linked.any(axis=1)):

@@ -39,8 +39,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
             F.xxhash64(content).alias("text_hash"),
         )
     )
-    return assign_shards(docs.drop("text_hash"), link_equal(docs, "text_hash"), shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    described = docs.drop("text_hash")
+    return assign_shards(described, link_equal(docs, "text_hash"), shards).selectExpr(
+        *described.columns, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 
@@ -78,7 +79,7 @@ def token_counts(
     context_tokens: int = 4096,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Count every document's tokens. A later run with the same `work_dir` encodes only new texts."""
+    """Count every document's tokens. A run with the same `work_dir` encodes only new texts."""
     cache_dir = f"{work_folder(spark, work_dir)}/token_counts"
     counts = count_tokens(read_texts(spark, data_dir), TokenizerFile.load(tokenizer), cache_dir)
     return counts.withColumn("over_limit", F.col("n_tokens") > context_tokens)

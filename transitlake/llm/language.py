@@ -44,7 +44,7 @@ _PREDICTION = """doc_id bigint, lang_pred string, score double, runner_up string
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`code` holds -1 or 1 and `reliability` a weight per language and bit; `weights` per n-gram."""
+    """`code` (-1 or 1) and `reliability` go by language and bit, `weights` by n-gram and bit."""
 
     languages: Sequence[str]
     code: np.ndarray
@@ -62,7 +62,7 @@ class LanguageModel:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """Every way to split few languages in two; for many, the best separated of some random codes."""
+    """Every way to split few languages in two; for many, the best of some random codes."""
     if languages <= _EXHAUSTIVE_CODE_LANGUAGES:
         splits = [(1, *others) for others in product((-1, 1), repeat=languages - 1)]
         return np.array(splits[:-1] or splits).T
@@ -93,9 +93,10 @@ def fit_languages(
     languages, quota = sorted(sizes), max(max_examples // len(sizes), 1)
     code = codewords(len(languages))
     trainers = math.ceil(sum(min(size, quota) for size in sizes.values()) / _TEXTS_PER_TRAINER)
-    size = F.get(F.lit([sizes[language] for language in languages]), F.col("label").cast("int"))
+    label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    size = F.get(F.lit([sizes[language] for language in languages]), "label")
     sample = (
-        usable.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label"), "text")
+        usable.select(label.alias("label"), "text")
         .where(F.pmod(F.xxhash64("text"), size) < quota)
         .distinct()
         .withColumn("trainer", F.pmod(F.xxhash64("label", "text"), F.lit(trainers)))
@@ -105,8 +106,9 @@ def fit_languages(
         return _train(share, code, feature_bits)
 
     trained = sample.groupBy("trainer").applyInArrow(train, "weights binary, hits binary").collect()
+    shape = len(trained), -1, code.shape[1]
     weights, hits = (
-        np.mean([np.frombuffer(part, np.float32) for part in parts], axis=0).reshape(-1, len(code.T))
+        np.frombuffer(b"".join(parts), np.float32).reshape(shape).mean(axis=0)
         for parts in zip(*sorted(trained))
     )
     return LanguageModel(languages, code, hits / hits.sum(axis=1, keepdims=True), weights)

@@ -1,9 +1,10 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Each line's characters are divided by its tags. Link text counts as markup, and so does what the page
-itself marks as a menu, advert, form or comment. The ratios are smoothed with a Gaussian kernel and
-clustered into a dense and a sparse group. The elements that hold the bulk of the dense lines are the
-content regions, and they are taken whole, so that a short paragraph or a headline is not lost.
+Each line's characters are divided by its tags. Link text counts as markup, and so does what the
+page itself marks as a menu, advert, form or comment. The ratios are smoothed with a Gaussian kernel
+and clustered into a dense and a sparse group. The elements that hold the bulk of the dense lines
+are the content regions, and they are taken whole, so that a short paragraph or a headline is not
+lost.
 """
 
 from collections import Counter
@@ -34,7 +35,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     selected = pages.select("page_id", "url", "html")
     schema = selected.withColumnRenamed("html", "text").schema
-    return selected.mapInArrow(_extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+    texts = selected.mapInArrow(_extract, schema)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str | None) -> str:
@@ -116,8 +118,10 @@ def _region_of(element: Element) -> Element:
 
 
 def _in_link_list(lines: Sequence[Line]) -> np.ndarray:
-    """Lines of little but links, if they come in a row or hold several. One alone is a reference."""
-    is_links = [5 * line.plain_characters < len(line.text) and not line.is_heading for line in lines]
+    """Lines of little but links that come in a row or hold several. One alone is a source."""
+    is_links = [
+        5 * line.plain_characters < len(line.text) and not line.is_heading for line in lines
+    ]
     padded = np.array([False, *is_links, False])
     has_several = np.array([line.tags >= 8 for line in lines])
     return padded[1:-1] & (padded[:-2] | padded[2:] | has_several)

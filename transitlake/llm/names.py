@@ -7,9 +7,9 @@ GIVEN_NAMES = {
         Linda Lisa Lucía Margaret Maria Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia
         Sophie Susan Ursula""".split(),
     ("Latin", "male"): """Ahmed Alejandro Andreas Andrew Antonio Bob Carlos Charles Daniel David
-        François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Lucas
-        Matthew Michael Miguel Mohammed Nicolas Oliver Paul Peter Pierre Richard Robert Stefan Thomas
-        William Wolfgang""".split(),
+        François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Louis
+        Lucas Matthew Michael Miguel Mohammed Nicolas Oliver Paul Peter Pierre Richard Robert Stefan
+        Thomas William Wolfgang""".split(),
     ("Cyrillic", "female"): """Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана
         Татьяна""".split(),
     ("Cyrillic", "male"): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел
@@ -23,5 +23,5 @@ TITLES = """Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Se
     Госпожа Κυρία Κύριος""".split()
 
 # Endings by which a name shows its bearer's gender.
-GENDER_ENDINGS = """a dóttir ev eva ov ova ová ska ski son а ев ева ин ина ов ова ская ский α ας η ης
-    ος ου""".split()
+GENDER_ENDINGS = """a dóttir ev eva ov ova ová ska ski son а ев ева ин ина ов ова ская ский α ας
+    η ης ος ου""".split()

@@ -37,7 +37,8 @@ class Lattice:
         np.maximum.at(reach, start, end)
         is_cut[1:] = np.maximum.accumulate(reach) == np.arange(1, len(is_cut))
         self._cuts = np.flatnonzero(is_cut)
-        self.spans = Ragged(np.arange(is_cut.sum() - 1), np.searchsorted(self._cuts, characters.offsets))
+        first_spans = np.searchsorted(self._cuts, characters.offsets)
+        self.spans = Ragged(np.arange(first_spans[-1]), first_spans)
 
         # Position 0 has score 0 and stands for the start of every span.
         source = np.where(is_cut[start], 0, start)
@@ -50,7 +51,9 @@ class Lattice:
         np.maximum.at(best_edge, end[lossless], lossless)
         stops = self._trace_back(source, best_edge)
         path = Ragged(best_edge[stops], np.searchsorted(stops, self._cuts, side="right"))
-        self.ids = self._spell(Ragged(piece[path.values], path.offsets), characters.values[stops - 1])
+        self.ids = self._spell(
+            Ragged(piece[path.values], path.offsets), characters.values[stops - 1]
+        )
 
         # The second best path leaves the best one by a single other edge.
         loss[best_edge[1:]] = NO_OTHER_PATH
@@ -115,7 +118,7 @@ class Lattice:
 
 
 def _edges(characters: Ragged, model: PieceModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, end and id of every piece in the strings, found by walking the trie from everywhere.
+    """The start, end and id of every piece in the strings, found by walking the trie.
 
     Every character has an edge of its own, which is unknown if it is no piece.
     """

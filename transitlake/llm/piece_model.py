@@ -22,7 +22,7 @@ _UNKNOWN_PENALTY = 10 * SCORE_UNIT
 
 @dataclass(frozen=True)
 class Trie:
-    """`steps` are keyed by a node and a character. Each leads to a `node`, and may end a `piece`."""
+    """`steps` are keyed by node and character. Each leads to a `node`, and may end a `piece`."""
 
     steps: KeySet
     node: np.ndarray

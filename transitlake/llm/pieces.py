@@ -1,8 +1,8 @@
 """Encode texts as their N best SentencePiece segmentations, and decode ids to text.
 
-A model that has byte pieces and does not rewrite text gives every text back exactly. A null text has
-null ids and an empty one none. Repeated rows stay. Of paths with equal scores, the one whose later
-pieces are longer is the best.
+A model that has byte pieces and does not rewrite text gives every text back exactly. A null text
+has null ids and an empty one none. Repeated rows stay. Of paths with equal scores, the one whose
+later pieces are longer is the best.
 """
 
 import heapq
@@ -44,8 +44,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFr
     """Per row of `doc_id` and `text`: the best segmentation, and the `n_best` - 1 next best.
 
     The best has `n_tokens`, `ids` and a `log_prob`. `round_trip` says that decoding gave the text
-    back. The others differ from it in a few words, so `alternatives` holds only their `log_prob` and
-    their `edits`, best first; `segmentation` spells one out. Other columns are not read.
+    back. The others differ from it in a few words, so `alternatives` holds only their `log_prob`
+    and their `edits`, best first; `segmentation` spells one out. Other columns are not read.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -116,8 +116,8 @@ def _alternatives(
 
     @cache
     def other_paths(span: int) -> list[tuple[int, int, list[int]]]:
-        best = lattice.ids[span].tolist()
-        return [(loss, len(best), ids) for loss, ids in lattice.best_paths(span, n_best) if ids != best]
+        best, paths = lattice.ids[span].tolist(), lattice.best_paths(span, n_best)
+        return [(loss, len(best), ids) for loss, ids in paths if ids != best]
 
     for row, first in enumerate(spans.offsets[:-1]):
         closest = np.sort(np.argsort(gaps[row], kind="stable")[: n_best - 1]) + first
@@ -138,4 +138,6 @@ def _decode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for start in range(0, len(batch), _DECODED_ROWS):
             doc_ids, ids = batch.slice(start, _DECODED_ROWS).columns
             texts = pa.array(model.decode(Ragged.from_arrow(ids)), pa.string())
-            yield pa.record_batch({"doc_id": doc_ids, "text": pc.if_else(ids.is_valid(), texts, None)})
+            yield pa.record_batch(
+                {"doc_id": doc_ids, "text": pc.if_else(ids.is_valid(), texts, None)}
+            )

@@ -1,9 +1,9 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 Linked documents start out spread evenly. In each round they ask to move to the shard that holds
-most of their neighbours, and as many of these moves are granted, greatest gain first, as the shards'
-capacity allows (Ugander and Backstrom, 2013). Documents without links come last and level the
-shards. Size wins over links: a group that is larger than a shard is divided.
+most of their neighbours, and as many of these moves are granted, greatest gain first, as the
+shards' capacity allows (Ugander and Backstrom, 2013). Documents without links come last and level
+the shards. Size wins over links: a group that is larger than a shard is divided.
 
 Rows that share a `doc_id` go to one shard, null counts as an id, and a null size as 0. Links to
 unknown documents and from a document to itself are ignored, and a repeated link counts once.
@@ -193,7 +193,8 @@ def _with_sum_before(rows: DataFrame, key: Sequence[str], value: Column, groups:
         return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - column
 
     across = before(F.col("total"), Window.partitionBy(*key).orderBy("lane")).alias("lane_start")
-    starts = laned.groupBy(*key, "lane").agg(F.sum(value).alias("total")).select(*key, "lane", across)
+    totals = laned.groupBy(*key, "lane").agg(F.sum(value).alias("total"))
+    starts = totals.select(*key, "lane", across)
     within = before(value, Window.partitionBy(*key, "lane").orderBy("doc_id"))
     joined = laned.join(F.broadcast(starts), [*key, "lane"])
     return joined.withColumn("before", F.col("lane_start") + within)

@@ -10,10 +10,10 @@ identity has drawn, is drawn again. If a short format runs out of values, the su
 Given names are rotated within their list, which keeps them distinct without drawing.
 """
 
-import hashlib
 import hmac
+from collections.abc import Callable
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,11 +55,14 @@ _ALPHABETS = {
 _IDENTITY = ["kind", "identity"]
 
 
-def replace_entities(docs: DataFrame, key: str | None = None, count_as: str | None = None) -> DataFrame:
+def replace_entities(
+    docs: DataFrame, key: str | None = None, count_as: str | None = None
+) -> DataFrame:
     """`docs` with surrogates in `text`, and the number of mentions replaced in a column `count_as`.
 
-    Whoever has `key` can test guesses at the originals, and it shows in Spark's query plans. Without
-    one it is derived from the affected texts, and is then as secret and as stable as they are.
+    Whoever has `key` can test guesses at the originals, and it shows in Spark's query plans.
+    Without one it is derived from the affected texts, and is then as secret and as stable as they
+    are.
 
     Texts without personal data stay as they are, null and empty ones too. Every row is kept with
     all its other columns, whether it is repeated or lacks a `doc_id`.
@@ -118,18 +121,17 @@ def _identity() -> Column:
 
 
 def _derived_key(found: DataFrame) -> str:
-    texts = found.select("text_hash").distinct()
-    return str(tuple(texts.select([F.bit_xor(F.xxhash64("text_hash", F.lit(n))) for n in (0, 1)]).first()))
+    halves = [F.bit_xor(F.xxhash64("text_hash", F.lit(half))) for half in (0, 1)]
+    return str(tuple(found.select("text_hash").distinct().select(halves).first()))
 
 
 def _rotated_given_names(key: str) -> Column:
     """A map from each given name to the next one of its list, in an order that the key decides."""
-    names, successors = [], []
+    pairs = []
     for pool in GIVEN_NAMES.values():
-        ring = sorted(pool, key=lambda name: hmac.digest(key.encode(), name.encode(), hashlib.sha256))
-        ring = [name.lower() for name in ring]
-        names, successors = names + ring, successors + ring[1:] + ring[:1]
-    return F.map_from_arrays(*(F.split(F.lit(" ".join(words)), " ") for words in (names, successors)))
+        ring = sorted(pool, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        pairs += map(":".join, pairwise([*ring, ring[0]]))
+    return F.str_to_map(F.lit(",".join(pairs).lower()))
 
 
 def _draw(identities: DataFrame, key: str, attempt: int) -> DataFrame:
@@ -164,7 +166,7 @@ def _draw(identities: DataFrame, key: str, attempt: int) -> DataFrame:
     return drawn.select(*_IDENTITY, surrogate.alias("surrogate"))
 
 
-def _respell(text: Column, spell) -> Column:
+def _respell(text: Column, spell: Callable[[Column, Column], Column]) -> Column:
     """`text` with each character replaced by what `spell` makes of it and its position."""
     return F.array_join(F.transform(F.split(text, ""), spell), "")
 

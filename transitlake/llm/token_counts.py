@@ -29,15 +29,17 @@ def count_tokens(
 ) -> DataFrame:
     """Per row: `doc_id`, and the `n_bytes` (UTF-8) and `n_tokens` of its normalised `text`.
 
-    A null text is normalised to the empty one, which has no tokens. `normalise` may do more, such as
-    unifying line ends; what it returns is both hashed and counted, so a hit is always exact. Texts
-    that the cache lacks are encoded whole, one document for each, and their counts are appended.
-    Repeated rows and rows without an id are kept, and other columns are not read.
+    A null text is normalised to the empty one, which has no tokens. `normalise` may do more, such
+    as unifying line ends; what it returns is both hashed and counted, so a hit is always exact.
+    Texts that the cache lacks are encoded whole, one document for each, and their counts are
+    appended. Repeated rows and rows without an id are kept, and other columns are not read.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", (normalise(text) if normalise else text).alias("text"))
     digest = F.unhex(F.sha2("text", 256)).alias("content")
-    keys = checkpoint(texts.select("doc_id", F.expr("bigint(octet_length(text)) AS n_bytes"), digest))
+    keys = checkpoint(
+        texts.select("doc_id", F.expr("bigint(octet_length(text)) AS n_bytes"), digest)
+    )
 
     misses = (
         keys.groupBy("content")
@@ -70,4 +72,6 @@ def _count(tokenizer: TokenizerFile, batches: Iterator[pa.RecordBatch]) -> Itera
     count = tokenizer.counter()
     for chunk in text_chunks(batches):
         texts = dict(zip(chunk["content"].to_pylist(), chunk["text"].to_pylist()))
-        yield pa.record_batch({"content": list(texts), "n_tokens": list(map(count, texts.values()))})
+        yield pa.record_batch(
+            {"content": list(texts), "n_tokens": list(map(count, texts.values()))}
+        )

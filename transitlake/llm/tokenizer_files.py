@@ -21,7 +21,7 @@ class TokenizerFile:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "TokenizerFile":
-        """Read a local file. A relative `name` is looked up in `folder`, or else `$TOKENIZER_DIR`."""
+        """Read a local file. A relative `name` is sought in `folder`, or else `$TOKENIZER_DIR`."""
         path = Path(folder or os.environ.get(FOLDER_VARIABLE, "")) / name
         if path.suffix not in _LIBRARIES:
             raise ValueError(f"{path} is neither a .model nor a .json tokenizer")
