@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop what is toxic, repeated or leaked, mask people, encode.
 
-A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the side tables. All but
-the last return the columns of `docs`. Documents with a null or empty text pass every stage. Rows that
-share a `doc_id` are reduced to one together with the near duplicates.
+A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the side tables. All
+but the last return the columns of `docs`. Documents with a null or empty text pass every stage.
+Rows that share a `doc_id` are reduced to one together with the near duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
