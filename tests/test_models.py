@@ -36,6 +36,20 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, predict, column):
     assert predictions(final_delay=5000) == pytest.approx([fast, unseen, slow])
 
 
+def test_a_longer_way_to_go_counts_for_more_however_long(spark):
+    rows = [
+        (seconds + step, 0, trip, "slow", SPLIT + step, [("end", 0, SPLIT + seconds)])
+        for trip, seconds in (("L1", 3600), ("L3", 3 * 3600), ("L9", 9 * 3600))
+        for step in (0, 1)
+    ]
+    alternating = sorted(TRAINING, key=lambda run: (run[2], run[0]))
+    updates = runs_of(spark, alternating).union(frame(spark, schemas.TRIP_UPDATE, rows))
+    predicted = dict(
+        values(models.arrival_corrections(updates, SPLIT), "trip_id", "predicted_delay")
+    )
+    assert predicted["L1"] < predicted["L3"] < predicted["L9"]
+
+
 def test_without_training_runs_the_feed_is_taken_at_its_word(spark):
     updates = runs_of(spark, [("R", SPLIT, 20, 500)])
     assert values(models.arrival_corrections(updates, SPLIT), "predicted_delay") == [20]

@@ -21,8 +21,9 @@ from transitlake.thresholds import CREDIBLE_DELAY, LATE_ABOVE, RUN_GAP
 
 _FEATURES = ("stated_delay", "minutes_to_go", "route_gain")
 
-# A remaining time beyond this comes from a garbled list and says nothing more about the delay.
-_MAX_MINUTES_TO_GO = 120
+# The time to go counts in full up to about this many minutes and logarithmically beyond. A long
+# trip still counts for more than a short one, but a garbled list that is weeks off cannot dominate.
+_LINEAR_MINUTES = 60
 
 # A route's own rate of delay counts half once it has the evidence of five half-hour trips.
 _ROUTE_PRIOR = 5 * 30**2
@@ -104,7 +105,7 @@ def _forecasts(updates: DataFrame) -> DataFrame:
         *TRIP_KEY,
         *LOG_VERSION,
         "stated_delay",
-        f"least({minutes}, {_MAX_MINUTES_TO_GO}) AS minutes_to_go",
+        f"{_LINEAR_MINUTES} * asinh({minutes} / {_LINEAR_MINUTES}) AS minutes_to_go",
         "is_first",
         "last.trip_timestamp AS run_end",
         "last.stated_delay AS final_delay",
