@@ -1,5 +1,6 @@
 """Components, journeys and stop orders on networks whose answer is known."""
 
+from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -88,7 +89,8 @@ def test_stop_order_is_recovered_from_partial_and_noisy_lists(spark):
     lists += [skipping] * 8 + [short_turn] * 40 + [diverted] * 3
     lists += [list("kqbzdaqbzdaf"), [], [None]]
     found = route_stop_order(updates_of(spark, [("R", stops) for stops in lists]))
-    assert values(found, "direction_no", "stop_no", "stop_id") == [
+    assert set("kmn") <= set(values(found.where("is_rare"), "stop_id"))
+    assert values(found.where("NOT is_rare"), "direction_no", "stop_no", "stop_id") == [
         (direction, number, stop)
         for direction, stops in enumerate([outbound, inbound])
         for number, stop in enumerate(stops, 1)
@@ -103,12 +105,45 @@ def test_a_terminal_that_is_also_passed_on_the_way_stays_last(spark):
 def test_a_branch_is_a_direction_but_a_trip_sent_down_another_route_is_not(spark):
     own = [("R", list("abc"))] * 16 + [("R", list("abd"))] * 2 + [("R", list("xyz"))] * 2
     found = route_stop_order(updates_of(spark, own + [("Q", list("xyz"))] * 20))
-    assert set(values(found, "route_id", "terminal_stop")) == {("R", "c"), ("R", "d"), ("Q", "z")}
+    assert set(values(found, "route_id", "terminal_stop", "is_diversion")) == {
+        ("R", "c", False),
+        ("R", "d", False),
+        ("R", "z", True),
+        ("Q", "z", False),
+    }
+
+
+def test_long_merging_fanning_and_circular_routes_are_recovered_whole(spark):
+    patterns = {
+        "long": [[f"s{number}" for number in range(120)]],
+        "merging": [list("abxyz")] * 13 + [list("cdxyz")] * 12,
+        "fanning": [["hub", "trunk", f"end{number}"] for number in range(21)],
+        "circle": [list("ABCDEA"), list("AEDCBA")],
+        "shuttle": [list("pq"), list("qp")],
+        "single": [["only"]],
+    }
+    runs = [(route, stops) for route, own in patterns.items() for stops in own]
+    lists = [(route, stops[start:]) for route, stops in runs for start in range(len(stops))]
+    lists += [("short lists", list("mnopqrs")[start : start + 3]) for start in range(7)]
+    directions = defaultdict(list)
+    for row in route_stop_order(updates_of(spark, lists)).orderBy("stop_no").collect():
+        directions[row.route_id, row.direction_no].append(row.stop_id)
+    expected = {(route, *stops[route == "circle" :]) for route, stops in runs}
+    assert {(route, *stops) for (route, _), stops in directions.items()} == expected | {
+        ("short lists", *"mnopqrs")
+    }
+
+
+def test_a_search_step_takes_only_the_lines_that_it_can_board(spark):
+    rows = [(1, 0, "a"), (1, 0, "b"), (1, 1, "c"), (2, 0, "d")]
+    lines = frame(spark, "seq long, stretch int, from_stop string", rows)
+    boarded = journeys._lines_through(lines, frame(spark, "stop_id string", [("b",)]))
+    assert values(boarded, "from_stop") == ["a", "b"]
 
 
 def test_the_order_learned_from_earlier_messages_predicts_later_ones(spark, sample_dir):
     updates = read_table(spark, sample_dir, "trip_updates").where("route_id != ''")
-    learned = route_stop_order(updates.where("batch_no < 8"))
+    learned = route_stop_order(updates.where("batch_no < 8")).where("NOT is_rare")
     stops = values(learned, "route_id", "direction_no", "stop_no", "stop_id")
     links = {(one[0], one[3], other[3]) for one, other in pairwise(stops) if one[:2] == other[:2]}
     later = updates.where("batch_no >= 8").select("route_id", "stop_time_updates.stop_id").collect()

@@ -13,6 +13,7 @@ from transitlake.operators.trips import TRIP_KEY
 from transitlake.sources.storage import checkpoint
 
 _LINK = ["from_stop", "to_stop"]
+_LINE = ["seq", "stretch"]
 
 
 def busiest_stops(rows: DataFrame, count: int) -> DataFrame:
@@ -47,7 +48,7 @@ def earliest_arrivals(stops: DataFrame, origins: DataFrame, start: int) -> DataF
 def shortest_travel_times(updates: DataFrame, origins: DataFrame) -> DataFrame:
     """The least typical riding time from the nearest origin `stop_id`, and its fewest links."""
     lines = checkpoint(_lines(updates))
-    along_line = Window.partitionBy("seq", "stretch").orderBy("stop_pos")
+    along_line = Window.partitionBy(*_LINE).orderBy("stop_pos")
     # Boardings are priced as if made at the start of the line, which makes them comparable.
     boarding = F.expr(
         """IF(stop_id IS NULL, NULL, struct(travel_seconds - (elapsed - length) AS seconds,
@@ -56,7 +57,8 @@ def shortest_travel_times(updates: DataFrame, origins: DataFrame) -> DataFrame:
 
     def ride(reached: DataFrame) -> DataFrame:
         return (
-            lines.join(reached, F.expr("from_stop = stop_id"), "left")
+            _lines_through(lines, reached)
+            .join(reached, F.expr("from_stop = stop_id"), "left")
             .withColumn("best", F.min(boarding).over(along_line))
             .where("best IS NOT NULL")
             .selectExpr(
@@ -74,6 +76,12 @@ def shortest_travel_times(updates: DataFrame, origins: DataFrame) -> DataFrame:
     return shortest.select("origin_stop", "stop_id", "travel_seconds", "links")
 
 
+def _lines_through(lines: DataFrame, stops: DataFrame) -> DataFrame:
+    """The lines that leave one of the stops. A step sorts only these."""
+    boarded = lines.join(stops.selectExpr("stop_id AS from_stop"), "from_stop", "left_semi")
+    return lines.join(broadcast_if_small(checkpoint(boarded.select(*_LINE))), _LINE, "left_semi")
+
+
 def _hops(messages: DataFrame) -> DataFrame:
     """The moves forward in time from one list entry to the next, with their `seconds`."""
     return (

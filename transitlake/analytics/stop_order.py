@@ -1,84 +1,157 @@
 """Each route's directions and stop order, recovered from messages since no timetable is loaded.
 
-A list holds the stops still ahead, so all lists of a direction end at its terminal and a stop is
-usually the same number of places before it. Skipped stops and garbled lists are outvoted. The two
-directions of a circle line share their terminal and are not told apart.
+Spark reduces all lists to counts of passages: a stop with the stops before and after it. What is
+left of a route is as large as its network, however many messages it has. Its directions are traced
+from the busiest links along the most common passages. Knowing the stop before keeps the two ways
+around a circle apart. Every named stop appears; weak support is reported and never filtered.
 """
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from transitlake.functions.ids import named
 from transitlake.operators.joins import attach
-from transitlake.operators.latest import top_per_key
+from transitlake.schemas import BOOLEAN, INT, LONG, STRING, struct_of
 from transitlake.sources.storage import checkpoint
 
-_DIRECTION = ["route_id", "terminal_stop"]
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A stop is flagged as rare below this share of the lists that its place would lead one to expect.
+_RARE_SHARE = 0.05
+# A direction is flagged as a diversion below this share of the lists of the route's busiest, if
+# its terminal is mainly another route's.
+_DIVERSION_SHARE = 0.25
+
+_PLACE = struct_of(
+    route_id=STRING,
+    direction_no=INT,
+    stop_no=INT,
+    stop_id=STRING,
+    terminal_stop=STRING,
+    lists=LONG,
+    direction_lists=LONG,
+    is_rare=BOOLEAN,
+    busiest_lists=LONG,
+)
 
-# The share of a route's lists that makes a terminal one of its own, and the smaller share that is
-# enough for a branch. A stop needs the last share of its direction's lists.
-_MAIN_SHARE, _BRANCH_SHARE, _STOP_SHARE = 0.25, 0.05, 0.01
+# Two consecutive stops. None stands for the start or the end of a list.
+_Link = tuple[str | None, str | None]
 
 
 def route_stop_order(updates: DataFrame) -> DataFrame:
     """Each route's directions, busiest first, with their stops in travel order.
 
-    `lists` says how many lists agree on a stop's place.
+    A branch is a direction of its own. `direction_lists` counts the lists on the busiest link that
+    sets a direction apart, and `lists` those that agree on a stop's place. `is_rare` marks stops
+    with little support, and `is_diversion` trips that were sent down another route.
     """
-    places = checkpoint(_count_places(updates)).where(named(*_DIRECTION, "stop_id"))
-    agreed = attach(places, _directions(places), _DIRECTION).where(
-        f"lists >= {_STOP_SHARE} * direction_lists"
-    )
-    # First each stop takes its most common place, then each place its most common stop.
-    votes = [F.desc("lists"), "stops_to_go", "stop_id"]
-    for contested in ("stop_id", "stops_to_go"):
-        agreed = top_per_key(agreed, [*_DIRECTION, contested], votes, 1).drop("place")
-
-    # From here on a route has at most 1 / _BRANCH_SHARE directions, each as long as one list.
-    route = Window.partitionBy("route_id")
-    busiest_first = route.orderBy(F.desc("direction_lists"), "terminal_stop")
-    in_travel_order = Window.partitionBy(*_DIRECTION).orderBy(F.desc("stops_to_go"))
-    return _without_short_turns(agreed.repartition("route_id")).select(
-        "route_id",
-        (F.dense_rank().over(busiest_first) - 1).alias("direction_no"),
-        F.row_number().over(in_travel_order).alias("stop_no"),
-        "stop_id",
-        "terminal_stop",
-        "lists",
+
+    def trace(passages: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_places(passages)), to_arrow_schema(_PLACE))
+
+    places = checkpoint(_count_passages(updates).groupBy("route_id").applyInArrow(trace, _PLACE))
+    main_user = places.groupBy("terminal_stop").agg(F.expr("max(direction_lists) AS most"))
+    is_minor = f"direction_lists < {_DIVERSION_SHARE} * busiest_lists"
+    return attach(places, main_user, ["terminal_stop"]).selectExpr(
+        "* EXCEPT (busiest_lists, most)",
+        f"{is_minor} AND 2 * direction_lists < most AS is_diversion",
     )
 
 
-def _count_places(updates: DataFrame) -> DataFrame:
-    """How many lists of a route and terminal have a stop so many `stops_to_go` before the end."""
+def _count_passages(updates: DataFrame) -> DataFrame:
+    """How many lists of a route have a stop between two others. An unnamed stop breaks a list."""
     return (
-        updates.selectExpr("route_id", "reverse(stop_time_updates.stop_id) AS backwards")
-        .selectExpr("*", "get(backwards, 0) AS terminal_stop")
-        .selectExpr(*_DIRECTION, "posexplode_outer(backwards) AS (stops_to_go, stop_id)")
-        .groupBy(*_DIRECTION, "stop_id", "stops_to_go")
+        updates.where(named("route_id"))
+        .selectExpr("route_id", "stop_time_updates.stop_id AS ids")
+        .selectExpr("*", "posexplode(ids) AS (stop_pos, stop_id)")
+        .where(named("stop_id"))
+        .groupBy(
+            "route_id",
+            F.expr("nullif(get(ids, stop_pos - 1), '') AS from_stop"),
+            "stop_id",
+            F.expr("nullif(get(ids, stop_pos + 1), '') AS to_stop"),
+        )
         .agg(F.expr("count(*) AS lists"))
     )
 
 
-def _directions(places: DataFrame) -> DataFrame:
-    """Each route's regular terminals. A rare one that is mainly another route's is a diversion."""
-    terminals = places.where("stops_to_go = 0").selectExpr(*_DIRECTION, "lists AS direction_lists")
-    per_route = terminals.groupBy("route_id").agg(F.expr("sum(direction_lists) AS route_lists"))
-    main_user = terminals.groupBy("terminal_stop").agg(F.expr("max(direction_lists) AS most"))
-    compared = attach(attach(terminals, per_route, ["route_id"]), main_user, ["terminal_stop"])
-    needed = f"IF(direction_lists * 2 >= most, {_BRANCH_SHARE}, {_MAIN_SHARE}) * route_lists"
-    return compared.where(f"direction_lists >= {needed}").select(*terminals.columns)
-
-
-def _without_short_turns(places: DataFrame) -> DataFrame:
-    """Drop the directions whose every link is also part of a longer direction of the route."""
-    whole = Window.partitionBy(*_DIRECTION)
-    linked = places.withColumns(
-        {
-            "from_stop": F.lag("stop_id").over(whole.orderBy(F.desc("stops_to_go"))),
-            "length": F.count("*").over(whole),
-        }
-    )
-    longest = F.max("length").over(Window.partitionBy("route_id", "from_stop", "stop_id"))
-    covered = F.when(F.col("from_stop").isNotNull(), F.col("length") < longest)
-    short_turn = F.coalesce(F.bool_and("covered").over(whole), F.lit(False))
-    return linked.withColumn("covered", covered).withColumn("short", short_turn).where("NOT short")
+class _Network:
+    """One route's links, and what follows each of them forwards and backwards."""
+
+    def __init__(self, passages: Iterable[dict]):
+        self.lists: Counter[_Link] = Counter()
+        self._forwards, self._backwards = defaultdict(Counter), defaultdict(Counter)
+        for passage in passages:
+            before, stop, after = passage["from_stop"], passage["stop_id"], passage["to_stop"]
+            self.lists[stop, after] += passage["lists"]
+            self._forwards[before, stop][after] += passage["lists"]
+            self._backwards[after, stop][before] += passage["lists"]
+
+    def directions(self) -> Iterator[tuple[int, list[_Link]]]:
+        """The support and the links of each direction, one link from each of its stops.
+
+        A link starts a direction unless an earlier one has both stops in that order, as when stops
+        are skipped. So does no lone link back to a known stop, as when a stop is listed twice.
+        """
+        numbers: dict[str, dict[int, int]] = defaultdict(dict)
+
+        def is_new(link: _Link) -> bool:
+            here, there = numbers[link[0]], numbers[link[1] or link[0]]
+            return not any(there.get(direction, -1) >= at for direction, at in here.items())
+
+        busiest_first = sorted(self.lists, key=lambda x: (x[1] is None, -self.lists[x], str(x)))
+        for direction, seed in enumerate(busiest_first):
+            if not is_new(seed):
+                continue
+            links = list(pairwise([*self._line_through(seed), None]))
+            all_known = all(numbers[stop] for stop, _ in links)
+            if all_known and len(links) > 2 and sum(map(is_new, links)) == 1:
+                continue
+            last_visits = list({stop: at for at, (stop, _) in enumerate(links)}.values())
+            links = [links[at] for at in sorted(last_visits)]
+            for at, (stop, _) in enumerate(links):
+                numbers[stop][direction] = at
+            yield self.lists[seed], links
+
+    def _line_through(self, seed: _Link) -> list[str]:
+        if seed[1] is None:
+            return [seed[0]]
+        ahead, behind, used = list(seed), list(reversed(seed)), {seed}
+        # Lists start anywhere along a line, so a start says little. An end marks the terminal.
+        while (stop := _likeliest(self._forwards, ahead, 1)) and (ahead[-1], stop) not in used:
+            used.add((ahead[-1], stop))
+            ahead.append(stop)
+        while (stop := _likeliest(self._backwards, behind, _RARE_SHARE)) and (
+            (stop, behind[-1]) not in used
+        ):
+            used.add((stop, behind[-1]))
+            behind.append(stop)
+        return [*reversed(behind), *ahead[2:]]
+
+
+def _likeliest(followers: dict[_Link, Counter], path: list[str], end_weight: float) -> str | None:
+    """The stop that most often continues a path, or None if the path more often ends."""
+    counts = followers[path[-2], path[-1]]
+    return max(counts, key=lambda stop: (counts[stop] * (1 if stop else end_weight), stop or ""))
+
+
+def _places(passages: pa.Table) -> Iterator[dict]:
+    route_id, network = passages["route_id"][0].as_py(), _Network(passages.to_pylist())
+    directions = sorted(network.directions(), key=lambda direction: -direction[0])
+    busiest = directions[0][0]
+    for direction_no, (support, links) in enumerate(directions):
+        for stop_no, link in enumerate(links, 1):
+            # A list holds the stops still ahead, so early stops are in few lists by nature.
+            expected = support * stop_no / len(links)
+            is_rare = min(network.lists[link] / expected, support / busiest) < _RARE_SHARE
+            place = (route_id, direction_no, stop_no, link[0], links[-1][0], network.lists[link])
+            yield dict(zip(_PLACE.names, (*place, support, is_rare, busiest)))
