@@ -7,10 +7,10 @@ from transitlake import schemas
 from transitlake.functions.times import HOUR, hour_start, is_epoch
 from transitlake.operators.joins import attach
 from transitlake.operators.json_messages import TRIP_FORMAT, accepted, rejected
-from transitlake.operators.latest import latest_per_key
+from transitlake.operators.latest import latest_with_totals
 from transitlake.operators.ordered import KeyOrder, previous
 from transitlake.operators.quantiles import nearest_rank, value_counts
-from transitlake.operators.trips import TRIP_KEY, keyed_trips
+from transitlake.operators.trips import TRIP_KEY, is_future_dated, keyed_trips
 
 _RECORD = ("msg_partition", "msg_offset")
 _ENTRY_PREFIX = "stop_time_updates[]."
@@ -160,18 +160,21 @@ def frozen_keys(records: DataFrame, max_lead: int = HOUR) -> DataFrame:
     """The trips whose winning message is dated over `max_lead` seconds after it reached the topic.
 
     Such a version, in milliseconds or from a wrong clock, makes the upsert ignore every honest
-    message after it. `blocked_messages` counts the records that arrived since and were ignored.
+    message after it. `frozen_at` is when the trip's first such message arrived, and
+    `blocked_messages` counts the honest records since.
     """
     version = ["trip_timestamp", *schemas.TOPIC_POSITION.names]
     parsed = keyed_trips(accepted(TRIP_FORMAT.parse(records)))
-    messages = parsed.select(*TRIP_KEY, *version, "msg_time").distinct()
+    is_ahead = is_future_dated(max_lead).alias("is_ahead")
+    messages = parsed.select(*TRIP_KEY, *version, "msg_time", is_ahead).distinct()
+    first_ahead = F.expr("min(IF(is_ahead, msg_time, NULL)) AS frozen_at")
     frozen = (
-        latest_per_key(messages, TRIP_KEY, version)
-        .where(f"trip_timestamp > unix_seconds(msg_time) + {max_lead}")
-        .selectExpr(*TRIP_KEY, "trip_timestamp AS frozen_version", "msg_time AS frozen_at")
+        latest_with_totals(messages, TRIP_KEY, version, first_ahead)
+        .where("is_ahead")
+        .selectExpr(*TRIP_KEY, "trip_timestamp AS frozen_version", "frozen_at")
     )
     return (
         attach(messages, frozen, TRIP_KEY)
         .groupBy("route_id", "trip_id", "frozen_version", "frozen_at")
-        .agg(F.expr("count_if(msg_time > frozen_at) AS blocked_messages"))
+        .agg(F.expr("count_if(msg_time > frozen_at AND NOT is_ahead) AS blocked_messages"))
     )

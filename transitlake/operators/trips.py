@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named, null_if_empty
-from transitlake.functions.times import is_epoch, utc_text
+from transitlake.functions.times import HOUR, is_epoch, utc_text
 from transitlake.operators.latest import latest_per_key, latest_with_totals, require_columns
 from transitlake.operators.ordered import KeyOrder, following
 
@@ -39,6 +39,11 @@ def dated_trips(messages: DataFrame) -> DataFrame:
     return keyed_trips(messages.where(named("trip_id") & is_epoch("trip_timestamp")))
 
 
+def is_future_dated(max_lead: int = HOUR) -> Column:
+    """Whether a topic message is dated over `max_lead` seconds after it reached the topic."""
+    return F.expr(f"coalesce(trip_timestamp > unix_seconds(msg_time) + {max_lead}, false)")
+
+
 def stop_entries(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per list entry, with its `stop_pos`; `keep_empty` gives stopless trips a row too."""
     explode = "posexplode_outer" if keep_empty else "posexplode"

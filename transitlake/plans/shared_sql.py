@@ -75,13 +75,23 @@ def _keyed(rows: str, condition: str = "true") -> str:
                 FROM {rows} WHERE trip_id IS NOT NULL AND {condition})"""
 
 
-TRIP_RECORDS = _parsed("trip_topic", stop_id="VARCHAR", arrival_delay="INT", arrival_time="BIGINT")
+def _trip_records(topic: str) -> str:
+    return _parsed(topic, stop_id="VARCHAR", arrival_delay="INT", arrival_time="BIGINT")
+
+
+def topic_trips(topic: str) -> str:
+    """The usable messages among a topic's trip records."""
+    return _keyed(_trip_records(topic), "NOT corrupt")
+
+
+TRIP_RECORDS = _trip_records("trip_topic")
 TIMETABLE_RECORDS = _parsed(
     "timetable_topic", stop_sequence="BIGINT", arrival_time="BIGINT", departure_time="BIGINT"
 )
-TOPIC_TRIPS = _keyed(TRIP_RECORDS, "NOT corrupt")
+TOPIC_TRIPS = topic_trips("trip_topic")
 TOPIC_TIMETABLES = _keyed(TIMETABLE_RECORDS, "NOT corrupt")
 
+IS_FUTURE_DATED = "coalesce(trip_timestamp > floor(epoch(msg_time)) + 3600, false)"
 IS_DATED = "trip_id <> '' AND trip_timestamp BETWEEN 1 AND 9999999999"
 KEYED_UPDATES = _keyed("trip_updates")
 DATED_UPDATES = _keyed("trip_updates", IS_DATED)

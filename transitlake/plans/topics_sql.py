@@ -1,6 +1,13 @@
 """The topic jobs' results in DuckDB SQL."""
 
-from transitlake.plans.shared_sql import TOPIC_TRIPS, TRIP_RECORDS, documents, entries, nearest_rank
+from transitlake.plans.shared_sql import (
+    IS_FUTURE_DATED,
+    TOPIC_TRIPS,
+    TRIP_RECORDS,
+    documents,
+    entries,
+    nearest_rank,
+)
 
 TOPIC_PARSE_MESSAGES = f"""
 WITH m AS (SELECT * FROM {TRIP_RECORDS} WHERE NOT corrupt AND trip_id IS NOT NULL)
@@ -79,12 +86,13 @@ FROM m GROUP BY msg_partition
 
 FROZEN_TRIP_KEYS = f"""
 WITH judged AS (
-    SELECT *, first(trip_timestamp) OVER w AS frozen_version, first(msg_time) OVER w AS frozen_at
-    FROM {TOPIC_TRIPS}
+    SELECT *, first(trip_timestamp) OVER w AS frozen_version, first(is_ahead) OVER w AS is_frozen,
+           min(msg_time) FILTER (is_ahead) OVER (PARTITION BY route_id, trip_id) AS frozen_at
+    FROM (SELECT *, {IS_FUTURE_DATED} AS is_ahead FROM {TOPIC_TRIPS})
     WINDOW w AS (PARTITION BY route_id, trip_id
                  ORDER BY trip_timestamp DESC NULLS LAST, msg_offset DESC, msg_partition DESC)
 )
 SELECT route_id, trip_id, frozen_version, frozen_at,
-       count(*) FILTER (msg_time > frozen_at) AS blocked_messages
-FROM judged WHERE frozen_version > floor(epoch(frozen_at)) + 3600 GROUP BY ALL
+       count(*) FILTER (msg_time > frozen_at AND NOT is_ahead) AS blocked_messages
+FROM judged WHERE is_frozen GROUP BY ALL
 """
