@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake import schemas
-from transitlake.analytics import service, visits
+from transitlake.analytics import service, timetable, visits
 from transitlake.sources.inputs import read_feed_archive, read_table
 from transitlake.sources.storage import save_table, work_folder
 
@@ -71,3 +71,11 @@ def peak_trips_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long riders wait at shared stops for a vehicle of another route."""
     return service.transfer_waits(read_table(spark, data_dir, "stored_stops"))
+
+
+def infer_planned_timetable(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store each trip's planned time of day at each stop, worked back from its predictions."""
+    planned = timetable.planned_timetable(read_table(spark, data_dir, "trip_updates"))
+    return save_table(planned, f"{work_folder(spark, work_dir)}/planned_timetable")

@@ -172,3 +172,20 @@ SELECT stop_id, route_id, count(*) AS arrivals, count(wait) AS connected, avg(wa
        max(wait) AS max_wait
 FROM waits GROUP BY ALL
 """
+
+INFER_PLANNED_TIMETABLE = f"""
+WITH planned AS MATERIALIZED (
+    SELECT trip_id, e.stop_id AS stop_id, try(e.arrival_time - e.arrival_delay) AS planned
+    FROM {entries("(SELECT DISTINCT * FROM trip_updates)")}
+    WHERE trip_id <> '' AND e.stop_id <> ''
+      AND e.arrival_time BETWEEN 1 AND 9999999999 AND planned BETWEEN 1 AND 9999999999
+), likeliest AS (
+    SELECT trip_id, stop_id, CAST(planned % 86400 AS INT) AS planned_second, count(*) AS agreeing
+    FROM planned GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY trip_id, stop_id
+                               ORDER BY agreeing DESC, planned_second) = 1
+)
+SELECT trip_id, stop_id, planned_second, count(*) AS predictions, agreeing,
+       count(DISTINCT planned // 86400) AS service_days
+FROM planned JOIN likeliest USING (trip_id, stop_id) GROUP BY ALL
+"""
