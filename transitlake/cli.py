@@ -14,18 +14,19 @@ from transitlake.sources import layouts
 from transitlake.sources.inputs import stream_input, stream_snapshot_files
 from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
 from transitlake.sources.storage import BatchFolder
-from transitlake.sources.topics import open_topic
+from transitlake.sources.topics import DEFAULT_PARTITIONS, open_topic
 from transitlake.streaming import ingest, publish
-from transitlake.streaming.flow import Flow, Locations
+from transitlake.streaming.flow import PER_STOP, PER_TRIP, Flow, Locations
 from transitlake.streaming.runner import Run
 
-_POLICIES = {"newest": layouts.newest_wins, "last-commit": layouts.last_commit_wins}
+_POLICIES = {
+    "newest": layouts.newest_wins,
+    "last-commit": layouts.last_commit_wins,
+    "last-poll": layouts.last_poll_wins,
+}
 _MESSAGE_KINDS = {"trips": publish.TRIPS, "timetables": publish.TIMETABLES}
 _STORAGE = {"copy-on-write": CopyOnWriteTable, "merge-on-read": MergeOnReadTable}
-_SILVER_SHAPES = {
-    "stops": (layouts.silver_stops, ingest.start_silver_stops),
-    "trips": (layouts.silver_trips, ingest.start_silver_trips),
-}
+_SILVER_SHAPES = {"stops": PER_STOP, "trips": PER_TRIP}
 _LOCATIONS = {
     "polls": "a Parquet file or folder of feed polls",
     "poll-files": "a folder of <feed_name>/<poll_id>.pb files",
@@ -55,7 +56,7 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the trip updates in feed polls to a topic."""
     publish.start_publisher(
         _polls(spark, options),
-        open_topic(spark, options.topic),
+        open_topic(spark, options.topic, options.partitions),
         BatchFolder(spark, options.quarantine),
         _run(options),
         _MESSAGE_KINDS[options.kind],
@@ -76,12 +77,12 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
         changes = _bronze_table(spark, options).change_stream()
         version = _POLICIES[options.policy](schemas.RECORD_POSITION)
     else:
-        changes = stream_input(spark, options.updates, schemas.TRIP_UPDATE, split_backlog=False)
+        changes = stream_input(spark, options.updates, schemas.TRIP_UPDATE)
         changes = changes.selectExpr("*", "bigint(batch_no) AS commit_no")
         version = _POLICIES[options.policy](schemas.LOG_POSITION)
-    layout, start = _SILVER_SHAPES[options.shape]
-    table = _STORAGE[options.storage](spark, options.silver, layout(version))
-    start(changes, table, _run(options)).awaitTermination()
+    shape = _SILVER_SHAPES[options.shape]
+    table = _STORAGE[options.storage](spark, options.silver, shape.layout(version))
+    shape.start(changes, table, _run(options)).awaitTermination()
 
 
 def _rebuild_silver(spark: SparkSession, options: Namespace) -> None:
@@ -102,7 +103,16 @@ def _timetable(spark: SparkSession, options: Namespace) -> None:
 def _flow(spark: SparkSession, options: Namespace) -> None:
     """Run bronze and silver together, and the publisher too if polls are given."""
     locations = Locations(options.topic, options.bronze, options.silver, options.quarantine)
-    Flow(spark, locations, _polls(spark, options), _STORAGE[options.storage]).run(_run(options))
+    Flow(
+        spark,
+        locations,
+        _polls(spark, options),
+        _STORAGE[options.storage],
+        policy=_POLICIES[options.policy],
+        shape=_SILVER_SHAPES[options.shape],
+        max_entities=options.max_entities,
+        partitions=options.partitions,
+    ).run(_run(options))
 
 
 def _run_job(spark: SparkSession, options: Namespace) -> None:
@@ -166,16 +176,14 @@ def _parser() -> ArgumentParser:
     publisher = command("publish", _publish, "topic", "quarantine", "checkpoint")
     _add_one_of(publisher, "polls", "poll-files")
     _add_choice(publisher, "kind", _MESSAGE_KINDS, "the form of the messages")
-    publisher.add_argument("--max-entities", type=int, help="use only a snapshot's first entities")
+    _add_publisher_options(publisher)
 
     bronze = command("bronze", _bronze, "topic", "bronze", "quarantine", "checkpoint")
     _add_choice(bronze, "policy", _POLICIES, "which row wins")
 
     silver = command("silver", _silver, "silver", "checkpoint")
     _add_one_of(silver, "bronze", "updates")
-    _add_choice(silver, "policy", _POLICIES, "which row wins")
-    _add_choice(silver, "shape", _SILVER_SHAPES, "what a row is")
-    _add_choice(silver, "storage", _STORAGE, "how silver is kept")
+    _add_silver_options(silver)
 
     rebuild = command("rebuild-silver", _rebuild_silver, "bronze", "silver")
     _add_choice(rebuild, "policy", _POLICIES, "which row wins")
@@ -184,7 +192,8 @@ def _parser() -> ArgumentParser:
 
     flow = command("flow", _flow, "topic", "bronze", "silver", "quarantine", "checkpoint")
     _add_one_of(flow, "polls", "poll-files", required=False)
-    _add_choice(flow, "storage", _STORAGE, "how silver is kept")
+    _add_publisher_options(flow)
+    _add_silver_options(flow)
 
     job = command("run", _run_job, "data")
     job.add_argument("job", choices=JOBS, metavar="job", help="a name from `list`")
@@ -195,6 +204,19 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_publisher_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-entities", type=int, help="use only a snapshot's first entities")
+    parser.add_argument(
+        "--partitions", type=int, default=DEFAULT_PARTITIONS, help="of a topic folder (%(default)s)"
+    )
+
+
+def _add_silver_options(parser: ArgumentParser) -> None:
+    _add_choice(parser, "policy", _POLICIES, "which row wins")
+    _add_choice(parser, "shape", _SILVER_SHAPES, "what a row is")
+    _add_choice(parser, "storage", _STORAGE, "how silver is kept")
+
+
 def _add_one_of(parser: ArgumentParser, *locations: str, required: bool = True) -> None:
     group = parser.add_mutually_exclusive_group(required=required)
     for location in locations:

@@ -10,7 +10,7 @@ from transitlake.sources.inputs import stream_table, table_path
 from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
 from transitlake.sources.storage import BatchFolder, work_folder
 from transitlake.streaming import ingest
-from transitlake.streaming.flow import Flow, Locations
+from transitlake.streaming.flow import PER_TRIP, Flow, Locations
 from transitlake.streaming.runner import Run
 
 
@@ -33,7 +33,7 @@ def silver_stop_ingest(
     """Stream trip changes into a table of the latest prediction per trip and stop."""
     work = work_folder(spark, work_dir)
     table = CopyOnWriteTable(spark, f"{work}/silver", layouts.silver_stops(layouts.NEWEST_IN_LOG))
-    changes = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
+    changes = stream_table(spark, data_dir, "trip_updates")
     ingest.start_silver_stops(changes, table, Run(f"{work}/checkpoint")).awaitTermination()
     return table.read().select(*schemas.STOP_ROW.names)
 
@@ -44,7 +44,7 @@ def silver_trip_ingest(
     """Stream trip changes into a table of cleaned trips whose stop lists stay whole."""
     work = work_folder(spark, work_dir)
     table = CopyOnWriteTable(spark, f"{work}/silver", layouts.silver_trips(layouts.NEWEST_IN_LOG))
-    changes = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
+    changes = stream_table(spark, data_dir, "trip_updates")
     ingest.start_silver_trips(changes, table, Run(f"{work}/checkpoint")).awaitTermination()
     message = ("trip_id", "route_id", "trip_timestamp", "event_time")
     return table.read().select(*message, stop_count(), delay_sum(), "processing_timestamp")
@@ -79,3 +79,15 @@ def feed_to_silver_end_to_end(
     flow = Flow(spark, Locations.under(work), stream_table(spark, data_dir, "feed_snapshots"))
     flow.run(Run(f"{work}/checkpoint"))
     return flow.current_stops().select(*PREDICTION_COLUMNS)
+
+
+def feed_to_silver_as_wired(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the flow on first entities only, with the later poll winning and trips kept whole."""
+    work, polls = work_folder(spark, work_dir), stream_table(spark, data_dir, "feed_snapshots")
+    choices = {"policy": layouts.last_poll_wins, "shape": PER_TRIP, "max_entities": 1}
+    flow = Flow(spark, Locations.under(work), polls, **choices)
+    flow.run(Run(f"{work}/checkpoint"))
+    message = ("route_id", "trip_id", "trip_timestamp", "event_time")
+    return flow.silver.read().select(*message, stop_count(), delay_sum(), "processing_timestamp")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlake import schemas
 from transitlake.sources.inputs import read_table, stream_table
 from transitlake.sources.keyed_tables import MergeOnReadTable
-from transitlake.sources.storage import BatchFolder, work_folder
+from transitlake.sources.storage import BatchFolder, read_folder, work_folder
 from transitlake.streaming import alerts, dedup, route_monitors, topic_join, trip_runs
 from transitlake.streaming.runner import Run
 
@@ -72,7 +72,8 @@ def stream_delay_alerts(
     updates = stream_table(spark, data_dir, "trip_updates", split_backlog=False)
     output = BatchFolder(spark, f"{work}/alerts")
     state = MergeOnReadTable(spark, f"{work}/alert_state", alerts.ALERT_STATE)
-    alerts.start_delay_alerts(updates, output, state, run).awaitTermination()
+    quarantine = BatchFolder(spark, f"{work}/quarantine")
+    alerts.start_delay_alerts(updates, output, state, quarantine, run).awaitTermination()
     return output.read(alerts.DELAY_ALERT)
 
 
@@ -94,9 +95,8 @@ def stream_unusual_delays(
     work, run = _workplace(spark, work_dir, every)
     updates = stream_table(spark, data_dir, "trip_updates")
     stops = read_table(spark, data_dir, "stored_stops")
-    output = BatchFolder(spark, f"{work}/unusual_delays")
-    alerts.start_unusual_delays(updates, stops, output, run).awaitTermination()
-    return output.read(alerts.UNUSUAL_DELAY)
+    alerts.start_unusual_delays(updates, stops, f"{work}/unusual_delays", run).awaitTermination()
+    return read_folder(spark, f"{work}/unusual_delays", alerts.UNUSUAL_DELAY)
 
 
 def _workplace(spark: SparkSession, work_dir: str | None, every: str | None) -> tuple[str, Run]:

@@ -1,4 +1,4 @@
-"""Jobs that write messages to a topic folder. Each returns what a consumer then finds there."""
+"""Jobs that write messages to a topic folder. Each returns what it left in storage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from transitlake.operators.json_messages import TRIP_FORMAT, MessageFormat
 from transitlake.sources.inputs import read_table, stream_table
 from transitlake.sources.storage import BatchFolder, work_folder
 from transitlake.sources.topics import FolderTopic
-from transitlake.streaming.publish import TIMETABLES, TRIPS, MessageKind, republish, start_publisher
+from transitlake.streaming import publish
+from transitlake.streaming.publish import TIMETABLES, TRIPS, MessageKind
 from transitlake.streaming.runner import Run
 
 _TRIP_COLUMNS = ("msg_key", "route_id", "trip_timestamp", "stop_count", "payload")
@@ -44,10 +45,20 @@ def publish_timetable_messages(
     )
 
 
+def publisher_poll_outcomes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish all trip updates and account for each poll, to tell dead feeds from quiet ones."""
+    work = work_folder(spark, work_dir)
+    publish_all_trip_messages(spark, data_dir, work)
+    log = publish.poll_log(spark, Run(f"{work}/checkpoint"))
+    return publish.poll_totals(log.read(publish.POLL_LOG))
+
+
 def trip_republish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Refill a topic from parsed trip rows, each trip in one partition and in delivery order."""
     topic = FolderTopic(spark, f"{work_folder(spark, work_dir)}/topic", schemas.LOG_POSITION)
-    republish(read_table(spark, data_dir, "trip_updates"), topic)
+    publish.republish(read_table(spark, data_dir, "trip_updates"), topic)
     return _consume(topic, TRIP_FORMAT).select("seq", "msg_key", "stop_count", "payload")
 
 
@@ -62,7 +73,7 @@ def _publish(
     polls = stream_table(spark, data_dir, "feed_snapshots")
     topic = FolderTopic(spark, f"{work}/topic", schemas.FEED_POSITION)
     quarantine, run = BatchFolder(spark, f"{work}/quarantine"), Run(f"{work}/checkpoint")
-    start_publisher(polls, topic, quarantine, run, kind, max_entities).awaitTermination()
+    publish.start_publisher(polls, topic, quarantine, run, kind, max_entities).awaitTermination()
     return _consume(topic, kind.format)
 
 

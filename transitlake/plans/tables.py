@@ -9,6 +9,7 @@ from transitlake.analytics import inventory
 from transitlake.functions.stop_lists import delay_sum, stop_count
 from transitlake.functions.times import DAY, MICROS
 from transitlake.operators import history
+from transitlake.operators.joins import attach
 from transitlake.operators.latest import latest_per_key, merge, merge_by_commit
 from transitlake.operators.stop_table import last_written_micros, split_expired
 from transitlake.operators.trips import (
@@ -27,11 +28,11 @@ from transitlake.operators.trips import (
 )
 from transitlake.schemas import INT
 from transitlake.sources import layouts
-from transitlake.sources.change_log import ChangeLog
+from transitlake.sources.change_log import ChangeLog, trip_changes
 from transitlake.sources.inputs import read_checked_table, read_table
 from transitlake.sources.keyed_tables import CopyOnWriteTable
 from transitlake.sources.route_table import RouteTable
-from transitlake.sources.storage import save_once, work_folder
+from transitlake.sources.storage import append_missing, has_rows, read_folder, work_folder
 
 _TRIP = ("route_id", "trip_id")
 
@@ -109,7 +110,7 @@ def silver_rebuild_from_changes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the stop table from the trip table's commits, in place of whatever is left of it."""
-    entries = stop_entries(as_silver(_changes(spark, data_dir)))
+    entries = stop_entries(as_silver(trip_changes(_updates(spark, data_dir))))
     stops = as_stop_rows(latest_per_key(entries, STOP_KEY, ["batch_no", "stop_pos"]))
     layout = layouts.silver_stops(layouts.NEWEST_IN_LOG, batch_no=INT)
     table = CopyOnWriteTable(spark, f"{work_folder(spark, work_dir)}/silver", layout)
@@ -143,12 +144,18 @@ def stop_table_expiry(
 ) -> DataFrame:
     """Split the stop table into live trips and idle ones, and count both by route.
 
-    Idle trips go to an archive folder named after the cut-off, so earlier archives stay.
+    Idle trips go to an archive folder named after the cut-off, so earlier archives stay. A rerun
+    adds the idle rows that this folder lacks, and counts only those of the table as it is now.
     """
     work, stops = work_folder(spark, work_dir), read_table(spark, data_dir, "stored_stops")
     cut_off = last_written_micros(stops) - max_idle_seconds * MICROS
     live, idle = split_expired(stops, cut_off)
-    archived = save_once(idle, f"{work}/archive/cut_off={cut_off}")
+    archive = f"{work}/archive/cut_off={cut_off}"
+    is_rerun = has_rows(spark, archive)
+    append_missing(idle, archive, idle.columns)
+    archived = read_folder(spark, archive, idle.schema)
+    if is_rerun:
+        archived = attach(archived, idle, idle.columns, "left_semi")
     return inventory.kept_and_archived(RouteTable.save(live, f"{work}/stops").read(), archived)
 
 
@@ -161,17 +168,7 @@ def _merge_inputs(spark: SparkSession, data_dir: str, table: str) -> tuple[DataF
     return read_checked_table(spark, data_dir, table), incoming
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = history.commit_changes(_updates(spark, data_dir), TRIP_KEY, LOG_VERSION, "batch_no")
-    return changes.selectExpr(
-        "* EXCEPT (replaced)",
-        "IF(replaced IS NULL, 'insert', 'update') AS action",
-        "replaced.seq AS previous_seq",
-    )
-
-
 def _store_changes(spark: SparkSession, data_dir: str, work_dir: str | None) -> ChangeLog:
-    changes = _changes(spark, data_dir)
-    log = ChangeLog(spark, f"{work_folder(spark, work_dir)}/trip_changes", changes.schema)
-    log.write(changes)
+    log = ChangeLog(spark, f"{work_folder(spark, work_dir)}/trip_changes")
+    log.catch_up(_updates(spark, data_dir))
     return log

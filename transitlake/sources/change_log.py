@@ -1,23 +1,60 @@
 """A log of changes whose commit numbers come with the data, as when a history is backfilled."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from transitlake import schemas
+from transitlake.operators import history
+from transitlake.operators.trips import LOG_VERSION, TRIP_KEY
 from transitlake.sources import storage
 
+TRIP_CHANGE = schemas.struct_of(
+    schemas.TRIP_UPDATE, action=schemas.STRING, previous_seq=schemas.LONG
+)
+
+
+def trip_changes(updates: DataFrame) -> DataFrame:
+    """The rows that each `batch_no` inserts or updates, with the `previous_seq` they replace."""
+    return history.commit_changes(updates, TRIP_KEY, LOG_VERSION, "batch_no").selectExpr(
+        "* EXCEPT (replaced)",
+        "IF(replaced IS NULL, 'insert', 'update') AS action",
+        "replaced.seq AS previous_seq",
+    )
+
 
 class ChangeLog:
     """Parquet with one folder per `batch_no`, so that a reader opens only the commits it lacks."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self.path, self._schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self.path = spark, path
+        self._logged = storage.Location(spark, f"{path}/_commits")
+
+    def catch_up(self, updates: DataFrame) -> None:
+        """Work out and store the commits of `updates` that the log lacks.
 
-    def write(self, changes: DataFrame) -> None:
-        """Store the commits that occur in `changes`, in place of any earlier copy of them."""
-        balanced = changes.hint("rebalance", "batch_no")
-        storage.overwrite(balanced, self.path, "batch_no", whole_table=False)
+        The log notes a digest of each commit's input. If one has changed since, later commits may
+        have other outcomes too, and the log is written anew.
+        """
+        digests = updates.groupBy("batch_no").agg(F.count("*"), F.sum(F.hash("seq")))
+        commits = sorted(map(list, digests.collect()))
+        logged = json.loads(self._logged.read_text() or "null")
+        if commits == logged:
+            return
+        if logged and commits[: len(logged)] == logged:
+            is_new = F.col("batch_no") > logged[-1][0]
+            held = self.read().where(~is_new).select(*TRIP_KEY, *LOG_VERSION, "batch_no")
+            offered = updates.where(is_new).unionByName(held, allowMissingColumns=True)
+            self._write(trip_changes(offered).where(is_new), whole_table=False)
+        else:
+            self._write(trip_changes(updates), whole_table=True)
+        self._logged.write_text(json.dumps(commits))
 
     def read(self, after: int | None = None) -> DataFrame:
         """The changes of all commits, or of those after the given one."""
-        log = self._spark.read.schema(self._schema).parquet(self.path)
+        log = self._spark.read.schema(TRIP_CHANGE).parquet(self.path)
         return log if after is None else log.where(log.batch_no > after)
+
+    def _write(self, changes: DataFrame, whole_table: bool) -> None:
+        storage.overwrite(changes.hint("rebalance", "batch_no"), self.path, "batch_no", whole_table)

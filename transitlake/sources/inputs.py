@@ -64,15 +64,12 @@ def stream_input(
 ) -> DataFrame:
     """A stream of a Parquet file or folder. Fails at once if the files lack a column."""
     _require_stored_columns(spark, path, schema)
-    reader = _file_reader(spark, split_backlog).options(**_ANY_FILE_AGE)
-    return reader.schema(schema).parquet(_as_stream_path(spark, path))
+    return _file_reader(spark, split_backlog).schema(schema).parquet(_as_stream_path(spark, path))
 
 
-def stream_folder_tree(
-    spark: SparkSession, path: str, schema: StructType, split_backlog: bool = True
-) -> DataFrame:
+def stream_folder_tree(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of all Parquet files at or below `path`, whatever their folders are called."""
-    reader = _file_reader(spark, split_backlog).schema(schema)
+    reader = _file_reader(spark).schema(schema)
     return reader.parquet(_as_stream_path(spark, path), recursiveFileLookup=True)
 
 
@@ -82,7 +79,7 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     A fetcher writes a file only for a successful poll, and the file's time is the poll's.
     """
     reader = _file_reader(spark).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.pb", **_ANY_FILE_AGE)
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.pb")
     return files.selectExpr(
         """coalesce(try_cast(regexp_extract(path, '([^/]*)[.]pb$') AS BIGINT),
                     raise_error('not named <poll_id>.pb: ' || path)) AS poll_id""",
@@ -95,17 +92,18 @@ def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_reader(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
-    """A reader that cuts a backlog into batches that fit the cluster's local disks.
+    """A reader of files of any age, which cuts a backlog into batches that fit the local disks.
 
-    Two kinds of job turn that off: those that rewrite a table for every batch, and those that need
-    rows in order across batches, since the order of files says nothing about their rows.
+    A job that needs rows in order turns the cutting off, since the order of files says nothing
+    about their rows, and divides each batch itself.
     """
+    reader = spark.readStream.options(**_ANY_FILE_AGE)
     if not split_backlog:
-        return spark.readStream
+        return reader
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     default = _BATCH_BYTES_PER_TASK * max(tasks, spark.sparkContext.defaultParallelism)
     limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(default))
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    return reader.option("maxBytesPerTrigger", limit)
 
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:

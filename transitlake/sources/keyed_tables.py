@@ -5,8 +5,9 @@ stream for free. `CopyOnWriteTable` rewrites the routes that changed: cheap read
 Both upserts are idempotent, which is what a stream needs to replay a batch safely.
 """
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from transitlake import schemas
-from transitlake.operators.joins import attach
+from transitlake.operators.joins import attach, broadcast_if_small
 from transitlake.operators.latest import latest_per_key, merge, require_columns
 from transitlake.sources import route_table, storage
 from transitlake.sources.inputs import stream_folder_tree
@@ -118,15 +119,27 @@ class MergeOnReadTable(KeyedTable):
             stored = route_table.only_routes(stored, routes)
         return latest_per_key(self._rows(stored), self.layout.key, self.layout.version)
 
+    def read_routes_of(self, batch: DataFrame) -> DataFrame:
+        """The current rows in the folders of the routes of `batch`; no other folder is read."""
+        stored = route_table.only_folders_of(self._live_files(), batch)
+        return latest_per_key(self._rows(stored), self.layout.key, self.layout.version)
+
     def changes(self, after: int = -1, until: int | None = None) -> DataFrame:
-        """The rows inserted or updated by the commits after `after`, up to and with `until`."""
-        later = [number for number in self._numbers("commits", until) if number > after]
-        return self._rows(self._files("commits", later))
+        """The rows inserted or updated by the commits after `after`, up to and with `until`.
+
+        Fails if one of those commits has been expired.
+        """
+        return self._rows(self._commits(after + 1, until))
+
+    def retained_changes(self) -> DataFrame:
+        """The changes of whichever commits have not been expired."""
+        return self._rows(self._files("commits", self._numbers("commits")))
 
     def change_stream(self) -> DataFrame:
-        """All changes, past and future, as a stream that takes a backlog as one batch."""
-        commits, schema = f"{self.path}/commits", self._file_schema()
-        return self._rows(stream_folder_tree(self.spark, commits, schema, split_backlog=False))
+        """All changes, past and future, as a stream."""
+        return self._rows(
+            stream_folder_tree(self.spark, f"{self.path}/commits", self._file_schema())
+        )
 
     def _newer_than_stored(self, winners: DataFrame, batch: DataFrame) -> DataFrame:
         stored = self._live_files()
@@ -154,12 +167,14 @@ class MergeOnReadTable(KeyedTable):
     def _live_files(self, as_of: int | None = None) -> DataFrame:
         """The newest snapshot and the commits since, which together hold every current row."""
         snapshot = self._newest_complete("snapshots", as_of)
-        first = 0 if snapshot is None else snapshot + 1
-        end = self._next_commit() if as_of is None else min(as_of + 1, self._next_commit())
-        # Naming every commit makes a read fail, and not lose rows, if one of them was expired.
-        since = self._files("commits", range(first, end))
+        since = self._commits(0 if snapshot is None else snapshot + 1, as_of)
         return since if snapshot is None else self._files("snapshots", [snapshot]).union(since)
 
+    def _commits(self, first: int, last: int | None) -> DataFrame:
+        end = self._next_commit() if last is None else min(last + 1, self._next_commit())
+        # Naming every commit makes a read fail, and not lose rows, if one of them was expired.
+        return self._files("commits", range(first, end))
+
     def _files(self, area: str, numbers: Sequence[int]) -> DataFrame:
         schema = self._file_schema()
         if not numbers:
@@ -174,7 +189,11 @@ class MergeOnReadTable(KeyedTable):
         return route_table.from_filed(stored, self.schema) if self.layout.by_route else stored
 
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("commit_no", F.lit(number)).to(self.schema)
+        """Rows with this commit's number, unless they compete by that of the table before."""
+        is_inherited = "commit_no" in self.layout.version and "commit_no" in rows.columns
+        return (
+            rows if is_inherited else rows.withColumn("commit_no", F.lit(number))
+        ).to(self.schema)
 
     def _next_commit(self) -> int:
         return max(self._numbers("commits") + self._numbers("snapshots"), default=-1) + 1
@@ -197,6 +216,9 @@ class MergeOnReadTable(KeyedTable):
 class CopyOnWriteTable(KeyedTable):
     """One row per key in `<path>/current`, a `RouteTable` that any Parquet reader can use.
 
+    A change writes its routes once, under `<path>/staged`, and renames them into place. The folders
+    that they replace are kept under `<path>/superseded`, which nothing reads.
+
     If the layout has a column `action`, it says what the last upsert of a row's route did with it.
     """
 
@@ -205,8 +227,8 @@ class CopyOnWriteTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         super().__init__(spark, path, layout)
         self._routes = route_table.RouteTable(spark, f"{path}/current", layout.schema)
-        self._staged = f"{path}/upsert/rows"
-        self._state = storage.Location(spark, f"{path}/upsert/state")
+        self._pending = storage.Location(spark, f"{path}/_pending")
+        self._records_actions = "action" in layout.schema.names
 
     def read(self, *, routes: Sequence[str | None] | None = None) -> DataFrame:
         """The whole table, or the given routes."""
@@ -216,29 +238,63 @@ class CopyOnWriteTable(KeyedTable):
         """Replace the whole table by `rows`, one per key. Columns that they lack are null."""
         require_columns(rows, self.layout.key)
         self._record_layout()
-        self._state.write_text("replaced")
+        self._pending.write_text("")
         route_table.RouteTable.save(rows.to(self.layout.schema), self._routes.path)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge `rows` into their routes; the files of other routes stay as they are."""
+        """Merge `rows` into their routes. A route in which nothing changes keeps its files."""
         self.require_columns(rows)
         key, version = self.layout.key, self.layout.version
         incoming = latest_per_key(rows.select(*self._given_columns()), key, version)
-        self._record_layout()
-        self._swap_in_staged_routes()
+        self.finish_pending_change()
         if self._routes.is_empty():
-            self._routes.replace_routes(incoming.withColumn("action", F.lit("insert")))
+            inserted = incoming.withColumn("action", F.lit("insert")).to(self.layout.schema)
+            self._change(lambda folder: route_table.RouteTable.save(inserted, folder))
             return
-        # Swapping folders is not atomic. With the merged routes on disk first, a swap that was
-        # interrupted is simply done again by the next upsert.
         with storage.cached(incoming):
-            merged = merge(self._routes.read_routes_of(incoming), incoming, key, version)
-            storage.overwrite(merged.to(self.layout.schema), self._staged)
-        self._state.write_text("staged")
-        self._swap_in_staged_routes()
-
-    def _swap_in_staged_routes(self) -> None:
-        if self._state.read_text() == "staged":
-            staged = self.spark.read.schema(self.layout.schema).parquet(self._staged)
-            self._routes.replace_routes(staged)
-            self._state.write_text("applied")
+            # Only the stored rows of the batch's trips take part in the merge.
+            trips = broadcast_if_small(incoming.select(key[0]).distinct())
+            contested = attach(self._routes.read_routes_of(incoming), trips, key[:1], "left_semi")
+            merged = merge(contested, incoming, key, version)
+            if self._records_actions:
+                self._change(lambda folder: self._stage(folder, incoming, trips, merged))
+                return
+            with storage.cached(merged):
+                winners = merged.where("action IN ('insert', 'update')")
+                self._change(lambda folder: self._stage(folder, winners, trips, merged))
+
+    def substitute(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in place of all stored rows that match one of `groups`, whatever the versions.
+
+        `groups` has `route_id` and other key columns, and each of `rows` must match one of them.
+        """
+        self.require_columns(rows)
+        self.finish_pending_change()
+
+        def stage(folder: str) -> None:
+            self._stage(folder, groups, broadcast_if_small(groups), rows)
+            self._routes.stage_empty(folder, groups)
+
+        self._change(stage)
+
+    def finish_pending_change(self) -> None:
+        """Move in what an interrupted change had staged. Every write begins with this."""
+        if change := self._pending.read_text():
+            self._routes.promote(f"{self.path}/staged/{change}", f"{self.path}/superseded/{change}")
+            self._pending.write_text("")
+
+    def _stage(self, folder: str, routes: DataFrame, replaced: DataFrame, rows: DataFrame) -> None:
+        def keep(stored: DataFrame) -> DataFrame:
+            kept = attach(stored, replaced, replaced.columns, "left_anti")
+            return kept.withColumn("action", F.lit("untouched")) if self._records_actions else kept
+
+        # In the files, a row's exact route id is called `route`.
+        replaced = replaced.withColumnRenamed("route_id", "route")
+        self._routes.stage(folder, routes, keep, rows)
+
+    def _change(self, stage: Callable[[str], object]) -> None:
+        self._record_layout()
+        change = uuid.uuid4().hex
+        stage(f"{self.path}/staged/{change}")
+        self._pending.write_text(change)
+        self.finish_pending_change()

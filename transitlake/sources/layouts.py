@@ -18,6 +18,11 @@ def last_commit_wins(position: StructType) -> StructType:
     return struct_of(struct_of(commit_no=LONG), newest_wins(position))
 
 
+def last_poll_wins(position: StructType) -> StructType:
+    """Like `last_commit_wins` with every poll a commit of its own, so that batches play no part."""
+    return struct_of(struct_of(msg_time=TIMESTAMP, poll_id=LONG), newest_wins(position))
+
+
 NEWEST_ON_TOPIC = newest_wins(schemas.RECORD_POSITION)
 NEWEST_IN_LOG = newest_wins(schemas.LOG_POSITION)
 

@@ -37,9 +37,12 @@ def to_filed(rows: DataFrame) -> DataFrame:
 
     They are rebalanced, which gives a small route one file and splits a large one among tasks.
     """
+    return _with_folder(rows).hint("rebalance", "route_id")
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
     route = F.col("route_id")
-    filed = rows.withColumns({"route": route, "route_id": _folder_of(route)})
-    return filed.hint("rebalance", "route_id")
+    return rows.withColumns({"route": route, "route_id": _folder_of(route)})
 
 
 def from_filed(filed: DataFrame, schema: StructType) -> DataFrame:
@@ -85,8 +88,7 @@ class RouteTable:
         return cls(rows.sparkSession, path, filed.drop("route").schema)
 
     def is_empty(self) -> bool:
-        folders = storage.Location(self.spark, self.path).names()
-        return not any(name.startswith("route_id=") for name in folders)
+        return not self._route_folders(self.path)
 
     def read(self, routes: Sequence[str | None] | None = None) -> DataFrame:
         """The whole table, or the given routes, where None is the unknown route."""
@@ -94,13 +96,45 @@ class RouteTable:
         return from_filed(filed if routes is None else only_routes(filed, routes), self.schema)
 
     def read_routes_of(self, batch: DataFrame) -> DataFrame:
-        """Everything that `replace_routes` would replace when given the routes of `batch`."""
+        """The rows in the folders of the routes of `batch`."""
         return from_filed(only_folders_of(self._filed(), batch), self.schema)
 
-    def replace_routes(self, rows: DataFrame) -> None:
-        """Replace the routes that occur in `rows`; the files of other routes stay."""
-        filed = to_filed(rows.select(*self.schema.names))
-        storage.overwrite(filed, self.path, "route_id", whole_table=False)
+    def stage(
+        self,
+        folder: str,
+        routes: DataFrame,
+        keep: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+    ) -> None:
+        """Write new versions of `routes` to `folder`: what `keep` leaves, and what is `added`."""
+        filed = keep(self._filed()).unionByName(_with_folder(added.to(self.schema)))
+        rewritten = only_folders_of(filed, routes).hint("rebalance", "route_id")
+        rewritten.write.partitionBy("route_id").parquet(folder)
+
+    def stage_empty(self, folder: str, routes: DataFrame) -> None:
+        """Give each of `routes` a version in `folder`, even if no row is left of it."""
+        names = f"{folder}-names"
+        to_filed(routes.select("route_id").distinct()).write.partitionBy("route_id").parquet(names)
+        for name in self._route_folders(names):
+            storage.Location(self.spark, f"{folder}/{name}").make_folder()
+
+    def promote(self, folder: str, superseded: str) -> None:
+        """Move the staged routes into the table, and their old versions to `superseded`.
+
+        If this is interrupted, calling it again moves the rest.
+        """
+        for name in self._route_folders(folder):
+            staged, current, old = (
+                storage.Location(self.spark, f"{parent}/{name}")
+                for parent in (folder, self.path, superseded)
+            )
+            if current.exists():
+                current.move_to(old)
+            staged.move_to(current)
+
+    def _route_folders(self, parent: str) -> list[str]:
+        names = storage.Location(self.spark, parent).names()
+        return [name for name in names if name.startswith("route_id=")]
 
     def _filed(self) -> DataFrame:
         if not storage.Location(self.spark, self.path).exists():

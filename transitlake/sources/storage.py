@@ -5,13 +5,15 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from transitlake.operators.joins import attach
+
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
 
 
@@ -37,6 +39,12 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this to `target`, which must not exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"{self._path.toString()} cannot become {target._path.toString()}")
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         if not self.exists():
@@ -135,6 +143,29 @@ def save_once(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def has_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether anything but markers and unfinished writes is in the folder."""
+    return any(not name.startswith(("_", ".")) for name in Location(spark, folder).names())
+
+
+def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of all Parquet files at or below `folder`; none if it does not exist."""
+    if not Location(spark, folder).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def append_missing(rows: DataFrame, folder: str, key: Sequence[str], among: str = "true") -> None:
+    """Append the rows whose key the folder lacks, so that a repeated or resumed write adds no copy.
+
+    `among` is a condition that all of `rows` meet. Stored rows that do not meet it are not read.
+    """
+    if has_rows(rows.sparkSession, folder):
+        stored = read_folder(rows.sparkSession, folder, rows.schema).where(among)
+        rows = attach(rows, stored.select(*key), key, "left_anti")
+    rows.write.mode("append").parquet(folder)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write into `folder` finished."""
     return Location(spark, f"{folder}/_SUCCESS").exists()
@@ -152,16 +183,12 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self.path = spark, path
 
-    def has(self, batch: str) -> bool:
-        return is_complete(self._spark, f"{self.path}/{batch}")
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        save_once(rows, f"{self.path}/{batch}")
+    def append(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store the batch unless it is there already, and return what is stored of it."""
+        return save_once(rows, f"{self.path}/{batch}")
 
     def read(self, schema: StructType) -> DataFrame:
-        if not Location(self._spark, self.path).exists():
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        return read_folder(self._spark, self.path, schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

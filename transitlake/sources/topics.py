@@ -1,6 +1,5 @@
 """Topics: a Kafka topic, or a folder of Parquet records with the same columns."""
 
-import uuid
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
@@ -13,17 +12,29 @@ from transitlake.operators.ordered import KeyOrder, count_before
 from transitlake.sources import storage
 from transitlake.sources.inputs import stream_folder_tree
 
+DEFAULT_PARTITIONS = 8
+
+# An offset is the number of its segment, followed by this many bits for the place in the segment.
+_PLACE_BITS = 36
+
 
 class FolderTopic:
-    """An append-only folder with one segment per publication and gapless offsets per partition.
+    """An append-only folder with one segment per publication.
 
-    Beside the record columns it keeps `origin`, the columns that say where a message came from.
-    Like any topic it delivers at least once: rows equal in partition and offset are copies.
+    Offsets rise within a partition, have gaps, and are never used twice. Beside the record columns
+    the topic keeps `origin`, the columns that say where a message came from. It is filled either by
+    `publish` or by `republish`, not by both.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, origin: StructType | None = None, partitions: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        origin: StructType | None = None,
+        partitions: int = DEFAULT_PARTITIONS,
     ):
+        if partitions < 1:
+            raise ValueError(f"a topic needs at least one partition, not {partitions}")
         self._spark, self.path, self._partitions = spark, path.rstrip("/"), partitions
         self._schema = schemas.struct_of(schemas.TOPIC_RECORD, origin or StructType())
 
@@ -39,58 +50,51 @@ class FolderTopic:
         """Every record, from the earliest on."""
         return stream_folder_tree(self._spark, self.path, self._schema)
 
-    def publish(
-        self,
-        messages: DataFrame,
-        order: Sequence[str],
-        batch: str | None = None,
-        drop_copies: bool = False,
-    ) -> None:
+    def publish(self, messages: DataFrame, order: Sequence[str], batch: str) -> None:
         """Append `msg_key`, `msg_value` and `msg_time`, each key to one partition, in `order`.
 
-        With `drop_copies`, messages equal in `order` are published once. So is a `batch` that is
-        given again; if its first attempt was cut short, its records keep the offsets they had.
+        If the last `batch` is given again, only what its first attempt left unwritten is added.
+        No earlier segment is read.
         """
-        batch = batch or uuid.uuid4().hex
-        segments = sorted(filter(_is_segment, storage.Location(self._spark, self.path).names()))
-        if segments and segments[-1].partition("-")[2] == batch:
-            segments.pop()
-        number = int(segments[-1].partition("-")[0]) + 1 if segments else 0
+        number = self._segment_number(batch)
         folder = f"{self.path}/{number:012d}-{batch}"
-        if not storage.is_complete(self._spark, folder):
-            records = self._as_records(messages, order, self._next_offsets(segments), drop_copies)
-            records.write.mode("append").parquet(folder)
-            storage.mark_complete(self._spark, folder)
-
-    def _as_records(
-        self, messages: DataFrame, order: Sequence[str], starts: list[int], drop_copies: bool
-    ) -> DataFrame:
-        spread = F.expr(f"IF(msg_key IS NULL, xxhash64({', '.join(order)}), xxhash64(msg_key))")
-        placed = messages.withColumn("msg_partition", F.pmod(spread, self._partitions).cast("int"))
-        in_order = KeyOrder.of(placed, ["msg_partition"], order)
-        kept = in_order.distinct(placed) if drop_copies else placed
-        numbered = in_order.scan(kept, _earlier=count_before())
-        addressed = numbered.withColumns(
-            {
-                "msg_offset": F.get(F.lit(starts), "msg_partition") + F.col("_earlier"),
-                "topic": F.lit(self.path.rpartition("/")[2]),
-            }
+        if storage.is_complete(self._spark, folder):
+            return
+        # Ties are broken by content, so that a replay gives every message the same offset.
+        placed = self._placed(messages, order).withColumn("_content", F.xxhash64("msg_value"))
+        in_order = KeyOrder.of(placed, ["msg_partition"], [*order, "_content"])
+        records = in_order.scan(placed, _place=count_before()).withColumn(
+            "msg_offset", F.col("_place") + (number << _PLACE_BITS)
         )
-        return addressed.select(*self._schema.names)
+        storage.append_missing(records.to(self._schema), folder, schemas.TOPIC_POSITION.names)
+        storage.mark_complete(self._spark, folder)
 
-    def _next_offsets(self, segments: list[str]) -> list[int]:
-        """Where each partition continues. On a busy topic the last segment alone tells."""
-        last: dict[int, int] = {}
-        for recent in (segments[-1:], segments[:-1]):
-            if recent and len(last) < self._partitions:
-                paths = [f"{self.path}/{segment}" for segment in recent]
-                records = self._spark.read.schema(self._schema).parquet(*paths)
-                last = dict(records.groupBy("msg_partition").max("msg_offset").collect()) | last
-        return [last.get(partition, -1) + 1 for partition in range(self._partitions)]
+    def republish(self, messages: DataFrame, position: str) -> None:
+        """Append one message per `position` that the topic lacks, with that as its offset."""
+        placed = self._placed(messages.dropDuplicates([position]), [position])
+        records = placed.withColumn("msg_offset", F.col(position)).to(self._schema)
+        in_order = records.sortWithinPartitions("msg_partition", "msg_offset")
+        storage.append_missing(in_order, f"{self.path}/republished", ["msg_offset"])
 
+    def _placed(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+        spread = F.expr(f"IF(msg_key IS NULL, xxhash64({', '.join(order)}), xxhash64(msg_key))")
+        partition, name = F.pmod(spread, self._partitions), F.lit(self.path.rpartition("/")[2])
+        return messages.withColumns({"msg_partition": partition.cast("int"), "topic": name})
 
-def _is_segment(name: str) -> bool:
-    return name.partition("-")[0].isdigit()
+    def _segment_number(self, batch: str) -> int:
+        """The batch's number. A note of the last one outlasts the expiry of every segment."""
+        note = storage.Location(self._spark, f"{self.path}/_last_segment")
+        last = note.read_text() or max(self._segments(), default="")
+        number, _, last_batch = last.partition("-")
+        if last_batch == batch:
+            return int(number)
+        following = int(number) + 1 if number else 0
+        note.write_text(f"{following}-{batch}")
+        return following
+
+    def _segments(self) -> list[str]:
+        names = storage.Location(self._spark, self.path).names()
+        return [name for name in names if name.partition("-")[0].isdigit()]
 
 
 class KafkaTopic:
@@ -121,16 +125,13 @@ class KafkaTopic:
         """Every retained record, from the earliest on."""
         return from_kafka_columns(self._spark.readStream.load(format="kafka", **self.read_options))
 
-    def publish(
-        self,
-        messages: DataFrame,
-        order: Sequence[str],
-        batch: str | None = None,
-        drop_copies: bool = False,
-    ) -> None:
+    def publish(self, messages: DataFrame, order: Sequence[str], batch: str) -> None:
         """Send the messages. A replayed `batch` is sent again, which upserts do not notice."""
-        kept = messages.dropDuplicates(list(order)) if drop_copies else messages
-        to_kafka_columns(kept, order).write.save(format="kafka", **self.write_options)
+        to_kafka_columns(messages, order).write.save(format="kafka", **self.write_options)
+
+    def republish(self, messages: DataFrame, position: str) -> None:
+        """Send one message per `position`. Brokers cannot tell which ones they have already."""
+        self.publish(messages.dropDuplicates([position]), [position], "republished")
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -158,9 +159,12 @@ def to_kafka_columns(messages: DataFrame, order: Sequence[str]) -> DataFrame:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The feed topic at `kafka://host:port[,host:port]/name`, or else in that folder."""
+def open_topic(spark: SparkSession, location: str, partitions: int = DEFAULT_PARTITIONS) -> Topic:
+    """The feed topic at `kafka://host:port[,host:port]/name`, or else in that folder.
+
+    `partitions` concerns only publishing to a folder, and must stay the same for its lifetime.
+    """
     address = urlsplit(location)
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"))
-    return FolderTopic(spark, location, schemas.FEED_POSITION)
+    return FolderTopic(spark, location, schemas.FEED_POSITION, partitions)

@@ -1,5 +1,7 @@
 """Alerts on live delays: seriously late trips, and delays that are unusual for their stop."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,6 @@ from transitlake.operators.trips import LOG_VERSION, TRIP_KEY, dated_trips
 from transitlake.schemas import BOOLEAN, INT, LONG, STRING, struct_of
 from transitlake.sources import storage
 from transitlake.sources.keyed_tables import Layout, MergeOnReadTable
-from transitlake.streaming.dedup import once_per
 from transitlake.streaming.runner import Run
 from transitlake.thresholds import LATE_ABOVE
 
@@ -37,54 +38,96 @@ UNUSUAL_DELAY = struct_of(
 )
 
 _BASELINE_KEY = ["route_id", "stop_id"]
+_STEP_ROWS_PER_TASK = 2_000_000
 
 
 def start_delay_alerts(
     updates: DataFrame,
     alerts: storage.BatchFolder,
     state: MergeOnReadTable,
+    quarantine: storage.BatchFolder,
     run: Run,
     raise_above: int = LATE_ABOVE,
     clear_at: int = 120,
+    step_rows: int | None = None,
 ) -> StreamingQuery:
     """Raise one alert when a trip's next-stop delay passes `raise_above`; clear it at `clear_at`.
 
     The distance between the two keeps a trip near the limit from flapping. A message older than
-    one already seen is ignored. Batches must come in `seq` order; rows within them need not.
+    one already seen is ignored. Batches must come in `seq` order; rows within them need not. A new
+    row that comes after its trip has moved past its `seq` could only be judged by taking alerts
+    back, so it goes to the quarantine as `out_of_order`.
+
+    A large batch is worked through in `seq` ranges of at most `step_rows`, each saved on its own.
     """
+    spark = updates.sparkSession
+    step_rows = step_rows or _STEP_ROWS_PER_TASK * int(
+        spark.conf.get("spark.sql.shuffle.partitions")
+    )
+    received = storage.BatchFolder(spark, f"{run.checkpoint}/received")
     delays = (
         dated_trips(updates)
         .select(*TRIP_KEY, *LOG_VERSION, next_stop("arrival_delay").alias("delay"))
         .where("delay IS NOT NULL")
     )
 
-    def check(batch: DataFrame, name: str) -> None:
-        with storage.cached(_alert_levels(batch, state.read(), raise_above, clear_at)) as levels:
-            changes = levels.where("is_alerted != was_alerted").withColumn(
-                "alert", F.expr("IF(is_alerted, 'raised', 'cleared')")
-            )
+    def judge(rows: DataFrame, seen_before: DataFrame, step: str) -> None:
+        in_order = KeyOrder.of(rows, ["trip_id"], ["seq"])
+        with_state = joins.attach(in_order.thinned(rows), state.read(), ["trip_id"], "left")
+        if state.last_commit() is not None:
+            passed = with_state.where("seq <= last_seq").select(*delays.columns).distinct()
+            unseen = passed.join(seen_before, "seq", "left_anti")
+            quarantine.append(unseen.withColumn("reason", F.lit("out_of_order")), step)
+        new = with_state.where("last_seq IS NULL OR seq > last_seq")
+        with storage.cached(_alert_levels(new, in_order, raise_above, clear_at)) as levels:
             # Alerts go first: once the state has moved on, a replay could not find them again.
-            alerts.append(changes.select(*DELAY_ALERT.names), name)
-            state.append(
-                levels.groupBy("trip_id").agg(
-                    F.expr("max(seq) AS last_seq"),
-                    F.expr("max(greatest(trip_timestamp, newest_time)) AS newest_time"),
-                    F.expr("max_by(is_alerted, seq) AS alerted"),
-                )
-            )
+            alerts.append(_changes_of_level(levels), step)
+            state.append(_last_levels(levels))
+
+    def check(batch: DataFrame, name: str) -> None:
+        tagged = batch.withColumn("batch", F.lit(name)).sortWithinPartitions("seq")
+        stored = received.append(tagged, name)
+        seen_before = received.read(stored.schema).where(F.col("batch") != name)
+        for first, last in _seq_ranges(stored, step_rows):
+            step, in_range = f"{name}-{first}-{last}", F.col("seq").between(first, last)
+            done = f"{run.checkpoint}/steps/{step}"
+            if not storage.is_complete(spark, done):
+                judge(stored.where(in_range).drop("batch"), seen_before.where(in_range), step)
+                storage.mark_complete(spark, done)
 
     return run.each_batch(delays, check)
 
 
-def _alert_levels(batch: DataFrame, state: DataFrame, raise_above: int, clear_at: int) -> DataFrame:
+def _seq_ranges(rows: DataFrame, most: int) -> Iterator[tuple[int, int]]:
+    """Rising ranges that cover the rows, each with at `most` so many or with a single `seq`."""
+    count, first, last = rows.selectExpr("count(*)", "min(seq)", "max(seq)").first()
+    if count > most and first < last:
+        is_early = F.col("seq") <= (first + last) // 2
+        yield from _seq_ranges(rows.where(is_early), most)
+        yield from _seq_ranges(rows.where(~is_early), most)
+    elif count:
+        yield first, last
+
+
+def _changes_of_level(levels: DataFrame) -> DataFrame:
+    alert = F.expr("IF(is_alerted, 'raised', 'cleared')")
+    return levels.where("is_alerted != was_alerted").withColumn("alert", alert).to(DELAY_ALERT)
+
+
+def _last_levels(levels: DataFrame) -> DataFrame:
+    return levels.groupBy("trip_id").agg(
+        F.expr("max(seq) AS last_seq"),
+        F.expr("max(greatest(trip_timestamp, newest_time)) AS newest_time"),
+        F.expr("max_by(is_alerted, seq) AS alerted"),
+    )
+
+
+def _alert_levels(new: DataFrame, in_order: KeyOrder, raise_above: int, clear_at: int) -> DataFrame:
     """Each new row with whether its trip `was_alerted` before it and `is_alerted` after it.
 
     A trip's state is just its last decisive delay, so it is a running maximum and needs no loop
     over the trip's rows. A copy follows its original and changes nothing.
     """
-    in_order = KeyOrder.of(batch, ["trip_id"], ["seq"])
-    with_state = joins.attach(in_order.thinned(batch), state, ["trip_id"], "left")
-    new = with_state.where("last_seq IS NULL OR seq > last_seq")
     verdict = f"""CASE WHEN trip_timestamp < greatest(newest_time, newest_before) THEN NULL
                        WHEN delay > {raise_above} THEN true
                        WHEN delay <= {clear_at} THEN false END AS verdict"""
@@ -107,12 +150,12 @@ def delay_baselines(stops: DataFrame, percent: int = 95) -> DataFrame:
 
 
 def start_unusual_delays(
-    updates: DataFrame, stops: DataFrame, flagged: storage.BatchFolder, run: Run
+    updates: DataFrame, stops: DataFrame, folder: str, run: Run
 ) -> StreamingQuery:
-    """Append to `flagged` each message whose next-stop delay is above that stop's baseline.
+    """Append to a Parquet folder each message whose next-stop delay is above its stop's baseline.
 
     Baselines are taken from `stops` once and kept with the checkpoint, so that a resumed stream
-    judges by the same ones.
+    judges by the same ones. The folder itself is the memory of which messages were flagged.
     """
     baselines = storage.save_once(delay_baselines(stops), f"{run.checkpoint}/baselines")
     live = updates.where(named("trip_id", "route_id")).select(
@@ -122,23 +165,14 @@ def start_unusual_delays(
         next_stop("stop_id").alias("stop_id"),
         next_stop("arrival_delay").alias("arrival_delay"),
     )
-    if joins.fits_broadcast(joins.measure_bytes(baselines)):
-        # Judged first, so that only the flagged rows have to be remembered.
-        unusual = once_per(_above_baseline(live, F.broadcast(baselines)), ["seq"])
-        return run.append_to(unusual.select(*UNUSUAL_DELAY.names), flagged.path)
-
-    # A join inside a stateful stream is not adaptive. As a batch job it is, and splits hot stops.
-    def judge(batch: DataFrame, name: str) -> None:
-        if flagged.has(name):
-            # Even a batch that is already stored must be computed, to commit its state.
-            batch.count()
-        else:
-            flagged.append(_above_baseline(batch, baselines), name)
-
-    return run.each_batch(once_per(live, ["seq"]), judge)
-
-
-def _above_baseline(live: DataFrame, baselines: DataFrame) -> DataFrame:
-    # The left side's session runs the join, and that of a stateful batch has adaptivity off.
-    compared = baselines.join(live, _BASELINE_KEY)
-    return compared.where("arrival_delay > baseline_delay").select(*UNUSUAL_DELAY.names)
+    looked_up = joins.broadcast_if_small(baselines)
+
+    # As a batch job the join is adaptive, and splits hot stops if the baselines are large.
+    def judge(batch: DataFrame, _: str) -> None:
+        unusual = batch.join(looked_up, _BASELINE_KEY).where("arrival_delay > baseline_delay")
+        with storage.cached(unusual.select(*UNUSUAL_DELAY.names).distinct()) as flagged:
+            first, last = flagged.selectExpr("min(seq)", "max(seq)").first()
+            if first is not None:
+                storage.append_missing(flagged, folder, ["seq"], f"seq BETWEEN {first} AND {last}")
+
+    return run.each_batch(live, judge)

@@ -1,7 +1,7 @@
 """Pass rows on once, across batches and restarts.
 
-Keys are remembered for good, so the state grows with the stream. A session can bound it with a
-horizon such as `7 days`, counted from when a row was processed. No row is then dropped as late,
+Keys are remembered for good, so the state grows with the stream. A caller can bound it with a
+`horizon` such as `7 days`, counted from when a row was processed. No row is then dropped as late,
 but a copy that comes after the horizon is taken for a new row.
 """
 
@@ -15,21 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.streaming.runner import Run
 
-STATE_HORIZON_SETTING = "spark.transitlake.stateHorizon"
 
-
-def state_horizon(stream: DataFrame) -> str | None:
-    """How long the stream's session wants rows to be remembered; None for good."""
-    return stream.sparkSession.conf.get(STATE_HORIZON_SETTING, None)
-
-
-def once_per(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def once_per(stream: DataFrame, key: Sequence[str], horizon: str | None = None) -> DataFrame:
     """The first row of each key. Under a horizon it has a watermarked column `seen_at`.
 
     Spark's streaming deduplication shuffles every row to the task that owns its key. Copies are
     first dropped within each Arrow batch, so a flood of them does not pile up in that task.
     """
-    columns, horizon = list(key), state_horizon(stream)
+    columns = list(key)
 
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,7 +37,9 @@ def once_per(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stamped.withWatermark("seen_at", horizon).dropDuplicatesWithinWatermark(columns)
 
 
-def start_message_dedup(records: DataFrame, folder: str, run: Run) -> StreamingQuery:
+def start_message_dedup(
+    records: DataFrame, folder: str, run: Run, horizon: str | None = None
+) -> StreamingQuery:
     """Append one record per distinct value to a topic folder, dropping retries and relandings.
 
     Values are compared byte for byte, through their SHA-256, which is all that the state holds.
@@ -52,4 +47,4 @@ def start_message_dedup(records: DataFrame, folder: str, run: Run) -> StreamingQ
     digested = records.where("msg_value IS NOT NULL").selectExpr(
         "*", "unhex(sha2(msg_value, 256)) AS digest"
     )
-    return run.append_to(once_per(digested, ["digest"]).select(*records.columns), folder)
+    return run.append_to(once_per(digested, ["digest"], horizon).select(*records.columns), folder)

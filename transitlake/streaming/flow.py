@@ -8,13 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from transitlake import schemas
 from transitlake.operators.joins import attach
 from transitlake.sources import layouts
-from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable, MergeOnReadTable
+from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable, Layout, MergeOnReadTable
 from transitlake.sources.storage import BatchFolder
-from transitlake.sources.topics import open_topic
-from transitlake.streaming.ingest import start_bronze, start_silver_stops
+from transitlake.sources.topics import DEFAULT_PARTITIONS, open_topic
+from transitlake.streaming.ingest import start_bronze, start_silver_stops, start_silver_trips
 from transitlake.streaming.publish import start_publisher
 from transitlake.streaming.runner import Run
 
@@ -35,8 +37,24 @@ class Locations:
         return cls(topic, f"{folder}/bronze", f"{folder}/silver", f"{folder}/quarantine")
 
 
+@dataclass(frozen=True)
+class SilverShape:
+    """What a silver row is: the table's layout for a version, and the stream that fills it."""
+
+    layout: Callable[[StructType], Layout]
+    start: Callable[[DataFrame, KeyedTable, Run], StreamingQuery]
+
+
+PER_STOP = SilverShape(layouts.silver_stops, start_silver_stops)
+PER_TRIP = SilverShape(layouts.silver_trips, start_silver_trips)
+
+
 class Flow:
-    """Bronze and silver behind a topic, and the publisher before it if there are `polls`."""
+    """Bronze and silver behind a topic, and the publisher before it if there are `polls`.
+
+    `policy`, one of the `layouts.*_wins`, decides between the messages of a trip in both tables.
+    `max_entities` and `partitions` are the publisher's.
+    """
 
     def __init__(
         self,
@@ -44,10 +62,17 @@ class Flow:
         locations: Locations,
         polls: DataFrame | None = None,
         silver_storage: type[KeyedTable] = CopyOnWriteTable,
+        *,
+        policy: Callable[[StructType], StructType] = layouts.newest_wins,
+        shape: SilverShape = PER_STOP,
+        max_entities: int | None = None,
+        partitions: int = DEFAULT_PARTITIONS,
     ):
-        self.topic = open_topic(spark, locations.topic)
-        self.trips = MergeOnReadTable(spark, locations.bronze, layouts.bronze_trips())
-        self.stops = silver_storage(spark, locations.silver, layouts.silver_stops())
+        version = policy(schemas.RECORD_POSITION)
+        self.topic = open_topic(spark, locations.topic, partitions)
+        self.trips = MergeOnReadTable(spark, locations.bronze, layouts.bronze_trips(version))
+        self.silver = silver_storage(spark, locations.silver, shape.layout(version))
+        self._shape, self._max_entities = shape, max_entities
         self._polls = polls
         self._bad_polls = BatchFolder(spark, f"{locations.quarantine}/polls")
         self._bad_records = BatchFolder(spark, f"{locations.quarantine}/records")
@@ -65,17 +90,18 @@ class Flow:
     def current_stops(self) -> DataFrame:
         """The silver rows that stem from their trip's current message, not from an earlier one."""
         message = [*self.trips.layout.key, *self.trips.layout.version]
-        return attach(self.stops.read(), self.trips.read().select(*message), message, "left_semi")
+        return attach(self.silver.read(), self.trips.read().select(*message), message, "left_semi")
 
     def _start_publisher(self, run: Run) -> StreamingQuery:
-        return start_publisher(self._polls, self.topic, self._bad_polls, run.stage("publish"))
+        outputs = self.topic, self._bad_polls, run.stage("publish")
+        return start_publisher(self._polls, *outputs, max_entities=self._max_entities)
 
     def _start_bronze(self, run: Run) -> StreamingQuery:
         records = self.topic.read_stream()
         return start_bronze(records, self.trips, self._bad_records, run.stage("bronze"))
 
     def _start_silver(self, run: Run) -> StreamingQuery:
-        return start_silver_stops(self.trips.change_stream(), self.stops, run.stage("silver"))
+        return self._shape.start(self.trips.change_stream(), self.silver, run.stage("silver"))
 
 
 def _run_together(stages: Sequence[Callable[[Run], StreamingQuery]], run: Run) -> None:

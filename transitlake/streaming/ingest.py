@@ -71,7 +71,7 @@ def rebuild_silver_stops(bronze: MergeOnReadTable, table: CopyOnWriteTable) -> N
     if bronze.last_commit() is None:
         raise ValueError(f"{bronze.path} has no commits, so {table.path} is left as it is")
     layout = table.layout
-    rows = _stop_rows(bronze.changes().unionByName(bronze.read()), layout)
+    rows = _stop_rows(bronze.retained_changes().unionByName(bronze.read()), layout)
     table.replace(latest_per_key(rows, layout.key, layout.version))
 
 

@@ -1,9 +1,10 @@
 """The producer: feed polls in, JSON messages out."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -31,6 +32,17 @@ TIMETABLES = MessageKind(
     feed_messages.TIMETABLE_MESSAGE_FIELDS, feed_messages.timetable_messages, TIMETABLE_FORMAT
 )
 
+POLL_LOG = schemas.struct_of(
+    feed_name=schemas.STRING,
+    outcome=schemas.STRING,
+    polls=schemas.LONG,
+    messages=schemas.LONG,
+    first_polled_at=schemas.TIMESTAMP,
+    last_polled_at=schemas.TIMESTAMP,
+)
+
+_LOGGER = logging.getLogger(__name__)
+
 
 def start_publisher(
     polls: DataFrame,
@@ -42,21 +54,57 @@ def start_publisher(
 ) -> StreamingQuery:
     """Publish a message for each trip update in a stream of polls.
 
-    Failed polls and empty feeds give nothing, and undecodable snapshots go to the quarantine.
+    Failed polls and empty feeds give nothing, and undecodable snapshots go to the quarantine. Every
+    poll is accounted for in the `poll_log`, and each batch's totals also go to Python's logging.
     `max_entities` looks at only each snapshot's first entities, whatever their kind.
     """
+    log = poll_log(polls.sparkSession, run)
 
     def publish(batch: DataFrame, name: str) -> None:
         with cached(decode_polls(batch, kind.fields, max_entities)) as feeds:
-            quarantine.append(undecodable_polls(feeds), name)
-            messages = kind.format.encode(kind.from_feeds(feeds))
-            topic.publish(messages, schemas.FEED_POSITION.names, name)
+            counts = log.append(_poll_outcomes(feeds), name).groupBy("outcome").sum("polls")
+            outcomes = dict(sorted(counts.collect()))
+            if "undecodable" in outcomes:
+                quarantine.append(undecodable_polls(feeds), name)
+            if "published" in outcomes:
+                messages = kind.format.encode(kind.from_feeds(feeds))
+                topic.publish(messages, schemas.FEED_POSITION.names, name)
+        level = logging.WARNING if outcomes.keys() & {"failed", "undecodable"} else logging.INFO
+        _LOGGER.log(level, "polls of batch %s: %s", name, outcomes)
 
     topic.create()
     return run.each_batch(polls, publish)
 
 
+def poll_log(spark: SparkSession, run: Run) -> BatchFolder:
+    """Where a publisher keeps each batch's `POLL_LOG` rows, one per feed and outcome."""
+    return BatchFolder(spark, f"{run.checkpoint}/poll_log")
+
+
+def poll_totals(log: DataFrame) -> DataFrame:
+    """`POLL_LOG` rows summed up to one per feed and outcome."""
+    return log.groupBy("feed_name", "outcome").agg(
+        F.expr("sum(polls) AS polls"),
+        F.expr("sum(messages) AS messages"),
+        F.expr("min(first_polled_at) AS first_polled_at"),
+        F.expr("max(last_polled_at) AS last_polled_at"),
+    )
+
+
 def republish(updates: DataFrame, topic: Topic) -> None:
     """Refill a topic from parsed trip rows, for a replay or a new consumer, in `seq` order."""
     keyed = updates.where("trip_id IS NOT NULL").withColumn("msg_time", F.current_timestamp())
-    topic.publish(TRIP_FORMAT.encode(keyed), schemas.LOG_POSITION.names, drop_copies=True)
+    topic.republish(TRIP_FORMAT.encode(keyed), "seq")
+
+
+def _poll_outcomes(feeds: DataFrame) -> DataFrame:
+    updates = "array_size(filter(entity, item -> item.trip_update IS NOT NULL))"
+    polls = feeds.selectExpr("*", f"coalesce({updates}, 0) AS messages").selectExpr(
+        "feed_name",
+        "IF(outcome != 'ok', outcome, IF(messages > 0, 'published', 'no_trip_update')) AS outcome",
+        "1 AS polls",
+        "messages",
+        "polled_at AS first_polled_at",
+        "polled_at AS last_polled_at",
+    )
+    return poll_totals(polls)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlake import schemas
 from transitlake.functions.ids import named
 from transitlake.functions.stop_lists import next_stop, stops_ahead
-from transitlake.operators.joins import attach
 from transitlake.operators.json_messages import TRIP_FORMAT, accepted
 from transitlake.operators.trips import LOG_VERSION, TRIP_KEY, dated_trips, keyed_trips
 from transitlake.schemas import DOUBLE, INT, LONG, STRING, struct_of
@@ -34,7 +33,6 @@ TRIP_STATUS = Layout(
     struct_of(schemas.TRIP, trip_timestamp=LONG, seq=LONG, delay=INT, stops_ahead=INT),
     key=TRIP_KEY,
     version=LOG_VERSION,
-    by_route=False,
 )
 ROUTE_STATUS = Layout(
     struct_of(
@@ -52,7 +50,12 @@ ROUTE_STATUS = Layout(
 
 
 def start_delay_windows(
-    records: DataFrame, windows: MergeOnReadTable, run: Run, length: int = 900, slide: int = 300
+    records: DataFrame,
+    windows: MergeOnReadTable,
+    run: Run,
+    length: int = 900,
+    slide: int = 300,
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Follow each route's next-stop delay in sliding event-time windows, given in seconds.
 
@@ -66,7 +69,7 @@ def start_delay_windows(
     )
     sent_at = F.timestamp_seconds("trip_timestamp")
     totals = (
-        once_per(delays, record)
+        once_per(delays, record, horizon)
         .groupBy(F.window(sent_at, f"{length} seconds", f"{slide} seconds"), "route_id")
         .agg(
             F.expr("count(*) AS messages"),
@@ -84,8 +87,8 @@ def start_route_status(
 ) -> StreamingQuery:
     """Keep one status row per route, in which a trip counts with its newest message only.
 
-    `trips` holds each trip's contribution. A maximum cannot be taken back, so the routes of a
-    batch are summed up again from there instead of being adjusted.
+    `trips` holds each trip's contribution, by route. A maximum cannot be taken back, so the routes
+    of a batch are summed up again from their folders instead of being adjusted.
     """
     contributions = keyed_trips(updates).select(
         *TRIP_KEY,
@@ -96,8 +99,7 @@ def start_route_status(
 
     def refresh(batch: DataFrame, _: str) -> None:
         trips.upsert(batch)
-        touched = batch.select("route_id").distinct()
-        routes.append(_route_status(attach(trips.read(), touched, ["route_id"], "left_semi")))
+        routes.append(_route_status(trips.read_routes_of(batch)))
 
     return run.each_batch(contributions, refresh)
 

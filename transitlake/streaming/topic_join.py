@@ -15,7 +15,7 @@ from transitlake.operators.json_messages import (
     accepted,
 )
 from transitlake.schemas import INT, LONG, STRING, struct_of
-from transitlake.streaming.dedup import once_per, state_horizon
+from transitlake.streaming.dedup import once_per
 from transitlake.streaming.runner import Run
 
 MESSAGE_PAIR = struct_of(
@@ -37,18 +37,20 @@ def start_topic_join(
     folder: str,
     run: Run,
     tolerance: int = 60,
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of records of one trip whose timestamps are at most `tolerance` apart.
 
     The join key includes a time slot, so a record meets only its neighbours in time and a hot trip
-    is spread over tasks. A pair is found however late its second half is, unless the session sets
-    a state horizon.
+    is spread over tasks. A pair is found however late its second half is, unless a `horizon`
+    limits how long records are remembered.
     """
     width = 2 * tolerance + 1
     trips = _messages(
         trip_records,
         TRIP_FORMAT,
         "trip",
+        horizon,
         next_stop("stop_id").alias("next_stop_id"),
         next_stop("arrival_delay").alias("next_delay"),
     ).selectExpr("*", f"trip_timestamp div {width} AS slot")
@@ -56,6 +58,7 @@ def start_topic_join(
         timetable_records,
         TIMETABLE_FORMAT,
         "timetable",
+        horizon,
         next_stop("departure_time").alias("next_departure"),
     ).selectExpr(
         "*",
@@ -67,7 +70,7 @@ def start_topic_join(
         .withColumn("gap_seconds", F.expr("header_timestamp - trip_timestamp"))
         .where(f"abs(gap_seconds) <= {tolerance}")
     )
-    if horizon := state_horizon(trips):
+    if horizon:
         reach = f"INTERVAL '{horizon}'"
         pairs = pairs.where(f"trip_seen >= timetable_seen - {reach}")
         pairs = pairs.where(f"trip_seen <= timetable_seen + {reach}")
@@ -75,12 +78,17 @@ def start_topic_join(
 
 
 def _messages(
-    records: DataFrame, message_format: MessageFormat, side: str, *values: Column
+    records: DataFrame,
+    message_format: MessageFormat,
+    side: str,
+    horizon: str | None,
+    *values: Column,
 ) -> DataFrame:
     """Each usable record once, reduced to what the join has to remember of it."""
     record, time = schemas.TOPIC_POSITION.names, message_format.time_column
     usable = accepted(message_format.parse(records)).where(named("trip_id") & is_epoch(time))
-    return once_per(usable.select(*record, "trip_id", time, *values), record).withColumnsRenamed(
+    needed = usable.select(*record, "trip_id", time, *values)
+    return once_per(needed, record, horizon).withColumnsRenamed(
         {
             "msg_partition": f"{side}_partition",
             "msg_offset": f"{side}_offset",

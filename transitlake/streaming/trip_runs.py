@@ -36,13 +36,15 @@ RUN_SLOTS = Layout(
 )
 
 
-def start_trip_runs(updates: DataFrame, slots: MergeOnReadTable, run: Run) -> StreamingQuery:
+def start_trip_runs(
+    updates: DataFrame, slots: MergeOnReadTable, run: Run, horizon: str | None = None
+) -> StreamingQuery:
     """Keep the slot summaries of every trip up to date, counting each message once."""
     messages = dated_trips(updates).select(
         "trip_id", "route_id", *LOG_VERSION, stops_ahead().alias("stops_left")
     )
     summaries = _RUNS.slots(
-        once_per(messages, ["seq"]),
+        once_per(messages, ["seq"], horizon),
         F.count("*").alias("messages"),
         F.max(F.struct(*_LAST_MESSAGE.names)).alias("last"),
     )
