@@ -62,4 +62,5 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The other records, as they were on the topic, with the reason."""
-    return parsed.where("reason IS NOT NULL").select(*schemas.TOPIC_RECORD.names, "reason")
+    origin = [name for name in schemas.FEED_POSITION.names if name in parsed.columns]
+    return parsed.where("reason IS NOT NULL").select(*schemas.TOPIC_RECORD.names, *origin, "reason")

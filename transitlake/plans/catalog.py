@@ -13,12 +13,13 @@ from transitlake.plans import (
     network,
     publishing,
     quality,
+    repairs,
     service,
     tables,
     topics,
 )
 
-_DATA_FLOW = (publishing, ingestion, tables, live)
+_DATA_FLOW = (publishing, ingestion, tables, repairs, live)
 _REPORTS = (feeds, topics, quality, service, network, estimates)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
