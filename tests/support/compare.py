@@ -6,18 +6,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from transitlake.sources.inputs import TABLES, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

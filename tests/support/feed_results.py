@@ -1,5 +1,6 @@
 """What the jobs that decode or publish must return, worked out row by row in plain Python."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -30,6 +31,11 @@ def _time(stop: dict, event: str) -> int | None:
     return stop[event].get("time", 0) if event in stop else None
 
 
+def _event_time(seconds: int) -> str | None:
+    in_range = 0 <= seconds <= 9_999_999_999
+    return f"{datetime.fromtimestamp(seconds, UTC):%Y-%m-%d %H:%M:%S}" if in_range else None
+
+
 def _trip(update: dict) -> dict:
     return {"trip_id": "", "route_id": ""} | update.get("trip", {})
 
@@ -106,8 +112,30 @@ def feed_to_silver_end_to_end(data_dir: str) -> Iterator[tuple]:
     oldest_first = sorted(publish_all_trip_messages(data_dir), key=lambda row: (row[4], row[:2]))
     current = {(row[3] or None, row[2]): row[-1] for row in oldest_first}
     for key, message in current.items():
-        event_time = None
-        if 0 <= message["timestamp"] <= 9_999_999_999:
-            event_time = f"{datetime.fromtimestamp(message['timestamp'], UTC):%Y-%m-%d %H:%M:%S}"
+        event_time = _event_time(message["timestamp"])
         for stop in {stop["stop_id"]: stop for stop in message["stop_time_updates"]}.values():
             yield *key, stop["stop_id"], event_time, stop["arrival_delay"], stop["arrival_time"]
+
+
+def feed_to_silver_as_wired(data_dir: str) -> Iterator[tuple]:
+    polled_at = {poll["poll_id"]: poll["polled_at"] for poll in _rows(data_dir, "feed_snapshots")}
+    in_order = sorted(
+        publish_first_trip_message(data_dir), key=lambda row: (polled_at[row[0]], row[0])
+    )
+    for key, message in {(row[2] or None, row[1]): row[-1] for row in in_order}.items():
+        delays = [stop["arrival_delay"] for stop in message["stop_time_updates"]]
+        time = message["timestamp"]
+        yield *key, time, _event_time(time), len(delays), sum(delays) if delays else None
+
+
+def publisher_poll_outcomes(data_dir: str) -> Iterator[tuple]:
+    sent = Counter(poll_id for poll_id, *_ in _updates(data_dir))
+    groups = defaultdict(list)
+    for poll, summary in zip(_rows(data_dir, "feed_snapshots"), feed_snapshot_summary(data_dir)):
+        messages, outcome = sent[poll["poll_id"]], summary[2]
+        if outcome == "ok":
+            outcome = "published" if messages else "no_trip_update"
+        groups[poll["feed_name"], outcome].append((messages, poll["polled_at"]))
+    for key, polls in groups.items():
+        messages, times = zip(*polls)
+        yield *key, len(polls), sum(messages), min(times), max(times)

@@ -19,7 +19,9 @@ def assert_right_result(name: str, result: pa.Table, data_dir: str) -> None:
     if sql:
         assert_same_as_sql(result, sql, data_dir)
     if by_hand:
-        rows = tuples(result)
+        rows = tuples(
+            result.select([n for n in result.column_names if n != "processing_timestamp"])
+        )
         if "payload" in result.column_names:
             rows = [(*row[:-1], json.loads(row[-1])) for row in rows]
         assert_same_rows(rows, list(by_hand(data_dir)))

@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.support import wire
 from tests.support.compare import assert_same_as_sql
 from tests.support.frames import data_files, story, values
+from tests.support.landings import LANDINGS, land
 from transitlake import cli
+from transitlake.functions.stop_lists import delay_sum, stop_count
 from transitlake.plans import ingestion_sql
 from transitlake.plans.catalog import JOBS
 from transitlake.sources import layouts
@@ -74,9 +77,38 @@ def test_a_mistyped_bronze_folder_is_an_error_and_costs_no_data(spark, command,
     assert data_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("name, more", [("bronze", {}), ("flow", {"silver": "s"})])
+def test_backfilled_topic_files_reach_the_trip_table(
+    spark, command, awkward_dir, tmp_path, name, more
+):
+    topic = table_path(tmp_path, "trip_topic")
+    for landing in range(LANDINGS):
+        land(awkward_dir, tmp_path, landing)
+        command(name, topic=topic, bronze="b", quarantine="q", checkpoint="c", **more)
+    trips = MergeOnReadTable(spark, str(tmp_path / "b"), layouts.bronze_trips()).read()
+    result = trips.select("*", stop_count(), delay_sum()).toArrow()
+    assert_same_as_sql(result, ingestion_sql.BRONZE_TRIP_INGEST, awkward_dir)
+
+
+@pytest.mark.parametrize("policy", ["last-commit", "last-poll"])
+def test_a_flow_of_first_entities_in_which_the_later_one_wins(spark, command, tmp_path, policy):
+    (tmp_path / "polls/feed").mkdir(parents=True)
+    choices = ("--max-entities=1", f"--policy={policy}", "--shape=trips", "--partitions=1")
+    folders = {"topic": "t", "bronze": "b", "silver": "s", "quarantine": "q", "checkpoint": "c"}
+    for poll_id, time in enumerate((200, 100)):
+        updates = [{"trip": {"trip_id": trip}, "timestamp": time} for trip in ("first", "second")]
+        feed = wire.encode({"entity": [{"trip_update": update} for update in updates]})
+        (tmp_path / f"polls/feed/{poll_id}.pb").write_bytes(feed)
+        command("flow", *choices, f"--poll-files={tmp_path / 'polls'}", **folders)
+    silver = spark.read.parquet(str(tmp_path / "s/current"))
+    assert values(silver, "trip_id", "trip_timestamp", "stop_time_updates") == [("first", 100, [])]
+
+
 def test_timetable(spark, command, awkward_dir, tmp_path):
-    topic = table_path(awkward_dir, "timetable_topic")
-    command("timetable", topic=topic, table="table", quarantine="bad", checkpoint="run")
+    topic = table_path(tmp_path, "timetable_topic")
+    for landing in range(LANDINGS):
+        land(awkward_dir, tmp_path, landing)
+        command("timetable", topic=topic, table="table", quarantine="bad", checkpoint="run")
     table = spark.read.parquet(str(tmp_path / "table/current"))
     exact = table.withColumn("route_id", table.route)
     assert_same_as_sql(exact.toArrow(), ingestion_sql.TIMETABLE_INGEST, awkward_dir)

@@ -1,20 +1,21 @@
 """Streams reach the same result however their input is batched, stopped and replayed."""
 
-import os
 import shutil
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import wire
-from tests.support.awkward_tables import write_rows
-from tests.support.frames import data_files, story, values
+from tests.support.awkward_tables import write_rows, write_tables
+from tests.support.frames import data_files, frame, spoil, story, values
 from tests.support.jobs import assert_right_result, selected_jobs
+from tests.support.landings import LANDINGS, land
 from transitlake import schemas
 from transitlake.operators import joins
 from transitlake.plans import ingestion, live, publishing
@@ -28,8 +29,8 @@ from transitlake.sources.inputs import (
     table_path,
 )
 from transitlake.sources.keyed_tables import CopyOnWriteTable, MergeOnReadTable
-from transitlake.streaming import ingest
-from transitlake.streaming.dedup import STATE_HORIZON_SETTING
+from transitlake.sources.storage import BatchFolder
+from transitlake.streaming import alerts, ingest, route_monitors, trip_runs
 from transitlake.streaming.flow import Flow, Locations
 from transitlake.streaming.runner import Run
 from transitlake.streaming.topic_join import start_topic_join
@@ -37,28 +38,8 @@ from transitlake.streaming.topic_join import start_topic_join
 STREAMS = [
     name
     for name, job in JOBS.items()
-    if job.__module__ in (ingestion.__name__, live.__name__) or name.startswith("publish_")
-]
-LANDINGS = 2
-
-
-def land(source: str, target: Path, landing: int) -> None:
-    """Copy one share of each streamed table, and the stop table once.
-
-    Polls and records come in any order. Updates come by `seq`, with all earlier ones again.
-    """
-    for name in ("feed_snapshots", "trip_topic", "timetable_topic", "trip_updates", "stored_stops"):
-        rows = pq.read_table(table_path(source, name))
-        if name == "trip_updates":
-            rows = rows.sort_by("seq")
-            rows = rows.slice(0, len(rows) * (landing + 2) // (LANDINGS + 1))
-        elif name != "stored_stops":
-            rows = rows.take(list(range(landing, len(rows), LANDINGS)))
-        elif landing > 0:
-            continue
-        folder = Path(table_path(target, name))
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"landing-{landing}.parquet")
+    if job.__module__ in (ingestion.__name__, live.__name__) or name.startswith("publish")
+] + ["quarantine_replay"]
 
 
 def forget_last_commits(work: Path) -> None:
@@ -147,12 +128,69 @@ def test_a_key_column_missing_from_the_files_is_not_read_as_null(spark, tmp_path
         JOBS[job](spark, str(tmp_path))
 
 
-def test_baselines_too_large_to_broadcast_give_the_same_flags(
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+def test_a_plain_read_finds_the_same_flags_whatever_the_size_of_the_baselines(
+    spark, awkward_dir, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    run_interrupted(spark, "stream_unusual_delays", awkward_dir, tmp_path)
+    flagged = spark.read.schema(alerts.UNUSUAL_DELAY).parquet(str(tmp_path / "work/unusual_delays"))
+    assert_right_result("stream_unusual_delays", flagged.toArrow(), awkward_dir)
+
+
+def test_a_row_that_its_trip_has_passed_is_quarantined_unless_it_is_a_copy(spark, tmp_path):
+    for landing in ([5], [3, 3, 5, 6]):
+        rows = [(seq, 0, "T", "R", seq, [("S", 400 * (seq % 2), 9)]) for seq in landing]
+        folder = table_path(tmp_path, "trip_updates")
+        frame(spark, schemas.TRIP_UPDATE, rows).write.mode("append").parquet(folder)
+        result = live.stream_delay_alerts(spark, str(tmp_path), str(tmp_path / "work"))
+    assert values(result, "seq", "alert") == [(5, "raised"), (6, "cleared")]
+    held = spark.read.parquet(str(tmp_path / "work/quarantine"), recursiveFileLookup=True)
+    assert values(held, "seq", "reason") == [(3, "out_of_order")]
+
+
+def test_a_backlog_of_alerts_resumes_after_its_last_finished_range(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    result = run_interrupted(spark, "stream_unusual_delays", awkward_dir, tmp_path)
-    assert_right_result("stream_unusual_delays", result, awkward_dir)
+    output, quarantine = (BatchFolder(spark, str(tmp_path / name)) for name in ("alerts", "bad"))
+    state = MergeOnReadTable(spark, str(tmp_path / "state"), alerts.ALERT_STATE)
+    append = state.append
+
+    def run() -> None:
+        updates = stream_table(spark, awkward_dir, "trip_updates", split_backlog=False)
+        arguments = updates, output, state, quarantine, Run(str(tmp_path / "run"))
+        alerts.start_delay_alerts(*arguments, step_rows=100).awaitTermination()
+
+    def fail_in_second_range(rows) -> None:
+        if state.last_commit() is not None:
+            raise InterruptedError
+        append(rows)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(state, "append", fail_in_second_range)
+        run()
+    run()
+    assert state.last_commit() + 1 == len(list((tmp_path / "alerts").iterdir())) > 1
+    assert_right_result(
+        "stream_delay_alerts", output.read(alerts.DELAY_ALERT).toArrow(), awkward_dir
+    )
+
+
+def test_route_status_reads_only_the_routes_of_a_batch(spark, tmp_path):
+    story(spark, 0, 1).write.parquet(table_path(tmp_path, "trip_updates"))
+    live.stream_route_status(spark, str(tmp_path), str(tmp_path / "work"))
+    spoil(tmp_path / "work/trip_status", unless="route_id=A/")
+    story(spark, 2).write.mode("append").parquet(table_path(tmp_path, "trip_updates"))
+    status = live.stream_route_status(spark, str(tmp_path), str(tmp_path / "work"))
+    assert dict(values(status, "route_id", "max_delay")) == {"A": 10, "C": 2, "E": None, None: 3}
+
+
+def test_a_dead_feed_is_logged_although_nothing_is_published(spark, tmp_path, caplog):
+    timeout = {"poll_id": 1, "feed_name": "F", "polled_at": datetime(2025, 1, 1, tzinfo=UTC)}
+    data_dir = write_tables(tmp_path, feed_snapshots=[timeout])
+    totals = publishing.publisher_poll_outcomes(spark, data_dir)
+    assert values(totals, "outcome", "polls", "messages") == [("failed", 1, 0)]
+    assert "{'failed': 1}" in caplog.text
 
 
 def test_dedup_passes_on_whole_records_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
@@ -162,24 +200,34 @@ def test_dedup_passes_on_whole_records_and_leaves_the_session_alone(spark, awkwa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("job", ["stream_route_delay_windows", "stream_trip_runs"])
-def test_a_state_horizon_drops_no_late_row(spark, awkward_dir, job):
-    session = spark.newSession()
-    session.conf.set(STATE_HORIZON_SETTING, "1 hour")
+def test_a_state_horizon_drops_no_late_row(spark, awkward_dir, tmp_path):
+    session, run = spark.newSession(), Run(str(tmp_path / "run"))
     session.conf.set(MAX_BATCH_BYTES_SETTING, "1")
-    assert_right_result(job, JOBS[job](session, awkward_dir).toArrow(), awkward_dir)
+    records, updates = (
+        stream_table(session, awkward_dir, x) for x in ("trip_topic", "trip_updates")
+    )
+    windows = MergeOnReadTable(session, str(tmp_path / "windows"), route_monitors.DELAY_WINDOWS)
+    slots = MergeOnReadTable(session, str(tmp_path / "slots"), trip_runs.RUN_SLOTS)
+    for query in (
+        route_monitors.start_delay_windows(records, windows, run.stage("one"), horizon="1 hour"),
+        trip_runs.start_trip_runs(updates, slots, run.stage("two"), horizon="1 hour"),
+    ):
+        query.awaitTermination()
+    assert_right_result("stream_route_delay_windows", windows.read().toArrow(), awkward_dir)
+    assert_right_result("stream_trip_runs", trip_runs.read_trip_runs(slots).toArrow(), awkward_dir)
 
 
 def test_a_state_horizon_empties_the_state_of_the_join(spark, awkward_dir, tmp_path):
     session, data, folder = spark.newSession(), tmp_path / "data", str(tmp_path / "pairs")
-    session.conf.set(STATE_HORIZON_SETTING, "1 millisecond")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     shutil.copytree(awkward_dir, data)
     names = ("trip_topic", "timetable_topic")
 
     def rows_in_state() -> int:
         topics = [stream_table(session, str(data), name) for name in names]
-        query = start_topic_join(*topics, folder, Run(str(tmp_path / "run")))
+        query = start_topic_join(
+            *topics, folder, Run(str(tmp_path / "run")), horizon="1 millisecond"
+        )
         query.awaitTermination()
         return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
 
@@ -193,16 +241,6 @@ def test_a_state_horizon_empties_the_state_of_the_join(spark, awkward_dir, tmp_p
     assert_right_result("stream_trip_timetable_join", pairs, awkward_dir)
 
 
-def test_a_backfilled_file_with_an_old_date_is_not_skipped(spark, awkward_dir, tmp_path):
-    data, work = tmp_path / "data", str(tmp_path / "work")
-    land(awkward_dir, data, 0)
-    ingestion.bronze_trip_ingest(spark, str(data), work)
-    land(awkward_dir, data, 1)
-    os.utime(Path(table_path(data, "trip_topic"), "landing-1.parquet"), (1, 1))
-    result = ingestion.bronze_trip_ingest(spark, str(data), work).toArrow()
-    assert_right_result("bronze_trip_ingest", result, awkward_dir)
-
-
 def test_two_feeds_may_save_polls_under_the_same_number(spark, tmp_path):
     for feed in ("one", "two"):
         update = {"trip": {"trip_id": "T", "route_id": feed}}

@@ -1,6 +1,7 @@
 """Tables and topics on disk: what they keep, what they leave alone, and how they recover."""
 
 import shutil
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,9 +11,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support.awkward_tables import ROUTES, write_tables
-from tests.support.frames import data_files, frame, story, values
+from tests.support.frames import data_files, frame, spoil, story, values
+from tests.support.jobs import assert_right_result
 from transitlake import schemas
 from transitlake.operators.trips import keyed_trips
+from transitlake.plans.repairs import future_version_repair, quarantine_replay
 from transitlake.plans.tables import stop_table_expiry
 from transitlake.sources import layouts, route_table, storage, topics
 from transitlake.sources.change_log import ChangeLog
@@ -28,13 +31,6 @@ def upsert_batches(table, *batches: int) -> None:
         table.upsert(keyed_trips(story(table.spark, batch)))
 
 
-def spoil(folder: Path, unless: str) -> None:
-    """Fill other files with made-up bytes, so that a read which opens one of them fails."""
-    for name in data_files(folder):
-        if unless not in name:
-            (folder / name).write_bytes(b"not parquet")
-
-
 def test_route_ids_come_back_exactly(spark, tmp_path):
     routes = [*ROUTES, "a=b", "..", " ", "x._COPYING_", "new\nline", "*", "\\"]
     rows = frame(spark, "route_id string, n int", [(route, n) for n, route in enumerate(routes)])
@@ -117,6 +113,9 @@ def test_a_state_whose_commits_were_expired_is_an_error_and_not_a_guess(spark, t
     assert values(table.read(), "seq") == FINAL
     with pytest.raises(AnalysisException, match="commit=0"):
         table.read(as_of=1)
+    with pytest.raises(AnalysisException, match="commit=0"):
+        table.changes()
+    assert values(table.retained_changes(), "seq") == values(table.changes(after=0), "seq")
 
 
 def test_a_replay_completes_a_half_written_commit(spark, tmp_path):
@@ -142,37 +141,96 @@ def test_untouched_routes_keep_their_files(spark, tmp_path, monkeypatch, max_lis
     assert values(table.read(), "seq") == FINAL
 
 
-def test_a_route_lost_in_an_interrupted_swap_comes_back(spark, tmp_path, monkeypatch):
+def test_an_upsert_writes_once_and_leaves_routes_with_only_stale_rows(spark, tmp_path):
     table = CopyOnWriteTable(spark, str(tmp_path), TRIPS)
     upsert_batches(table, 0)
+    before = {Path(name).parts[-2:] for name in data_files(tmp_path)}
+    table.upsert(story(spark).where("seq IN (7, 8)"))
+    written = [name for name in data_files(tmp_path) if Path(name).parts[-2:] not in before]
+    assert [str(Path(name).parent) for name in written] == ["current/route_id=C"]
+    assert values(table.read(), "seq") == [2, 4, 5, 8]
 
-    def lose_a_route(*_):
-        shutil.rmtree(tmp_path / "current/route_id=C")
-        raise InterruptedError
+
+@contextmanager
+def stopped_before_moving_into(folder: str, monkeypatch):
+    """Interrupts a swap just when a route's old folder is gone and its new one not there."""
+    move = storage.Location.move_to
+
+    def move_or_stop(source, target):
+        if folder in target._path.toString():
+            raise InterruptedError
+        move(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(RouteTable, "replace_routes", lose_a_route)
-        upsert_batches(table, 1)
+        patch.setattr(storage.Location, "move_to", move_or_stop)
+        yield
+
+
+def test_a_route_lost_in_an_interrupted_swap_comes_back(spark, tmp_path, monkeypatch):
+    upsert_batches(CopyOnWriteTable(spark, str(tmp_path), TRIPS), 0)
+    with stopped_before_moving_into("current/route_id=C", monkeypatch):
+        upsert_batches(CopyOnWriteTable(spark, str(tmp_path), TRIPS), 1)
+    assert not (tmp_path / "current/route_id=C").exists()
+    table = CopyOnWriteTable(spark, str(tmp_path), TRIPS)
     upsert_batches(table, 1, 2)
     assert values(table.read(), "seq") == FINAL
 
 
-def test_a_replaced_table_forgets_an_interrupted_swap(spark, tmp_path):
+def test_a_replaced_table_forgets_an_interrupted_swap(spark, tmp_path, monkeypatch):
     table = CopyOnWriteTable(spark, str(tmp_path), TRIPS)
-    upsert_batches(table, 0, 1)
-    storage.Location(spark, str(tmp_path / "upsert/state")).write_text("staged")
+    upsert_batches(table, 0)
+    with stopped_before_moving_into("current/", monkeypatch):
+        upsert_batches(table, 1)
     table.replace(story(spark, 2))
     upsert_batches(table, 2)
     assert values(table.read(), "seq") == [11]
 
 
-def test_writing_a_commit_again_does_not_duplicate_it(spark, tmp_path):
-    log = ChangeLog(spark, str(tmp_path), schemas.TRIP_UPDATE)
-    log.write(story(spark, 0, 1))
-    log.write(story(spark, 1, 2))
-    assert values(log.read(), "seq") == list(range(1, 12))
+def test_substituted_keys_accept_older_rows_and_a_route_may_end_up_empty(spark, tmp_path):
+    table = CopyOnWriteTable(spark, str(tmp_path), TRIPS)
+    upsert_batches(table, 0)
+    untouched = data_files(tmp_path / "current/route_id=E")
+    keys = frame(spark, schemas.TRIP, [("T1", "A"), ("T2", "C")])
+    table.substitute(keys, story(spark).where("seq = 1"))
+    assert values(table.read(), "seq") == [1, 5]
+    assert data_files(tmp_path / "current/route_id=E") == untouched
+    table.upsert(story(spark).where("seq IN (3, 7)"))
+    assert values(table.read(), "seq") == [3, 5, 7]
+
+
+def test_an_interrupted_repair_is_finished_and_a_further_one_changes_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    future_version_repair(spark, awkward_dir, str(tmp_path), max_lead=2**63 - 2**32)
+    for table in ("stops", "trips"):
+        with stopped_before_moving_into(f"{table}/current/", monkeypatch):
+            future_version_repair(spark, awkward_dir, str(tmp_path))
+    future_version_repair(spark, awkward_dir, str(tmp_path))
+    before = data_files(tmp_path)
+    result = future_version_repair(spark, awkward_dir, str(tmp_path)).toArrow()
+    assert_right_result("future_version_repair", result, awkward_dir)
+    assert data_files(tmp_path) == before
+
+
+def test_a_second_replay_of_the_quarantine_writes_nothing(spark, awkward_dir, tmp_path):
+    quarantine_replay(spark, awkward_dir, str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    quarantine_replay(spark, awkward_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_the_change_log_adds_only_new_commits_unless_an_old_one_grew(spark, tmp_path):
+    log, updates = ChangeLog(spark, str(tmp_path)), keyed_trips(story(spark))
+    log.catch_up(updates.where("batch_no < 2 AND seq != 2"))
+    before = data_files(tmp_path)
+    for _ in range(2):
+        log.catch_up(updates.where("seq != 2"))
+        assert [Path(name).parts[0] for name in data_files(tmp_path) ^ before] == ["batch_no=2"]
+    assert values(log.read(after=1), "seq", "previous_seq") == [(11, 7)]
+    log.catch_up(updates)
+    assert values(log.read(), "seq") == [2, 4, 5, 8, 9, 10, 11]
     spoil(tmp_path, unless="batch_no=2/")
-    assert values(log.read(after=1), "seq") == [11]
+    assert values(log.read(after=1), "seq", "previous_seq") == [(11, 2)]
 
 
 def test_a_table_is_replaced_but_another_folder_is_not(spark, tmp_path):
@@ -183,7 +241,7 @@ def test_a_table_is_replaced_but_another_folder_is_not(spark, tmp_path):
     assert data_files(tmp_path / "table")
 
 
-def test_each_expiry_adds_to_the_archive_and_a_rerun_does_not(spark, tmp_path):
+def test_each_expiry_adds_to_the_archive_and_a_rerun_only_what_it_lacks(spark, tmp_path):
     def expire(**written_on: int) -> list:
         stops = [
             {"trip_id": trip, "processing_timestamp": datetime(2025, 1, day, tzinfo=UTC)}
@@ -197,6 +255,8 @@ def test_each_expiry_adds_to_the_archive_and_a_rerun_does_not(spark, tmp_path):
     for _ in range(2):
         assert expire(second=2, third=3, fourth=4) == [(2, 1)]
     assert values(spark.read.parquet(str(tmp_path / "archive")), "trip_id") == ["first", "second"]
+    assert expire(backfilled=1, second=2, third=3, fourth=4) == [(2, 2)]
+    assert expire(backfilled=1, second=4, third=3, fourth=4) == [(3, 1)]
 
 
 def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(spark):
@@ -212,25 +272,47 @@ def messages(spark, numbers):
     return frame(spark, "seq long, msg_key binary, msg_value binary, msg_time timestamp", rows)
 
 
-def test_a_key_stays_in_one_partition_with_gapless_offsets_in_order(strained, tmp_path):
-    topic = topics.FolderTopic(strained, str(tmp_path), schemas.LOG_POSITION, partitions=3)
-    for numbers in ([*reversed(range(60)), 5], [60], [], range(61, 90)):
-        topic.publish(messages(strained, numbers), ["seq"], drop_copies=True)
+def assert_each_once_and_in_order(topic, numbers) -> None:
     records = topic.read().toPandas().sort_values("seq")
-    assert list(records.seq) == list(range(90))
+    assert list(records.seq) == list(numbers)
     assert (records.groupby("msg_key").msg_partition.nunique() == 1).all()
-    assert list(records.msg_offset) == list(records.groupby("msg_partition").cumcount())
+    assert (records.groupby("msg_partition").msg_offset.diff().dropna() > 0).all()
+
+
+def test_a_key_stays_in_one_partition_with_rising_offsets(strained, tmp_path):
+    topic = topics.FolderTopic(strained, str(tmp_path), schemas.LOG_POSITION, partitions=3)
+    for batch, numbers in enumerate((reversed(range(60)), [60], [], range(61, 90))):
+        topic.publish(messages(strained, numbers), ["seq"], f"batch-{batch}")
+    assert_each_once_and_in_order(topic, range(90))
+
 
+def test_a_replayed_publication_adds_only_what_is_missing(strained, tmp_path):
+    topic = topics.FolderTopic(strained, str(tmp_path), schemas.LOG_POSITION)
+    topic.publish(messages(strained, range(10)), ["seq"], "first")
+    for lost in ([], [], ["_SUCCESS"], ["_SUCCESS", "part-*"]):
+        for pattern in lost:
+            max(tmp_path.glob(f"*-second/{pattern}")).unlink()
+        topic.publish(messages(strained, range(10, 20)), ["seq"], "second")
+        assert_each_once_and_in_order(topic, range(20))
 
-def test_a_replayed_publication_adds_at_most_copies(spark, tmp_path):
+
+def test_publishing_reads_no_segment_and_reuses_no_offset_after_an_expiry(spark, tmp_path):
     topic = topics.FolderTopic(spark, str(tmp_path), schemas.LOG_POSITION)
-    topic.publish(messages(spark, range(10)), ["seq"], "first")
-    for _ in range(2):
-        topic.publish(messages(spark, range(10, 20)), ["seq"], "second")
-    assert topic.read().count() == 20
-    next(tmp_path.glob("*-second/_SUCCESS")).unlink()
-    topic.publish(messages(spark, range(10, 20)), ["seq"], "second")
-    assert topic.read().distinct().count() == 20
+    used = []
+    for batch in ("first", "second", "third"):
+        topic.publish(messages(spark, [0]), ["seq"], batch)
+        used += values(spark.read.parquet(str(tmp_path / f"*-{batch}")), "msg_offset")
+        spoil(tmp_path, unless="nothing")
+        for segment in tmp_path.glob("0*") if batch == "second" else []:
+            shutil.rmtree(segment)
+    assert used == sorted(set(used))
+
+
+def test_republishing_adds_only_what_the_topic_lacks(spark, tmp_path):
+    topic = topics.FolderTopic(spark, str(tmp_path), schemas.LOG_POSITION)
+    for numbers in ([9, 5, 5, 7], [5, 7, 9], range(12)):
+        topic.republish(messages(spark, numbers), "seq")
+    assert_each_once_and_in_order(topic, range(12))
 
 
 def test_kafka_topics_get_their_options_and_columns(spark):
