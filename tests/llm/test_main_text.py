@@ -24,6 +24,13 @@ LAYOUTS = {
         <div class="ad">{NOISE}</div></div><div id="comments">{f"<p>{NOISE}</p>" * 9}</div>""",
     "unnamed": f"""<div>{MENU}</div><div><b>Sale</b> <i>now on</i></div><div>{BODY}</div>
         <div>{MENU}</div><div>Printed <a href="/">here</a> in 2020</div>""",
+    "meaningless names": f"""<div class="k1"><p>{NOISE}</p><a href="/">OK</a></div>{MENU}
+        <div class="k2">{BODY}<div><a href="/buy">Buy now</a></div></div>
+        <div class="k3"><h3>Replies</h3>{f"<p><b>reader</b> {NOISE}</p>" * 3}</div>""",
+    "headline apart": f"""<div>{MENU}<h1>More ferries</h1><div class="t"><p>{FIRST}<p>Really.</div>
+        <div class="u"><p>{NOISE[:90]}<p>Go</div><div class="t"><p>{SECOND}<p>End.</div></div>""",
+    "content within article": f"""<main><article><h1>More ferries</h1><div class="entry-content">
+        {BODY.partition("</h1>")[2]}</div></article>{f"<p>{NOISE}</p>" * 5}</main>""",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><small>Imprint</small></table>",
     "wrapped in a form": f"<form><div class='menu'>{MENU}</div><div>{BODY}</div></form>",
     "misleading wrapper": f"<body class='sidebar'><div class='nav-open'>{BODY}</div></body>",

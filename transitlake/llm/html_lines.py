@@ -54,12 +54,13 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element, with what it inherits from those around it, and the lines `first` to `end` in it.
 
-    `suspect` is the innermost form or element named like furniture, `article` the innermost one
-    that is declared as content, and `container` the innermost one that can hold a region.
+    `suspect` is the innermost form or element named like furniture, `article` the one that is
+    declared as content, and `container` the innermost one that can hold a region.
     """
 
     tag: str
     parent: "Element | None" = None
+    classes: str | None = None
     is_invisible: bool = False
     is_furniture: bool = False
     is_link: bool = False
@@ -169,6 +170,7 @@ def _element(tag: str, attrs: dict[str, str | None], parent: Element, first: int
     element = Element(
         tag,
         parent,
+        attrs.get("class"),
         is_invisible=parent.is_invisible or tag in _INVISIBLE,
         is_link=parent.is_link or (tag == "a" and "href" in attrs),
         first=first,
@@ -193,6 +195,7 @@ def _element(tag: str, attrs: dict[str, str | None], parent: Element, first: int
     element.in_article_header = parent.in_article_header or heads_article
     element.is_furniture = parent.is_furniture or (is_furniture and not heads_article)
     element.suspect = element if is_suspect and not heads_article else parent.suspect
-    element.article = element if is_article else parent.article
+    is_part = tag != "article" and parent.article is not None and parent.article.tag != "main"
+    element.article = element if is_article and not is_part else parent.article
     element.container = element if tag in _CONTAINERS else parent.container
     return element

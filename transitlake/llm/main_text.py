@@ -2,13 +2,14 @@
 
 Each line's characters are divided by its tags. Link text counts as markup, and so does what the
 page itself marks as a menu, advert, form or comment. The ratios are smoothed with a Gaussian kernel
-and clustered into a dense and a sparse group. The elements that hold the bulk of the dense lines
-are the content regions, and they are taken whole, so that a short paragraph or a headline is not
-lost.
+and clustered into a dense and a sparse group. The element that holds the most dense text is the
+content region, along with others of its kind beside it. Regions are taken whole and with their
+headline, so that no short paragraph is lost.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,14 @@ _SIGMA_LINES = 1.0
 _RADIUS = 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / _SIGMA_LINES) ** 2)
 
-# A further region needs this share of the dense text of the largest one.
+# A region's dense text counts this much more if it has the headline, and again if it is an article.
+_LANDMARK_WEIGHT = 4
+_HEADLINE_REACH_LINES = 3
 _MIN_REGION_SHARE = 0.25
 
+_MAX_PLAIN_SHARE_OF_LINKS = 0.2
+_TAGS_OF_SEVERAL_LINKS = 8
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of `page_id`, `url` and `html`: the first two, the `text` and its `n_chars`.
@@ -48,7 +54,8 @@ def main_text(html: str | None) -> str:
         return ""
     density = smooth(np.log1p(characters / [line.tags for line in lines]))
     threshold = min(cluster_threshold(density), density[characters > 0].max())
-    selected = _content_regions(lines, characters * (density >= threshold)) & eligible
+    headlines = [at for at in np.flatnonzero(eligible) if lines[at].element.tag == "h1"]
+    selected = _content_regions(lines, characters * (density >= threshold), headlines) & eligible
     return "\n\n".join(lines[at].text for at in np.flatnonzero(selected & ~_in_link_list(lines)))
 
 
@@ -96,16 +103,29 @@ def _is_landmark(element: Element) -> bool:
     return element.tag == "h1" or (element.article is not None and element.article.tag == "main")
 
 
-def _content_regions(lines: Sequence[Line], dense_characters: np.ndarray) -> np.ndarray:
-    """The lines of the elements that hold a fair share of the dense text."""
+def _content_regions(
+    lines: Sequence[Line], dense_characters: np.ndarray, headlines: Sequence[int]
+) -> np.ndarray:
+    """The lines of the weightiest region, of its continuations and of its headline."""
     weights: Counter[Element] = Counter()
     for at in np.flatnonzero(dense_characters):
         weights[_region_of(lines[at].element)] += dense_characters[at]
-    least = _MIN_REGION_SHARE * max(weights.values())
-    selected = np.zeros(len(lines), bool)
-    for region, weight in weights.items():
-        if weight >= least:
+    headed = {_region_of(lines[at].element) for at in headlines}
+    headline_above = {at + n + 1: at for at in headlines for n in range(_HEADLINE_REACH_LINES)}
+
+    def prominence(region: Element) -> int:
+        landmarks = (region in headed or region.first in headline_above) + (region.tag == "article")
+        return weights[region] * _LANDMARK_WEIGHT**landmarks
+
+    main, selected = max(weights, key=prominence), np.zeros(len(lines), bool)
+    kind = attrgetter("parent", "tag", "classes")
+    is_telling = main.classes is not None or main.tag == "section"
+    least = 0 if is_telling else _MIN_REGION_SHARE * prominence(main)
+    for region in weights:
+        if kind(region) == kind(main) and prominence(region) >= least:
             selected[region.first : region.end] = True
+    if main not in headed and (start := int(selected.argmax())) in headline_above:
+        selected[headline_above[start] : start] = True
     return selected
 
 
@@ -118,13 +138,13 @@ def _region_of(element: Element) -> Element:
 
 
 def _in_link_list(lines: Sequence[Line]) -> np.ndarray:
-    """Lines of little but links that come in a row or hold several. One alone is a source."""
-    is_links = [
-        5 * line.plain_characters < len(line.text) and not line.is_heading for line in lines
-    ]
-    padded = np.array([False, *is_links, False])
-    has_several = np.array([line.tags >= 8 for line in lines])
-    return padded[1:-1] & (padded[:-2] | padded[2:] | has_several)
+    """Lines of little but links. A paragraph of one link that stands alone is a source instead."""
+    is_links, is_box = np.zeros(len(lines) + 2, bool), np.zeros(len(lines), bool)
+    for at, line in enumerate(lines):
+        if line.plain_characters < _MAX_PLAIN_SHARE_OF_LINKS * len(line.text):
+            is_links[at + 1] = not line.is_heading
+            is_box[at] = line.tags >= _TAGS_OF_SEVERAL_LINKS or line.element.tag == "div"
+    return is_links[1:-1] & (is_links[:-2] | is_links[2:] | is_box)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
