@@ -17,7 +17,7 @@ from transitlake.llm.surrogates import replace_entities
 from transitlake.llm.tables import read_table, read_texts
 from transitlake.llm.tokenizer_files import TokenizerFile
 from transitlake.llm.toxicity import drop_toxic, fit_toxicity, label_texts
-from transitlake.sources.storage import save_table, work_folder
+from transitlake.sources.storage import work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored under `work_dir`."""
+    """Apply the stages to the folder's documents. Each result is stored in a new `work_dir`."""
     docs, folder = read_texts(spark, sf_dir), work_folder(spark, work_dir)
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
