@@ -87,8 +87,9 @@ def mentions(docs: DataFrame) -> DataFrame:
     carries the document's `names`.
     """
     words = F.flatten(F.transform(_matches("text", F.lit(_PERSON)), lambda x: F.split(x, r"\.? ")))
+    before_their_prefixes = F.sort_array(F.array_except(words, F.lit(TITLES)), asc=False)
     # A generator keeps Spark from copying the search for names into the filter that follows it.
-    names = F.explode(F.array(F.array_join(F.array_except(words, F.lit(TITLES)), "|")))
+    names = F.explode(F.array(F.array_join(before_their_prefixes, "|")))
     suspects = docs.select("doc_id", "text", names.alias("names")).where(
         (F.col("names") != "") | F.col("text").rlike(_MAY_HOLD_IDENTIFIER)
     )
