@@ -296,6 +296,12 @@ def test_a_replayed_publication_adds_only_what_is_missing(strained, tmp_path):
         assert_each_once_and_in_order(topic, range(20))
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, tmp_path):
+    story(spark).write.parquet(str(tmp_path / "_temporary/0/task_202501010000_0000_m_000000"))
+    storage.append_missing(story(spark), str(tmp_path), ["seq"])
+    assert values(spark.read.parquet(str(tmp_path)), "seq") == values(story(spark), "seq")
+
+
 def test_publishing_reads_no_segment_and_reuses_no_offset_after_an_expiry(spark, tmp_path):
     topic = topics.FolderTopic(spark, str(tmp_path), schemas.LOG_POSITION)
     used = []

@@ -163,7 +163,9 @@ def append_missing(rows: DataFrame, folder: str, key: Sequence[str], among: str
     if has_rows(rows.sparkSession, folder):
         stored = read_folder(rows.sparkSession, folder, rows.schema).where(among)
         rows = attach(rows, stored.select(*key), key, "left_anti")
-    rows.write.mode("append").parquet(folder)
+    # Under its default attempt number, Hadoop would also commit what a killed write left behind.
+    attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+    rows.write.mode("append").options(**attempt).parquet(folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -183,6 +185,9 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self.path = spark, path
 
+    def has(self, batch: str) -> bool:
+        return is_complete(self._spark, f"{self.path}/{batch}")
+
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store the batch unless it is there already, and return what is stored of it."""
         return save_once(rows, f"{self.path}/{batch}")
