@@ -39,7 +39,7 @@ STREAMS = [
     name
     for name, job in JOBS.items()
     if job.__module__ in (ingestion.__name__, live.__name__) or name.startswith("publish")
-] + ["quarantine_replay"]
+] + ["quarantine_replay", "future_version_repair"]
 
 
 def forget_last_commits(work: Path) -> None:
@@ -161,16 +161,19 @@ def test_a_backlog_of_alerts_resumes_after_its_last_finished_range(
         arguments = updates, output, state, quarantine, Run(str(tmp_path / "run"))
         alerts.start_delay_alerts(*arguments, step_rows=100).awaitTermination()
 
-    def fail_in_second_range(rows) -> None:
-        if state.last_commit() is not None:
-            raise InterruptedError
+    def stop_after_every_other_commit(rows) -> None:
         append(rows)
+        if state.last_commit() % 2 == 0:
+            raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(state, "append", fail_in_second_range)
-        run()
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(state, "append", stop_after_every_other_commit)
+            run()
     run()
-    assert state.last_commit() + 1 == len(list((tmp_path / "alerts").iterdir())) > 1
+    ranges, repeated = len(list((tmp_path / "alerts").iterdir())), 2
+    assert state.last_commit() + 1 == ranges + repeated
+    assert quarantine.read(schemas.LOG_POSITION).isEmpty()
     assert_right_result(
         "stream_delay_alerts", output.read(alerts.DELAY_ALERT).toArrow(), awkward_dir
     )

@@ -46,7 +46,7 @@ def future_version_repair(
 ) -> DataFrame:
     """Take messages dated in the future out of both tables, and restore the newest sound ones.
 
-    The tables are loaded from the topic once. A later run repairs them as they then are.
+    The first run loads the tables from the topic. A later one takes in what is new there.
     """
     work, bronze = storage.work_folder(spark, work_dir), layouts.bronze_trips()
     with_arrival = replace(
@@ -56,14 +56,17 @@ def future_version_repair(
         CopyOnWriteTable(spark, f"{work}/trips", with_arrival),
         CopyOnWriteTable(spark, f"{work}/stops", layouts.silver_stops()),
         f"{work}/quarantine",
+        max_lead,
     )
     records = read_checked_table(spark, data_dir, "trip_topic")
     placed = records.to(schemas.struct_of(records.schema, schemas.FEED_POSITION))
     messages = keyed_trips(accepted(TRIP_FORMAT.parse(placed)))
-    if not storage.is_complete(spark, f"{work}/loaded"):
+    if storage.is_complete(spark, f"{work}/loaded"):
+        tables.catch_up(messages)
+    else:
         tables.load(messages)
         storage.mark_complete(spark, f"{work}/loaded")
-    tables.remove_future_versions(messages, max_lead)
+    tables.remove_future_versions(messages)
     return _repair_report(tables)
 
 

@@ -23,6 +23,8 @@ from transitlake.sources import storage
 from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable
 
 _RECORD = schemas.TOPIC_POSITION.names
+_QUARANTINED = schemas.struct_of(schemas.TOPIC_RECORD, schemas.FEED_POSITION)
+_MENDED = schemas.struct_of(schemas.TRIP_ROW, schemas.RECORD_POSITION, msg_time=schemas.TIMESTAMP)
 
 
 def replay_quarantine(
@@ -33,58 +35,74 @@ def replay_quarantine(
     They compete by their own versions, so none replaces a newer message. The quarantine stays as it
     is. The folder `replayed` lists the mended messages, which are returned and not replayed again.
     """
-    origin = schemas.struct_of(schemas.TOPIC_RECORD, schemas.FEED_POSITION)
-    schema = schemas.struct_of(
-        schemas.TRIP_ROW, schemas.RECORD_POSITION, msg_time=schemas.TIMESTAMP
-    )
-    done = storage.read_folder(trips.spark, replayed, schema)
-    records = quarantine.read(origin).join(done, _RECORD, "left_anti").dropDuplicates(_RECORD)
+    done = storage.read_folder(trips.spark, replayed, _MENDED)
+    records = quarantine.read(_QUARANTINED).join(done, _RECORD, "left_anti").dropDuplicates(_RECORD)
     parsed = TRIP_FORMAT.parse(records.withColumn("msg_value", mended("msg_value")))
-    saved = storage.checkpoint(keyed_trips(accepted(parsed)).to(schema))
+    saved = storage.checkpoint(keyed_trips(accepted(parsed)).to(_MENDED))
     if not saved.isEmpty():
         trips.upsert(saved)
-        saved.write.mode("append").parquet(replayed)
-    return storage.read_folder(trips.spark, replayed, schema)
+        storage.append_missing(saved, replayed, _RECORD)
+    return storage.read_folder(trips.spark, replayed, _MENDED)
 
 
 @dataclass(frozen=True)
 class TripsAndStops:
-    """A trip table, the table of its stops, and the folder for messages that were taken out."""
+    """A trip table with `msg_time`, the table of its stops, and a folder for messages taken out.
+
+    A message is sound unless it is dated over `max_lead` seconds after it reached the topic.
+    """
 
     trips: CopyOnWriteTable
     stops: CopyOnWriteTable
     quarantine: str
+    max_lead: int = HOUR
 
     def load(self, messages: DataFrame) -> None:
         """Fill both tables from each trip's greatest message."""
-        self.trips.replace(latest_per_key(messages, TRIP_KEY, self.trips.layout.version))
+        self.trips.replace(self._greatest(messages))
         self.stops.replace(_stop_rows(self.trips.read()))
 
+    def catch_up(self, messages: DataFrame) -> None:
+        """Take in newer messages, but no unsound one that a repair has already ruled out."""
+        self.trips.finish_pending_change()
+        version = F.struct(*self.trips.layout.version)
+        ruled_out = self.removed().groupBy(*TRIP_KEY).agg(F.max(version).alias("_ruled_out"))
+        is_settled = is_future_dated(self.max_lead) & (version <= F.col("_ruled_out"))
+        eligible = attach(messages, ruled_out, TRIP_KEY, "left").where(~is_settled.eqNullSafe(True))
+        held = self.trips.read().select(*TRIP_KEY, version.alias("_held"))
+        offered = attach(self._greatest(eligible), held, TRIP_KEY, "left")
+        newer = storage.checkpoint(offered.where(~(version <= F.col("_held")).eqNullSafe(True)))
+        if not newer.isEmpty():
+            self._substitute(newer.select(*TRIP_KEY), newer)
+
     def removed(self) -> DataFrame:
         """The messages that repairs have taken out, each with its `reason`."""
         schema = schemas.struct_of(self.trips.layout.schema, reason=schemas.STRING)
         return storage.read_folder(self.trips.spark, self.quarantine, schema)
 
-    def remove_future_versions(self, messages: DataFrame, max_lead: int = HOUR) -> None:
-        """Replace each held message that is dated in the future by its trip's greatest sound one.
+    def remove_future_versions(self, messages: DataFrame) -> None:
+        """Replace each held message that is unsound by its trip's greatest sound one in `messages`.
 
-        `messages` is the topic's history, and the trip table must have each row's `msg_time`. A
-        trip without a sound message is deleted. Only the routes of such trips are rewritten.
+        A trip without a sound message is deleted. Only the routes of such trips are rewritten.
         """
         self.trips.finish_pending_change()
-        unsound = storage.checkpoint(self.trips.read().where(is_future_dated(max_lead)))
+        is_unsound = is_future_dated(self.max_lead)
+        unsound = storage.checkpoint(self.trips.read().where(is_unsound))
         if unsound.isEmpty():
             return
-        keys, sound = unsound.select(*TRIP_KEY), messages.where(~is_future_dated(max_lead))
-        candidates = attach(sound, broadcast_if_small(keys), TRIP_KEY, "left_semi")
-        restored = storage.checkpoint(
-            latest_per_key(candidates, TRIP_KEY, self.trips.layout.version)
-        )
+        keys = unsound.select(*TRIP_KEY)
+        sound = attach(messages.where(~is_unsound), broadcast_if_small(keys), TRIP_KEY, "left_semi")
         rejected = unsound.withColumn("reason", F.lit("future_version"))
-        # The trip table goes last, since it is what tells another run that work is left.
         storage.append_missing(rejected, self.quarantine, _RECORD)
-        self.stops.substitute(keys, _stop_rows(restored))
-        self.trips.substitute(keys, restored)
+        self._substitute(keys, storage.checkpoint(self._greatest(sound)))
+
+    def _greatest(self, messages: DataFrame) -> DataFrame:
+        return latest_per_key(messages, TRIP_KEY, self.trips.layout.version)
+
+    def _substitute(self, keys: DataFrame, messages: DataFrame) -> None:
+        # The trip table goes last, since it is what tells another run that work is left.
+        self.stops.substitute(keys, _stop_rows(messages))
+        self.trips.substitute(keys, messages)
 
 
 def _stop_rows(trips: DataFrame) -> DataFrame:

@@ -61,9 +61,8 @@ def start_delay_alerts(
     A large batch is worked through in `seq` ranges of at most `step_rows`, each saved on its own.
     """
     spark = updates.sparkSession
-    step_rows = step_rows or _STEP_ROWS_PER_TASK * int(
-        spark.conf.get("spark.sql.shuffle.partitions")
-    )
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    step_rows = step_rows or tasks * _STEP_ROWS_PER_TASK
     received = storage.BatchFolder(spark, f"{run.checkpoint}/received")
     delays = (
         dated_trips(updates)
@@ -74,7 +73,7 @@ def start_delay_alerts(
     def judge(rows: DataFrame, seen_before: DataFrame, step: str) -> None:
         in_order = KeyOrder.of(rows, ["trip_id"], ["seq"])
         with_state = joins.attach(in_order.thinned(rows), state.read(), ["trip_id"], "left")
-        if state.last_commit() is not None:
+        if state.last_commit() is not None and not alerts.has(step):
             passed = with_state.where("seq <= last_seq").select(*delays.columns).distinct()
             unseen = passed.join(seen_before, "seq", "left_anti")
             quarantine.append(unseen.withColumn("reason", F.lit("out_of_order")), step)
