@@ -39,7 +39,7 @@ def test_communities_gather_although_every_shard_is_full(spark):
     inner = [(a + n, b + n) for n in range(0, 600, 10) for a, b in combinations(range(10), 2)]
     pairs = random.sample(inner, 2000) + [tuple(random.sample(range(600), 2)) for _ in range(60)]
     docs, links = frame(spark, DOC, [(n, 10, None) for n in range(600)]), frame(spark, LINK, pairs)
-    sharded = assign_shards(docs, links, 4, slack=0.05, max_rounds=6)
+    sharded = assign_shards(docs, links, 4, slack=0.05, max_sweeps=6)
     assert max(loads_of(sharded, 4)) <= 1.05 * 1500
     assert cut_links(sharded, links).count() < 0.15 * len(pairs)
 

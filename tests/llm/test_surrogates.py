@@ -22,7 +22,7 @@ IDENTIFIERS = [
     ("mac", "", "00:00:5E:00:53:AF"),
     ("card", "", "4111 1111 1111 1111"),
     ("iban", "", "DE89 3704 0044 0532 0130 00"),
-    ("ssn", "", "078-05-1120"),
+    ("ssn", "", "987-65-4320"),
     ("secret", 'api_key = "', "0123456789abcdef0123456789abcdef"),
 ]
 CLEAN = [

@@ -1,6 +1,6 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Linked documents start out spread evenly. In each round they ask to move to the shard that holds
+Linked documents start out spread evenly. In each sweep they ask to move to the shard that holds
 most of their neighbours, and as many of these moves are granted, greatest gain first, as the
 shards' capacity allows (Ugander and Backstrom, 2013). Documents without links come last and level
 the shards. Size wins over links: a group that is larger than a shard is divided.
@@ -41,11 +41,11 @@ def link_equal(rows: DataFrame, key: str) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_rounds: int = 12
+    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_sweeps: int = 12
 ) -> DataFrame:
     """`docs` (`doc_id`, `size`, ...) with a `shard` and a `slot` in it, both counted from 0.
 
-    Moves may fill a shard to `slack` above the mean size. Propagation ends after `max_rounds`, or
+    Moves may fill a shard to `slack` above the mean size. Propagation ends after `max_sweeps`, or
     when no move can be granted. Columns that are already called `shard` or `slot` are replaced.
     """
     if not 1 <= shards <= MAX_SHARDS:
@@ -63,8 +63,8 @@ def assign_shards(
     capacity = math.ceil(total / shards * (1 + slack))
 
     placed = _pour(nodes.where("degree > 0"), np.zeros(shards))
-    for round_no in range(max_rounds):
-        moves = _granted_moves(placed, edges, round_no, shards, capacity)
+    for sweep in range(max_sweeps):
+        moves = _granted_moves(placed, edges, sweep, shards, capacity)
         if moves is None:
             break
         moved = placed.join(moves, "doc_id", "left")
@@ -86,15 +86,15 @@ def cut_links(sharded: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _granted_moves(
-    placed: DataFrame, edges: DataFrame, round_no: int, shards: int, capacity: int
+    placed: DataFrame, edges: DataFrame, sweep: int, shards: int, capacity: int
 ) -> DataFrame | None:
-    """The `doc_id` and `target` of this round's moves, if there are any."""
+    """The `doc_id` and `target` of this sweep's moves, if there are any."""
     lots_per_band = max(_LOTS // (shards * shards * _GAIN_BANDS), 1)
     wishes = checkpoint(
-        _wishes(placed, edges, round_no).selectExpr(
+        _wishes(placed, edges, sweep).selectExpr(
             "*",
             f"least(int(log2(gain)), {_GAIN_BANDS - 1}) AS band",
-            f"pmod(xxhash64({round_no}, doc_id), {lots_per_band}) AS lot",
+            f"pmod(xxhash64({sweep}, doc_id), {lots_per_band}) AS lot",
         )
     )
     lots = wishes.groupBy(*_LOT).agg(F.sum("size").alias("size")).toArrow()
@@ -108,14 +108,14 @@ def _granted_moves(
     return wishes.join(permits, _LOT, "left_semi").select("doc_id", "target")
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, round_no: int) -> DataFrame:
+def _wishes(placed: DataFrame, edges: DataFrame, sweep: int) -> DataFrame:
     """The documents that would cut fewer links in a `target` shard, and by how many (`gain`).
 
     A document only follows neighbours that outrank it, so that two never swap places. Rank goes by
-    degree in even rounds, which gathers groups at their hubs, and by chance in odd ones.
+    degree in even sweeps, which gathers groups at their hubs, and by chance in odd ones.
     """
-    seniority = "0L" if round_no % 2 else "degree"
-    rank = f"({seniority} AS seniority, xxhash64(doc_id, {round_no}) AS draw)"
+    seniority = "0L" if sweep % 2 else "degree"
+    rank = f"({seniority} AS seniority, xxhash64(doc_id, {sweep}) AS draw)"
     ranked = placed.withColumn("rank", F.expr(rank))
     neighbours = ranked.selectExpr("doc_id AS other_id", "shard AS target", "rank AS other_rank")
     options = (
