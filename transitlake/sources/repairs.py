@@ -23,7 +23,6 @@ from transitlake.sources import storage
 from transitlake.sources.keyed_tables import CopyOnWriteTable, KeyedTable
 
 _RECORD = schemas.TOPIC_POSITION.names
-_QUARANTINED = schemas.struct_of(schemas.TOPIC_RECORD, schemas.FEED_POSITION)
 _MENDED = schemas.struct_of(schemas.TRIP_ROW, schemas.RECORD_POSITION, msg_time=schemas.TIMESTAMP)
 
 
@@ -36,8 +35,9 @@ def replay_quarantine(
     is. The folder `replayed` lists the mended messages, which are returned and not replayed again.
     """
     done = storage.read_folder(trips.spark, replayed, _MENDED)
-    records = quarantine.read(_QUARANTINED).join(done, _RECORD, "left_anti").dropDuplicates(_RECORD)
-    parsed = TRIP_FORMAT.parse(records.withColumn("msg_value", mended("msg_value")))
+    records = quarantine.read(schemas.TOPIC_RECORD).dropDuplicates(_RECORD)
+    pending = records.join(done, _RECORD, "left_anti")
+    parsed = TRIP_FORMAT.parse(pending.withColumn("msg_value", mended("msg_value")))
     saved = storage.checkpoint(keyed_trips(accepted(parsed)).to(_MENDED))
     if not saved.isEmpty():
         trips.upsert(saved)
