@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support.frames import frame, values
 from transitlake.llm import jobs, jobs_sql
 from transitlake.llm.tables import SCHEMAS
+from transitlake.operators import joins
 from transitlake.sources.inputs import table_path
 
 IDENTIFIER = r"[\w.]+@[\w.]+\w|\d{16}|\d{3}-\d{4}|(?:\d+\.){3}\d+|[0-9a-fA-F]{40}"
@@ -123,7 +124,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tables, tmp_
     assert values(encoded.where("round_trip"), "doc_id") == list(masked.index)
 
 
-def test_odd_rows_and_extra_columns_pass_every_stage(spark, sample_dir):
+def test_odd_rows_and_extra_columns_pass_every_stage_without_broadcasts(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(ODD_TEXTS)]
     docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], rows * 2))
     for _, stage in corpus_pipeline.STAGES[:-1]:
