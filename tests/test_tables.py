@@ -151,6 +151,14 @@ def test_an_upsert_writes_once_and_leaves_routes_with_only_stale_rows(spark, tmp
     assert values(table.read(), "seq") == [2, 4, 5, 8]
 
 
+def test_an_upsert_opens_only_the_routes_of_its_batch(spark, tmp_path):
+    table = CopyOnWriteTable(spark, str(tmp_path), TRIPS)
+    upsert_batches(table, 0, 1)
+    spoil(tmp_path, unless="current/route_id=A/")
+    upsert_batches(table, 2)
+    assert values(table.read(routes=["A"]), "seq") == [11]
+
+
 @contextmanager
 def stopped_before_moving_into(folder: str, monkeypatch):
     """Interrupts a swap just when a route's old folder is gone and its new one not there."""
