@@ -26,6 +26,7 @@ from transitlake.llm.words import Words
 from transitlake.sources.storage import checkpoint
 
 CLASSES = ("negative", "positive")
+_LEADS = ("negative_leads", "positive_leads")
 
 _ID_BITS = 32
 _ID_MASK = (1 << _ID_BITS) - 1
@@ -97,7 +98,7 @@ class ClassModels:
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Count all of `text` by the boolean `positive`. If a class has no words, the models agree."""
     words, phrases = _count(examples, smoothing.stem_letters)
-    sums = [f"coalesce(sum({name}{kind}), 0)" for kind in ("", "_leads") for name in CLASSES]
+    sums = [f"coalesce(sum({name}), 0)" for name in CLASSES + _LEADS]
     types, tokens = np.array(words.selectExpr(*sums).first(), float).reshape(2, 2)
     if not types.all():
         return ClassModels((), np.ones(2), ())
@@ -120,25 +121,21 @@ def _count(examples: DataFrame, stem_letters: Sequence[int]) -> tuple[DataFrame,
         .groupBy("bigram")
         .agg(*_sums(CLASSES), F.bit_or("settings").alias("settings"))
     )
-    counters = [*CLASSES, *(f"{name}_leads" for name in CLASSES)]
     uses = bigrams.selectExpr(
-        f"""stack(3,
-            'word', bigram & {_ID_MASK}, least(negative, 1), least(positive, 1), 0L, 0L,
-            'word', shiftrightunsigned(bigram, {_ID_BITS}), 0L, 0L, negative, positive,
-            IF(bit_count(settings) >= {_MIN_SETTINGS}, 'phrase', NULL),
-                bigram, negative, positive, 0L, 0L
-        ) AS (kind, key, {", ".join(counters)})"""
-    ).where("kind IS NOT NULL")
+        f"""stack(2,
+            true, bigram & {_ID_MASK}, least(negative, 1), least(positive, 1),
+            IF(bit_count(settings) >= {_MIN_SETTINGS}, false, NULL), bigram, negative, positive
+        ) AS (is_word, key, negative, positive)"""
+    ).where("is_word IS NOT NULL")
     stems = [f"stem_{letters}" for letters in stem_letters]
-    vocabulary = examples.mapInArrow(
-        partial(_list_stems, stem_letters), ", ".join(f"{name} bigint" for name in ["key", *stems])
-    ).withColumn("kind", F.lit("word"))
+    schema = ", ".join(f"{name} bigint" for name in ["key", *_LEADS, *stems])
+    vocabulary = examples.mapInArrow(partial(_list_words, stem_letters), schema)
     counts = checkpoint(
-        uses.unionByName(vocabulary, allowMissingColumns=True)
-        .groupBy("kind", "key")
-        .agg(*_sums(counters), *[F.min(stem).alias(stem) for stem in stems])
+        uses.unionByName(vocabulary.withColumn("is_word", F.lit(True)), allowMissingColumns=True)
+        .groupBy("is_word", "key")
+        .agg(*_sums(CLASSES + _LEADS), *[F.min(stem).alias(stem) for stem in stems])
     )
-    return counts.where("kind = 'word'"), counts.where("kind = 'phrase'")
+    return counts.where("is_word").fillna(0), counts.where("NOT is_word")
 
 
 def _distinctive_words_and_stems(
@@ -199,7 +196,7 @@ def _bigram_levels(phrases: DataFrame, words: DataFrame, discount: float) -> lis
     first, second = joined.slice(0, len(joined) // 2), joined.slice(len(joined) // 2)
 
     counts = _matrix(first, [f"{name}_count" for name in CLASSES])
-    leads = _matrix(first, [f"{name}_leads" for name in CLASSES])
+    leads = _matrix(first, _LEADS)
     own = np.maximum(counts - discount, 0) / np.maximum(leads, 1)
     previous, which = np.unique(first["key"].to_numpy(), return_inverse=True)
     backoff = np.ones((len(previous), len(CLASSES)))
@@ -217,10 +214,9 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         previous = _shifted(ids)
         bigrams = previous << _ID_BITS | ids.values
         settings = 1 << _shifted(Ragged(previous, ids.offsets)) % _SETTING_BITS
-        positive = np.repeat(chunk["positive"].cast(pa.int64()).to_numpy(), ids.lengths)
         order = np.argsort(bigrams)
         runs = run_offsets(bigrams[order])
-        positives = Ragged(positive[order], runs).sums()
+        positives = Ragged(_classes(chunk, ids)[order], runs).sums()
         yield pa.record_batch(
             {
                 "bigram": bigrams[order[runs[:-1]]],
@@ -231,14 +227,28 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _list_stems(
+def _list_words(
     stem_letters: Sequence[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each word with its stems and the number of bigrams that it leads, and so the start of text."""
     for chunk in text_chunks(batches):
         words = Words.alphanumeric(chunk["text"].to_pylist())
-        ids, first = np.unique(_ids(words).values, return_index=True)
-        stems = {f"stem_{n}": _ids(words, n).values[first] for n in stem_letters}
-        yield pa.record_batch({"key": ids, **stems})
+        ids = _ids(words)
+        keys, first, number = np.unique(
+            np.append(ids.values, _TEXT_START), return_index=True, return_inverse=True
+        )
+        # The start of text has the least key, so its number is its key.
+        leader = _shifted(Ragged(number[:-1], ids.offsets))
+        leads = np.bincount(2 * leader + _classes(chunk, ids), minlength=2 * len(keys))
+        stems = {
+            f"stem_{n}": np.append(_ids(words, n).values, _TEXT_START)[first] for n in stem_letters
+        }
+        yield pa.record_batch({"key": keys, **dict(zip(_LEADS, leads.reshape(-1, 2).T)), **stems})
+
+
+def _classes(chunk: pa.RecordBatch, ids: Ragged) -> np.ndarray:
+    """Per word, 1 if its text is positive and 0 if not."""
+    return np.repeat(chunk["positive"].cast(pa.int64()).to_numpy(), ids.lengths)
 
 
 def _ids(words: Words, letters: int | None = None) -> Ragged:
