@@ -61,10 +61,11 @@ def test_an_unseen_form_backs_off_to_its_stem_and_word_order_counts(model):
     assert (ratios > 2).tolist() == [True, True, False, False]
 
 
-def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
-    copied = [("snarfle pleasant snarfle meadow snarfle", 1)] * 300
-    models = fit_toxicity(frame(spark, EXAMPLE, TRAINING + copied)).models
-    assert models.log_ratios(["meadow pleasant"]).sums()[0] < 0
+def test_a_copied_or_stuttering_toxic_text_does_not_taint_its_other_words(spark):
+    stutter = f"{WORDS[0]} " * 3000
+    repetitive = [("snarfle pleasant snarfle meadow snarfle", 1)] * 300 + [(stutter, 1)]
+    models = fit_toxicity(frame(spark, EXAMPLE, TRAINING + repetitive)).models
+    assert (models.log_ratios(["meadow pleasant", stutter]).sums() < 0).all()
 
 
 def test_odd_texts_score_low_and_the_end_of_a_long_one_is_read(spark, model):
@@ -85,6 +86,8 @@ def test_without_both_classes_nothing_is_toxic(spark, rows):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-def test_labels_may_be_null_repeated_or_conflicting(spark):
-    labels = frame(spark, "doc_id long, toxic int", [(0, 0), (0, 1), (1, None), (None, 1), (9, 1)])
-    assert label_texts(documents(spark, ["a", "b"]), labels).collect() == [("a", 1)]
+def test_a_text_is_one_example_whatever_its_copies_and_labels(spark):
+    rows = [(0, 0), (0, 1), (1, None), (2, 0), (3, 0), (4, 1), (None, 1), (9, 1)]
+    labels = frame(spark, "doc_id long, toxic int", rows)
+    found = label_texts(documents(spark, ["a", "b", "c", "c", "c"]), labels)
+    assert values(found, "text", "toxic") == [("a", 1), ("c", 0)]

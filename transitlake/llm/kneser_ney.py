@@ -2,10 +2,10 @@
 
     P(word | previous) -> P(word) -> P(long stem) -> P(short stem) -> shared counts
 
-Bigrams have their plain counts. Words have continuation counts, the number of different words that
-they follow, which copied passages cannot inflate. At every level a class keeps its count less an
-absolute discount and hands the rest down. What comes back up is divided by the handed-down counts
-of both classes together.
+A bigram counts once per text, so that no single text can make it frequent. Words have continuation
+counts, the number of different words that they follow, which copied passages cannot inflate. At
+every level a class keeps its count less an absolute discount and hands the rest down. What comes
+back up is divided by the handed-down counts of both classes together.
 
 An expression that is too rare, or too evenly spread, to tell the classes apart hands down its whole
 count. Its share is then the same in both models and cancels in their likelihood ratio. So all
@@ -214,7 +214,8 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         previous = _shifted(ids)
         bigrams = previous << _ID_BITS | ids.values
         settings = 1 << _shifted(Ragged(previous, ids.offsets)) % _SETTING_BITS
-        order = np.argsort(bigrams)
+        order = np.argsort(bigrams, kind="stable")
+        order = order[run_offsets(bigrams[order], ids.rows[order])[:-1]]
         runs = run_offsets(bigrams[order])
         positives = Ragged(_classes(chunk, ids)[order], runs).sums()
         yield pa.record_batch(
@@ -230,7 +231,7 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _list_words(
     stem_letters: Sequence[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each word with its stems and the number of bigrams that it leads, and so the start of text."""
+    """Each word, and the start of text, with its stems and the bigrams that it leads."""
     for chunk in text_chunks(batches):
         words = Words.alphanumeric(chunk["text"].to_pylist())
         ids = _ids(words)

@@ -36,9 +36,18 @@ class ToxicityModel:
 
 
 def label_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`text` and `toxic` of the labelled documents. Of conflicting labels, toxic wins."""
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(lookup_side(known), "doc_id").drop("doc_id")
+    """Each distinct labelled `text` once, so that a flood of copies counts as one example.
+
+    It is `toxic` if at least half of its non-null labels say so.
+    """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    chosen = (
+        hashed.join(labels.select("doc_id", "toxic").dropna(), "doc_id")
+        .groupBy("text_hash")
+        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("int(avg(toxic) >= 0.5) AS toxic"))
+    )
+    known = lookup_side(chosen.drop("text_hash"))
+    return docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
 
 
 def fit_toxicity(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
