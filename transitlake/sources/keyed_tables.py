@@ -248,16 +248,16 @@ class CopyOnWriteTable(KeyedTable):
         incoming = latest_per_key(rows.select(*self._given_columns()), key, version)
         self.finish_pending_change()
         if self._routes.is_empty():
-            inserted = incoming.withColumn("action", F.lit("insert")).to(self.layout.schema)
-            self._change(lambda folder: route_table.RouteTable.save(inserted, folder))
+            self._rewrite(incoming.withColumn("action", F.lit("insert")))
             return
         with storage.cached(incoming):
             # Only the stored rows of the batch's trips take part in the merge.
-            trips = broadcast_if_small(incoming.select(key[0]).distinct())
-            contested = attach(self._routes.read_routes_of(incoming), trips, key[:1], "left_semi")
-            merged = merge(contested, incoming, key, version)
+            stored = self._routes.read_routes_of(incoming)
+            trips = broadcast_if_small(storage.checkpoint(incoming.select(key[0]).distinct()))
+            merged = merge(attach(stored, trips, key[:1], "left_semi"), incoming, key, version)
             if self._records_actions:
-                self._change(lambda folder: self._stage(folder, incoming, trips, merged))
+                others = self._without(stored, trips)
+                self._rewrite(merged.to(self.layout.schema).unionByName(others))
                 return
             with storage.cached(merged):
                 winners = merged.where("action IN ('insert', 'update')")
@@ -283,14 +283,19 @@ class CopyOnWriteTable(KeyedTable):
             self._routes.promote(f"{self.path}/staged/{change}", f"{self.path}/superseded/{change}")
             self._pending.write_text("")
 
-    def _stage(self, folder: str, routes: DataFrame, replaced: DataFrame, rows: DataFrame) -> None:
-        def keep(stored: DataFrame) -> DataFrame:
-            kept = attach(stored, replaced, replaced.columns, "left_anti")
-            return kept.withColumn("action", F.lit("untouched")) if self._records_actions else kept
+    def _without(self, stored: DataFrame, replaced: DataFrame) -> DataFrame:
+        kept = attach(stored, replaced, replaced.columns, "left_anti")
+        return kept.withColumn("action", F.lit("untouched")) if self._records_actions else kept
 
+    def _stage(self, folder: str, routes: DataFrame, replaced: DataFrame, rows: DataFrame) -> None:
         # In the files, a row's exact route id is called `route`.
-        replaced = replaced.withColumnRenamed("route_id", "route")
-        self._routes.stage(folder, routes, keep, rows)
+        as_filed = replaced.withColumnRenamed("route_id", "route")
+        self._routes.stage(folder, routes, lambda filed: self._without(filed, as_filed), rows)
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of their routes."""
+        typed = rows.to(self.layout.schema)
+        self._change(lambda folder: route_table.RouteTable.save(typed, folder))
 
     def _change(self, stage: Callable[[str], object]) -> None:
         self._record_layout()
