@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.arrays import KeySet, Ragged, mix, offsets_of, run_offsets, text_chunks
-from transitlake.llm.partenum import Signed, sign
+from transitlake.llm.partenum import BANDS, Signed, sign
 from transitlake.llm.words import shingle_sets
 
-# Signatures travel in arrays, one per bucket. A bucket takes those of about this many shingles.
-_BUCKET_SHINGLES = 1_000_000
+# Signatures are counted in buckets of at most about this many. A task gathers as many before it
+# sends them off, in one array per bucket.
+_SIGNATURES_AT_ONCE = 1_000_000
+_BUCKETS_PER_TASK = 2
 
 # A signature with this many holders among the texts that a task has at hand could swamp its bucket.
 # The most common such signatures are dealt by document instead. That changes no result.
@@ -30,7 +32,8 @@ _MAX_HOT_SIGNATURES = 200_000
 _HOTTER_THAN_ANY = 1 << 48
 
 _PROFILE = """doc_id bigint, n_shingles bigint, digest struct<low: bigint, high: bigint>,
-    bands array<bigint>, spares array<bigint>, hot array<bigint>, hot_holders array<bigint>"""
+    bands array<bigint>, spares array<bigint>, counts array<bigint>,
+    hot array<bigint>, hot_holders array<bigint>"""
 _POSTINGS = "band bigint, bucket bigint, signatures array<int>, doc_ids array<bigint>"
 _SHARED = "doc_id bigint, band bigint, holders bigint, pool bigint, signatures bigint"
 
@@ -61,9 +64,8 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def candidate_pools(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of `pool`, `doc_id`, `n_shingles` and the number of `signatures` that led there."""
-    shingles = profiles.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
     hot = _hot_signatures(profiles)
-    deal = partial(_deal, similarity, shingles // _BUCKET_SHINGLES + 1, hot)
+    deal = partial(_deal, similarity, _buckets_by_band(profiles), hot)
 
     def count_holders(postings: pa.Table) -> pa.Table:
         return _shared_signatures(postings, hot)
@@ -106,6 +108,7 @@ def _profile(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
                 "digest": pa.StructArray.from_arrays([low, high], ["low", "high"]),
                 "bands": Ragged(signed.band, by_set).to_arrow(),
                 "spares": Ragged(signed.spare, by_set).to_arrow(),
+                "counts": Ragged(signed.signatures.lengths, by_set).to_arrow(),
                 "hot": hot.to_arrow(),
                 "hot_holders": holders.to_arrow(),
             }
@@ -125,6 +128,17 @@ def _frequent(signed: Signed, is_counted: np.ndarray) -> tuple[Ragged, Ragged]:
     return Ragged(frequent[order], offsets), Ragged(holders[order], offsets)
 
 
+def _buckets_by_band(profiles: DataFrame) -> np.ndarray:
+    """How many buckets each band needs for all buckets to be about equally full."""
+    entries = profiles.selectExpr("inline(arrays_zip(bands, counts))")
+    signatures = np.zeros(BANDS, np.int64)
+    for band, count in entries.groupBy("bands").sum("counts").collect():
+        signatures[band] = count
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = min(signatures.sum() // (tasks * _BUCKETS_PER_TASK) + 1, _SIGNATURES_AT_ONCE)
+    return signatures // size + 1
+
+
 def _hot_signatures(profiles: DataFrame) -> _HotSignatures:
     hottest = (
         profiles.selectExpr("doc_id", "inline(arrays_zip(hot, hot_holders))")
@@ -140,30 +154,46 @@ def _hot_signatures(profiles: DataFrame) -> _HotSignatures:
 
 
 def _deal(
-    similarity: Similarity, buckets: int, hot: _HotSignatures, batches: Iterator[pa.RecordBatch]
+    similarity: Similarity,
+    buckets: np.ndarray,
+    hot: _HotSignatures,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Send each signature to its bucket, as 32 bits; a chance match only adds a candidate.
 
     A hot signature goes as its number in the list, to a negative bucket that its document picks.
     """
+    gathered, count = [], 0
     for chunk in text_chunks(batches):
         signed = sign(shingle_sets(chunk["text"].to_pylist(), similarity.words), similarity.percent)
         entry, signatures = signed.signatures.rows, signed.signatures.values
         doc_ids, band = chunk["doc_id"].to_numpy()[signed.set_no][entry], signed.band[entry]
-        bucket, short = (signatures >> 32) % buckets, signatures.astype(np.int32)
+        bucket, short = (signatures >> 32) % buckets[band], signatures.astype(np.int32)
         found, number = hot.signatures.find(signatures)
-        bucket[found], short[found] = ~(mix(doc_ids[found]) % buckets), number
-
-        order = np.lexsort((bucket, band))
-        offsets = run_offsets(band[order], bucket[order])
-        yield pa.record_batch(
-            {
-                "band": band[order[offsets[:-1]]],
-                "bucket": bucket[order[offsets[:-1]]],
-                "signatures": Ragged(short[order], offsets).to_arrow(),
-                "doc_ids": Ragged(doc_ids[order], offsets).to_arrow(),
-            }
-        )
+        bucket[found], short[found] = ~(mix(doc_ids[found]) % buckets[band[found]]), number
+        gathered.append((bucket * BANDS + band, short, doc_ids))
+        count += len(short)
+        if count >= _SIGNATURES_AT_ONCE:
+            yield _by_bucket(*map(np.concatenate, zip(*gathered)))
+            gathered, count = [], 0
+    if gathered:
+        yield _by_bucket(*map(np.concatenate, zip(*gathered)))
+
+
+def _by_bucket(address: np.ndarray, signatures: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+    # A document's signatures stay together, so its id compresses to almost nothing.
+    count = len(address)
+    address, order = np.divmod(np.sort(address * count + np.arange(count)), count)
+    offsets = run_offsets(address)
+    bucket, band = np.divmod(address[offsets[:-1]], BANDS)
+    return pa.record_batch(
+        {
+            "band": band,
+            "bucket": bucket,
+            "signatures": Ragged(signatures[order], offsets).to_arrow(),
+            "doc_ids": Ragged(doc_ids[order], offsets).to_arrow(),
+        }
+    )
 
 
 def _shared_signatures(postings: pa.Table, hot: _HotSignatures) -> pa.Table:

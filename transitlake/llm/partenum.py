@@ -18,6 +18,8 @@ import numpy as np
 
 from transitlake.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets
 
+BANDS = 32
+
 _SUB_PARTS = 3
 _DIFFERENCES_TO_SPOIL = 2
 _CHOICES = tuple(combinations(range(_SUB_PARTS), _SUB_PARTS - _DIFFERENCES_TO_SPOIL + 1))
