@@ -1,11 +1,16 @@
 """A BM25 inverted index, and threshold retrieval by block-max WAND (Ding and Suel, 2011).
 
 A posting's weight is divided by the score that its entry gives itself as the query. Scores thus run
-from 0 to 1, and one threshold suits long and short entries. Thousands of queries advance their
-cursors in step, so each step of the algorithm is a few array operations.
+from 0 to 1, and one threshold suits long and short entries.
+
+Blocks are ranges of entries, the same for all terms (Dimopoulos, Nepomnyachiy and Suel, 2013). A
+query skips every block in which its terms' maxima stay below the threshold, and WAND pivots through
+the others. Thousands of queries advance their cursors together, by array operations.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -15,14 +20,14 @@ from transitlake.llm.arrays import KeySet, Ragged, offsets_of, ranges, run_offse
 from transitlake.operators.joins import attach
 
 K1, B = 1.2, 0.75
-BLOCK_POSTINGS = 8
+BLOCK_ENTRIES = 8
 
 # Weights are whole multiples of 1 / SCORE_UNIT, so that sums and bounds are exact.
 SCORE_UNIT = 1 << 24
 
 _SHIFT = 32
 _LOW = (1 << _SHIFT) - 1
-_NO_ENTRY = _LOW
+_BLOCKS_AT_ONCE = 1 << 19
 
 
 def bm25_postings(entries: DataFrame, key: list[str]) -> DataFrame:
@@ -49,26 +54,26 @@ class Hits:
 
 
 class BlockMaxIndex:
-    """Posting lists in order of entry, with the greatest weight of each list and of each block."""
+    """Postings by term and entry, with each term's greatest weight in each block."""
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray):
         distinct, term = np.unique(terms, return_inverse=True)
-        keys = term << _SHIFT | entries
-        order = np.argsort(keys)
-        keys, weights, lists = keys[order], weights[order], run_offsets(term[order])
-        block_starts = np.flatnonzero(ranges(0, np.diff(lists)) % BLOCK_POSTINGS == 0)
-        block_ends = np.append(block_starts, len(keys))[1:]
-
-        # A last posting and block that belong to no term end every search.
-        self._terms, end = KeySet(distinct), len(distinct) << _SHIFT
-        self._keys, self._weights = np.append(keys, end), np.append(weights, 0)
-        self._list_starts, self._list_max = lists[:-1], np.maximum.reduceat(weights, lists[:-1])
-        self._block_keys = np.append(keys[block_ends - 1], end)
-        self._block_max = np.append(np.maximum.reduceat(weights, block_starts), 0)
-
-        # A cursor is its query and its posting's rank by entry, so one sort orders all cursors.
-        by_entry = np.argsort(keys & _LOW, kind="stable")
-        self._rank, self._ranked_keys = np.argsort(by_entry), keys[by_entry]
+        order = np.lexsort((entries, term))
+        term, entries, self._weights = term[order], entries[order], weights[order]
+        self._terms, self._keys = KeySet(distinct), term << _SHIFT | entries
+        self._blocks = int(entries.max(initial=0)) // BLOCK_ENTRIES + 1
+
+        # A run is the postings of one term in one block.
+        runs = run_offsets(term, entries // BLOCK_ENTRIES)
+        self._run_starts, self._run_blocks = runs[:-1], entries[runs[:-1]] // BLOCK_ENTRIES
+        self._run_max = np.maximum.reduceat(self._weights, runs[:-1])
+        self._runs_of_term = Ragged(np.arange(len(runs) - 1), run_offsets(term[runs[:-1]]))
+        self._bounds = np.repeat(self._run_max, np.diff(runs))
+        self._run_ends = np.repeat(runs[1:], np.diff(runs))
+
+        # A cursor holds its posting's rank by entry, so that one sort orders all cursors.
+        self._by_entry = np.argsort(entries, kind="stable")
+        self._rank, self._entry_ends = np.argsort(self._by_entry), np.cumsum(np.bincount(entries))
 
     def known_terms(self, texts: Ragged) -> Ragged:
         """The texts with each term replaced by its number in the index, or by -1."""
@@ -80,51 +85,53 @@ class BlockMaxIndex:
     def search(self, queries: Ragged, min_score: float) -> Hits:
         """Every entry that scores at least `min_score`, for each query of `known_terms`."""
         threshold = max(round(min_score * SCORE_UNIT), 1)
-        queries = queries.where(queries.values >= 0)
-        cursors = np.sort(queries.rows << _SHIFT | self._rank[self._list_starts[queries.values]])
-        cursors, found = cursors[run_offsets(cursors)[:-1]], [np.empty((3, 0), np.int64)]
-        while len(cursors):
-            cursors, hits = self._step(cursors, threshold)
-            found.append(hits)
+        found = [np.empty((3, 0), np.int64)]
+        for first_query, cursors in self._open_live_blocks(queries, threshold):
+            while len(cursors):
+                cursors, (visit, entry, score) = self._step(cursors, threshold)
+                found.append(np.stack([first_query + visit // self._blocks, entry, score]))
         query, entry, score = np.concatenate(found, axis=1)
         return Hits(query, entry, np.minimum(score / SCORE_UNIT, 1.0))
 
+    def _open_live_blocks(
+        self, queries: Ragged, threshold: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For a few queries at a time, sorted cursors for each visit of a query to a block."""
+        known = queries.where(queries.values >= 0)
+        pairs = np.sort(known.rows << _SHIFT | known.values)
+        pairs = pairs[run_offsets(pairs)[:-1]]
+        query, term = pairs >> _SHIFT, pairs & _LOW
+        offsets = np.searchsorted(query, np.arange(len(queries) + 1))
+        work = offsets_of(self._runs_of_term.lengths[term])[offsets[:-1]]
+        shares = (work + np.arange(len(queries)) * self._blocks) // _BLOCKS_AT_ONCE
+        for first, last in pairwise(run_offsets(shares)):
+            own = slice(offsets[first], offsets[last])
+            runs = self._runs_of_term.take(term[own])
+            visit = np.repeat((query[own] - first) * self._blocks, runs.lengths)
+            visit += self._run_blocks[runs.values]
+            is_live = (np.bincount(visit, self._run_max[runs.values]) >= threshold)[visit]
+            ranks = self._rank[self._run_starts[runs.values[is_live]]]
+            yield first, np.sort(visit[is_live] << _SHIFT | ranks)
+
     def _step(self, cursors: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """Settle each query's pivot: the first entry that its lists' maxima could lift high enough."""
-        keys = self._ranked_keys[cursors & _LOW]
-        places = cursors & ~_LOW | keys & _LOW
-        queries, bound = run_offsets(cursors >> _SHIFT), offsets_of(self._list_max[keys >> _SHIFT])
-        pivot_at = np.searchsorted(bound, bound[queries[:-1]] + threshold) - 1
-        alive = pivot_at < queries[1:]
-        start, end, pivot_at = queries[:-1][alive], queries[1:][alive], pivot_at[alive]
-        query, pivot = places[pivot_at] >> _SHIFT, places[pivot_at] & _LOW
-
-        # The leading cursors are those at or before the pivot. The others stay where they are.
-        split = np.searchsorted(places, places[pivot_at], side="right")
-        next_entry = np.where(split < end, places[np.minimum(split, end - 1)] & _LOW, _NO_ENTRY)
-        leading = Ragged(keys[ranges(start, split - start)] & ~_LOW, offsets_of(split - start))
-        block_bound, block_end = self._look_at_blocks(leading, pivot)
-        promising = np.flatnonzero(block_bound >= threshold)
-        scores = self._score(leading.take(promising), pivot[promising])
-        hits = np.stack([query[promising], pivot[promising], scores])[:, scores >= threshold]
-
-        target = np.minimum(block_end, next_entry)
-        target[promising] = pivot[promising] + 1
-        row = leading.rows
-        posting = np.searchsorted(self._keys, leading.values | target[row])
-        has_more = self._keys[posting] & ~_LOW == leading.values
-        moved = query[row[has_more]] << _SHIFT | self._rank[posting[has_more]]
-        return np.sort(np.concatenate([moved, cursors[ranges(split, end - split)]])), hits
-
-    def _look_at_blocks(self, lists: Ragged, pivot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The most that the blocks at the pivot can add up to, and the first entry beyond them."""
-        block = np.searchsorted(self._block_keys, lists.values | pivot[lists.rows])
-        exists = self._block_keys[block] & ~_LOW == lists.values
-        bound = Ragged(self._block_max[block] * exists, lists.offsets).sums()
-        ends = np.where(exists, (self._block_keys[block] & _LOW) + 1, _NO_ENTRY)
-        return bound, np.minimum.reduceat(ends, lists.offsets[:-1])
-
-    def _score(self, lists: Ragged, entry: np.ndarray) -> np.ndarray:
-        wanted = lists.values | entry[lists.rows]
-        posting = np.searchsorted(self._keys, wanted)
-        return Ragged(self._weights[posting] * (self._keys[posting] == wanted), lists.offsets).sums()
+        """Score and pass each visit's pivot: the first entry whose bounds reach the threshold."""
+        postings = self._by_entry[cursors & _LOW]
+        visits, bound = run_offsets(cursors >> _SHIFT), offsets_of(self._bounds[postings])
+        pivot_at = np.searchsorted(bound, bound[visits[:-1]] + threshold) - 1
+        alive = pivot_at < visits[1:]
+        start, end, pivot_at = visits[:-1][alive], visits[1:][alive], pivot_at[alive]
+        visit, pivot = cursors[pivot_at] >> _SHIFT, self._keys[postings[pivot_at]] & _LOW
+
+        # The cursors at or before the pivot skip to it. The others stay where they are.
+        split = np.searchsorted(cursors, visit << _SHIFT | self._entry_ends[pivot])
+        leading = Ragged(postings[ranges(start, split - start)], offsets_of(split - start))
+        row, run_end = leading.rows, self._run_ends[leading.values]
+        wanted = self._keys[leading.values] & ~_LOW | pivot[row]
+        beyond = np.searchsorted(self._keys, wanted, side="right")
+        weights = np.where(self._keys[beyond - 1] == wanted, self._weights[beyond - 1], 0)
+        scores = Ragged(weights, leading.offsets).sums()
+
+        has_more = beyond < run_end
+        moved = visit[row[has_more]] << _SHIFT | self._rank[beyond[has_more]]
+        remaining = np.sort(np.concatenate([moved, cursors[ranges(split, end - split)]]))
+        return remaining, np.stack([visit, pivot, scores])[:, scores >= threshold]

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from transitlake.llm.arrays import Ragged, offsets_of, ranges, run_offsets, text_chunks
 from transitlake.llm.bm25 import BlockMaxIndex, bm25_postings
 from transitlake.llm.selection import without
-from transitlake.llm.words import Words, ngram_hashes
+from transitlake.llm.words import Words
 from transitlake.operators.joins import attach
 from transitlake.sources.storage import checkpoint
 
@@ -98,7 +98,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, by which `item_ids`, and the best figures."""
+    """Per row: `doc_id`, whether it is `contaminated`, by which `item_ids`, and how much."""
     figures = ["score", "question_overlap", "answer_overlap"]
     leaks = (
         find_leaks(docs, items, rule)
@@ -152,7 +152,8 @@ def _index_items(items: DataFrame, rule: LeakRule) -> Iterator[_Items]:
         in_part = F.pmod("key", F.lit(parts)) == part
         listed = words.where(in_part).toArrow().sort_by("key")
         posted = postings.where(in_part).toArrow().sort_by([(x, "ascending") for x in segment])
-        entries = Ragged(posted["key"].to_numpy(), run_offsets(*map(np.array, posted.select(segment))))
+        keys = [posted[name].to_numpy() for name in segment]
+        entries = Ragged(keys[0], run_offsets(*keys))
         yield _Items(
             BlockMaxIndex(posted["term"].to_numpy(), entries.rows, posted["weight"].to_numpy()),
             np.searchsorted(listed["key"].to_numpy(), entries.values[entries.offsets[:-1]]),
@@ -203,7 +204,8 @@ def _verify(
     """The shares of the question and of the answer that the text holds, if they make a leak."""
     asked, answered = _words_in_shared_runs(question, text), _words_in_shared_runs(answer, text)
     has_question = asked >= max(rule.min_question * len(question), rule.min_words)
-    has_item = asked + answered >= max(rule.min_item * (len(question) + len(answer)), rule.min_words)
+    item_words = len(question) + len(answer)
+    has_item = asked + answered >= max(rule.min_item * item_words, rule.min_words)
     if not (has_question or has_item):
         return None
     parts = ((asked, question), (answered, answer))
@@ -212,8 +214,6 @@ def _verify(
 
 def _words_in_shared_runs(part: np.ndarray, text: np.ndarray) -> int:
     n = min(_RUN_WORDS, len(part))
-    if n == 0:
-        return 0
-    in_text = set(ngram_hashes(text, n).tolist())
-    is_shared = [run in in_text for run in ngram_hashes(part, n).tolist()]
-    return np.count_nonzero(np.convolve(is_shared, np.ones(n)))
+    own, in_text = (zip(*(words[at:].tolist() for at in range(n))) for words in (part, text))
+    present = set(in_text)
+    return len({at + step for at, run in enumerate(own) if run in present for step in range(n)})

@@ -38,7 +38,7 @@ def roles(codes: np.ndarray, categories: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts. A word's hash is the sum of hashes of its letters in their places."""
+    """The words of some texts. A word's hash sums the hashes of its letters in their places."""
 
     letter_sums: np.ndarray
     word_offsets: np.ndarray
@@ -78,7 +78,7 @@ class Words:
         return Ragged(self.letter_sums[ends] - self.letter_sums[starts], self.text_offsets)
 
 
-def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
+def _ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash of every `n` consecutive words."""
     count = max(len(words) - n + 1, 0)
     grams = np.zeros(count, np.int64)
@@ -98,7 +98,7 @@ def shingle_sets(texts: Sequence[str | None], n: int) -> Ragged:
     room = offsets_of(np.maximum(lengths, n))
     padded = np.zeros(room[-1], np.int64)
     padded[ranges(room[:-1], lengths)] = words.values
-    shingles = Ragged(ngram_hashes(padded, n)[ranges(room[:-1], counts)], offsets_of(counts))
+    shingles = Ragged(_ngram_hashes(padded, n)[ranges(room[:-1], counts)], offsets_of(counts))
     for row in range(len(shingles)):
         shingles[row].sort()
     is_new = np.ones(len(shingles.values) + 1, bool)
