@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, vocabulary
-from tests.support.frames import frame, values
+from tests.support.frames import frame, plan_of, values
 from transitlake.llm.toxicity import drop_toxic, fit_toxicity, label_texts, score_toxicity
 
 WORDS = vocabulary(400)
@@ -79,6 +79,19 @@ def test_odd_texts_score_low_and_the_end_of_a_long_one_is_read(spark, model):
     assert values(kept, "doc_id") == sorted([*range(1, len(scores))] * 2)
 
 
+def test_a_clean_row_stays_beside_a_toxic_one_with_its_id_and_nothing_is_shuffled(spark, model):
+    rows = [(doc_id, text) for doc_id in (1, None) for text in ("snarfle " * 9, WORDS[0])]
+    kept = drop_toxic(frame(spark, "doc_id long, text string", rows), model)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, WORDS[0]), (None, WORDS[0])])
+    assert "Exchange" not in plan_of(kept)
+
+
+def test_the_filter_agrees_with_the_scores(spark, model):
+    docs = documents(spark, [text for text, _ in examples(3, 200)]).repartition(3)
+    below = values(score_toxicity(docs, model).where("score < 0.3"), "doc_id")
+    assert 0 < len(below) < 200 and values(drop_toxic(docs, model, 0.3), "doc_id") == below
+
+
 @pytest.mark.parametrize("rows", [[], [("only ordinary", 0)], [("only toxic", 1), ("", 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, rows):
     model = fit_toxicity(frame(spark, EXAMPLE, rows))
@@ -91,3 +104,10 @@ def test_a_text_is_one_example_whatever_its_copies_and_labels(spark):
     labels = frame(spark, "doc_id long, toxic int", rows)
     found = label_texts(documents(spark, ["a", "b", "c", "c", "c"]), labels)
     assert values(found, "text", "toxic") == [("a", 1), ("c", 0)]
+
+
+def test_repeated_rows_and_shared_ids_give_no_further_examples_or_votes(spark):
+    rows = [(0, "a")] * 3 + [(1, "b"), (1, "c"), (2, "a"), (3, "a")]
+    labels = frame(spark, "doc_id long, toxic int", [(0, 1), (1, 1), (2, 0), (3, 0)])
+    found = label_texts(frame(spark, "doc_id long, text string", rows), labels)
+    assert values(found, "text", "toxic") == [("a", 0), ("b", 1), ("c", 1)]

@@ -1,8 +1,13 @@
 """Bring narrow facts to documents while moving the texts as little as possible."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.llm.arrays import text_chunks
 from transitlake.operators.joins import fits_broadcast, measure_bytes
 from transitlake.sources.storage import checkpoint
 
@@ -18,16 +23,32 @@ def lookup_side(facts: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored.hint("shuffle_hash")
 
 
+def where_text(docs: DataFrame, keeps: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """The rows whose `text` is marked by `keeps`, with all their columns, in one scan.
+
+    Nothing is shuffled, however many rows go. Only the texts are sent to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        marks = [keeps(chunk["text"].to_pylist()) for chunk in chunks]
+        return pa.chunked_array(marks, pa.bool_()).combine_chunks()
+
+    # The flag keeps Spark from moving this costly test to before the rows are spread over tasks.
+    return docs.where(is_kept.asNondeterministic()("text"))
+
+
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is in `ids`, with all their columns."""
-    return _filter_by_id(docs, ids, "left_semi")
+    return _filter_by_id(docs, ids, docs["doc_id"], "left_semi")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is not in `ids`, with all their columns."""
-    return _filter_by_id(docs, ids, "left_anti")
+def without(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows of `docs` whose `doc_id`, or else `key`, is no `doc_id` of `ids`."""
+    return _filter_by_id(docs, ids, docs["doc_id"] if key is None else key, "left_anti")
 
 
-def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def _filter_by_id(docs: DataFrame, ids: DataFrame, key: Column, how: str) -> DataFrame:
     listed = lookup_side(ids.select(F.col("doc_id").alias("listed_id")))
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["listed_id"]), how)
+    return docs.join(listed, key.eqNullSafe(listed["listed_id"]), how)

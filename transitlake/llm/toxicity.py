@@ -4,18 +4,18 @@ Only `text` decides a score. A text that is null or has no words scores 0, and s
 training lacked one of the two classes. Repeated rows are scored alike.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.arrays import text_chunks
 from transitlake.llm.kneser_ney import ClassModels, Smoothing, fit_class_models
-from transitlake.llm.selection import lookup_side, without
+from transitlake.llm.selection import lookup_side, where_text
 
 # Every text counts as this many words longer, so that one odd word does not condemn a short one.
 _NEUTRAL_WORDS = 20
@@ -31,36 +31,57 @@ class ToxicityModel:
     """The two language models, and the logistic curve that turns their ratio into a score."""
 
     models: ClassModels
-    slope: float
-    intercept: float
+    slope: float = 0.0
+    intercept: float = -np.inf
+
+    def assess(self, texts: Sequence[str | None]) -> dict[str, np.ndarray]:
+        """Per text: `n_words`, the `log_ratio` per word, and the `score`."""
+        ratios = self.models.log_ratios(texts)
+        per_word = ratios.sums() / (ratios.lengths + _NEUTRAL_WORDS)
+        log_odds = self.slope * np.arcsinh(per_word / _RATIO_SCALE) + self.intercept
+        score = np.where(ratios.lengths > 0, _logistic(log_odds), 0.0)
+        return {"n_words": ratios.lengths, "log_ratio": per_word, "score": score}
 
 
 def label_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct labelled `text` once, so that a flood of copies counts as one example.
 
-    It is `toxic` if at least half of its non-null labels say so.
+    It is `toxic` if at least half of its documents' non-null labels say so. A label holds for every
+    text with its `doc_id`, and a repeated document row has no more say than a single one.
     """
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    chosen = (
-        hashed.join(labels.select("doc_id", "toxic").dropna(), "doc_id")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    chosen = lookup_side(
+        texts.groupBy("doc_id", "text_hash")
+        .count()
+        .join(labels.select("doc_id", "toxic").dropna(), "doc_id")
         .groupBy("text_hash")
-        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("int(avg(toxic) >= 0.5) AS toxic"))
+        .agg(
+            F.expr("min(doc_id) AS doc_id"),
+            F.expr("min_by(count, doc_id) > 1 AS is_repeated"),
+            F.expr("int(avg(toxic) >= 0.5) AS toxic"),
+        )
     )
-    known = lookup_side(chosen.drop("text_hash"))
-    return docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
+    examples = texts.join(chosen, ["doc_id", "text_hash"])
+    single, repeated = (
+        examples.where(F.col("is_repeated") == flag).select("text", "toxic")
+        for flag in (False, True)
+    )
+    return single if chosen.where("is_repeated").isEmpty() else single.union(repeated.distinct())
 
 
 def fit_toxicity(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
     """Learn from every row of `text` and `toxic` (0 or 1). Rows without a label are ignored."""
     labelled = examples.where("toxic IS NOT NULL").selectExpr("text", "boolean(toxic) AS positive")
     models = fit_class_models(labelled, smoothing)
+    uncalibrated = ToxicityModel(models)
     if not models.levels:
-        return ToxicityModel(models, 0.0, -np.inf)
+        return uncalibrated
     # The ratio's scale is logarithmic, so there are at most a few thousand steps.
+    compressed = F.asinh(F.col("log_ratio") / _RATIO_SCALE)
     histogram = (
-        _compare(labelled, models, "positive")
+        _assess(labelled, uncalibrated, "positive")
         .where("n_words > 0")
-        .groupBy(F.round(_compressed_ratio() * _STEPS_PER_UNIT) / _STEPS_PER_UNIT, "positive")
+        .groupBy(F.round(compressed * _STEPS_PER_UNIT) / _STEPS_PER_UNIT, "positive")
         .count()
     )
     return ToxicityModel(models, *_fit_logistic(*np.array(sorted(histogram.collect()), float).T))
@@ -68,33 +89,29 @@ def fit_toxicity(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Tox
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, `n_words`, the `log_ratio` per word, and a `score` from 0 to 1."""
-    odds_against = F.exp(-(model.slope * _compressed_ratio() + model.intercept))
-    score = F.when(F.col("n_words") > 0, 1 / (1 + odds_against)).otherwise(0.0)
-    return _compare(docs, model.models, "doc_id").withColumn("score", score)
+    return _assess(docs, model, "doc_id")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below `threshold`. Rows that share a `doc_id` go together."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The rows that score below `threshold`. Each is judged by its own text, whatever its id."""
+    return where_text(docs, lambda texts: model.assess(texts)["score"] < threshold)
 
 
-def _compare(rows: DataFrame, models: ClassModels, carried: str) -> DataFrame:
-    schema = rows.select(carried).schema.add("n_words", "long").add("log_ratio", "double")
-    return rows.select(carried, "text").mapInArrow(partial(_log_ratios, models, carried), schema)
+def _assess(rows: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
+    schema = rows.select(carried).schema.add("n_words", "long")
+    schema = schema.add("log_ratio", "double").add("score", "double")
+    return rows.select(carried, "text").mapInArrow(partial(_assess_batches, model, carried), schema)
 
 
-def _log_ratios(
-    models: ClassModels, carried: str, batches: Iterator[pa.RecordBatch]
+def _assess_batches(
+    model: ToxicityModel, carried: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        ratios = models.log_ratios(chunk["text"].to_pylist())
-        per_word = ratios.sums() / (ratios.lengths + _NEUTRAL_WORDS)
-        columns = {carried: chunk[carried], "n_words": ratios.lengths, "log_ratio": per_word}
-        yield pa.record_batch(columns)
+        yield pa.record_batch({carried: chunk[carried], **model.assess(chunk["text"].to_pylist())})
 
 
-def _compressed_ratio() -> Column:
-    return F.asinh(F.col("log_ratio") / _RATIO_SCALE)
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _fit_logistic(x: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float]:
@@ -103,7 +120,7 @@ def _fit_logistic(x: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[
     target = np.where(label > 0, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design, weights = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        predicted = 0.5 + 0.5 * np.tanh(design @ weights / 2)
+        predicted = _logistic(design @ weights)
         curvature = design.T * (count * predicted * (1 - predicted)) @ design + np.eye(2)
         weights -= np.linalg.solve(curvature, design.T @ (count * (predicted - target)))
     return float(weights[0]), float(weights[1])
