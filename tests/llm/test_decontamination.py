@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, vocabulary
-from tests.support.frames import frame, values
+from tests.support.frames import frame, plan_of, values
 from transitlake.llm.arrays import Ragged, offsets_of
 from transitlake.llm.bm25 import SCORE_UNIT, BlockMaxIndex, bm25_postings
 from transitlake.llm.decontamination import (
@@ -85,6 +85,15 @@ def test_a_question_alone_and_an_edited_item_are_leaks(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [2, 2, 3, 3]
 
 
+@pytest.mark.parametrize("index_words, is_joined", [(1_000_000, False), (600, True)])
+def test_a_clean_row_stays_beside_leaks_with_its_id(spark, index_words, is_joined):
+    texts = ["clean", *(f"{question} {answer}" for _, question, answer in ITEMS)]
+    docs = frame(spark, "doc_id long, text string", [(n, x) for n in (1, None) for x in texts])
+    kept = drop_contaminated(docs, frame(spark, ITEM, ITEMS), LeakRule(index_words=index_words))
+    assert values(kept, "text") == ["clean", "clean"]
+    assert ("Exchange" in plan_of(kept)) == is_joined
+
+
 def test_no_items_or_no_documents(spark):
     assert drop_contaminated(documents(spark, ["some text"]), frame(spark, ITEM, [])).count() == 1
     assert flag_contaminated(documents(spark, []), frame(spark, ITEM, ITEMS)).isEmpty()

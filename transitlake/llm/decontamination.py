@@ -6,11 +6,11 @@ threshold are retrieved. BM25 ignores word order, so a hit is then verified: it
 the question and of the answer that stand in the same four-word runs near the passage.
 
 Case, Unicode form, punctuation and layout play no part. A null or empty text is clean. Items that
-are null or too short to tell from chance match nothing, and a repeated item counts once. Rows that
-share a `doc_id` are judged together. Of the documents, only `doc_id` and `text` are read.
+are null or too short to tell from chance match nothing, and a repeated item counts once. Of the
+documents, only `doc_id` and `text` are read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitlake.llm.arrays import Ragged, offsets_of, ranges, run_offsets, text_chunks
 from transitlake.llm.bm25 import BlockMaxIndex, bm25_postings
-from transitlake.llm.selection import without
+from transitlake.llm.selection import where_text, without
 from transitlake.llm.words import Words
 from transitlake.operators.joins import attach
 from transitlake.sources.storage import checkpoint
@@ -89,16 +89,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     It has the `word_no` at which the best passage starts, that passage's `score`, and the shares
     `question_overlap` and `answer_overlap`, which are null for a part without words.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    passes = [
-        checkpoint(texts.mapInArrow(partial(_search, indexed, rule), from_arrow_schema(_LEAK)))
-        for indexed in _index_items(items, rule)
-    ]
+    passes = [_search(docs, indexed, rule) for indexed in _index_items(items, rule)]
     return reduce(DataFrame.union, passes)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, by which `item_ids`, and how much."""
+    """Per row: `doc_id`, whether it is `contaminated`, by which `item_ids`, and how much.
+
+    Rows that share a `doc_id` are reported together.
+    """
     figures = ["score", "question_overlap", "answer_overlap"]
     leaks = (
         find_leaks(docs, items, rule)
@@ -114,8 +113,17 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The documents without a leaked item, with all their columns."""
-    return without(docs, find_leaks(docs, items, rule))
+    """The rows without a leaked item, with all their columns. Each is judged by its own text.
+
+    A task holds one index. The first filters the rows where they are, so a benchmark that fits it
+    costs no shuffle. What any further indexes find is removed by one join.
+    """
+    indexes, row_key = _index_items(items, rule), F.xxhash64("doc_id", "text")
+    is_clean = partial(_is_clean, next(indexes), rule)
+    keyed = docs.select(row_key.alias("doc_id"), "text")
+    if further := [_search(keyed, indexed, rule) for indexed in indexes]:
+        docs = without(docs, reduce(DataFrame.union, further), row_key)
+    return where_text(docs, is_clean)
 
 
 def _index_items(items: DataFrame, rule: LeakRule) -> Iterator[_Items]:
@@ -172,30 +180,45 @@ def _hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"item_id": chunk["item_id"], **parts})
 
 
-def _search(
+def _search(docs: DataFrame, items: _Items, rule: LeakRule) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return checkpoint(texts.mapInArrow(partial(_list_leaks, items, rule), from_arrow_schema(_LEAK)))
+
+
+def _list_leaks(
     items: _Items, rule: LeakRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    stride = rule.segment_words
     for chunk in text_chunks(batches):
-        words = Words.alphanumeric(chunk["text"].to_pylist()).hashes()
-        counts = np.maximum((words.lengths - 1) // stride, 1)
-        row, start = np.repeat(np.arange(len(words)), counts), ranges(0, counts) * stride
-        lengths = np.minimum(words.lengths[row] - start, 2 * stride)
-        terms = items.index.known_terms(words).values[ranges(words.offsets[row] + start, lengths)]
-        hits = items.index.search(Ragged(terms, offsets_of(lengths)), rule.min_score)
-
-        row, item = row[hits.query], items.item[hits.entry]
-        best_first, leaks = np.lexsort((hits.query, -hits.score, item, row)), []
-        for first, end in pairwise(run_offsets(row[best_first], item[best_first])):
-            for hit in best_first[first:end]:
-                question, answer = items.questions[item[hit]], items.answers[item[hit]]
-                at, reach = start[hits.query[hit]], len(question) + len(answer)
-                nearby = words[row[hit]][max(at - reach, 0) : at + 2 * stride + reach]
-                if overlaps := _verify(question, answer, nearby, rule):
-                    ids = chunk["doc_id"][row[hit]].as_py(), items.ids[item[hit]]
-                    leaks.append(dict(zip(_LEAK.names, (*ids, at, hits.score[hit], *overlaps))))
-                    break
-        yield pa.RecordBatch.from_pylist(leaks, _LEAK)
+        doc_ids, texts = chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()
+        leaks = [(doc_ids[row], *leak) for row, *leak in _leaks(items, rule, texts)]
+        yield pa.RecordBatch.from_pylist([dict(zip(_LEAK.names, leak)) for leak in leaks], _LEAK)
+
+
+def _is_clean(items: _Items, rule: LeakRule, texts: Sequence[str | None]) -> np.ndarray:
+    is_clean = np.ones(len(texts), bool)
+    is_clean[[row for row, *_ in _leaks(items, rule, texts)]] = False
+    return is_clean
+
+
+def _leaks(items: _Items, rule: LeakRule, texts: Sequence[str | None]) -> Iterator[tuple]:
+    """The verified leaks, each with its text's position in place of a `doc_id`."""
+    stride, words = rule.segment_words, Words.alphanumeric(texts).hashes()
+    counts = np.maximum((words.lengths - 1) // stride, 1)
+    row, start = np.repeat(np.arange(len(words)), counts), ranges(0, counts) * stride
+    lengths = np.minimum(words.lengths[row] - start, 2 * stride)
+    terms = items.index.known_terms(words).values[ranges(words.offsets[row] + start, lengths)]
+    hits = items.index.search(Ragged(terms, offsets_of(lengths)), rule.min_score)
+
+    row, item = row[hits.query], items.item[hits.entry]
+    best_first = np.lexsort((hits.query, -hits.score, item, row))
+    for first, end in pairwise(run_offsets(row[best_first], item[best_first])):
+        for hit in best_first[first:end]:
+            question, answer = items.questions[item[hit]], items.answers[item[hit]]
+            at, reach = start[hits.query[hit]], len(question) + len(answer)
+            nearby = words[row[hit]][max(at - reach, 0) : at + 2 * stride + reach]
+            if overlaps := _verify(question, answer, nearby, rule):
+                yield row[hit], items.ids[item[hit]], at, hits.score[hit], *overlaps
+                break
 
 
 def _verify(
