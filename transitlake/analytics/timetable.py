@@ -1,13 +1,20 @@
 """The planned timetable, worked back from predictions since the feeds do not carry it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.ids import named
 from transitlake.functions.times import DAY, is_epoch
+from transitlake.operators.ordered import KeyOrder
 from transitlake.operators.trips import stop_entries
 
 _CALL = ["trip_id", "stop_id"]
+_ENTRY = ["stop_id", "arrival_time", "arrival_delay"]
+
+# Few enough for a task to hold them, and then their counts, in memory.
+_MESSAGES_PER_TASK = 100_000
 
 
 def planned_timetable(updates: DataFrame) -> DataFrame:
@@ -15,18 +22,43 @@ def planned_timetable(updates: DataFrame) -> DataFrame:
 
     `agreeing` of its `predictions` do so, and they were for `service_days` different dates. Of
     equally common seconds the earliest wins. Weakly supported calls are reported like any other.
+
+    Ordinary trips are shuffled once, as whole messages, and counted where they land. Only a trip
+    too large for one task stays spread out, and has its partial counts shuffled.
     """
-    messages = updates.where(named("trip_id")).select("seq", "trip_id", "stop_time_updates")
-    planned = (
-        stop_entries(messages.distinct())
+    # One list per field takes less room in a shuffle than one list of structs.
+    lists = [f"stop_time_updates.{field}" for field in _ENTRY]
+    messages = updates.where(named("trip_id")).select("seq", "trip_id", *lists)
+    trips = KeyOrder.of(messages, ["trip_id"], ["seq"])
+    cores = updates.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(updates.count() / _MESSAGES_PER_TASK))
+    ordinary = _likeliest_times(messages.where(~trips.is_hot()).repartition(tasks, "trip_id"))
+    if not trips.cuts:
+        return ordinary
+    return ordinary.union(_likeliest_times(messages.where(trips.is_hot())))
+
+
+def _likeliest_times(messages: DataFrame) -> DataFrame:
+    """The timetable of these messages. Needs no shuffle if they are partitioned by trip."""
+    stop_list = F.arrays_zip(*_ENTRY).alias("stop_time_updates")
+    per_time = (
+        stop_entries(messages.distinct().select("trip_id", stop_list))
         .selectExpr("*", "try_subtract(arrival_time, arrival_delay) AS planned")
         .where(named("stop_id") & is_epoch("arrival_time", "planned"))
-        .selectExpr(*_CALL, f"int(planned % {DAY}) AS second", f"planned div {DAY} AS day")
+        .groupBy(*_CALL, "planned")
+        .count()
+    )
+    # Grouping sets would do the same, but Spark shuffles them however their input is partitioned.
+    by_second_or_day = f"""stack(2, int(planned % {DAY}), NULL, NULL, planned div {DAY})
+        AS (second, day)"""
+    counts = (
+        per_time.selectExpr(*_CALL, "count", by_second_or_day)
+        .groupBy(*_CALL, "second", "day")
+        .agg(F.sum("count").alias("count"))
     )
-    by_second_or_day = [[*_CALL, "second"], [*_CALL, "day"]]
-    counts = planned.groupingSets(by_second_or_day, *_CALL, "second", "day").count()
+    most_then_earliest = f"count * {DAY} - second"
     return counts.groupBy(*_CALL).agg(
-        F.expr("max_by(second, (count, -second)) FILTER (WHERE day IS NULL) AS planned_second"),
+        F.expr(f"max_by(second, {most_then_earliest}) AS planned_second"),
         F.expr("sum(count) FILTER (WHERE day IS NULL) AS predictions"),
         F.expr("max(count) FILTER (WHERE day IS NULL) AS agreeing"),
         F.expr("count(day) AS service_days"),
